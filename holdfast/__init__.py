@@ -1,10 +1,3 @@
 """Customer-retention analytics on Spark: profile, prepare, audit, train, explain and score."""
 
-import sys
-
-from pyspark import cloudpickle
-
 __version__ = "0.1.0"
-
-# Tasks carry the few functions they need, so executors do not have to have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -10,10 +10,12 @@ each anew as a DataFrame query doubles their cost.
 
 from __future__ import annotations
 
+import gc
 import math
 import pickle
 from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import cache
 from operator import add
 from typing import Any, NamedTuple, Protocol
 
@@ -23,7 +25,7 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 
 from holdfast.functions.sql import named
-from holdfast.session import materialize
+from holdfast.session import materialize, ship_package
 
 # Blocks are as large as fits the processor's cache, but a small table is still cut into a few.
 _BLOCK_CELLS = 16_384
@@ -105,6 +107,7 @@ class Blocks:
             block = table["block"][0].as_py(), matrix, *(table[name].to_numpy() for name in ("label", "fold", "count"))
             return pa.table({"block": [pickle.dumps(block)]})
 
+        ship_package(df.sparkSession)
         packed = (
             cells.selectExpr("*", "xxhash64(*) AS hash")
             .selectExpr("*", f"pmod(hash, {blocks}) AS block", f"int(pmod(hash, {blocks}) % {tasks}) AS task")
@@ -133,6 +136,7 @@ class Blocks:
         """Take all the given models through one pass."""
 
         def measure(task: int, stored: Iterable[tuple]) -> Iterator[tuple[tuple[int, int], np.ndarray]]:
+            _settle_worker()
             blocks = [Block(*fields) for fields in stored]
             for number, step in enumerate(steps if blocks else ()):
                 yield (number, task // FAN_IN), sum(map(step.measure, blocks))
@@ -162,6 +166,12 @@ class Blocks:
         self.rdd.unpersist()
 
 
+@cache
+def _settle_worker() -> None:
+    """Exempt the loaded modules from the garbage collection after each task, which would outlast a short pass."""
+    gc.freeze()
+
+
 def _keep(rdd: RDD) -> RDD:
     rdd.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
     return rdd

@@ -17,6 +17,7 @@ import numpy as np
 
 from holdfast.functions.draws import DEFAULT_SEED
 from holdfast.learning.blocks import Block, Blocks
+from holdfast.learning.row_draws import subsample
 from holdfast.learning.training_set import TrainingSet
 from holdfast.models.base import sigmoid
 from holdfast.models.trees import TreeModel, Trees
@@ -192,7 +193,7 @@ class _Booster(ABC):
             if drawn is not last_drawn:
                 per_cell, last_drawn = np.tile(np.rint(per_row * (drawn / self.unit)), len(joint_bins)), drawn
             slot_of = tree.is_leaf.cumsum() - 1
-            sums.append(self.cuts.sum(joint_bins, slot_of.take(tree.leaves(block.values)[0]), slot_of[-1] + 1, per_cell))
+            sums.append(self.cuts.sum(joint_bins, slot_of[tree.leaves(block.values)[0]], slot_of[-1] + 1, per_cell))
         return np.concatenate(sums, axis=1)
 
     def decide(self, total: np.ndarray) -> _Choice:
@@ -241,7 +242,8 @@ class _GradientBooster(_Booster):
     def _sample(self, rows: np.ndarray, tree_no: int, block_no: int) -> np.ndarray:
         if self.settings.row_share >= 1:
             return rows
-        return np.random.default_rng([self.settings.seed, 1, tree_no, block_no]).binomial(rows, self.settings.row_share)
+        random = np.random.default_rng([self.settings.seed, 1, tree_no, block_no])
+        return subsample(random, rows, self.settings.row_share)
 
     def _statistics(self, log_odds: np.ndarray, label: np.ndarray) -> np.ndarray:
         weight = np.where(label == 1, self.sizes[0] / self.sizes[1], 1.0) if self.settings.weigh_positives else 1.0

@@ -15,6 +15,7 @@ import numpy as np
 
 from holdfast.functions.draws import DEFAULT_SEED
 from holdfast.learning.blocks import Block
+from holdfast.learning.row_draws import resample
 from holdfast.learning.training_set import TrainingSet
 from holdfast.models.trees import TreeModel, Trees
 
@@ -132,13 +133,13 @@ class _Grove:
 
         random = self._random(2, block.number)
         for reached in self.trees.walk(block.values):
-            slots = slot_of.take(reached)
-            draws = _resample(random, block.count, len(slots)) if self.settings.bootstrap else block.count
+            slots = slot_of[reached]
+            draws = resample(random, block.count, len(slots)) if self.settings.bootstrap else block.count
             weights = ((slots >= 0) * draws).astype(self.count_type).ravel()
             live = np.flatnonzero(weights > 0)
-            slots, weights, cell = slots.take(live), weights.take(live), live - live // max(cells, 1) * cells
+            slots, weights, cell = slots.ravel()[live], weights[live], live - live // max(cells, 1) * cells
             for count_start, value_start in zip(count_starts, value_starts):
-                np.add.at(counts, count_start.take(slots) + entries.take(value_start.take(slots) + cell), weights)
+                np.add.at(counts, count_start[slots] + entries.take(value_start[slots] + cell, mode="clip"), weights)
         return counts
 
     def decide(self, total: np.ndarray) -> _Splits:
@@ -198,8 +199,3 @@ class _Grove:
         self.level += 1
         if not self.done:
             self._open(nodes[stays], tree_of[stays], usable[stays])
-
-
-def _resample(random: np.random.Generator, count: np.ndarray, trees: int) -> np.ndarray:
-    """How often each tree draws each cell's rows: the Poisson form of sampling with replacement."""
-    return random.poisson(count, (trees, len(count)))

@@ -32,7 +32,7 @@ class Logistic:
     c: float = 1.0
     penalty: Literal["l2", "l1"] = "l2"
     balanced: bool = True
-    tolerance: float = 1e-10
+    tolerance: float = 1e-12
     max_passes: int = 100
 
 

@@ -6,9 +6,11 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.session import ship_package
+
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """An array column of equal lengths as a rows-by-features matrix; null elements become NaN."""
@@ -35,4 +37,5 @@ def matrix_udf(compute: Callable[[np.ndarray], np.ndarray], result_type: str) ->
         offsets = np.arange(len(vectors) + 1, dtype=np.int32) * len(result)
         return pa.ListArray.from_arrays(offsets, result.T.ravel(), mask=pa.array(incomplete))
 
-    return F.arrow_udf(evaluate, result_type, F.ArrowUDFType.SCALAR).asNondeterministic()
+    ship_package(SparkSession.active())
+    return F.arrow_udf(evaluate, result_type).asNondeterministic()

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 
+from holdfast.functions.sql import array_of
 from holdfast.models.base import Explainer, Model
 from holdfast.models.ensemble import Ensemble
 from holdfast.models.features import FeatureSet
@@ -18,41 +19,64 @@ from holdfast.models.trees import TreeModel
 
 @dataclass(frozen=True)
 class Bundle:
-    """A named model with its features, scaler and decision threshold, and what was measured of it."""
+    """A named model with its features, scaler and decision threshold, and what was measured of it.
+
+    An ensemble has no exact attributions of its own, so ``explained_by`` can name a single model to speak for it.
+    A linear model is explained against the ``background``: the mean features of the rows it was trained on.
+    """
 
     name: str
     model: Model
     features: FeatureSet
     threshold: float = 0.5
     metrics: Mapping[str, Any] = field(default_factory=dict)
+    explained_by: Model | None = None
+    background: tuple[float, ...] = ()
 
     def probability(self) -> Column:
         """The positive-class probability of rows that hold the features' source fields."""
         return self.model.probability(list(self.features.scaled().values()))
 
-    def explainer(self, background: DataFrame | None = None) -> Explainer:
-        """The explainer of a single model. A linear one needs ``background`` rows to compare with."""
-        if isinstance(self.model, TreeModel):
-            return TreeExplainer(self.model)
-        if isinstance(self.model, LinearModel) and background is not None:
-            return LinearExplainer(self.model, background, list(self.features.scaled().values()))
-        raise ValueError(f"{self.name} is not a tree model, nor a linear model with background rows")
+    def with_background(self, rows: DataFrame) -> Bundle:
+        """The bundle, ready to be explained. Only a linear model needs ``rows`` to be read for that."""
+        if not isinstance(self.explained_by or self.model, LinearModel):
+            return self
+        means = array_of(f"coalesce(avg({feature}), 0D)" for feature in self.features.scaled().values())
+        return replace(self, background=tuple(rows.selectExpr(means).first()[0]))
+
+    def explainer(self) -> Explainer:
+        """What splits the bundle's predictions into attributions."""
+        model = self.explained_by or self.model
+        if isinstance(model, TreeModel):
+            return TreeExplainer(model)
+        if isinstance(model, LinearModel) and self.background:
+            return LinearExplainer(model, self.background)
+        raise ValueError(f"{self.name} has neither a tree model nor a linear model with a background to explain it")
 
     def to_document(self) -> dict[str, Any]:
         """The bundle as JSON values."""
         return {
             "name": self.name,
+            "model": self.model.to_document(),
+            "features": self.features.to_document(),
             "threshold": self.threshold,
             "metrics": dict(self.metrics),
-            "features": self.features.to_document(),
-            "model": self.model.to_document(),
+            "explained_by": self.explained_by and self.explained_by.to_document(),
+            "background": list(self.background),
         }
 
     @classmethod
     def from_document(cls, document: dict[str, Any]) -> Bundle:
         """The bundle that ``to_document`` described. Its features are SQL, so load only documents you trust."""
-        model, features = _model(document["model"]), FeatureSet.from_document(document["features"])
-        return cls(document["name"], model, features, document["threshold"], document["metrics"])
+        return cls(
+            document["name"],
+            _model(document["model"]),
+            FeatureSet.from_document(document["features"]),
+            document["threshold"],
+            document["metrics"],
+            document["explained_by"] and _model(document["explained_by"]),
+            tuple(document["background"]),
+        )
 
 
 def _model(document: dict[str, Any]) -> Model:

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from typing import Any
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from holdfast.functions.sql import add_up, array_of, literal
@@ -39,15 +39,19 @@ class LinearModel(Model):
         return {"kind": "linear", "coefficients": list(self.coefficients), "intercept": self.intercept}
 
 
+@dataclass(frozen=True)
 class LinearExplainer:
-    """Explains log-odds by how far each feature is from its mean over a background table."""
+    """Explains log-odds by how far each feature is from its mean over some background rows."""
+
+    model: LinearModel
+    means: tuple[float, ...]
 
-    def __init__(self, model: LinearModel, background: DataFrame, features: Sequence[str]) -> None:
-        self._coefficients = model.coefficients
-        self._means = background.selectExpr(array_of(f"coalesce(avg({feature}), 0D)" for feature in features)).first()[0]
-        self.base_value = model.intercept + float(np.dot(self._coefficients, self._means))
+    @property
+    def base_value(self) -> float:
+        """The log-odds of the average background row."""
+        return self.model.intercept + float(np.dot(self.model.coefficients, self.means))
 
     def attributions(self, features: Sequence[str]) -> Column:
         """The array of attributions, given an expression per feature."""
-        terms = zip(self._coefficients, features, self._means, strict=True)
+        terms = zip(self.model.coefficients, features, self.means, strict=True)
         return F.expr(array_of(f"{literal(weight)} * ({feature} - {literal(mean)})" for weight, feature, mean in terms))

@@ -1,19 +1,20 @@
 """Exact Shapley values of tree models, with unknown features averaged by cover (Lundberg et al. 2020).
 
-A tree is a sum of leaves, and a leaf is a product over the features on its path: 1 or 0 for a known feature,
-depending on whether the row is inside the path's interval, and the share of cover that took the path for an
-unknown one. The Shapley value of factor i in such a product is
+A tree is a sum of leaves, and a leaf is a product over features: 1 or 0 for a known feature, depending on whether
+the row follows the leaf's path, and the share of cover that followed it for an unknown one. The Shapley value of
+factor i in such a product is
 
-    (inside_i - share_i) * integral over t from 0 to 1 of the product, j != i, of (t * inside_j + (1 - t) * share_j)
+    (follows_i - share_i) * integral over t from 0 to 1 of the product, j != i, of (t * follows_j + (1 - t) * share_j)
 
-and Gauss-Legendre quadrature integrates that polynomial exactly. It depends on the row only through the
-pattern of ``inside``, so it is tabulated per pattern and looked up per row.
+and Gauss-Legendre quadrature integrates that polynomial exactly. The row enters only through the outcomes of the
+tests on the path. Neighbouring leaves share most tests, so they are tabulated together for every combination of
+outcomes, and a row then costs one lookup per such branch and feature.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from functools import cache, cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -21,44 +22,30 @@ from pyspark.sql import Column
 
 from holdfast.models.base import vector_of
 from holdfast.models.batches import matrix_udf
-from holdfast.models.trees import TreeModel, Trees
+from holdfast.models.trees import TreeModel, Trees, split_outcomes
 
-# Paths with up to this many features are tabulated for all patterns; longer ones are worked out row by row.
-_SHORT_PATH = 8
-_LEAVES_PER_GROUP = 256
+# A branch with at most this many tests has a table of at most 16 kB. A task keeps this many such tables.
+_TESTS_PER_BRANCH = 8
+_KEPT_TABLES = 4096
 
 
-class _Interval(NamedTuple):
-    above: float = -np.inf
-    at_most: float = np.inf
-    share: float = 1.0
+class _Turn(NamedTuple):
+    """One step of a path: the test, as feature and cut, which way the path goes, and the cover that goes with it."""
 
+    test: tuple[int, float]
+    goes_right: int
+    share: float
 
-class _LeafGroup(NamedTuple):
-    """Leaves whose paths have equally many features. ``tests`` points into the distinct ``intervals``."""
 
-    values: np.ndarray
-    shares: np.ndarray
-    tests: np.ndarray
-    intervals: np.ndarray
+_Leaf = tuple[float, tuple[_Turn, ...]]
 
 
 class TreeExplainer:
     """Explains the additive output of a tree model: log-odds for boosting, the probability for a forest."""
 
     def __init__(self, model: TreeModel) -> None:
-        by_length = defaultdict(list)
-        for value, path in _leaf_paths(model.trees):
-            by_length[len(path)].append((value / model.divisor, [(feature, *path[feature]) for feature in path]))
-        self.base_value = model.intercept + sum(value for value, _ in by_length.pop(0, []))
-        self._groups = []
-        for leaves in by_length.values():
-            for first in range(0, len(leaves), _LEAVES_PER_GROUP):
-                values, steps = map(np.array, zip(*leaves[first : first + _LEAVES_PER_GROUP]))
-                shares = steps[:, :, 3]
-                intervals, tests = np.unique(steps[:, :, :3].reshape(-1, 3), axis=0, return_inverse=True)
-                self._groups.append(_LeafGroup(values, shares, tests.reshape(shares.shape), intervals))
-                self.base_value += float(values @ shares.prod(axis=1))
+        self._branches = [_Branch(leaves, model.divisor) for leaves in _neighbouring(_leaves(model.trees))]
+        self.base_value = model.intercept + sum(branch.expected_value for branch in self._branches)
 
     def attributions(self, features: Sequence[str]) -> Column:
         """The array of attributions, given an expression per feature."""
@@ -66,50 +53,87 @@ class TreeExplainer:
 
     def attribute(self, values: np.ndarray) -> np.ndarray:
         """The attributions of a features-by-rows matrix, in the same shape."""
-        result = np.zeros(values.shape)
-        for group in self._groups:
-            features = group.intervals[:, 0].astype(np.intp)
-            inside = [(values[f] > low) & (values[f] <= high) for f, (_, low, high) in zip(features, group.intervals)]
-            for tests, table, entries in _tabulate(group, np.array(inside, np.uint8)):
-                for feature, by_pattern in zip(features[tests], table):
-                    result[feature] += by_pattern.take(entries)
+        result, outcome = np.zeros(values.shape), split_outcomes(values)
+        for number, branch in enumerate(self._branches):
+            codes = np.zeros(values.shape[1], branch.masks.dtype)
+            for test in reversed(branch.tests):
+                codes += codes
+                codes += outcome(*test)
+            if number < _KEPT_TABLES and len(branch.tests) <= _TESTS_PER_BRANCH:
+                table, entries = branch.full_table, codes.astype(np.intp)
+            else:
+                occurring, entries = np.unique(codes, return_inverse=True)
+                table = branch.table(occurring)
+            for feature, by_code in zip(branch.features, table):
+                result[feature] += by_code[entries]
         return result
 
 
-def _leaf_paths(trees: Trees) -> Iterator[tuple[float, dict[int, _Interval]]]:
-    """Each leaf's value, and the interval and cover share that its path requires of each feature on it."""
-    feature, cut, left, value, cover = (a.tolist() for a in (trees.feature, trees.cut, trees.left, trees.value, trees.cover))
-    pending = [(root, {}) for root in trees.roots.tolist()]
+class _Branch:
+    """Some leaves of one tree. A row's code has a bit for each of their tests, set if the row goes right."""
+
+    def __init__(self, leaves: Sequence[_Leaf], divisor: int) -> None:
+        self.tests = list(dict.fromkeys(turn.test for _, path in leaves for turn in path))
+        self.features = list(dict.fromkeys(feature for feature, _ in self.tests))
+        self.values = np.array([value for value, _ in leaves]) / divisor
+        places = {test: (self.features.index(test[0]), 1 << bit) for bit, test in enumerate(self.tests)}
+        shares, lefts, rights = ([[blank] * len(self.features) for _ in leaves] for blank in (1.0, 0, 0))
+        for leaf, (_, path) in enumerate(leaves):
+            for test, goes_right, share in path:
+                feature, bit = places[test]
+                shares[leaf][feature] *= share
+                (rights if goes_right else lefts)[leaf][feature] |= bit
+        self.shares = np.array(shares)
+        self.masks = np.array([lefts, rights], np.min_scalar_type((1 << len(self.tests)) - 1))
+        self.expected_value = float(self.values @ self.shares.prod(axis=1))
+
+    @cached_property
+    def full_table(self) -> np.ndarray:
+        return self.table(np.arange(1 << len(self.tests), dtype=self.masks.dtype))
+
+    def table(self, codes: np.ndarray) -> np.ndarray:
+        """Features by codes: the attributions of rows with those codes, summed over the leaves."""
+        lefts, rights = self.masks[..., None]
+        follows = (codes & lefts == 0) & (codes & rights == rights)
+        shares = self.shares[..., None]
+        excess, integral = follows - shares, 0.0
+        for t, weight in _quadrature(len(self.features)):
+            factors = shares + t * excess
+            integral = integral + weight * factors.prod(axis=1, keepdims=True) / factors
+        return sum(self.values[:, None, None] * excess * integral)
+
+
+@cache
+def _quadrature(factors: int) -> list[tuple[float, float]]:
+    """Points and weights on [0, 1] that integrate a product of ``factors - 1`` linear terms exactly."""
+    points, weights = np.polynomial.legendre.leggauss(max(1, (factors + 1) // 2))
+    return list(zip((points + 1) / 2, weights / 2))
+
+
+def _leaves(trees: Trees) -> Iterator[_Leaf]:
+    """Each leaf's value and path, depth first."""
+    tests = list(zip(trees.feature.tolist(), trees.cut.tolist()))
+    left, value, cover = trees.left.tolist(), trees.value.tolist(), trees.cover.tolist()
+    pending = [(root, ()) for root in trees.roots.tolist()]
     while pending:
         node, path = pending.pop()
         if left[node] == node:
             yield value[node], path
             continue
-        above, at_most, share = path.get(feature[node], _Interval())
-        sides = (left[node], above, min(at_most, cut[node])), (left[node] + 1, max(above, cut[node]), at_most)
-        for child, low, high in sides:
-            pending.append((child, path | {feature[node]: _Interval(low, high, share * cover[child] / cover[node])}))
-
-
-def _tabulate(group: _LeafGroup, inside: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Per leaf: its tests, its features-by-patterns table of attributions, and each row's entry in it."""
-    length = group.tests.shape[1]
-    if length <= _SHORT_PATH:
-        patterns = (np.arange(2**length) >> np.arange(length)[:, None]) & 1
-        tables = group.values[:, None, None] * _factor_values(patterns, group.shares[:, :, None])
-        bit_values = (1 << np.arange(length)[:, None]).astype(np.uint8)
-        for tests, table in zip(group.tests, tables):
-            yield tests, table, np.bitwise_or.reduce(inside[tests] * bit_values).astype(np.intp)
-    else:
-        for tests, value, shares in zip(group.tests, group.values, group.shares):
-            yield tests, value * _factor_values(inside[tests], shares[:, None]), np.arange(inside.shape[1])
-
-
-def _factor_values(inside: np.ndarray, shares: np.ndarray) -> np.ndarray:
-    """The formula in the module's docstring. Factors run along the second last axis, patterns along the last."""
-    points, weights = np.polynomial.legendre.leggauss((inside.shape[-2] + 1) // 2)
-    integral = 0.0
-    for t, weight in zip((points + 1) / 2, weights / 2):
-        factors = t * inside + (1 - t) * shares
-        integral = integral + weight * factors.prod(axis=-2, keepdims=True) / factors
-    return (inside - shares) * integral
+        for goes_right in (0, 1):
+            child = left[node] + goes_right
+            pending.append((child, (*path, _Turn(tests[node], goes_right, cover[child] / cover[node]))))
+
+
+def _neighbouring(leaves: Iterator[_Leaf]) -> Iterator[list[_Leaf]]:
+    """Runs of leaves that have few tests between them."""
+    run, tests = [], set()
+    for leaf in leaves:
+        own = {turn.test for turn in leaf[1]}
+        if run and len(tests | own) > max(_TESTS_PER_BRANCH, len(tests)):
+            yield run
+            run, tests = [], set()
+        run.append(leaf)
+        tests |= own
+    if run:
+        yield run

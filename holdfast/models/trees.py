@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 from typing import Any, Literal
 
 import numpy as np
@@ -14,11 +15,19 @@ from holdfast.models.base import Model, sigmoid, vector_of
 from holdfast.models.batches import matrix_udf
 
 # Trees are walked in groups of about this many tree-and-row pairs, which keeps the work in the processor's cache.
-WALK_SIZE = 1 << 14
+_WALK_SIZE = 1 << 14
+# With trees this shallow and batches this long, testing every node on all rows beats following each row's path.
+_SWEEP_DEPTH = 7
+_SWEEP_ROWS = 1024
 
 _ARRAYS = ("roots", "feature", "cut", "left", "value", "cover")
 
 
+def split_outcomes(values: np.ndarray) -> Callable[[int, float], np.ndarray]:
+    """A function that gives, for a feature and a cut, 1 for the rows that go right. Trees repeat their tests."""
+    return lru_cache(maxsize=4096)(lambda feature, cut: (values[feature] > cut).view(np.uint8))
+
+
 @dataclass
 class Trees:
     """The nodes of one or more trees.
@@ -80,14 +89,14 @@ class Trees:
     def walk(self, values: np.ndarray) -> Iterator[np.ndarray]:
         """The leaves that the rows of a features-by-rows matrix reach: a trees-by-rows array per group of trees."""
         values = np.ascontiguousarray(values)
-        rows = np.arange(values.shape[1])
+        flat, rows = values.ravel(), np.arange(values.shape[1])
         start_of_feature = self.feature * len(rows)
-        group = max(1, WALK_SIZE // max(len(rows), 1))
+        group = max(1, _WALK_SIZE // max(len(rows), 1))
         for first in range(0, len(self.roots), group):
             roots = self.roots[first : first + group, None]
             node = self.left[roots] + (values[self.feature[roots[:, 0]]] > self.cut[roots])
             for _ in range(self.depth - 1):
-                node = self.left.take(node) + (values.take(start_of_feature.take(node) + rows) > self.cut.take(node))
+                node = self.left[node] + (flat[start_of_feature[node] + rows] > self.cut[node])
             yield node
 
     def leaves(self, values: np.ndarray) -> np.ndarray:
@@ -96,12 +105,34 @@ class Trees:
 
     def total(self, values: np.ndarray) -> np.ndarray:
         """The sum of each row's leaf values, added tree by tree so that it does not depend on the batch."""
+        if self.depth <= _SWEEP_DEPTH and values.shape[1] >= _SWEEP_ROWS:
+            by_tree = self._sweep(values)
+        else:
+            by_tree = (one for reached in self.walk(values) for one in self.value[reached])
         total = np.zeros(values.shape[1])
-        for reached in self.walk(values):
-            for contribution in self.value.take(reached):
-                total += contribution
+        for leaf_values in by_tree:
+            total += leaf_values
         return total
 
+    def _sweep(self, values: np.ndarray) -> Iterator[np.ndarray]:
+        """Per tree, each row's leaf value. Leaves are picked by arithmetic on bytes, which needs no lookups."""
+        outcome = split_outcomes(values)
+        nodes = list(zip(self.feature.tolist(), self.cut.tolist(), self.left.tolist()))
+        for root in self.roots.tolist():
+            leaves: list[int] = []
+            numbers = _leaf_numbers(nodes, root, outcome, leaves)
+            yield self.value[leaves].take(numbers, mode="clip")
+
+
+def _leaf_numbers(nodes: Sequence[tuple], node: int, outcome: Callable, leaves: list[int]) -> np.ndarray | int:
+    """Append the leaves below ``node`` to ``leaves``, and return the position there of the one each row reaches."""
+    feature, cut, left = nodes[node]
+    if left == node:
+        leaves.append(node)
+        return len(leaves) - 1
+    low, high = _leaf_numbers(nodes, left, outcome, leaves), _leaf_numbers(nodes, left + 1, outcome, leaves)
+    return low + outcome(feature, cut) * (high - low)
+
 
 @dataclass(frozen=True)
 class TreeModel(Model):

@@ -20,7 +20,7 @@ from holdfast.operators.cleaning import MODELLING_ROLES
 from holdfast.operators.metrics import DEFAULT_THRESHOLD
 from holdfast.operators.ordering import exact_quantiles, rank_within, running_totals
 from holdfast.operators.reshape import class_counts, for_every_feature, per_column
-from holdfast.session import shuffle_partitions, small_frame
+from holdfast.session import ship_package, shuffle_partitions, small_frame
 
 # What a value must exceed to earn each verdict.
 SINGLE_AUC_GRADES = {"suspicious": 0.90, "strong": 0.75, "moderate": 0.60}
@@ -118,6 +118,7 @@ def permutation_importance(
             values = as_matrix(batch["values"]).reshape(len(batch), repeats + 1, len(features))
             yield _lost_predictions(model, batch["label"].to_numpy() == 1, values[:, 0].T, values[:, 1:])
 
+    ship_package(df.sparkSession)
     return (
         places.mapInArrow(count_losses, "feature_no BIGINT, repeat_no BIGINT, lost BIGINT, correct BIGINT, cases BIGINT")
         .groupBy("feature_no", "repeat_no")

@@ -104,12 +104,13 @@ class Encoder:
             else:
                 outputs.append((name, ordinal_encode(ident(name), levels[name])))
         names, values = zip(*outputs)
-        return df.selectExpr(*values).toDF(*_distinct_ignoring_case(names))
+        return df.selectExpr(*values).toDF(*_usable_names(names))
 
 
-def _distinct_ignoring_case(names: Sequence[str]) -> list[str]:
+def _usable_names(names: Sequence[str]) -> list[str]:
+    """Names that Spark can tell apart ignoring case, and that it will not expand as ``${variables}``."""
     chosen: dict[str, str] = {}
-    for name in names:
+    for name in (name.replace("${", "$_{") for name in names):
         candidate, attempt = name, 1
         while candidate.lower() in chosen:
             attempt += 1

@@ -18,7 +18,7 @@ from holdfast.telecom import KEY
 def _attribution_table(spark: SparkSession, data_dir: str, model_name: str, output: str) -> DataFrame:
     """One row per test row: the base value, the model's output and one attribution per feature."""
     bundle, split = stored_model_and_split(spark, data_dir, model_name)
-    explainer = bundle.explainer(background=split.train)
+    explainer = bundle.with_background(split.train).explainer()
     return explanation.explain(spread(split.test, KEY), bundle.features, explainer).select(
         KEY,
         *named(base_value=literal(explainer.base_value)),

@@ -28,9 +28,11 @@ from holdfast.telecom import KEY, LABEL
 TREES = 200
 PENALTY_PATH = (0.001, 0.01, 0.1, 1.0, 10.0)
 
-# The search of a routine run: full-size baselines and ensembles, but few and small trials.
-# ``search.Budget()`` is the thorough one, with 50 trials of up to 500 trees per family.
-ROUTINE_BUDGET = search.Budget(trials=4, tree_range=(30, 60), stump_range=(30, 60))
+# The searches of a routine run. ``search.Budget()`` is the thorough one, with 50 trials of up to 500 trees each.
+# Tuning shortlists from the same baselines as ``out_of_fold_baselines``. Publishing also cross-validates both
+# ensembles, which doubles the number of fits, so it uses smaller ones throughout.
+TUNING_BUDGET = search.Budget(trees=TREES, trials=4, tree_range=(30, 60), stump_range=(30, 60))
+PUBLISHING_BUDGET = replace(TUNING_BUDGET, trees=60)
 
 
 def _fit_and_save(
@@ -42,7 +44,7 @@ def _fit_and_save(
     notes = {"settings": asdict(learner)}
     if isinstance(model, FittedLogistic):
         notes |= {"converged": model.converged, "passes": model.passes, "objective": model.objective}
-    bundle = Bundle(name, model, prepared.features, metrics=notes)
+    bundle = Bundle(name, model, prepared.features, metrics=notes).with_background(prepared.split.train)
     save_bundle(Workspace(spark, output_dir), bundle)
     return bundle, prepared
 
@@ -162,7 +164,7 @@ def out_of_fold_baselines(
 
 
 def tune_hyperparameters(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, budget: search.Budget = ROUTINE_BUDGET
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, budget: search.Budget = TUNING_BUDGET
 ) -> DataFrame:
     """Search the settings of the three best model families for the highest out-of-fold average precision."""
     with model_input(spark, data_dir).training_set(search.FOLDS) as data:
@@ -193,7 +195,7 @@ def prediction_table(test: DataFrame, bundle: Bundle) -> DataFrame:
 
 
 def train_and_publish_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, budget: search.Budget = ROUTINE_BUDGET
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, budget: search.Budget = PUBLISHING_BUDGET
 ) -> DataFrame:
     """Compare baseline, tuned and ensemble models, then refit, test, explain and publish the winner.
 
@@ -213,12 +215,14 @@ def train_and_publish_model(
         models = fit_many(data, [Fit(winner.learner), Fit(speaker.learner)])
 
     threshold = metrics.best_threshold(winner.scores, ["model_name"]).first().best_threshold
-    published = Bundle(winner.name, models[Fit(winner.learner)], prepared.features, threshold)
-    explained = Bundle(speaker.name, models[Fit(speaker.learner)], prepared.features)
+    bundle = Bundle(winner.name, models[Fit(winner.learner)], prepared.features, threshold)
+    if speaker is not winner:
+        bundle = replace(bundle, explained_by=models[Fit(speaker.learner)])
+    bundle = bundle.with_background(prepared.split.train)
     results, _ = concurrently(
         spark,
-        lambda: _publish_winner(published, prepared, workspace),
-        lambda: _publish_attributions(explained, prepared, workspace),
+        lambda: _publish_winner(bundle, prepared, workspace),
+        lambda: _publish_attributions(bundle, speaker.name, prepared, workspace),
     )
     stages = dict.fromkeys(families, "baseline") | dict.fromkeys(combinations, "ensemble")
     outcomes = {1: (threshold, results["average_precision"], results["roc_auc"], results["f2_score"])}
@@ -244,11 +248,11 @@ def _publish_winner(bundle: Bundle, prepared: ModelInput, workspace: Workspace)
     return results
 
 
-def _publish_attributions(bundle: Bundle, prepared: ModelInput, workspace: Workspace) -> None:
-    explainer, names = bundle.explainer(background=prepared.split.train), bundle.features.names
+def _publish_attributions(bundle: Bundle, model_name: str, prepared: ModelInput, workspace: Workspace) -> None:
+    explainer, names = bundle.explainer(), bundle.features.names
     explained = explanation.explain(spread(prepared.split.test, KEY), bundle.features, explainer)
     explained = materialize(explained.select(KEY, "attributions"))
-    header = named(model_name=literal(bundle.name), base_value=literal(explainer.base_value))
+    header = named(model_name=literal(model_name), base_value=literal(explainer.base_value))
     workspace.publish_all(
         {
             "attributions": lambda: explained.select(KEY, *header, *named(explanation.attribution_columns(names))),
