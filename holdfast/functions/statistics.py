@@ -13,7 +13,9 @@ _SHIFT = 8
 def digamma(x: str) -> str:
     """The digamma function of a positive number."""
     z = f"({x} + {_SHIFT}D)"
-    series = f"ln({z}) - 0.5D / {z} - pow({z}, -2) / 12 + pow({z}, -4) / 120 - pow({z}, -6) / 252 + pow({z}, -8) / 240"
+    square = f"({z} * {z})"
+    tail = f"(1 / 12 - (1 / 120 - (1 / 252 - 1 / 240 / {square}) / {square}) / {square}) / {square}"
+    series = f"ln({z}) - 0.5D / {z} - {tail}"
     steps_back = " - ".join(f"1D / ({x} + {step}D)" for step in range(_SHIFT))
     return f"({series} - {steps_back})"
 

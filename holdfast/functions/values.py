@@ -6,7 +6,7 @@ from collections.abc import Iterable
 
 from pyspark.sql.types import DoubleType, FloatType, StructType
 
-from holdfast.functions.sql import ident, is_in, literal
+from holdfast.functions.sql import array_of, ident, literal
 
 # The cell texts that mean "no value" in a CSV file.
 MISSING_WORDS = ("", "NA", "N/A", "NaN", "null", "None")
@@ -32,7 +32,7 @@ def to_number(text: str) -> str:
 
 def unless_missing_word(text: str) -> str:
     """The text, or null if it is one of ``MISSING_WORDS``. A lone space is a value."""
-    return f"IF({is_in(text, MISSING_WORDS)}, NULL, {text})"
+    return f"IF(array_contains({array_of(map(literal, MISSING_WORDS))}, {text}), NULL, {text})"
 
 
 def present_values(schema: StructType, columns: Iterable[str]) -> dict[str, str]:

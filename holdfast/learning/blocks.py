@@ -33,7 +33,7 @@ _SMALL_BLOCK_CELLS = 2_048
 _FEW_BLOCKS = 8
 _MAX_BLOCKS_PER_TASK = 32
 # Partial sums are collected as they are up to this many bytes, and reduced by a shuffle beyond it.
-COLLECT_BYTES = 16 << 20
+COLLECT_BYTES = 64 << 20
 # No reducer adds up more partial sums of one model than about this.
 FAN_IN = 128
 

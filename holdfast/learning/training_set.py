@@ -11,7 +11,7 @@ from holdfast.functions.features import bin_number
 from holdfast.functions.sql import ident, idents, named
 from holdfast.learning.blocks import Blocks
 from holdfast.models.trees import Trees
-from holdfast.operators.ordering import sorted_value_counts
+from holdfast.operators.ordering import ranked_values
 from holdfast.operators.reshape import stack
 from holdfast.operators.splitting import shuffled_folds
 from holdfast.session import Once
@@ -73,8 +73,7 @@ class TrainingSet:
 
     def _find_cuts(self) -> list[np.ndarray]:
         numbers = {str(place): f"double({name})" for place, name in enumerate(idents(self.features))}
-        values = stack(self.rows, numbers, "feature", "x")
-        ranked = sorted_value_counts(values, ["feature"], "x").accumulate({"place": "1", "seen": "row_count"}).rows
+        ranked = ranked_values(stack(self.rows, numbers, "feature", "x"), ["feature"], "x", {"place": "1"})
         by_size = f"{self._max_bins} * (seen - row_count) DIV seen_total"
         bins = ranked.groupBy("feature", *named(bin=f"IF(place_total <= {self._max_bins}, place, {by_size})"))
         spans = [[] for _ in self.features]

@@ -17,6 +17,7 @@ from holdfast.functions.values import finite, present_values
 from holdfast.models.base import Model
 from holdfast.models.batches import as_matrix
 from holdfast.operators.cleaning import MODELLING_ROLES
+from holdfast.operators.joins import shuffle_join
 from holdfast.operators.metrics import DEFAULT_THRESHOLD
 from holdfast.operators.ordering import exact_quantiles, rank_within, running_totals
 from holdfast.operators.reshape import class_counts, for_every_feature, per_column
@@ -34,6 +35,8 @@ ABLATION_TOLERANCE = 0.10
 CV_GAP_TOLERANCE = 0.05
 MIN_CLASS_OVERLAP = 20.0
 
+_CHANGES_PER_BATCH = 20_000
+
 
 def presence_leakage(df: DataFrame, columns: Sequence[str], label: str) -> DataFrame:
     """Whether each column is filled for every positive and for no negative, which gives the label away."""
@@ -98,15 +101,13 @@ def permutation_importance(
     Each repeat puts the rows in a random order. A row receives its shuffled values from the rows that stand at
     its own place in those orders, so all features and repeats need one exchange of rows and one scoring pass.
     """
-    rows = df.select(
-        *named(id=ident(key), label=f"int({ident(label)})", own=array_of(f"double({name})" for name in idents(features)))
-    )
+    vector = array_of(f"double({name})" for name in idents(features))
+    rows = df.select(*named(id=ident(key), label=f"int({ident(label)})", own=vector))
     orders = rows.selectExpr("id", f"explode(sequence(0, {repeats})) AS repeat_no").selectExpr(
         "*", f"{random_bits(f'permutation-{seed}', 'repeat_no', 'id')} AS draw"
     )
     places = (
-        rank_within(orders, ["repeat_no"], ["draw", "id"], "place")
-        .join(rows, "id")
+        shuffle_join(rank_within(orders, ["repeat_no"], ["draw", "id"], "place"), rows, ["id"])
         .repartition(shuffle_partitions(df.sparkSession), "place")
         .groupBy("place")
         .agg(*named(rows="sort_array(collect_list(struct(repeat_no, label, own)))"))
@@ -116,11 +117,11 @@ def permutation_importance(
     def count_losses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = as_matrix(batch["values"]).reshape(len(batch), repeats + 1, len(features))
-            yield _lost_predictions(model, batch["label"].to_numpy() == 1, values[:, 0].T, values[:, 1:])
+            yield _lost_predictions(model, batch["label"].to_numpy() == 1, values[:, 0].T.copy(), values[:, 1:])
 
     ship_package(df.sparkSession)
     return (
-        places.mapInArrow(count_losses, "feature_no BIGINT, repeat_no BIGINT, lost BIGINT, correct BIGINT, cases BIGINT")
+        places.mapInArrow(count_losses, "feature_no LONG, repeat_no LONG, lost LONG, correct LONG, cases LONG")
         .groupBy("feature_no", "repeat_no")
         .agg(*named(lost="sum(lost)", correct="sum(correct)", cases="sum(cases)"))
         .groupBy("feature_no", "correct", "cases")
@@ -139,15 +140,17 @@ def _lost_predictions(model: Model, positive: np.ndarray, own: np.ndarray, recei
     """Per feature and repeat, how many right predictions are lost. Each distinct change is scored only once."""
     cases, repeats, width = received.shape
     correct = (model.predict(own) > DEFAULT_THRESHOLD) == positive
-    lost = np.zeros((width, repeats), np.int64)
-    for feature in range(width):
-        case, repeat = np.nonzero(received[:, :, feature] != own[feature][:, None])
-        values, value_no = np.unique(received[case, repeat, feature], return_inverse=True)
-        _, first, change_no = np.unique(case * len(values) + value_no, return_index=True, return_inverse=True)
-        changed = own[:, case[first]]
-        changed[feature] = values[value_no[first]]
-        still_correct = (model.predict(changed) > DEFAULT_THRESHOLD) == positive[case[first]]
-        np.add.at(lost[feature], repeat, correct[case].astype(np.int64) - still_correct[change_no])
+    # Each received value is scored at the first repeat that brings it, unless it is the row's own.
+    first = (received[:, :, None] == received[:, None]).argmax(axis=2)
+    case, repeat, feature = np.nonzero((first == np.arange(repeats)[:, None]) & (received != own.T[:, None]))
+    losses = np.zeros(received.shape, np.int64)
+    for part in np.array_split(np.arange(len(case)), 1 + len(case) // _CHANGES_PER_BATCH):
+        change = case[part], repeat[part], feature[part]
+        changed = own.take(case[part], axis=1)
+        changed[feature[part], np.arange(len(part))] = received[change]
+        still_correct = (model.predict(changed) > DEFAULT_THRESHOLD) == positive[case[part]]
+        losses[change] = correct[case[part]].astype(np.int64) - still_correct
+    lost = np.take_along_axis(losses, first, axis=1).sum(axis=0).T
     feature_no, repeat_no = np.indices(lost.shape).reshape(2, -1)
     totals = {"correct": np.full(lost.size, correct.sum()), "cases": np.full(lost.size, cases)}
     return pa.record_batch({"feature_no": feature_no, "repeat_no": repeat_no, "lost": lost.ravel(), **totals})

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.sql import array_of, exprs, ident, literal, lookup, named
 from holdfast.functions.statistics import pearson
 from holdfast.functions.values import finite
-from holdfast.operators.ordering import exact_quantiles, quantiles, sorted_value_counts
+from holdfast.operators.ordering import quantiles, ranked_values
 from holdfast.operators.reshape import stack
 from holdfast.session import small_frame
 
@@ -50,29 +50,29 @@ def _settled(statistics: DataFrame) -> DataFrame:
 
 def describe_numeric(df: DataFrame, columns: Sequence[str], groups: Mapping[str, str] = ALL_ROWS) -> DataFrame:
     """Count, mean, sample deviation, range, exact quartiles and bias-corrected skewness of each series."""
-    values = _series(df, columns, groups)
-    moments = values.groupBy(*_SERIES).agg(
+    ranked = ranked_values(_series(df, columns, groups), _SERIES, "value", {"mass": "value * row_count"})
+    described = ranked.groupBy(*_SERIES).agg(
         *named(
-            n="count(*)",
-            mean_value="avg(value)",
-            deviation="stddev_samp(value)",
+            quantiles(QUARTILES),
+            n="sum(row_count)",
+            mean_value="max(mass_total / seen_total)",
             min_value="min(value)",
             max_value="max(value)",
-            skew="skewness(value)",
+            squares="sum(row_count * pow(value - mass_total / seen_total, 2))",
+            cubes="sum(row_count * pow(value - mass_total / seen_total, 3))",
         )
     )
-    described = moments.join(exact_quantiles(values, _SERIES, "value", QUARTILES), _SERIES)
     every_series = small_frame(df.sparkSession, product(columns, groups), "field_name STRING, group_name STRING")
     return every_series.join(F.broadcast(described), _SERIES, "left").selectExpr(
         *_SERIES,
         "coalesce(n, 0) AS value_count",
         "mean_value",
-        "CASE WHEN n < 2 THEN NULL WHEN min_value = max_value THEN 0D ELSE deviation END AS std_value",
+        "CASE WHEN n < 2 THEN NULL WHEN min_value = max_value THEN 0D ELSE sqrt(squares / (n - 1)) END AS std_value",
         "min_value",
         *QUARTILES,
         "max_value",
         """CASE WHEN n < 3 THEN NULL WHEN min_value = max_value THEN 0D
-                ELSE skew * sqrt(n * (n - 1D)) / (n - 2) END AS skewness""",
+                ELSE try_divide(cubes, pow(squares, 1.5D)) * n * sqrt(n - 1) / (n - 2) END AS skewness""",
     )
 
 
@@ -80,13 +80,14 @@ def box_stats(
     df: DataFrame, columns: Sequence[str], groups: Mapping[str, str] = ALL_ROWS, reach: float = 1.5
 ) -> DataFrame:
     """Quartiles, fences ``reach`` interquartile ranges beyond them, whiskers and outlier counts."""
-    counts = sorted_value_counts(_series(df, columns, groups), _SERIES, "value")
+    ranked = ranked_values(_series(df, columns, groups), _SERIES, "value")
     margin = f"{literal(reach)} * (q3 - q1)"
-    fences = quantiles(counts, QUARTILES).withColumns(exprs(lower_fence=f"q1 - {margin}", upper_fence=f"q3 + {margin}"))
+    boxes = ranked.groupBy(*_SERIES).agg(*named(quantiles(QUARTILES)))
+    fences = boxes.withColumns(exprs(lower_fence=f"q1 - {margin}", upper_fence=f"q3 + {margin}"))
     low = f"lower_fence - value > {literal(_FENCE_TOLERANCE)}"
     high = f"value - upper_fence > {literal(_FENCE_TOLERANCE)}"
     return (
-        counts.rows.join(F.broadcast(fences), _SERIES)
+        ranked.join(F.broadcast(fences), _SERIES)
         .groupBy(*fences.columns)
         .agg(
             *named(
@@ -179,10 +180,15 @@ def kde(df: DataFrame, columns: Sequence[str], groups: Mapping[str, str] = ALL_R
 
 def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson's r for each pair of columns, in list order, over the rows where both are present."""
-    numbers = df.select(*named({name: finite(f"double({ident(name)})") for name in columns}))
-    pairs = array_of(
-        f"""struct({literal(a)} AS field_a, {literal(b)} AS field_b, count({ident(a)}, {ident(b)}) AS pair_count,
-                   {pearson(ident(a), ident(b))} AS correlation)"""
-        for a, b in combinations(columns, 2)
+    pairs = list(combinations(range(len(columns)), 2))
+    # A row per pair keeps the aggregation small enough for the JVM to compile, however many columns there are.
+    paired = ", ".join(f"{number}, x{a}, x{b}" for number, (a, b) in enumerate(pairs))
+    found = (
+        df.select(*named({f"x{place}": finite(f"double({ident(name)})") for place, name in enumerate(columns)}))
+        .selectExpr(f"stack({len(pairs)}, {paired}) AS (pair_no, a, b)")
+        .groupBy("pair_no")
+        .agg(*named(pair_count="count(a, b)", correlation=pearson("a", "b")))
     )
-    return numbers.agg(*named(pairs=pairs)).selectExpr("inline(pairs)")
+    names = [(number, columns[a], columns[b]) for number, (a, b) in enumerate(pairs)]
+    every_pair = small_frame(df.sparkSession, names, "pair_no INT, field_a STRING, field_b STRING")
+    return every_pair.join(F.broadcast(found), "pair_no", "left").drop("pair_no").fillna(0, "pair_count")

@@ -36,7 +36,10 @@ def learn_codebook(df: DataFrame, columns: Sequence[str], ordinals: Mapping[str,
     levels = stack(df, unordered, "feature_name", "level_text").where("level_text IS NOT NULL").distinct()
     return codebook.unionByName(
         rank_within(levels, ["feature_name"], ["level_text"], "place").selectExpr(
-            "feature_name", "level_text", "int(place - 1) AS code", "IF(place_total = 2, 'binary', 'one_hot') AS encoding"
+            "feature_name",
+            "level_text",
+            "int(place - 1) AS code",
+            "IF(place_total = 2, 'binary', 'one_hot') AS encoding",
         )
     )
 
@@ -53,7 +56,8 @@ class Encoder:
     def of(cls, codebook: DataFrame, columns: Sequence[str]) -> Encoder:
         """The encoder of ``columns``. The codebook is read several times, so it should be a stored table."""
         own = codebook.where(is_in("feature_name", columns))
-        found = {name: (encoding, size) for name, encoding, size in own.groupBy("feature_name", "encoding").count().collect()}
+        sizes = own.groupBy("feature_name", "encoding").count().collect()
+        found = {name: (encoding, size) for name, encoding, size in sizes}
         plan = {name: found.get(name, ("one_hot", 0)) for name in columns}
         return cls(own, {name: plan[name][0] for name in plan}, {name: plan[name][1] for name in plan})
 

@@ -37,6 +37,14 @@ def lookup_join(
     return salted_join(facts, table, on, spread_by, how)
 
 
+def shuffle_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join two tables that both grow with the data, on keys that are not hot.
+
+    Left to itself, Spark may broadcast one of them: sizes estimated from compressed files can be far too low.
+    """
+    return left.join(right.hint("merge"), list(on), how)
+
+
 def salted_join(facts: DataFrame, table: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:
     """A shuffle join that gives each key as many tasks as its share of ``facts`` needs.
 
@@ -50,7 +58,7 @@ def salted_join(facts: DataFrame, table: DataFrame, on: Sequence[str], spread_by
     lanes = f"coalesce({lookup(bucket, hot)}, 1)"
     salted = facts.withColumn("_lane", F.expr(f"int(pmod(xxhash64({ident(spread_by)}), {lanes}))"))
     copied = table.withColumn("_lane", F.expr(f"explode(sequence(0, {lanes} - 1))"))
-    return salted.join(copied, [*on, "_lane"], how).drop("_lane")
+    return shuffle_join(salted, copied, [*on, "_lane"], how).drop("_lane")
 
 
 def _field_bytes(field: StructField) -> str:

@@ -39,7 +39,9 @@ _CLASS_COUNTS = {"positives": "count_if(label = 1)", "negatives": "count_if(labe
 _SKETCH_DEPTH = 12
 
 
-def f_beta(beta: float, hits: str = "true_positives", misses: str = "false_negatives", alarms: str = "false_positives") -> str:
+def f_beta(
+    beta: float, hits: str = "true_positives", misses: str = "false_negatives", alarms: str = "false_positives"
+) -> str:
     """The F-score that values recall ``beta`` times as much as precision; 0 on a zero divisor."""
     weighted_hits = f"{literal(1.0 + beta**2)} * {hits}"
     return ratio_or_zero(weighted_hits, f"{weighted_hits} + {literal(float(beta**2))} * {misses} + {alarms}")
@@ -212,7 +214,8 @@ def approx_ranking_metrics(scored: DataFrame, by: Sequence[str], key: str) -> Da
 
     placed = lookup_join(scored, edges, by, spread_by=key, how="left").withColumn("passed", F.lit(0))
     for stride in (2**power for power in reversed(range(_SKETCH_DEPTH))):
-        placed = placed.withColumn("passed", F.expr(f"passed + IF(get(edges, passed + {stride - 1}) <= score, {stride}, 0)"))
+        advance = f"IF(get(edges, passed + {stride - 1}) <= score, {stride}, 0)"
+        placed = placed.withColumn("passed", F.expr(f"passed + {advance}"))
     bins = placed.groupBy(*idents(by), *named(bin="2 * passed - int(get(edges, passed - 1) <=> score)")).agg(
         *named(_CLASS_COUNTS)
     )
@@ -245,9 +248,8 @@ def threshold_sweep(scored: DataFrame, by: Sequence[str], grid: Grid = FINE_GRID
     # Rounding can put the product on the wrong side of a whole number, so the thresholds themselves decide.
     near = f"floor(score * {divisor})"
     reached = f"{near} + int(score >= ({near} + 1) / {divisor}) - int(score < {near} / {divisor})"
-    steps = scored.groupBy(*idents(by), *named(k=f"int(least(greatest({reached}, {grid.first - 1}), {grid.last}))")).agg(
-        *named(_CLASS_COUNTS)
-    )
+    step = f"int(least(greatest({reached}, {grid.first - 1}), {grid.last}))"
+    steps = scored.groupBy(*idents(by), *named(k=step)).agg(*named(_CLASS_COUNTS))
     counts = "map_from_entries(collect_list(struct(k, struct(positives, negatives))))"
     filled = (
         steps.groupBy(*idents(by))

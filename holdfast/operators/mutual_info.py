@@ -7,14 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.functions.sql import exprs, ident, named
+from holdfast.functions.sql import add_up, exprs, ident, named
 from holdfast.functions.statistics import digamma
 from holdfast.functions.values import finite
-from holdfast.operators.ordering import Slices, running_totals
+from holdfast.operators.ordering import Slices
 from holdfast.operators.reshape import class_counts, for_every_feature
+from holdfast.session import materialize
 
 # Neighbouring values are found in runs of this many distinct values.
 _RUN_LENGTH = 4096
+_BY_CLASS = "posexplode(array(negatives, positives)) AS (class_no, own)"
 
 
 def discrete_mutual_info(levels: DataFrame) -> DataFrame:
@@ -45,19 +47,14 @@ def continuous_mutual_info(
     """
     numbers = {name: finite(f"double({ident(name)})") for name in columns}
     counts = class_counts(df, numbers, label, "value").where("value IS NOT NULL")
-    by_class = counts.selectExpr(
-        "feature_name",
-        "value",
-        "negatives + positives AS tied",
-        "posexplode(array(negatives, positives)) AS (class_no, own)",
-    ).where("own > 0")
-    entries = Slices.cut(by_class, ["feature_name", "class_no"], ["value"])
+    values = Slices.cut(counts.withColumn("tied", F.expr("negatives + positives")), ["feature_name"], ["value"])
 
     # Among more than k equal rows of one class, noise puts all the equal rows in random order.
-    crowded = entries.rows.where(f"own > {k}").selectExpr(
+    crowded = values.rows.selectExpr("*", _BY_CLASS).where(f"own > {k}")
+    crowded = crowded.selectExpr(
         "feature_name", "class_no", "own", f"{digamma(str(k))} - {digamma('own')} + {digamma('tied')} AS psi_closer"
     )
-    sparse = _mean_digamma(_rows_in_reach(_reaches(entries, k, run_length), entries.rows))
+    sparse = _mean_digamma(_rows_in_reach(materialize(_reaches(values, k, run_length)), values.rows))
     sums = (
         crowded.unionByName(sparse)
         .groupBy("feature_name")
@@ -71,55 +68,77 @@ def continuous_mutual_info(
     return for_every_feature(sums.selectExpr("feature_name", "row_count", mutual_info), columns).fillna(0, "row_count")
 
 
-def _reaches(entries: Slices, k: int, run_length: int) -> DataFrame:
-    """For each value with at most ``k`` rows of a class, the interval whose ends reach its k-th classmate.
+def _reaches(values: Slices, k: int, run_length: int) -> DataFrame:
+    """For each value with at most ``k`` rows of a class, the interval around it that reaches its k-th classmate.
 
-    ``needed`` of the ``at_ends`` classmates on the two ends are among the ``k`` nearest.
+    That classmate is the ``known`` end and ``position`` is the other. ``needed`` of the ``at_ends`` classmates on
+    the two ends are among the ``k`` nearest.
     """
-    # The k-th classmate is at most k distinct values away, so runs that overlap by k see all of them.
-    runs = entries.accumulate({"place": "1"}).rows.selectExpr(
-        "*", f"explode(sequence(greatest(place - {k}, 0) DIV {run_length}, (place + {k}) DIV {run_length})) AS run"
+    places = values.accumulate({"seen": "tied", "place_0": "int(negatives > 0)", "place_1": "int(positives > 0)"}).rows
+    # The k-th classmate is at most k values away, so runs that overlap by k see it, and k rows per value suffice.
+    runs = f"sequence(greatest(place - {k}, 0) DIV {run_length}, (place + {k}) DIV {run_length})"
+    rows = (
+        places.selectExpr("*", _BY_CLASS)
+        .where("own > 0")
+        .selectExpr("*", "IF(class_no = 0, place_0, place_1) AS place")
+        .selectExpr("*", f"explode({runs}) AS run")
+        .selectExpr("*", f"explode(sequence(1, least(own, {k}))) AS copy")
     )
-    around = Window.partitionBy("feature_name", "class_no", "run").orderBy("place").rowsBetween(-k, k)
-    # One element per row, but never more than the answer can depend on; the row itself comes first.
-    distances = f"sort_array(flatten(transform(near, n -> array_repeat(abs(n.value - value), int(least(n.own, {k}))))))"
+    in_run = Window.partitionBy("feature_name", "class_no", "run").orderBy("place", "copy")
+    below, above = ([f"{side}_{step}" for step in range(1, k + 1)] for side in ("lag", "lead"))
+    classmates = {
+        f"{side}_{step}": F.expr(f"{side}(struct(value, own, seen, tied), {step})").over(in_run)
+        for side in ("lag", "lead")
+        for step in range(1, k + 1)
+    }
+
+    def distance(classmate: str) -> str:
+        return f"coalesce(abs({classmate}.value - value), double('inf'))"
+
+    def on_the_end(side: Sequence[str]) -> str:
+        return f"CASE {' '.join(f'WHEN {distance(one)} = radius THEN {one}' for one in side)} END"
+
+    # The k nearest are the i nearest below and the k - i nearest above, for whichever i keeps them closest.
+    spans = zip(["0D", *map(distance, below)], [*map(distance, reversed(above)), "0D"])
+    radius = f"least({', '.join(f'greatest({down}, {up})' for down, up in spans)})"
+    closer = add_up([f"int({distance(one)} < radius)" for one in classmates])
     return (
-        runs.withColumn("near", F.expr("collect_list(struct(value, own))").over(around))
-        .where(f"own <= {k} AND run = place DIV {run_length}")
-        .withColumn("distances", F.expr(distances))
-        .withColumn("radius", F.expr(f"get(distances, {k})"))
-        .withColumn("ends", F.expr("filter(near, n -> abs(n.value - value) = radius)"))
+        rows.withColumns(classmates)
+        .where(f"own <= {k} AND copy = 1 AND run = place DIV {run_length}")
+        .withColumn("radius", F.expr(radius))
+        .withColumns(exprs(low=on_the_end(below), high=on_the_end(above)))
         .selectExpr(
             "feature_name",
-            f"""struct(class_no, value, own, {k + 2} - array_position(distances, radius) AS needed,
-                       aggregate(ends, 0L, (rows, n) -> rows + n.own) AS at_ends) AS entry""",
-            "IF(array_min(ends.value) < value, array_min(ends.value), value - radius) AS low",
-            "IF(array_max(ends.value) > value, array_max(ends.value), value + radius) AS high",
+            "class_no",
+            "own",
+            f"{k} - {closer} AS needed",
+            "coalesce(low.own, 0) + coalesce(high.own, 0) AS at_ends",
+            "coalesce(high, low) AS known",
+            "IF(high IS NULL, value + radius, coalesce(low.value, value - radius)) AS position",
         )
     )
 
 
-def _rows_in_reach(reaches: DataFrame, entries: DataFrame) -> DataFrame:
-    """Count the rows of both classes strictly ``inside`` each interval, and ``within`` it, ends included.
+def _rows_in_reach(reaches: DataFrame, values: DataFrame) -> DataFrame:
+    """Count the rows strictly ``inside`` each interval, and the ``others`` of the other class on its ends.
 
-    Markers just before and just after each end are sorted in among the values and read off a running count.
+    The unknown ends are sorted in among the values and read off a running count.
     """
-    markers = reaches.selectExpr(
-        "feature_name",
-        "entry",
-        "0L AS own",
-        """stack(4, low, -1, 0, -1,
-                    low, 1, -1, 0,
-                    high, -1, 1, 0,
-                    high, 1, 0, 1) AS (position, side, inside_sign, within_sign)""",
+    merged = reaches.withColumn("tied", F.expr("0L")).unionByName(
+        values.selectExpr("feature_name", "value AS position", "tied"), allowMissingColumns=True
     )
-    values = entries.selectExpr("feature_name", "value AS position", "0 AS side", "own")
-    merged = markers.unionByName(values, allowMissingColumns=True)
+    ordered = Slices.cut(merged, ["feature_name"], ["position"])
+    on_position = F.sum("tied").over(ordered.window.rangeBetween(Window.currentRow, Window.currentRow))
     return (
-        running_totals(merged, ["feature_name"], ["position", "side"], {"seen": "own"})
-        .where("side != 0")
-        .groupBy("feature_name", "entry.class_no", "entry.value", "entry.own", "entry.needed", "entry.at_ends")
-        .agg(*named(inside="sum(inside_sign * seen)", within="sum(within_sign * seen)"))
+        ordered.accumulate({"seen": "tied"})
+        .sliced.withColumn("on_position", on_position)
+        .where("own IS NOT NULL")
+        .withColumns(
+            exprs(
+                inside="IF(position < known.value, known.seen - known.tied - seen, seen - on_position - known.seen)",
+                others="known.tied + on_position - at_ends",
+            )
+        )
     )
 
 
@@ -130,10 +149,10 @@ def _mean_digamma(intervals: DataFrame) -> DataFrame:
     and variance enter through a gamma approximation, which is exact when no such rows exist.
     """
     return (
-        intervals.withColumns(exprs(others="within - inside - at_ends", share="needed / (at_ends + 1D)"))
+        intervals.withColumn("share", F.expr("needed / (at_ends + 1D)"))
         .withColumns(
             exprs(
-                mean="inside + needed - 1 + others * share",
+                mean="greatest(inside, own) + needed - 1 + others * share",
                 variance="others * (at_ends + others + 1D) * share * (1 - share) / (at_ends + 2)",
             )
         )

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from holdfast.functions.sql import exprs, ident, idents, literal, named
@@ -21,11 +21,12 @@ Order = Sequence[str | Column]
 
 @dataclass(frozen=True)
 class Slices:
-    """Rows cut into consecutive ranges of ``(by, order)``, numbered by the column ``_slice``."""
+    """Rows cut into ``count`` consecutive ranges of ``(by, order)``, numbered by the column ``_slice``."""
 
     sliced: DataFrame
     by: Sequence[str]
     order: Order
+    count: int
 
     @classmethod
     def cut(cls, df: DataFrame, by: Sequence[str], order: Order) -> Slices:
@@ -33,27 +34,34 @@ class Slices:
 
         Spark samples the range bounds, so the result is stored: every reader then sees the same slices.
         """
-        ranged = df.repartitionByRange(*idents(by), *order)
-        return cls(materialize(ranged.withColumn("_slice", F.spark_partition_id())), by, order)
+        sliced = materialize(df.repartitionByRange(*idents(by), *order).withColumn("_slice", F.spark_partition_id()))
+        return cls(sliced, by, order, sliced.rdd.getNumPartitions())
 
     @property
     def rows(self) -> DataFrame:
         """The rows without their slice number."""
         return self.sliced.drop("_slice")
 
+    @property
+    def window(self) -> WindowSpec:
+        """A group's ordered rows within one slice. Rows that tie in the order always share a slice."""
+        return Window.partitionBy(*idents(self.by), "_slice").orderBy(*self.order)
+
     def accumulate(self, sums: Mapping[str, str]) -> Slices:
-        """Add, per entry, the sum up to and including each row, and the group's whole sum as ``<name>_total``."""
-        in_slice = Window.partitionBy(*idents(self.by), "_slice").orderBy(*self.order)
-        so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        whole = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        """Add, per entry, the sum up to each row and its ties, and the group's whole sum as ``<name>_total``."""
+        so_far = self.window
+        whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         local, combined = {}, {}
         for name, term in sums.items():
             summed = F.expr(f"sum({term})")
             local |= {name: summed.over(so_far), f"{name}_total": summed.over(whole)}
             combined[name] = f"{name} + coalesce(_carry.{name}_before, 0)"
             combined[f"{name}_total"] = f"coalesce(_carry.{name}_total, {name}_total)"
+        summed = self.sliced.withColumns(local)
+        if self.count <= 1:
+            return replace(self, sliced=summed)
         same_slice = " AND ".join(f"{key} <=> _carry.{key}" for key in idents([*self.by, "_slice"]))
-        carried = self.sliced.withColumns(local).join(F.broadcast(self._carries(sums)), F.expr(same_slice), "left")
+        carried = summed.join(F.broadcast(self._carries(sums)), F.expr(same_slice), "left")
         return replace(self, sliced=carried.withColumns(exprs(combined)).drop("_carry"))
 
     def _carries(self, sums: Mapping[str, str]) -> DataFrame:
@@ -79,7 +87,7 @@ def running_totals(df: DataFrame, by: Sequence[str], order: Order, sums: Mapping
 
 
 def rank_within(df: DataFrame, by: Sequence[str], order: Order, name: str = "rank_no") -> DataFrame:
-    """Number each group's rows from 1, and add the group's size as ``<name>_total``."""
+    """Number each group's rows from 1 in an order without ties, and add the group's size as ``<name>_total``."""
     return running_totals(df, by, order, {name: "1"})
 
 
@@ -100,8 +108,18 @@ def rank_report(report: DataFrame, order: Order, name: str = "rank_no") -> DataF
     return report.withColumn(name, F.row_number().over(Window.orderBy(*order)))
 
 
-def quantiles(counts: Slices, shares: Mapping[str, float]) -> DataFrame:
-    """Exact, linearly interpolated quantiles per group, from sliced ``(by, value, row_count)`` rows."""
+def ranked_values(df: DataFrame, by: Sequence[str], value: str, sums: Mapping[str, str] | None = None) -> DataFrame:
+    """Each group's distinct non-null ``value`` with its ``row_count``, and as ``seen`` the rows at or below it.
+
+    ``sums`` adds further running sums in the same order.
+    """
+    values = df.select(*idents(by), *named(value=f"double({ident(value)})")).where("value IS NOT NULL")
+    counts = values.groupBy(*idents(by), "value").agg(*named(row_count="count(*)"))
+    return running_totals(counts, by, ["value"], {"seen": "row_count", **(sums or {})})
+
+
+def quantiles(shares: Mapping[str, float]) -> dict[str, str]:
+    """Aggregates over ``ranked_values`` for exact, linearly interpolated quantiles."""
 
     def interpolated(share: float) -> str:
         position = f"{literal(share)} * (seen_total - 1)"
@@ -109,16 +127,9 @@ def quantiles(counts: Slices, shares: Mapping[str, float]) -> DataFrame:
         upper = f"min(IF(seen > ceil({position}), value, NULL))"
         return f"{lower} + ({upper} - {lower}) * max({position} - floor({position}))"
 
-    ranked = counts.accumulate({"seen": "row_count"}).rows
-    return ranked.groupBy(*idents(counts.by)).agg(*named({name: interpolated(p) for name, p in shares.items()}))
-
-
-def sorted_value_counts(df: DataFrame, by: Sequence[str], value: str) -> Slices:
-    """The distinct non-null values of each group with their ``row_count``, sliced in rising order."""
-    values = df.select(*idents(by), *named(value=f"double({ident(value)})")).where("value IS NOT NULL")
-    return Slices.cut(values.groupBy(*idents(by), "value").agg(*named(row_count="count(*)")), by, ["value"])
+    return {name: interpolated(share) for name, share in shares.items()}
 
 
 def exact_quantiles(df: DataFrame, by: Sequence[str], value: str, shares: Mapping[str, float]) -> DataFrame:
     """Exact quantiles per group. Unlike ``percentile``, it never holds a group's values in memory."""
-    return quantiles(sorted_value_counts(df, by, value), shares)
+    return ranked_values(df, by, value).groupBy(*idents(by)).agg(*named(quantiles(shares)))

@@ -48,9 +48,10 @@ def preview(df: DataFrame, key: str, n: int = 5) -> DataFrame:
 
 def profile_columns(df: DataFrame, key: str, columns: Sequence[str], examples: int = 4) -> DataFrame:
     """Per column: its type, exact missing and distinct counts, the commonest value and the first few by key."""
+    floating = {name for name in columns if isinstance(df.schema[name].dataType, (DoubleType, FloatType))}
     as_text = {
         # Adding zero makes -0.0 and 0.0 one value.
-        name: f"string({value} + 0)" if isinstance(df.schema[name].dataType, (DoubleType, FloatType)) else f"string({value})"
+        name: f"string({value} + 0)" if name in floating else f"string({value})"
         for name, value in present_values(df.schema, columns).items()
     }
     levels = materialize(

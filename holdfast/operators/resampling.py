@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 
 from holdfast.functions.draws import DEFAULT_SEED, random_below, random_bits, random_fraction
 from holdfast.functions.sql import array_of, ident, idents, literal, named
+from holdfast.operators.joins import shuffle_join
 from holdfast.operators.neighbours import nearest_neighbours
 from holdfast.operators.ordering import rank_within, top_per_group
 from holdfast.operators.profiling import class_balance
 from holdfast.operators.splitting import CLASSES, ClassSizes, cut_classes
-from holdfast.session import concurrently
+from holdfast.session import concurrently, materialize
 
 NEIGHBOURS = 5
 
@@ -90,9 +91,8 @@ def smote(
     if min(sizes.values()) <= k or sizes[0] == sizes[1]:
         return originals
 
-    minority = originals.where(f"{ident(label)} = {minority_class(sizes)}").select(
-        ident(key), ident(label), *named(_start=array_of(idents(features)))
-    )
+    minority = originals.where(f"{ident(label)} = {minority_class(sizes)}")
+    minority = materialize(minority.select(ident(key), ident(label), *named(_start=array_of(idents(features)))))
     copies, neighbours = concurrently(
         df.sparkSession,
         lambda: _draw_copies(minority, key, sizes, f"smote-{seed}"),
@@ -107,10 +107,10 @@ def smote(
     )
     # All rows of a large group of look-alikes name the same few neighbours. Looking up the row's own, equal
     # features instead keeps those few keys from getting hot.
-    paired = draws.join(neighbours, [key, "rank_no"]).selectExpr(
+    paired = shuffle_join(draws, neighbours, [key, "rank_no"]).selectExpr(
         "*", f"IF(distance = 0, {ident(key)}, neighbour_id) AS _target"
     )
-    synthetic = paired.join(minority.selectExpr(f"{ident(key)} AS _target", "_start AS _end"), "_target")
+    synthetic = shuffle_join(paired, minority.selectExpr(f"{ident(key)} AS _target", "_start AS _end"), ["_target"])
     between = {name: f"_start[{i}] + gap * (_end[{i}] - _start[{i}])" for i, name in enumerate(features)}
     return originals.unionByName(
         synthetic.select(ident(key), "copy_no", "neighbour_id", "gap", ident(label), *named(between))
@@ -125,10 +125,9 @@ def _draw_copies(minority: DataFrame, key: str, sizes: ClassSizes, salt: str) ->
         .groupBy(*named(_place=f"{random_below(fewer, salt, 'id')} + 1"))
         .agg(*named(_copies="count(*)"))
     )
+    places = rank_within(minority.select(ident(key)), [], [ident(key)], "_place")
     return (
-        rank_within(minority.select(ident(key)), [], [ident(key)], "_place")
-        .join(draws, "_place")
-        .join(minority, key)
+        shuffle_join(shuffle_join(places, draws, ["_place"]), minority, [key])
         .selectExpr("*", f"explode(sequence(1L, _copies, {_COPIES_PER_RUN}L)) AS _run")
         .selectExpr("*", f"explode(sequence(_run, least(_run + {_COPIES_PER_RUN - 1}, _copies))) AS _copy")
         .selectExpr(*idents(minority.columns), "int(_copy) AS copy_no")

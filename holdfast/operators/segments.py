@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.sql import exprs, grade, ident, literal, named
 from holdfast.functions.statistics import pearson
-from holdfast.operators.joins import lookup_join
+from holdfast.operators.joins import lookup_join, shuffle_join
 from holdfast.operators.ordering import rank_report, running_totals
 from holdfast.operators.reshape import for_every_feature, level_class_counts, per_column, stack
 from holdfast.session import materialize
@@ -70,22 +70,21 @@ def crosstab(df: DataFrame, columns: Sequence[str], against: str) -> DataFrame:
     )
     table_rows = cells.groupBy("field_name", "level_text").agg(*named(level_rows="sum(rows)"))
     table_columns = cells.select("field_name", ident(against)).distinct()
-    return (
-        lookup_join(table_rows, table_columns, ["field_name"], spread_by="level_text")
-        .join(cells, ["field_name", "level_text", against], "left")
-        .selectExpr(
-            "field_name",
-            "level_text",
-            ident(against),
-            "coalesce(rows, 0) AS row_count",
-            "coalesce(rows, 0) / level_rows AS row_share",
-        )
+    grid = lookup_join(table_rows, table_columns, ["field_name"], spread_by="level_text")
+    return shuffle_join(grid, cells, ["field_name", "level_text", against], "left").selectExpr(
+        "field_name",
+        "level_text",
+        ident(against),
+        "coalesce(rows, 0) AS row_count",
+        "coalesce(rows, 0) / level_rows AS row_share",
     )
 
 
 def rate_pivot(df: DataFrame, rows: str, across: str, levels: Mapping[str, str], label: str) -> DataFrame:
     """A grid of positive rates. ``levels`` maps each output column to a level of ``across``; empty cells are null."""
-    cells = {name: f"avg(IF({ident(across)} = {literal(level)}, {ident(label)}, NULL))" for name, level in levels.items()}
+    cells = {
+        name: f"avg(IF({ident(across)} = {literal(level)}, {ident(label)}, NULL))" for name, level in levels.items()
+    }
     return df.where(f"{ident(rows)} IS NOT NULL AND {ident(label)} IN (0, 1)").groupBy(ident(rows)).agg(*named(cells))
 
 

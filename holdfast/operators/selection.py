@@ -34,7 +34,8 @@ def variance_screen(df: DataFrame, levels: DataFrame, categorical: Sequence[str]
     )
     categories = (
         for_every_feature(shares, categorical)
-        .selectExpr("feature_name", "'categorical' AS feature_kind", "top_share", "top_share * (1 - top_share) AS variance")
+        .selectExpr("feature_name", "'categorical' AS feature_kind", "top_share")
+        .withColumn("variance", F.expr("top_share * (1 - top_share)"))
         .withColumns(
             exprs(
                 variation="double(NULL)",
@@ -44,7 +45,9 @@ def variance_screen(df: DataFrame, levels: DataFrame, categorical: Sequence[str]
     )
     if not numeric:
         return categories
-    moments = {name: {"variance": f"var_samp({ident(name)})", "mean": f"avg(double({ident(name)}))"} for name in numeric}
+    moments = {
+        name: {"variance": f"var_samp({ident(name)})", "mean": f"avg(double({ident(name)}))"} for name in numeric
+    }
     numbers = per_column(df, moments, "feature_name").selectExpr(
         "feature_name",
         "'numeric' AS feature_kind",

@@ -27,9 +27,10 @@ _PREFIX_DIGITS = 15
 _PREFIX_RANGE = 16**_PREFIX_DIGITS
 _AFTER_EVERY_DIGEST = "g"
 # A counting bucket is this many times narrower than its distance from the place where a cut is expected.
-_RESOLUTION = 1024
-# The bucket with a cut in it holds about sqrt(rows) / _RESOLUTION rows: a thousand out of a trillion.
-_MAX_BOUNDARY_ROWS = 1_000_000
+# The number of buckets grows with the logarithm of the rows: 10,000 per class and cut for a trillion.
+_RESOLUTION = 256
+# The bucket with a cut in it holds about sqrt(rows) / _RESOLUTION rows: a few thousand out of a trillion.
+_MAX_BOUNDARY_ROWS = 100_000
 
 
 @dataclass(frozen=True)
@@ -82,10 +83,10 @@ def cut_classes(
             else:
                 inside[cls, position] = int(buckets[own][at]), int(position - starts[at])
     if inside:
-        boundary = rows.where(is_in("bucket", {bucket for bucket, _ in inside.values()}))
+        boundary = rows.where(is_in("bucket", {bucket for bucket, _ in inside.values()})).orderBy("digest")
         found = collect_bounded(boundary, _MAX_BOUNDARY_ROWS, f"rows at a cut; is {key} unique?")
         for (cls, position), (bucket, skipped) in inside.items():
-            bounds[cls, position] = sorted(r.digest for r in found if (r.label, r.bucket) == (cls, bucket))[skipped]
+            bounds[cls, position] = [row.digest for row in found if (row.label, row.bucket) == (cls, bucket)][skipped]
 
     def has_passed(negative_cut: int, positive_cut: int) -> str:
         bound = f"IF({ident(label)} = 0, {literal(bounds[0, negative_cut])}, {literal(bounds[1, positive_cut])})"
@@ -164,4 +165,5 @@ def shuffled_folds(
 def ordered_folds(df: DataFrame, key: str, label: str, folds: int = 5, name: str = "fold_no") -> DataFrame:
     """Add folds that cut each class into equal runs in key order."""
     ranked = rank_within(df, [label], [ident(key)], "_place")
-    return ranked.withColumn(name, F.expr(f"int({folds} * (_place - 1) DIV _place_total)")).drop("_place", "_place_total")
+    fold = F.expr(f"int({folds} * (_place - 1) DIV _place_total)")
+    return ranked.withColumn(name, fold).drop("_place", "_place_total")

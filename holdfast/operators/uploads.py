@@ -61,15 +61,18 @@ def conform_lines(lines: DataFrame, layouts: DataFrame, columns: Sequence[Upload
     }
 
     def value(place: int, column: UploadColumn) -> str:
-        cell = to_number(f"_cell_{place}") if column.is_number else unless_missing_word(f"_cell_{place}")
-        return f"IF(reject_reason IS NULL, IF(positions[{place}] IS NULL, {literal(column.default)}, {cell}), NULL)"
+        return to_number(f"cells[{place}]") if column.is_number else f"cells[{place}]"
 
-    cells = {f"_cell_{place}": unquote(f"get(fields, positions[{place}] - 1)") for place in range(len(columns))}
+    fields = f"IF({is_well_quoted('line_text')}, {split_record('line_text')}, NULL)"
+    defaults = array_of(f"string({literal(column.default)})" for column in columns)
+    cell = unquote(unless_missing_word("get(fields, position - 1)"))
+    cells = f"zip_with(positions, {defaults}, (position, stand_in) -> IF(position IS NULL, stand_in, {cell}))"
     return (
         lookup_join(lines, layouts, ["upload_id"], spread_by="line_id", how="left")
         # As a generator, the split stays below later filters, which would otherwise each repeat it.
-        .selectExpr("*", f"explode(array(IF({is_well_quoted('line_text')}, {split_record('line_text')}, NULL))) AS fields")
-        .select("*", *named(cells, reject_reason=first_match(reasons)))
+        .selectExpr("*", f"explode(array({fields})) AS fields")
+        .selectExpr("*", f"{first_match(reasons)} AS reject_reason")
+        .selectExpr("*", f"IF(reject_reason IS NULL, {cells}, NULL) AS cells")
         .select(
             "line_id",
             "upload_id",

@@ -90,12 +90,12 @@ class ModelInput:
     @property
     def rows(self) -> DataFrame:
         """Key, ``split_name``, label and scaled features of all rows."""
-        return self.features.transform(self.split.rows, [KEY, "split_name", LABEL])
+        return self.features.transform(spread(self.split.rows, KEY), [KEY, "split_name", LABEL])
 
     @property
     def train(self) -> DataFrame:
         """Key, label and scaled features of the train rows."""
-        return spread(self.features.transform(self.split.train, [KEY, LABEL]), KEY)
+        return self.features.transform(spread(self.split.train, KEY), [KEY, LABEL])
 
     def training_set(self, folds: int = 0) -> TrainingSet:
         """The train rows, ready for fitting."""

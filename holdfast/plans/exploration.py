@@ -54,7 +54,7 @@ def explore_subscribers(spark: SparkSession, data_dir: str, output_dir: str | No
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile a very large export in one scan, with estimated distinct counts and quartiles."""
     fields = [role.field_name for role in read_column_roles(spark, data_dir)]
-    return profiling.approx_profile(_with_numeric_totals(spark, data_dir), fields)
+    return profiling.approx_profile(spread(_with_numeric_totals(spark, data_dir), KEY), fields)
 
 
 def preview_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:

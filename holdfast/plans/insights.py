@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast import telecom
-from holdfast.functions.sql import literal, named
+from holdfast.functions.sql import idents, literal, named
 from holdfast.operators import explanation
 from holdfast.operators.scoring import score
 from holdfast.plans.datasets import stored_model_and_split
@@ -19,11 +19,13 @@ def _attribution_table(spark: SparkSession, data_dir: str, model_name: str, outp
     """One row per test row: the base value, the model's output and one attribution per feature."""
     bundle, split = stored_model_and_split(spark, data_dir, model_name)
     explainer = bundle.with_background(split.train).explainer()
-    return explanation.explain(spread(split.test, KEY), bundle.features, explainer).select(
+    names = bundle.features.names
+    rows = bundle.features.transform(spread(split.test, KEY), [KEY])
+    return rows.withColumn("attributions", explainer.attributions(idents(names))).select(
         KEY,
         *named(base_value=literal(explainer.base_value)),
-        bundle.model.output(list(bundle.features.scaled().values())).alias(output),
-        *named(explanation.attribution_columns(bundle.features.names)),
+        bundle.model.output(idents(names)).alias(output),
+        *named(explanation.attribution_columns(names)),
     )
 
 

@@ -67,5 +67,6 @@ def collinear_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_categoricals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn and save the levels of the categorical candidates, and return their encoding as sparse cells."""
     rows = with_segments(clean_rows(spark, data_dir))
-    codebook = learn_codebook(rows, TEXT_CANDIDATES, telecom.ORDINAL_LEVELS)
-    return Encoder.of(Workspace(spark, output_dir).publish("codebook", codebook), TEXT_CANDIDATES).sparse(rows, KEY)
+    learned = learn_codebook(rows, TEXT_CANDIDATES, telecom.ORDINAL_LEVELS)
+    codebook = Workspace(spark, output_dir).publish("codebook", learned)
+    return Encoder.of(codebook, TEXT_CANDIDATES).sparse(spread(rows, KEY), KEY)

@@ -42,12 +42,13 @@ def read_csv(
     schema = schema or reader.csv(path, inferSchema=True).schema
     as_text = StructType([StructField((headers or {}).get(name, name), StringType()) for name in schema.names])
     cells = reader.schema(as_text).csv(path).toDF(*schema.names)
+    cells = cells.select(*named({name: unless_missing_word(ident(name)) for name in schema.names}))
     typed = cells.select(*named({field.name: _typed_cell(field) for field in schema}))
     return typed.select(*named(present_values(schema, schema.names)))
 
 
 def _typed_cell(field: StructField) -> str:
-    text = unless_missing_word(ident(field.name))
+    text = ident(field.name)
     if isinstance(field.dataType, StringType):
         return text
     kind = field.dataType.simpleString()

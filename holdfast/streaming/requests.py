@@ -7,24 +7,43 @@ late or often it is delivered.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from holdfast import telecom
 from holdfast.functions.sql import named
 from holdfast.functions.values import utc_date
 from holdfast.operators import scoring
 from holdfast.plans.datasets import serving_model
-from holdfast.plans.serving import distinct_requests
 from holdfast.sources.tables import read_stream
 from holdfast.sources.workspace import Workspace
 from holdfast.streaming.sinks import FILES_PER_BATCH, KeyedTable, catch_up
 
 
+def _once_each(deliveries: DataFrame) -> DataFrame:
+    """Drop repeated deliveries.
+
+    A stream's ``dropDuplicates`` shuffles every copy to the task that owns its key. Thinning each Arrow batch
+    first keeps a request that is delivered millions of times from swamping that task.
+    """
+
+    @F.arrow_udf("boolean")
+    def first_in_batch(ids: pa.Array) -> pa.Array:
+        is_first = np.zeros(len(ids), bool)
+        is_first[np.unique(ids.to_numpy(), return_index=True)[1]] = True
+        return pa.array(is_first)
+
+    return deliveries.where(first_in_batch.asNondeterministic()("request_id")).dropDuplicates(["request_id"])
+
+
 def _scored_requests(
     spark: SparkSession, data_dir: str, model_dir: str | None, files_per_batch: int, condition: str = "true"
 ) -> DataFrame:
     deliveries = read_stream(spark, data_dir, "form_requests", files_per_batch).where(condition)
-    scored = scoring.score(distinct_requests(deliveries), serving_model(spark, data_dir, model_dir))
+    requests = scoring.apply_dependencies(_once_each(deliveries), telecom.SERVICE_DEPENDENCIES)
+    scored = scoring.score(requests, serving_model(spark, data_dir, model_dir))
     return scored.select("request_id", "requested_at", "customer_id", *scoring.RESULTS)
 
 

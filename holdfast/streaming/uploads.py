@@ -33,6 +33,9 @@ def stream_upload_intake(
     set_aside = AppendTable(workspace, "set_aside_lines", accounted)
 
     def take_in(lines: DataFrame, batch_id: int) -> None:
+        cores = spark.sparkContext.defaultParallelism
+        if lines.rdd.getNumPartitions() < cores:
+            lines = lines.repartition(cores, "line_id")
         outcome = exprs(outcome="coalesce(reject_reason, lower(prediction), 'unscorable')")
         judged = reader.score(lines, bundle).withColumns(outcome).drop("reject_reason").persist()
         try:

@@ -60,10 +60,10 @@ PLAN_COMBINATION = cross_features(["contract", "internet_service"])
 
 # How a model reads the sources of its features. Unlike in reports, values beyond the edges take the nearest bin.
 MODEL_SOURCES = {
-    "tenure_months": finite("double(tenure_months)"),
+    "tenure_months": "double(tenure_months)",
     "monthly_charges": finite("monthly_charges"),
     "num_addon_services": ADD_ON_COUNT,
-    "tenure_group": TENURE_GROUPS.code(finite("double(tenure_months)"), clamp=True),
+    "tenure_group": TENURE_GROUPS.code("tenure_months", clamp=True),
     "charges_tier": CHARGES_TIERS.code(finite("monthly_charges"), clamp=True),
     "contract_internet": PLAN_COMBINATION,
 }

@@ -18,12 +18,13 @@ CUSTOMER = {**PLAN, "gender": "Male", "city": "Crowdville", "total_charges": "24
 
 def _subscribers() -> list[dict]:
     totals = [" 1.5 ", "1e3", ".5", "5.", "+7", "-0", "1e999", "1d", "0x10", "１２", "1\n", "\t1", "Infinity", "", " "]
+    contracts = [None, "", "one year", "One year ", "it's ${env:HOME} \\ `x`", "😀", "\uffff"]
     changes = [
         *({"total_charges": text} for text in totals),
         *({"monthly_charges": charges} for charges in (nan, inf, -inf, None, -0.0, 0.0, 35.0, 70.0, 120.0, 120.01)),
         *({"tenure_months": months} for months in (None, -1, 0, 12, 13, 24, 48, 72, 73)),
         *({"churn_value": label} for label in (None, -1, 2, 2**40)),
-        *({"contract": level} for level in (None, "", "one year", "One year ", "it's ${env:HOME} \\ `x`", "😀", "￿")),
+        *({"contract": level} for level in contracts),
         {"churn_score": inf, "cltv": nan, "churn_label": "maybe", "churn_reason": 'a "b",\r\nc\\' * 500},
         {"city": None},
         {"city": "crowdville", "customer_id": "MOVED"},

@@ -53,9 +53,10 @@ def test_shuffling_loses_what_it_should_on_average(spark, run, awkward_dir):
 
 
 def test_a_scaler_reveals_what_it_was_fitted_on(frame):
-    rows = frame([("train", 1.0, 7.0), ("train", 3.0, 7.0), ("test", 8.0, 7.0)], "split_name STRING, x DOUBLE, z DOUBLE")
+    rows = frame([("train", 1, 7), ("train", 3, 7), ("test", 8, 7)], "split_name STRING, x INT, z INT")
     scalers = {"train_only": {"x": 2.0}, "fit_on_full": {"x": 4.0}, "mismatch": {"x": 3.0}, "inconclusive": {"z": 7.0}}
-    assert dict(audits.scaler_audit(rows, scalers)["scaler_name", "status"].collect()) == {name: name for name in scalers}
+    verdicts = dict(audits.scaler_audit(rows, scalers)["scaler_name", "status"].collect())
+    assert verdicts == {name: name for name in scalers}
 
 
 def test_overlap_counts_distinct_tuples(frame):
@@ -92,4 +93,5 @@ def test_derived_features_change_little(run, small_dir):
     variants = run("feature_ablation", small_dir).rows.set_index("variant_name")
     assert variants.feature_count.to_dict() == {"with_derived": 38, "without_derived": 27}
     assert variants.roc_auc.min() > 0.82 and not variants.is_suspicious.any()
-    assert variants.auc_change.tolist() == pytest.approx([variants.roc_auc.with_derived - variants.roc_auc.without_derived] * 2)
+    change = variants.roc_auc.with_derived - variants.roc_auc.without_derived
+    assert variants.auc_change.tolist() == pytest.approx([change] * 2)

@@ -84,7 +84,8 @@ def test_gamma_functions(evaluate):
     whole = [1, 2, 3, 10, 1000]
     assert evaluate(statistics.digamma("x"), whole, "INT") == pytest.approx(brute_force.digamma(whole), abs=1e-10)
     points = [0.5, 1.0, 2.5, 4000.0]
-    assert evaluate(statistics.log_gamma("x"), points, "DOUBLE") == pytest.approx(list(map(math.lgamma, points)), abs=1e-10)
+    expected = list(map(math.lgamma, points))
+    assert evaluate(statistics.log_gamma("x"), points, "DOUBLE") == pytest.approx(expected, abs=1e-10)
 
 
 @pytest.mark.parametrize("degrees", [1, 2, 5, 30, 4001])

@@ -55,7 +55,8 @@ def balanced(labels):
 def test_logistic_fit_agrees_with_mllib(data, frame, cases, points, labels):
     model = fit(data, Logistic(c=0.5))
     rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(frame(cases.assign(w=balanced(labels))))
-    peer = LogisticRegression(weightCol="w", regParam=2 / len(cases), standardization=False, tol=1e-10).fit(rows.coalesce(1))
+    estimator = LogisticRegression(weightCol="w", regParam=2 / len(cases), standardization=False, tol=1e-10)
+    peer = estimator.fit(rows.coalesce(1))
     assert model.converged and model.passes < 10
     np.testing.assert_allclose(model.predict(points.T), sigmoid(points @ peer.coefficients + peer.intercept), atol=1e-4)
 
@@ -225,7 +226,8 @@ def test_a_held_out_fold_has_no_influence(data, frame, points):
 def test_out_of_fold_scores_find_no_signal_in_shuffled_labels(frame, cases):
     shuffled = cases.assign(label=np.random.default_rng(3).permutation(cases.label))[300:]
     memoriser = Forest(trees=10, depth=12, features_per_split="all")
-    learners = {"forest": memoriser, "vote": SoftVote((memoriser, Logistic())), "stack": Stacking((memoriser, Logistic()))}
+    bases = (memoriser, Logistic())
+    learners = {"forest": memoriser, "vote": SoftVote(bases), "stack": Stacking(bases)}
     with TrainingSet(frame(shuffled), "id", "label", FEATURES, folds=3) as data:
         scores = cross_validate(data, learners).toPandas()
         seen = fit(data, memoriser).predict(shuffled[FEATURES].to_numpy(float).T)

@@ -20,7 +20,7 @@ def test_ties_count_half_and_precision_is_not_interpolated(frame):
 
 def test_a_score_just_below_a_threshold_is_negative(frame):
     thresholds = np.arange(30, 170) / 200
-    cases = [(1, score) for score in thresholds.tolist()] + [(0, score) for score in np.nextafter(thresholds, 0).tolist()]
+    cases = [(1, score) for score in thresholds] + [(0, score) for score in np.nextafter(thresholds, 0)]
     sweep = metrics.threshold_sweep(frame(cases, "label INT, score DOUBLE"), []).toPandas().sort_values("step_no")
     assert sweep.true_positives.tolist() == list(range(140, 0, -1))
     assert sweep.false_positives.tolist() == list(range(139, -1, -1))

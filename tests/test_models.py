@@ -63,14 +63,15 @@ def test_the_scaler_uses_the_population_deviation_of_train(frame):
 
 def test_a_reloaded_bundle_scores_the_same(frame):
     linear = LinearModel((0.1, -0.7), 1 / 3)
-    bases = (TreeModel("forest", random_trees(1, 5, 3, 2)), TreeModel("boosting", random_trees(2, 5, 3, 2), -2.0), linear)
+    forest, boosted = TreeModel("forest", random_trees(1, 5, 3, 2)), TreeModel("boosting", random_trees(2, 5, 3, 2), -2)
+    bases = (forest, boosted, linear)
     features = FeatureSet((Feature("a", "a", True, 0.1, 0.7), Feature("b", "b")))
     rows = frame([(1.0, 2), (3.5, 6), (None, 1)], "a DOUBLE, b INT")
     bundles = [
         Bundle("any", model, features, 0.3, {"roc_auc": 0.8})
         for model in (*bases, Ensemble(bases), Ensemble(bases[:2], linear))
     ]
-    reloaded = [Bundle.from_document(json.loads(json.dumps(bundle.to_document(), allow_nan=False))) for bundle in bundles]
+    reloaded = [Bundle.from_document(json.loads(json.dumps(one.to_document(), allow_nan=False))) for one in bundles]
     scores, again = (rows.select(*(bundle.probability() for bundle in some)).collect() for some in (bundles, reloaded))
     assert scores == again and reloaded[0].threshold == 0.3
     assert scores[0][3] == pytest.approx(np.mean(scores[0][:3]))

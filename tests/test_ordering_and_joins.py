@@ -59,6 +59,6 @@ def test_lookup_join_keeps_every_match(frame, skewed, how, limit):
 
 
 def test_salting_spreads_a_hot_key(frame, skewed):
-    table = frame(skewed[["the group"]].drop_duplicates()).hint("merge")
+    table = frame(skewed[["the group"]].drop_duplicates())
     joined = joins.salted_join(frame(skewed), table, ["the group"], "id").withColumn("task", F.spark_partition_id())
     assert joined.toPandas().query("`the group` == 'hot'").task.nunique() > 3

@@ -63,7 +63,8 @@ def test_densities_follow_the_exact_curve(frame):
         curve = curves[curves.field_name == name]
         bandwidth = values.std(ddof=1) * len(values) ** -0.2
         grid = np.linspace(values.min() - np.ptp(values) / 2, values.max() + np.ptp(values) / 2, 1000)
-        exact = np.exp(-(((grid[:, None] - values) / bandwidth) ** 2) / 2).mean(axis=1) / bandwidth / math.sqrt(math.tau)
+        kernels = np.exp(-(((grid[:, None] - values) / bandwidth) ** 2) / 2) / bandwidth / math.sqrt(math.tau)
+        exact = kernels.mean(axis=1)
         np.testing.assert_allclose(curve.x_value, grid, atol=1e-8)
         np.testing.assert_allclose(curve.bandwidth, bandwidth)
         np.testing.assert_allclose(curve.density, exact, rtol=0, atol=1e-5 * exact.max())

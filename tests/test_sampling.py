@@ -26,7 +26,9 @@ def test_the_lowest_digests_of_each_class_are_held_out(spark, monkeypatch, resol
     assert set(split.test.toPandas().id) == {*lowest(range(5174), 1035), *lowest(range(5174, 7043), 374)}
 
 
-@pytest.mark.parametrize(("sizes", "held_out"), [((0, 0), (0, 0)), ((1, 1), (1, 0)), ((0, 7), (0, 2)), ((9, 1), (2, 0))])
+@pytest.mark.parametrize(
+    ("sizes", "held_out"), [((0, 0), (0, 0)), ((1, 1), (1, 0)), ((0, 7), (0, 2)), ((9, 1), (2, 0))]
+)
 def test_splitting_tiny_tables(spark, sizes, held_out):
     split = splitting.stratified_split(labelled(spark, *sizes), "id", "label")
     assert tuple(split.test_sizes.values()) == held_out == tuple(resampling.class_sizes(split.test, "label").values())
@@ -112,7 +114,8 @@ def test_synthetic_rows_lie_between_near_neighbours(run, train):
     features = train.drop(columns="churn_value")
     synthetic, originals = job.rows.query("copy_no > 0"), job.rows.query("copy_no == 0").set_index("row_id")
     start, end = features.loc[synthetic.row_id].to_numpy(), features.loc[synthetic.neighbour_id].to_numpy()
-    np.testing.assert_allclose(synthetic[features.columns], start + synthetic[["gap"]].to_numpy() * (end - start), atol=1e-9)
+    between = start + synthetic[["gap"]].to_numpy() * (end - start)
+    np.testing.assert_allclose(synthetic[features.columns], between, atol=1e-9)
     np.testing.assert_allclose(originals.loc[features.index, features.columns], features, atol=1e-9)
     assert synthetic.gap.between(0, 1, inclusive="left").all() and synthetic.gap.mean() == pytest.approx(0.5, abs=0.05)
     ranks = synthetic.merge(run("minority_neighbours").rows, on=["row_id", "neighbour_id"]).rank_no
@@ -131,7 +134,9 @@ def test_minority_neighbours_are_exact(run, train):
     assert_exact_neighbours(run("minority_neighbours").rows, minority.index.to_numpy(), minority.to_numpy(), 5)
 
 
-@pytest.mark.parametrize(("rows", "cell_rows", "sample_limit"), [(900, 32, 10_000), (900, 32, 40), (4, 2, 100), (1, 2, 100)])
+@pytest.mark.parametrize(
+    ("rows", "cell_rows", "sample_limit"), [(900, 32, 10_000), (900, 32, 40), (4, 2, 100), (1, 2, 100)]
+)
 def test_search_is_exact_across_cells_and_shards(frame, monkeypatch, rows, cell_rows, sample_limit):
     monkeypatch.setattr(neighbours, "_MAX_SAMPLE_ROWS", sample_limit)
     random = np.random.default_rng(rows)

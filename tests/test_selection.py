@@ -6,7 +6,6 @@ import pytest
 
 from holdfast import telecom
 from holdfast.operators import encoding, mutual_info, selection
-from holdfast.operators.reshape import level_class_counts
 from tests import brute_force
 
 

@@ -26,8 +26,8 @@ SPARK_FAILURES = (Py4JJavaError, PySparkException)
 
 def test_csv_keeps_every_character_and_digit(spark, frame, tmp_path):
     # Texts made up to trouble a CSV reader.
-    texts = [" ", " a ", "a,b", '"', '""', 'a"b', "\\", '\\"', "a\nb", "a\r\nb", "a\rb", "\r", "#c", "﻿é😀", "\0", "\t"]
-    texts += ["na", " NA", "x" * 100_000]
+    texts = [" ", " a ", "a,b", '"', '""', 'a"b', "\\", '\\"', "a\nb", "a\r\nb", "a\rb", "\r", "#c", "\0", "\t"]
+    texts += ["\ufeffé😀", "na", " NA", "x" * 100_000]
     rows = [(text, place, 0.1 * 10.0 ** (10 * place - 90), text) for place, text in enumerate(texts)]
     df = frame(rows, "first STRING, id INT, number DOUBLE, last STRING")
     write_csv(df, str(tmp_path / "csv"))
@@ -90,12 +90,19 @@ def test_a_rerun_replaces_an_output_and_a_failed_one_does_not(spark, tmp_path):
 def test_scored_uploads_are_exported_by_upload(run):
     job = run("score_uploads")
     files = list(Path(job.workspace.path("scored_uploads")).glob("upload_id=*/*.csv"))
-    exported = pd.concat(pd.read_csv(file).assign(folder=file.parent.name) for file in files).merge(job.rows, on="line_id")
+    exported = pd.concat(pd.read_csv(file).assign(folder=file.parent.name) for file in files)
+    exported = exported.merge(job.rows, on="line_id")
     assert len(exported) == len(job.table) and exported.folder.eq("upload_id=" + exported.upload_id.astype(str)).all()
     assert {"contract", "tenure_months", "risk_level_x"} <= set(exported.columns)
     assert set(job.output("rejected_lines").reject_reason) == {"no_header", "blank", "bad_quotes", "too_many_fields"}
 
 
+def test_very_many_uploads_share_sorted_files(run):
+    job = run("score_uploads", max_folders=3)
+    exported = pd.concat(map(pd.read_csv, sorted(Path(job.workspace.path("scored_uploads")).glob("*.csv"))))
+    assert list(zip(exported.upload_id, exported.line_id)) == sorted(zip(job.rows.upload_id, job.rows.line_id))
+
+
 def test_conforming_accounts_for_every_line(run, awkward_dir):
     job = run("conform_uploads")
     lines = pd.read_parquet(table_path(awkward_dir, "upload_lines"))

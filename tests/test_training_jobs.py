@@ -3,6 +3,7 @@
 import json
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from holdfast.learning.search import Budget
@@ -102,7 +103,7 @@ def test_the_stack_is_linear_in_its_bases(run):
 def test_every_train_row_is_scored_once_per_family(run, tiny_dir):
     job = run("out_of_fold_baselines", tiny_dir, trees=SMALL_BUDGET.trees)
     scores, reported = job.rows, job.output("baseline_metrics").set_index("model_name")
-    assert scores.groupby("row_id").model_name.nunique().eq(7).all() and not scores.duplicated(["row_id", "model_name"]).any()
+    assert pd.crosstab(scores.row_id, scores.model_name).eq(1).all().tolist() == [True] * 7
     assert scores.groupby("row_id").fold_no.nunique().eq(1).all()
     assert set(scores.model_name[scores.tree_count.isna()]) == {"logistic_regression", "decision_tree"}
     for name, rows in scores.groupby("model_name"):
