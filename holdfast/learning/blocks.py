@@ -1,11 +1,8 @@
-"""Training rows as cached blocks, and the aggregation that every learner repeats over them.
+"""Training rows as a cached table of blocks, and the aggregation that every learner repeats over it.
 
 Rows that a learner cannot tell apart are first merged into one counted cell, so a pass costs as much as there
-are distinct cells, however often they repeat. Each pass is one Spark job: tasks sum statistics over their
+are distinct cells, however often they repeat. Each pass is one Spark query: tasks sum statistics over their
 blocks for many models at once, and only those sums, or the decisions made from them, leave the executors.
-
-This is the one place that uses RDDs. A boosted model makes hundreds of passes with the same plan, and planning
-each anew as a DataFrame query doubles their cost.
 """
 
 from __future__ import annotations
@@ -16,13 +13,12 @@ import pickle
 from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import cache
-from operator import add
 from typing import Any, NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
+from pyspark.sql.types import BinaryType, LongType, StructType
 
 from holdfast.functions.sql import named
 from holdfast.session import materialize, ship_package
@@ -37,6 +33,9 @@ COLLECT_BYTES = 64 << 20
 # No reducer adds up more partial sums of one model than about this.
 FAN_IN = 128
 
+# Blocks, sums and decisions are arrays, which travel whole under the number of their block or model.
+_PARCEL = StructType().add("number", LongType()).add("content", BinaryType())
+
 
 class Block(NamedTuple):
     """Cells with their ``values`` (features by cells), label, fold and row ``count``, and a learner's ``state``.
@@ -84,7 +83,8 @@ class Step(Protocol):
 class Blocks:
     """Blocks in memory and in the shared folder, with the row count of each ``(fold, label)``."""
 
-    rdd: RDD
+    table: DataFrame
+    tasks: int
     row_counts: dict[tuple[int, int], int]
 
     @classmethod
@@ -101,11 +101,11 @@ class Blocks:
         cores = df.sparkSession.sparkContext.defaultParallelism
         tasks = max(min(blocks, cores), math.ceil(blocks / _MAX_BLOCKS_PER_TASK))
 
-        def serialise(table: pa.Table) -> pa.Table:
-            table = table.sort_by("hash")
-            matrix = np.stack([table[name].to_numpy() for name in columns])
-            block = table["block"][0].as_py(), matrix, *(table[name].to_numpy() for name in ("label", "fold", "count"))
-            return pa.table({"block": [pickle.dumps(block)]})
+        def as_block(rows: pa.Table) -> pa.Table:
+            rows = rows.sort_by("hash")
+            number, matrix = rows["block"][0].as_py(), np.stack([rows[name].to_numpy() for name in columns])
+            block = Block(number, matrix, *(rows[name].to_numpy() for name in ("label", "fold", "count")))
+            return pa.table(_parcel(number, block))
 
         ship_package(df.sparkSession)
         packed = (
@@ -113,11 +113,9 @@ class Blocks:
             .selectExpr("*", f"pmod(hash, {blocks}) AS block", f"int(pmod(hash, {blocks}) % {tasks}) AS task")
             .repartitionById(tasks, "task")
             .groupBy("task", "block")
-            .applyInArrow(serialise, "block BINARY")
+            .applyInArrow(as_block, _PARCEL)
         )
-        rdd = _keep(packed.rdd.map(lambda row: pickle.loads(row.block)))
-        rdd.count()
-        return cls(rdd, {(tally.fold, tally.label): tally.rows for tally in tallies})
+        return cls(materialize(packed).persist(), tasks, {(tally.fold, tally.label): tally.rows for tally in tallies})
 
     def class_sizes(self, held_out: Collection[int] = ()) -> np.ndarray:
         """The rows of class 0 and of class 1 outside the held-out folds."""
@@ -129,31 +127,33 @@ class Blocks:
         return sizes
 
     def with_state(self, compute: Callable[[Block], Any]) -> Blocks:
-        """The same blocks with a new ``state``, which the next pass computes and stores."""
-        return replace(self, rdd=_keep(self.rdd.map(lambda fields: (*fields[:5], compute(Block(*fields))))))
+        """A stored copy of the blocks with a new ``state``."""
+
+        def restate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (_parcel(block.number, block._replace(state=compute(block))) for block in _contents(batches))
+
+        return replace(self, table=materialize(self.table.mapInArrow(restate, _PARCEL)).persist())
 
     def advance(self, steps: Sequence[Step]) -> None:
         """Take all the given models through one pass."""
 
-        def measure(task: int, stored: Iterable[tuple]) -> Iterator[tuple[tuple[int, int], np.ndarray]]:
+        def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             _settle_worker()
-            blocks = [Block(*fields) for fields in stored]
-            for number, step in enumerate(steps if blocks else ()):
-                yield (number, task // FAN_IN), sum(map(step.measure, blocks))
+            if blocks := list(_contents(batches)):
+                yield from (_parcel(number, sum(map(step.measure, blocks))) for number, step in enumerate(steps))
 
-        tasks = self.rdd.getNumPartitions()
-        sums = self.rdd.mapPartitionsWithIndex(measure)
-        if tasks * sum(step.measurement_bytes for step in steps) <= COLLECT_BYTES:
+        sums = self.table.mapInArrow(measure, _PARCEL)
+        if self.tasks * sum(step.measurement_bytes for step in steps) <= COLLECT_BYTES:
             totals = [0] * len(steps)
-            for (number, _), partial in sums.collect():
-                totals[number] = totals[number] + partial
-            decisions = {number: steps[number].decide(total) for number, total in enumerate(totals)}
+            for number, content in sums.collect():
+                totals[number] = totals[number] + pickle.loads(content)
+            decisions = [(number, steps[number].decide(total)) for number, total in enumerate(totals)]
         else:
-            if tasks > FAN_IN:
-                sums = sums.reduceByKey(add, min(tasks, len(steps) * math.ceil(tasks / FAN_IN)))
-            totals = sums.map(lambda item: (item[0][0], item[1])).reduceByKey(add, min(tasks, len(steps)))
-            decisions = totals.map(lambda item: (item[0], steps[item[0]].decide(item[1]))).collectAsMap()
-        for number, decision in decisions.items():
+            if self.tasks > FAN_IN:
+                sums = self._add_up(sums, lane=f"spark_partition_id() DIV {FAN_IN}", then=lambda _, total: total)
+            decided = self._add_up(sums, lane="0", then=lambda number, total: steps[number].decide(total))
+            decisions = [(number, pickle.loads(content)) for number, content in decided.collect()]
+        for number, decision in decisions:
             steps[number].apply(decision)
 
     def finish(self, steps: Sequence[Step]) -> None:
@@ -163,15 +163,28 @@ class Blocks:
 
     def release(self) -> None:
         """Free the executors' memory."""
-        self.rdd.unpersist()
+        self.table.unpersist()
+
+    def _add_up(self, sums: DataFrame, lane: str, then: Callable[[int, np.ndarray], Any]) -> DataFrame:
+        """Add the partial sums of each model and lane, and pass on what ``then`` makes of the total."""
+
+        def add(parts: pa.Table) -> pa.Table:
+            number = parts["number"][0].as_py()
+            return pa.table(_parcel(number, then(number, sum(_contents(parts.to_batches())))))
+
+        lanes = sums.selectExpr("*", f"{lane} AS lane").repartition(self.tasks, "number", "lane")
+        return lanes.groupBy("number", "lane").applyInArrow(add, _PARCEL)
+
+
+def _parcel(number: int, content: Any) -> pa.RecordBatch:
+    return pa.record_batch({"number": [number], "content": [pickle.dumps(content, pickle.HIGHEST_PROTOCOL)]})
+
+
+def _contents(batches: Iterable[pa.RecordBatch]) -> Iterator[Any]:
+    return (pickle.loads(content.as_buffer()) for batch in batches for content in batch["content"])
 
 
 @cache
 def _settle_worker() -> None:
     """Exempt the loaded modules from the garbage collection after each task, which would outlast a short pass."""
     gc.freeze()
-
-
-def _keep(rdd: RDD) -> RDD:
-    rdd.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
-    return rdd

@@ -14,6 +14,7 @@ from holdfast.functions.sql import ident, idents, is_in, named
 from holdfast.learning.boosting import AdaBoost, Boosting, fit_boosters
 from holdfast.learning.forests import Forest, fit_forests
 from holdfast.learning.logistic import Logistic, fit_logistic_models
+from holdfast.learning.mllib import MLlib, fit_mllib_models
 from holdfast.learning.training_set import FOLD, TrainingSet
 from holdfast.models.base import Model, vector_of
 from holdfast.models.batches import matrix_udf
@@ -21,7 +22,14 @@ from holdfast.models.ensemble import Ensemble
 from holdfast.operators.reshape import stack
 from holdfast.session import concurrently, materialize
 
-BaseLearner = Logistic | Forest | Boosting | AdaBoost
+BaseLearner = Logistic | Forest | Boosting | AdaBoost | MLlib
+
+_TRAINERS = {
+    Logistic: fit_logistic_models,
+    Forest: fit_forests,
+    Boosting | AdaBoost: fit_boosters,
+    MLlib: fit_mllib_models,
+}
 
 
 @dataclass(frozen=True)
@@ -68,8 +76,7 @@ def fit_many(data: TrainingSet, fits: Iterable[Fit]) -> dict[Fit, Model]:
         if batch := [single for single in singles if isinstance(single.learner, kinds)]:
             models.update(dict(zip(batch, trainer(data, batch))))
 
-    trainers = {Logistic: fit_logistic_models, Forest: fit_forests, Boosting | AdaBoost: fit_boosters}
-    concurrently(spark, *(partial(run, trainer, kinds) for kinds, trainer in trainers.items()))
+    concurrently(spark, *(partial(run, trainer, kinds) for kinds, trainer in _TRAINERS.items()))
     ensembles = [whole for whole in fits if whole not in models]
     combined = concurrently(spark, *(partial(_combine, data, whole, models) for whole in ensembles))
     return models | dict(zip(ensembles, combined))

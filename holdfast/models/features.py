@@ -45,6 +45,10 @@ class FeatureSet:
         """The mean that the scaler holds for each scaled feature."""
         return {feature.name: feature.mean for feature in self.features if feature.is_scaled}
 
+    def standardised(self) -> FeatureSet:
+        """Only the features that the scaler applies to."""
+        return FeatureSet(tuple(feature for feature in self.features if feature.is_scaled))
+
     def unscaled(self) -> dict[str, str]:
         """Each feature's expression before scaling."""
         return {feature.name: feature.expression for feature in self.features}

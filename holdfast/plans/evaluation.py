@@ -23,7 +23,7 @@ BY_MODEL = ["model_name"]
 BY_CURVE = ["model_name", "split_name"]
 
 
-def logged_scores(spark: SparkSession, data_dir: str, split_name: str | None = None) -> DataFrame:
+def _logged_scores(spark: SparkSession, data_dir: str, split_name: str | None = None) -> DataFrame:
     """The usable rows of the score log, once each, with their ``label`` and ``score``."""
     log = read_table(spark, data_dir, "score_log").where("actual_churn IN (0, 1) AND logged_score BETWEEN 0 AND 1")
     if split_name:
@@ -54,7 +54,7 @@ def export_test_predictions(spark: SparkSession, data_dir: str, output_dir: str
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the logged candidates by their pooled out-of-fold scores, and shortlist three baselines for tuning."""
     stages = {"tuned": "endswith(model_name, '_tuned')", "ensemble": "model_name IN ('soft_voting', 'stacking')"}
-    results = metrics.evaluate_scores(logged_scores(spark, data_dir, "cv"), BY_MODEL)
+    results = metrics.evaluate_scores(_logged_scores(spark, data_dir, "cv"), BY_MODEL)
     staged = results.select("model_name", *named(stage_name=first_match(stages, "baseline")), *results.columns[1:])
     baselines_so_far = "count_if(stage_name = 'baseline') OVER (ORDER BY rank_no)"
     return rank_report(staged, [F.expr("round(average_precision, 12)").desc(), "model_name"]).withColumn(
@@ -64,46 +64,46 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-class precision, recall and F1 of each logged candidate on its test rows, at the serving threshold."""
-    scored = logged_scores(spark, data_dir, "test")
+    scored = _logged_scores(spark, data_dir, "test")
     return metrics.classification_report(scored, BY_MODEL, telecom.SERVING_THRESHOLD, ("no_churn", "churn"))
 
 
 def confusion_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hits, misses and false alarms of each logged candidate on its test rows, at the serving threshold."""
-    return metrics.binary_metrics(logged_scores(spark, data_dir, "test"), BY_MODEL, telecom.SERVING_THRESHOLD)
+    return metrics.binary_metrics(_logged_scores(spark, data_dir, "test"), BY_MODEL, telecom.SERVING_THRESHOLD)
 
 
 def roc_curve_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full ROC curve of every logged candidate, out of fold and on its test rows."""
-    return metrics.roc_curve(logged_scores(spark, data_dir), BY_CURVE)
+    return metrics.roc_curve(_logged_scores(spark, data_dir), BY_CURVE)
 
 
 def precision_recall_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full precision-recall curve of every logged candidate, with its running average precision."""
-    return metrics.precision_recall_curve(logged_scores(spark, data_dir), BY_CURVE)
+    return metrics.precision_recall_curve(_logged_scores(spark, data_dir), BY_CURVE)
 
 
 def approx_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate ROC-AUC and average precision of a very large score log without sorting it."""
-    estimates = metrics.approx_ranking_metrics(materialize(logged_scores(spark, data_dir)), BY_CURVE, key="case_id")
+    estimates = metrics.approx_ranking_metrics(materialize(_logged_scores(spark, data_dir)), BY_CURVE, key="case_id")
     return estimates.withColumnRenamed("positive_count", "churner_count")
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace F0.5, F1 and F2 over decision thresholds, and mark each candidate's best threshold for F2."""
-    return metrics.threshold_sweep(logged_scores(spark, data_dir, "cv"), BY_MODEL)
+    return metrics.threshold_sweep(_logged_scores(spark, data_dir, "cv"), BY_MODEL)
 
 
 def threshold_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose each candidate's threshold out of fold, and show on its test rows what that gains over 0.5."""
-    tuning, held_out = logged_scores(spark, data_dir, "cv"), logged_scores(spark, data_dir, "test")
+    tuning, held_out = _logged_scores(spark, data_dir, "cv"), _logged_scores(spark, data_dir, "test")
     return metrics.compare_thresholds(tuning, held_out, BY_MODEL)
 
 
 def cv_sanity_check(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Spot candidates whose cross-validation results are too good, unstable, or far from their test result."""
     scored = (
-        logged_scores(spark, data_dir)
+        _logged_scores(spark, data_dir)
         .where("split_name = 'test' OR (split_name = 'cv' AND fold_no IS NOT NULL)")
         .withColumn("fold_no", F.expr("IF(split_name = 'cv', fold_no, NULL)"))
     )

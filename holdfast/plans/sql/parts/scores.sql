@@ -14,7 +14,7 @@ walks(id, model_name, tree_no, node_no) AS (
     FROM walks JOIN nodes USING (model_name, tree_no, node_no) JOIN feature_values USING (id, feature_no)
 ),
 model_sums AS (
-    SELECT id, model_name, list_reduce(list(leaf_value ORDER BY tree_no), lambda a, b: a + b) AS total, count(*) AS terms
+    SELECT id, model_name, sum(leaf_value ORDER BY tree_no) AS total, count(*) AS terms
     FROM walks JOIN nodes USING (model_name, tree_no, node_no) WHERE is_leaf GROUP BY id, model_name
     UNION ALL
     SELECT id, model_name, list_dot_product(vector, (SELECT list(linear_coef ORDER BY feature_no) FROM model_features)), 1

@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Row, SparkSession
 
@@ -14,15 +12,13 @@ from holdfast.functions.sql import ident, is_in
 from holdfast.models.bundle import Bundle
 from holdfast.models.features import Feature, FeatureSet
 from holdfast.models.linear import LinearModel
-from holdfast.models.trees import TreeModel, Trees
+from holdfast.models.node_table import collect_nodes, regrow
+from holdfast.models.trees import TreeModel
 from holdfast.session import collect_bounded, concurrently
 from holdfast.sources.tables import MAX_CATALOGUE_ROWS, read_table
 from holdfast.sources.workspace import Workspace
 from holdfast.telecom import MODEL_SOURCES
 
-# Models travel to every task. At 40 bytes a node, this many stay under 100 MB.
-MAX_NODES = 2_000_000
-
 BUNDLE_OUTPUT = "model_bundle"
 
 
@@ -49,21 +45,18 @@ def stored_bundles(spark: SparkSession, data_dir: str, names: Sequence[str] | No
         spark,
         lambda: _feature_rows(spark, data_dir),
         lambda: collect_bounded(listed, MAX_CATALOGUE_ROWS, "stored models"),
-        lambda: read_table(spark, data_dir, "model_nodes").where(wanted).limit(MAX_NODES + 1).toArrow(),
+        lambda: collect_nodes(read_table(spark, data_dir, "model_nodes").where(wanted)),
     )
-    if len(nodes) > MAX_NODES:
-        raise ValueError(f"expected at most {MAX_NODES} tree nodes")
     if absent := set(names or ()) - {row.model_name for row in models}:
         raise ValueError(f"no stored model is called {', '.join(sorted(absent))}")
 
     features = _feature_set(feature_rows)
-    places = {name: place for place, name in enumerate(features.names)}
     bundles = {}
     for row in models:
         if row.model_kind == "linear":
             model = LinearModel(tuple(feature.linear_coef for feature in feature_rows), row.intercept)
         else:
-            trees = _trees(nodes.filter(pc.field("model_name") == row.model_name), places)
+            trees = regrow(nodes.filter(pc.field("model_name") == row.model_name), features.names)
             model = TreeModel(row.model_kind, trees, row.intercept if row.model_kind == "boosting" else 0.0)
         bundles[row.model_name] = Bundle(row.model_name, model, features, row.threshold)
     return bundles
@@ -82,24 +75,3 @@ def _feature_set(rows: Sequence[Row]) -> FeatureSet:
         return Feature(row.feature_name, flag(source, row.level_text))
 
     return FeatureSet(tuple(map(feature, rows)))
-
-
-def _trees(nodes: pa.Table, places: Mapping[str, int]) -> Trees:
-    """Regrow stored trees level by level, whatever their node numbering."""
-    nodes = nodes.sort_by([("tree_no", "ascending"), ("node_no", "ascending")])
-    stored = {name: nodes[name].to_numpy() for name in nodes.column_names}
-    tree_key = stored["tree_no"].astype(np.int64) << 32
-    keys = tree_key + stored["node_no"]
-    children = np.searchsorted(keys, np.column_stack([tree_key + stored["left_no"], tree_key + stored["right_no"]]))
-
-    rows = np.flatnonzero(stored["node_no"] == 0)
-    trees = Trees.seedlings(len(rows))
-    level = trees.roots
-    while len(rows):
-        trees.value[level], trees.cover[level] = stored["leaf_value"][rows], stored["cover"][rows]
-        is_inner = ~stored["is_leaf"][rows]
-        rows = rows[is_inner]
-        features = [places[name] for name in stored["feature_name"][rows]]
-        left = trees.split(level[is_inner], features, stored["split_value"][rows])
-        level, rows = np.column_stack([left, left + 1]).ravel(), children[rows].ravel()
-    return trees

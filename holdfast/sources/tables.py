@@ -84,7 +84,8 @@ def spread(df: DataFrame, key: str) -> DataFrame:
     """
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    paths = df.inputFiles()
+    # The list stays in the JVM unless it is short; ``df.inputFiles()`` would fetch a million names one by one.
+    paths = df._jdf.inputFiles()
     if 0 < len(paths) < cores and sum(map(Files(spark).size, paths)) < cores * _SMALL_INPUT_BYTES_PER_CORE:
         return df.repartition(cores, ident(key))
     return df

@@ -36,9 +36,8 @@ class Workspace:
         self._files = Files(spark)
 
     def names(self, folder: str) -> list[str]:
-        """The finished outputs directly below ``folder``, sorted."""
-        below = (f"{folder}/{child}" for child in self._files.children(f"{self.root}/{folder}"))
-        return [name for name in below if self.latest(name)]
+        """The outputs directly below ``folder``, finished or not, sorted."""
+        return [f"{folder}/{child}" for child in self._files.children(f"{self.root}/{folder}")]
 
     def latest(self, name: str) -> str | None:
         """The path of an output's newest finished snapshot, if it has one."""

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import threading
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
@@ -22,23 +24,31 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_settings_lock = threading.Lock()
 
 
 def catch_up(writer: DataStreamWriter, workspace: Workspace, name: str) -> None:
     """Process everything that has arrived since the last run in this workspace, then stop."""
     writer = writer.option("checkpointLocation", f"{workspace.root}/progress/{name}").trigger(availableNow=True)
-    conf = workspace.spark.conf
-    unset = [key for key in _STATE_SETTINGS if conf.get(key, None) is None]
-    try:
-        for key in unset:
-            conf.set(key, _STATE_SETTINGS[key])
+    with _state_on_disk(workspace.spark):
         query = writer.start()
-    finally:
-        for key in unset:
-            conf.unset(key)
     query.awaitTermination()
 
 
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Apply those state settings that the user has left open, just while a query copies the session's."""
+    with _settings_lock:
+        left_open = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
+        for key in left_open:
+            spark.conf.set(key, _STATE_SETTINGS[key])
+        try:
+            yield
+        finally:
+            for key in left_open:
+                spark.conf.unset(key)
+
+
 class AppendTable:
     """A table that grows by one output per micro-batch. A replayed batch takes the place of its first attempt."""
 
@@ -47,17 +57,21 @@ class AppendTable:
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store the rows of one micro-batch."""
-        self._workspace.publish(f"{self._name}/batch-{batch_id:012d}", rows)
+        self._workspace.publish(self._output(batch_id), rows)
 
-    def batch_ids(self) -> list[int]:
-        """The micro-batches that are stored, rising."""
-        return [int(name.rpartition("-")[2]) for name in self._workspace.names(self._name)]
+    def last_batch(self) -> int:
+        """The latest micro-batch that is stored completely, or -1."""
+        finished = filter(self._workspace.latest, reversed(self._workspace.names(self._name)))
+        return next((int(name.rpartition("-")[2]) for name in finished), -1)
 
     def read(self, first_batch: int = 0) -> DataFrame:
-        """The rows of all micro-batches from ``first_batch`` on."""
-        spark = self._workspace.spark
-        names = (f"{self._name}/batch-{batch:012d}" for batch in self.batch_ids() if batch >= first_batch)
-        return spark.read.schema(self._schema).parquet(*map(self._workspace.path, names))
+        """The rows of all completely stored micro-batches from ``first_batch`` on."""
+        wanted = (name for name in self._workspace.names(self._name) if name >= self._output(max(first_batch, 0)))
+        paths = filter(None, map(self._workspace.latest, wanted))
+        return self._workspace.spark.read.schema(self._schema).parquet(*paths)
+
+    def _output(self, batch_id: int) -> str:
+        return f"{self._name}/batch-{batch_id:012d}"
 
 
 class KeyedTable:
@@ -86,6 +100,6 @@ class KeyedTable:
         return self._current().selectExpr(*idents(self._columns))
 
     def _current(self) -> DataFrame:
-        copied = max(self._copies.batch_ids(), default=-1)
+        copied = self._copies.last_batch()
         versions = self._copies.read(copied).unionByName(self._changes.read(copied + 1))
         return top_per_group(versions, self._key, [F.desc("_batch")], 1, "_age").drop("_age")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import inspect
 import os
+from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 from typing import NamedTuple
 
@@ -76,18 +77,35 @@ def awkward_dir(tiny_dir, tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def run(spark, awkward_dir, tmp_path_factory):
-    """Runs a job by name, on the awkward tables unless told otherwise."""
+def start(spark, awkward_dir, tmp_path_factory):
+    """Starts a job by name, on the awkward tables unless told otherwise. A few jobs can run side by side."""
 
-    @cache
-    def run_job(name, data_dir=awkward_dir, **options):
-        job, workspace = jobs()[name], Workspace(spark, str(tmp_path_factory.mktemp(name)))
+    def run_job(job, data_dir, workspace, options):
         if "output_dir" in inspect.signature(job).parameters:
             options["output_dir"] = workspace.root
         result = job(spark, data_dir, **options)
         return JobRun(result.toArrow(), workspace, result._jdf.queryExecution().executedPlan().toString())
 
-    return run_job
+    @cache
+    def start_job(name, data_dir=awkward_dir, **options):
+        workspace = Workspace(spark, str(tmp_path_factory.mktemp(name)))
+        return pool.submit(run_job, jobs()[name], data_dir, workspace, options)
+
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield start_job
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="session")
+def run(start):
+    """Like ``start``, but waits for the result."""
+    return lambda *arguments, **options: start(*arguments, **options).result()
+
+
+@pytest.fixture(scope="module")
+def selected_jobs(request):
+    """Gives the ``name`` parameters of a test's selected cases, so that their jobs can be started ahead."""
+    return lambda test: [item.callspec.params["name"] for item in request.session.items if item.function is test]
 
 
 @pytest.fixture(scope="session")

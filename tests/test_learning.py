@@ -5,7 +5,7 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 
 from holdfast.learning import blocks, boosting, search
@@ -13,9 +13,11 @@ from holdfast.learning.boosting import AdaBoost, Boosting, regularized_boosting
 from holdfast.learning.fitting import Fit, SoftVote, Stacking, cross_validate, fit, fit_many
 from holdfast.learning.forests import Forest, decision_tree, extra_trees
 from holdfast.learning.logistic import Logistic
+from holdfast.learning.mllib import MLlib, from_mllib
 from holdfast.learning.row_draws import resample, subsample
 from holdfast.learning.training_set import TrainingSet
 from holdfast.models.base import sigmoid
+from holdfast.models.shapley import TreeExplainer
 from tests import brute_force
 
 FEATURES = ["age (years)", "price", "flag", "same flag", "constant", "noise"]
@@ -52,13 +54,27 @@ def balanced(labels):
     return len(labels) / (2 * np.bincount(labels)[labels])
 
 
-def test_logistic_fit_agrees_with_mllib(data, frame, cases, points, labels):
-    model = fit(data, Logistic(c=0.5))
-    rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(frame(cases.assign(w=balanced(labels))))
-    estimator = LogisticRegression(weightCol="w", regParam=2 / len(cases), standardization=False, tol=1e-10)
-    peer = estimator.fit(rows.coalesce(1))
-    assert model.converged and model.passes < 10
-    np.testing.assert_allclose(model.predict(points.T), sigmoid(points @ peer.coefficients + peer.intercept), atol=1e-4)
+def test_logistic_fit_agrees_with_mllib(data, points):
+    own = Fit(Logistic(c=0.5))
+    peer = Fit(MLlib(LogisticRegression(regParam=2 / len(points), standardization=False, tol=1e-10)))
+    models = fit_many(data, [own, peer])
+    assert models[own].converged and models[own].passes < 10
+    np.testing.assert_allclose(models[own].predict(points.T), models[peer].predict(points.T), atol=1e-4)
+
+
+@pytest.mark.parametrize(
+    ("estimator", "settings"),
+    [(DecisionTreeClassifier, {}), (RandomForestClassifier, {"numTrees": 4}), (GBTClassifier, {"maxIter": 3})],
+)
+def test_mllib_trees_can_be_scored_and_explained(spark, frame, cases, points, estimator, settings):
+    rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(frame(cases)).coalesce(1)
+    fitted = estimator(maxDepth=3, **settings).fit(rows)
+    model = from_mllib(spark, fitted)
+    expected = [row.probability[1] for row in fitted.transform(rows).collect()]
+    np.testing.assert_allclose(model.predict(points.T), expected)
+    explainer = TreeExplainer(model)
+    explained = explainer.base_value + explainer.attribute(points.T).sum(axis=0)
+    np.testing.assert_allclose(explained, model.raw_output(points.T), atol=1e-12)
 
 
 def test_l1_fits_meet_the_optimality_conditions(data, points, labels):
@@ -198,7 +214,7 @@ def test_trees_depend_neither_on_partitioning_nor_on_how_sums_travel(data, frame
         assert documents(fit_many(shuffled, RANDOMISED)) == expected
 
 
-def test_training_survives_the_loss_of_all_cached_blocks(data, frame, cases, spark, monkeypatch):
+def test_training_survives_the_loss_of_all_cached_blocks(data, spark, monkeypatch):
     learner = Boosting(trees=6, depth=2)
     expected = fit(data, learner).to_document()
     advance = blocks.Blocks.advance

@@ -23,23 +23,10 @@ def larger_splits(run, small_dir):
     return run("split_and_scale", small_dir).rows.set_index("row_id").sort_index()
 
 
-@pytest.mark.parametrize(
-    ("name", "floor"),
-    [
-        ("fit_random_forest", 0.82),
-        ("fit_extra_trees", 0.82),
-        ("fit_gradient_boosting", 0.82),
-        ("fit_regularized_boosting", 0.81),
-    ],
-)
-def test_held_out_accuracy_and_saved_model(run, small_dir, larger_splits, name, floor):
-    job, test = run(name, small_dir), larger_splits.query("split_name == 'test'")
-    scores, model = job.rows.set_index("row_id").sort_index(), load_bundle(job.workspace).model
-    assert scores.churn_value.equals(test.churn_value) and len(model.trees.roots) == 200
-    assert brute_force.roc_auc(scores.churn_value, scores.churn_probability) >= floor
-    np.testing.assert_allclose(model.predict(features_of(test)), scores.churn_probability)
-    excess = scores.churn_probability.mean() - larger_splits.churn_value.mean()
-    assert abs(excess) < 0.03 if name == "fit_gradient_boosting" else excess > 0.03
+@pytest.fixture(scope="module", autouse=True)
+def start_ahead(start, selected_jobs, small_dir):
+    for name in selected_jobs(test_held_out_accuracy_and_saved_model):
+        start(name, small_dir)
 
 
 def test_adaboost_lists_splits_that_replay(run, train):
@@ -149,3 +136,22 @@ def test_a_published_model_can_go_into_service(run, tiny_dir, published, name):
     threshold = load_bundle(published.workspace).threshold
     flagged = scored.get("prediction", "Churn") == "Churn"
     assert len(scored) and ((scored.churn_probability >= threshold) == flagged).all()
+
+
+@pytest.mark.parametrize(
+    ("name", "floor"),
+    [
+        ("fit_random_forest", 0.82),
+        ("fit_extra_trees", 0.82),
+        ("fit_gradient_boosting", 0.82),
+        ("fit_regularized_boosting", 0.81),
+    ],
+)
+def test_held_out_accuracy_and_saved_model(run, small_dir, larger_splits, name, floor):
+    job, test = run(name, small_dir), larger_splits.query("split_name == 'test'")
+    scores, model = job.rows.set_index("row_id").sort_index(), load_bundle(job.workspace).model
+    assert scores.churn_value.equals(test.churn_value) and len(model.trees.roots) == 200
+    assert brute_force.roc_auc(scores.churn_value, scores.churn_probability) >= floor
+    np.testing.assert_allclose(model.predict(features_of(test)), scores.churn_probability)
+    excess = scores.churn_probability.mean() - larger_splits.churn_value.mean()
+    assert abs(excess) < 0.03 if name == "fit_gradient_boosting" else excess > 0.03

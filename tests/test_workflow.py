@@ -72,6 +72,7 @@ def test_the_audit_reads_the_written_stages(spark, run, awkward_dir, copy):
     ranges = run("class_range_audit").rows.iloc[0]
     assert verdicts.observed.class_range_audit == ranges.charges_overlap > 20 and not ranges.tenure_ok
     assert verdicts.observed.permutation_importance == run("permutation_importance").rows.mean_drop.max()
+    assert verdicts.observed.feature_ablation == pytest.approx(abs(run("feature_ablation").rows.auc_change[0]))
     assert Path(Workspace(spark, copy).path("splits")).name == "000001"
 
 
