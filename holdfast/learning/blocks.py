@@ -59,6 +59,8 @@ class Block(NamedTuple):
 
     def without(self, held_out: Collection[int]) -> Block:
         """The cells outside the held-out folds."""
+        if not held_out:
+            return self
         kept = np.flatnonzero(self.in_training(held_out))
         return Block(self.number, self.values.take(kept, axis=1), self.label[kept], self.fold[kept], self.count[kept])
 

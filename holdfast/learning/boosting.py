@@ -129,7 +129,6 @@ class _CutSums:
             if bin_counts[self.groups[-1]].prod() * bins > _JOINT_BINS:
                 self.groups.append([])
             self.groups[-1].append(feature)
-        self.starts = np.cumsum([0] + [bin_counts[group].prod() for group in self.groups])
         self.is_left = []
         for group in self.groups:
             bins = np.indices(bin_counts[group]).reshape(len(group), -1)
@@ -137,17 +136,18 @@ class _CutSums:
             self.is_left.append((bins[self.feature[own] - group[0]] <= self.bin[own, None]).T)
 
     def joint_bins(self, values: np.ndarray) -> np.ndarray:
-        """Groups by cells: each cell's joint bin in each group of features, numbered across the groups."""
-        joint = [np.ravel_multi_index(values[group], self.bin_counts[group]) for group in self.groups]
-        return (joint + self.starts[:-1, None]).astype(np.int32)
+        """Groups by cells: each cell's joint bin in each group of features."""
+        return np.uint8([np.ravel_multi_index(values[group], self.bin_counts[group]) for group in self.groups])
 
     def sum(self, joint_bins: np.ndarray, slots: np.ndarray, slot_count: int, statistics: np.ndarray) -> np.ndarray:
-        """Statistics by slots by cuts, with the slot's whole sum as the last cut. Statistics repeat per group."""
-        places = (joint_bins + slots * self.starts[-1]).ravel()
-        sums = [np.bincount(places, statistic, slot_count * self.starts[-1]) for statistic in statistics]
-        by_group = np.split(np.reshape(sums, (-1, self.starts[-1])), self.starts[1:-1], axis=1)
-        columns = [joint @ is_left for joint, is_left in zip(by_group, self.is_left)]
-        return np.column_stack([*columns, by_group[0].sum(axis=1)]).reshape(len(statistics), slot_count, -1)
+        """Statistics by slots by cuts, with the slot's whole sum as the last cut."""
+        columns = []
+        for joint, is_left in zip(joint_bins, self.is_left):
+            places = slots * len(is_left) + joint
+            sums = np.array([np.bincount(places, statistic, slot_count * len(is_left)) for statistic in statistics])
+            columns.append(sums.reshape(-1, len(is_left)) @ is_left.astype(float))
+        whole = sums.reshape(-1, len(is_left)).sum(axis=1)
+        return np.column_stack([*columns, whole]).reshape(len(statistics), slot_count, -1)
 
 
 class _Choice(NamedTuple):
@@ -185,13 +185,13 @@ class _Booster(ABC):
 
     def measure(self, block: Block) -> np.ndarray:
         joint_bins, margins = block.state
-        per_row = self._statistics(self.intercept + margins[self.number] + self.recent.total(block.values), block.label)
-        rows = block.count * block.in_training(self.held_out)
-        sums, last_drawn = [], None
+        kept = block.in_training(self.held_out)
+        block, joint_bins = block.without(self.held_out), joint_bins.compress(kept, axis=1)
+        log_odds = self.intercept + margins[self.number][kept] + self.recent.total(block.values)
+        per_row = self._statistics(log_odds, block.label) / self.unit
+        sums = []
         for tree_no, tree in self.growing.items():
-            drawn = self._sample(rows, tree_no, block.number)
-            if drawn is not last_drawn:
-                per_cell, last_drawn = np.tile(np.rint(per_row * (drawn / self.unit)), len(joint_bins)), drawn
+            per_cell = np.rint(per_row * self._sample(block.count, tree_no, block.number))
             slot_of = tree.is_leaf.cumsum() - 1
             sums.append(self.cuts.sum(joint_bins, slot_of[tree.leaves(block.values)[0]], slot_of[-1] + 1, per_cell))
         return np.concatenate(sums, axis=1)

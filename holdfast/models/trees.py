@@ -16,9 +16,11 @@ from holdfast.models.batches import matrix_udf
 
 # Trees are walked in groups of about this many tree-and-row pairs, which keeps the work in the processor's cache.
 _WALK_SIZE = 1 << 14
-# With trees this shallow and batches this long, testing every node on all rows beats following each row's path.
-_SWEEP_DEPTH = 7
-_SWEEP_ROWS = 1024
+# Following one row down one level takes about as long as testing a node on this many rows at once, and starting
+# such a test as long as this many more. Leaves are numbered in bytes there, which limits the depth.
+_STEP_COST = 20
+_TEST_OVERHEAD = 6000
+_SWEEP_DEPTH = 8
 
 _ARRAYS = ("roots", "feature", "cut", "left", "value", "cover")
 
@@ -105,17 +107,19 @@ class Trees:
 
     def total(self, values: np.ndarray) -> np.ndarray:
         """The sum of each row's leaf values, added tree by tree so that it does not depend on the batch."""
-        if self.depth <= _SWEEP_DEPTH and values.shape[1] >= _SWEEP_ROWS:
+        rows, inner_nodes = values.shape[1], len(self.left) // 2
+        walk_cost = _STEP_COST * len(self.roots) * self.depth * rows
+        if self.depth <= _SWEEP_DEPTH and inner_nodes * (rows + _TEST_OVERHEAD) < walk_cost:
             by_tree = self._sweep(values)
         else:
             by_tree = (one for reached in self.walk(values) for one in self.value[reached])
-        total = np.zeros(values.shape[1])
+        total = np.zeros(rows)
         for leaf_values in by_tree:
             total += leaf_values
         return total
 
     def _sweep(self, values: np.ndarray) -> Iterator[np.ndarray]:
-        """Per tree, each row's leaf value. Leaves are picked by arithmetic on bytes, which needs no lookups."""
+        """Per tree, each row's leaf value, from testing every node on all rows. For small trees this beats a walk."""
         outcome = split_outcomes(values)
         nodes = list(zip(self.feature.tolist(), self.cut.tolist(), self.left.tolist()))
         for root in self.roots.tolist():

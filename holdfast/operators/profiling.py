@@ -13,7 +13,7 @@ from holdfast.functions.sql import exprs, ident, literal, named
 from holdfast.functions.values import present_values
 from holdfast.operators.ordering import rank_report, running_totals, top_per_group
 from holdfast.operators.reshape import per_column, stack
-from holdfast.session import materialize, small_frame
+from holdfast.session import materialize, shuffle_partitions, small_frame
 
 # A sketch of 2^14 registers estimates distinct counts with a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -109,6 +109,8 @@ def approx_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         }
 
     values = present_values(df.schema, columns)
+    # One task merges the sketches, so there is a set per core rather than per file split.
+    df = df.coalesce(max(df.sparkSession.sparkContext.defaultParallelism, shuffle_partitions(df.sparkSession)))
     return (
         per_column(df, {name: measures(name, value) for name, value in values.items()})
         .withColumns(exprs(q1="quartiles[0]", median_value="quartiles[1]", q3="quartiles[2]"))

@@ -6,11 +6,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from holdfast.functions.draws import DEFAULT_SEED, random_below, random_bits, random_fraction
+from holdfast.functions.draws import DEFAULT_SEED, random_below, random_fraction
 from holdfast.functions.sql import array_of, ident, idents, literal, named
 from holdfast.operators.joins import shuffle_join
 from holdfast.operators.neighbours import nearest_neighbours
-from holdfast.operators.ordering import rank_within, top_per_group
+from holdfast.operators.ordering import rank_within
 from holdfast.operators.profiling import class_balance
 from holdfast.operators.splitting import CLASSES, ClassSizes, cut_classes
 from holdfast.session import concurrently, materialize
@@ -39,8 +39,11 @@ def class_weights(sizes: ClassSizes) -> dict[int, float]:
 
 def sample_per_class(df: DataFrame, key: str, label: str, n: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """Exactly ``n`` rows of each class, or all if it has fewer, drawn uniformly without replacement."""
-    shuffled = df.select("*", *named(_draw=random_bits(f"sample-{seed}", ident(key))))
-    return top_per_group(shuffled, [label], ["_draw", ident(key)], n, "_place").drop("_draw", "_place")
+
+    def positions(sizes: ClassSizes) -> dict[int, list[int]]:
+        return {cls: [min(n, size)] for cls, size in sizes.items()}
+
+    return df.where(f"{cut_classes(df, key, label, f'sample-{seed}', [0.0], positions).number} = 0")
 
 
 def random_undersample(

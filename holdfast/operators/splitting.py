@@ -52,12 +52,12 @@ def cut_classes(
     """Cut the shuffled order of each class after exactly the row counts that ``positions`` gives for the class sizes.
 
     ``shares`` says where the cuts are expected. Rows are counted in buckets that get finer towards those places,
-    so one scan usually settles a cut, and a second one at most has to look inside a single small bucket.
+    so a cut either falls between two buckets or is settled by a second scan that keeps one small bucket.
     """
 
     def log_distance(share: float) -> str:
         offset = f"(prefix - {int(share * _PREFIX_RANGE)})"
-        return f"bigint(signum({offset})) * floor(log1p(least(abs({offset}), {_PREFIX_RANGE // 32})) * {_RESOLUTION})"
+        return f"bigint(signum({offset})) * floor(log1p(abs({offset})) * {_RESOLUTION})"
 
     rows = (
         df.select(*named(label=f"int({ident(label)})", digest=digest(salt, ident(key))))

@@ -52,7 +52,7 @@ def defaulted_columns(layouts: DataFrame, columns: Sequence[UploadColumn]) -> Da
 
 
 def conform_lines(lines: DataFrame, layouts: DataFrame, columns: Sequence[UploadColumn]) -> DataFrame:
-    """Every line with the wanted columns. A line that cannot be read has a ``reject_reason`` and only nulls."""
+    """Every line with the wanted columns. One that cannot be read has a ``reject_reason`` and its text instead."""
     reasons = {
         "no_header": "width IS NULL",
         "blank": "line_text IS NULL OR line_text = ''",
@@ -76,7 +76,7 @@ def conform_lines(lines: DataFrame, layouts: DataFrame, columns: Sequence[Upload
         .select(
             "line_id",
             "upload_id",
-            "line_text",
+            *named(line_text="IF(reject_reason IS NULL, NULL, line_text)"),
             "reject_reason",
             *named({column.name: value(place, column) for place, column in enumerate(columns)}),
         )

@@ -32,7 +32,7 @@ def clean(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
     Total charges that are not a number become 0: mostly, the customer has not been billed yet.
     """
-    rows = raw.where(f"{telecom.IS_LABELLED} AND {telecom.IS_SCORABLE}")
+    rows = raw.where(telecom.IS_CLEAN)
     rows = rows.selectExpr(KEY, *telecom.CATEGORICAL_FIELDS, *telecom.NUMERIC_FIELDS, LABEL, *keep)
     return cast_integers(fill_constant(coerce_numeric(rows, ["total_charges"]), {"total_charges": 0.0}), [LABEL], "INT")
 

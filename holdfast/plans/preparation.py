@@ -25,7 +25,7 @@ from holdfast.operators.splitting import ClassSizes
 from holdfast.plans.datasets import ModelInput, clean, clean_rows, engineer, model_input, subscribers
 from holdfast.plans.exploration import feature_strength
 from holdfast.plans.screening import overlapping_numbers
-from holdfast.session import materialize, small_frame
+from holdfast.session import concurrently, materialize, small_frame
 from holdfast.sources.csv_files import read_csv
 from holdfast.sources.model_store import stored_features
 from holdfast.sources.tables import SCHEMAS, read_column_roles, require_declared_fields
@@ -58,26 +58,32 @@ def write_cleaned(data_dir: str, workspace: Workspace) -> DataFrame:
     """Publish ``cleaned``, the rejected rows, and reports on what cleaning found."""
     require_declared_fields(workspace.spark, data_dir, "subscribers")
     raw = subscribers(workspace.spark, data_dir)
-    cleaned = clean(raw)
-    outcomes = {"blank": cleaning.is_blank(raw, telecom.IGNORED_IN_BLANK_ROWS), **REJECT_REASONS}
-    judged = raw.withColumns(exprs(reject_reason=first_match(outcomes)))
-    tally = named(
-        input_rows="count(*)",
-        kept_rows="count_if(reject_reason IS NULL)",
-        rejected_rows="count_if(reject_reason != 'blank')",
-        blank_rows="count_if(reject_reason = 'blank')",
-        totals_set_to_zero=f"count_if(reject_reason IS NULL AND {to_number('total_charges')} IS NULL)",
+    reasons = {"blank": cleaning.is_blank(raw, telecom.IGNORED_IN_BLANK_ROWS), **REJECT_REASONS}
+    unusable = raw.where(f"NOT {telecom.IS_CLEAN}").withColumns(exprs(reject_reason=first_match(reasons)))
+    cleaned, dropped = concurrently(
+        workspace.spark, lambda: workspace.publish("cleaned", clean(raw)), lambda: materialize(unusable)
     )
-    return workspace.publish_all(
+
+    def tally() -> DataFrame:
+        blank_rows = dropped.where("reject_reason = 'blank'").count()
+        return raw.selectExpr(
+            "count(*) AS input_rows",
+            f"count_if({telecom.IS_CLEAN}) AS kept_rows",
+            f"count_if(NOT {telecom.IS_CLEAN}) - {blank_rows} AS rejected_rows",
+            f"bigint({blank_rows}) AS blank_rows",
+            f"count_if({telecom.IS_CLEAN} AND {to_number('total_charges')} IS NULL) AS totals_set_to_zero",
+        )
+
+    workspace.publish_all(
         {
-            "cleaned": lambda: cleaned,
-            "rejected_rows": lambda: judged.where("reject_reason != 'blank'"),
-            "cleaning_tally": lambda: judged.agg(*tally),
+            "rejected_rows": lambda: dropped.where("reject_reason != 'blank'"),
+            "cleaning_tally": tally,
             "repeated_rows": lambda: cleaning.count_duplicates(cleaned, cleaned.drop(KEY).columns),
             "outliers": lambda: box_stats(cleaned, telecom.NUMERIC_FIELDS).drop("group_name"),
             "cleaned_validation": lambda: _validation(cleaned),
         }
-    )["cleaned"]
+    )
+    return cleaned
 
 
 def clean_subscribers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -125,8 +131,8 @@ def write_selected(engineered: DataFrame, workspace: Workspace) -> DataFrame:
     kept = selection.apply_selection(engineered, written["selection_scores"], KEY, LABEL)
     features = kept.columns[1:-1]
     encoder = Encoder.of(written["codebook"], [name for name in features if name in TEXT_CANDIDATES])
-    selected = encoder.dense(kept, KEY)
-    workspace.publish_all({"selected": lambda: selected, "selected_validation": lambda: _validation(selected)})
+    selected = workspace.publish("selected", encoder.dense(kept, KEY))
+    workspace.publish("selected_validation", _validation(selected))
     workspace.publish_document("feature_order", {"features": features, "columns": selected.columns[1:-1]})
 
     encodings = {name: encoder.encodings.get(name, "numeric") for name in features}

@@ -71,6 +71,7 @@ MODEL_SOURCES = {
 # A row can be scored if it has both numbers, and learned from if it also has a label.
 IS_SCORABLE = f"tenure_months IS NOT NULL AND monthly_charges IS NOT NULL AND {is_finite('monthly_charges')}"
 IS_LABELLED = "churn_value IS NOT NULL AND churn_value IN (0, 1)"
+IS_CLEAN = f"({IS_LABELLED} AND {IS_SCORABLE})"
 
 # What a customer is scored on, with the value that stands in when an upload lacks the whole column.
 NUMERIC_INPUTS = ("tenure_months", "monthly_charges")
