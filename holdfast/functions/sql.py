@@ -84,6 +84,11 @@ def grade(value: str, floors: Mapping[str, float], otherwise: str) -> str:
     return first_match({**exceeded, otherwise: f"{value} IS NOT NULL"})
 
 
+def computed_once(value: str) -> str:
+    """The value as a column that later filters cannot be pushed through, and so do not each compute again."""
+    return f"explode(array({value}))"
+
+
 def named(expressions: Mapping[str, str] | None = None, /, **more: str) -> list[Column]:
     """Aliased columns for ``select`` and ``agg``."""
     return [F.expr(f"{sql} AS {ident(name)}") for name, sql in {**(expressions or {}), **more}.items()]

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from holdfast.functions.csv_text import is_well_quoted, split_record, unquote
-from holdfast.functions.sql import Scalar, array_of, first_match, literal, named, pick
+from holdfast.functions.sql import Scalar, array_of, computed_once, first_match, literal, named, pick
 from holdfast.functions.values import to_number, unless_missing_word
 from holdfast.operators.joins import lookup_join
 
@@ -69,8 +69,7 @@ def conform_lines(lines: DataFrame, layouts: DataFrame, columns: Sequence[Upload
     cells = f"zip_with(positions, {defaults}, (position, stand_in) -> IF(position IS NULL, stand_in, {cell}))"
     return (
         lookup_join(lines, layouts, ["upload_id"], spread_by="line_id", how="left")
-        # As a generator, the split stays below later filters, which would otherwise each repeat it.
-        .selectExpr("*", f"explode(array({fields})) AS fields")
+        .selectExpr("*", f"{computed_once(fields)} AS fields")
         .selectExpr("*", f"{first_match(reasons)} AS reject_reason")
         .selectExpr("*", f"IF(reject_reason IS NULL, {cells}, NULL) AS cells")
         .select(

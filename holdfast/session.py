@@ -23,6 +23,7 @@ from holdfast.sources.files import Files
 T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -43,7 +44,14 @@ _supply_lock = threading.Lock()
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. The jobs also run on any other session."""
     builder = SparkSession.builder.appName("holdfast").config(map={**SESSION_DEFAULTS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if _is_local(spark) and spark.conf.get(PARTITIONS_SETTING, None) is None:
+        spark.conf.set(PARTITIONS_SETTING, spark.sparkContext.defaultParallelism)
+    return spark
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -54,7 +62,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder is None:
-        if context.master.partition("[")[0] != "local":
+        if not _is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="holdfast-")
     if context.getCheckpointDir() is None:
@@ -81,7 +89,7 @@ def ship_package(spark: SparkSession) -> None:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session gives a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(PARTITIONS_SETTING))
 
 
 def materialize(df: DataFrame) -> DataFrame:

@@ -62,7 +62,7 @@ class Workspace:
     def publish(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a table as Parquet and return it as read back."""
         path = self._new_snapshot(name)
-        df.write.partitionBy(*partition_by).parquet(path)
+        (df.coalesce(1) if df.isLocal() else df).write.partitionBy(*partition_by).parquet(path)
         self._finish(path)
         return self.spark.read.schema(df.schema).parquet(path).selectExpr(*idents(df.columns))
 

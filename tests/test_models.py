@@ -11,6 +11,7 @@ from holdfast.models.features import Feature, FeatureSet
 from holdfast.models.linear import LinearModel
 from holdfast.models.shapley import TreeExplainer
 from holdfast.models.trees import TreeModel, Trees
+from holdfast.operators.scoring import score
 from tests import brute_force
 
 
@@ -76,3 +77,10 @@ def test_a_reloaded_bundle_scores_the_same(frame):
     assert scores == again and reloaded[0].threshold == 0.3
     assert scores[0][3] == pytest.approx(np.mean(scores[0][:3]))
     assert set(scores[2]) == {None}
+
+
+def test_filtering_on_a_linear_score_does_not_repeat_its_formula(spark):
+    bundle = Bundle("linear", LinearModel((0.5,), -2.0), FeatureSet((Feature("id", "id"),)))
+    flagged = score(spark.range(9), bundle).where("prediction = 'Churn' AND risk_level != 'Critical'")
+    assert [row.id for row in flagged.collect()] == [4, 5]
+    assert flagged._jdf.queryExecution().optimizedPlan().toString().count("EXP(") == 1
