@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField
 
-from holdfast.functions.sql import ident, idents, lookup
+from holdfast.functions.sql import ident, lookup
 from holdfast.session import shuffle_partitions
 
 BROADCAST_BYTES = 32 << 20
@@ -51,7 +51,9 @@ def salted_join(facts: DataFrame, table: DataFrame, on: Sequence[str], spread_by
     Only the ``table`` rows of hot keys are copied, so the copies add little however skewed the keys are.
     """
     partitions = shuffle_partitions(facts.sparkSession)
-    bucket = f"pmod(xxhash64({', '.join(idents(on))}), {partitions * _BUCKETS_PER_PARTITION})"
+    # Equal keys must hash alike on both sides, also where one side stores them in a narrower type.
+    keys = ", ".join(f"try_cast({ident(key)} AS {facts.schema[key].dataType.simpleString()})" for key in on)
+    bucket = f"pmod(xxhash64({keys}), {partitions * _BUCKETS_PER_PARTITION})"
     sizes = dict(facts.groupBy(F.expr(bucket)).count().collect())
     half_a_task = sum(sizes.values()) / partitions / 2
     hot = {number: math.ceil(size / half_a_task) for number, size in sizes.items() if size > half_a_task}

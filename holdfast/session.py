@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import os
 import tempfile
 import threading
 import uuid
@@ -72,19 +73,27 @@ def shared_folder(spark: SparkSession) -> str:
 
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in tasks, so that executors need not have it installed."""
-    package = Path(__file__).parent
+    context, package = spark.sparkContext, Path(__file__).resolve().parent
     with _supply_lock:
         # A package that is not a folder was itself loaded from an archive submitted with the application.
-        if spark.sparkContext in _supplied_contexts or not package.is_dir():
+        if context in _supplied_contexts or not package.is_dir():
             return
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
-            for module in package.rglob("*.py"):
-                archive.write(module, module.relative_to(package.parent))
-        path = f"{shared_folder(spark)}/holdfast-{uuid.uuid4().hex}.zip"
-        Files(spark).write_bytes(path, content.getvalue())
-        spark.sparkContext.addPyFile(path)
-        _supplied_contexts.add(spark.sparkContext)
+        if _is_local(spark):
+            folders = filter(None, (str(package.parent), context.environment.get("PYTHONPATH")))
+            context.environment["PYTHONPATH"] = os.pathsep.join(folders)
+        else:
+            path = f"{shared_folder(spark)}/holdfast-{uuid.uuid4().hex}.zip"
+            Files(spark).write_bytes(path, _zipped(package))
+            context.addPyFile(path)
+        _supplied_contexts.add(context)
+
+
+def _zipped(package: Path) -> bytes:
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
+        for module in package.rglob("*.py"):
+            archive.write(module, module.relative_to(package.parent))
+    return content.getvalue()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -43,7 +43,7 @@ SCHEMAS = {
 MAX_CATALOGUE_ROWS = 10_000
 
 # Below this much input per core, Spark's own file splits leave cores idle.
-_SMALL_INPUT_BYTES_PER_CORE = 16 << 20
+_SMALL_INPUT_BYTES_PER_CORE = 4 << 20
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -62,3 +62,8 @@ def test_salting_spreads_a_hot_key(frame, skewed):
     table = frame(skewed[["the group"]].drop_duplicates())
     joined = joins.salted_join(frame(skewed), table, ["the group"], "id").withColumn("task", F.spark_partition_id())
     assert joined.toPandas().query("`the group` == 'hot'").task.nunique() > 3
+
+
+def test_salting_matches_keys_of_different_widths(spark, frame):
+    facts = spark.range(1000).selectExpr("id", "id % 2 AS key")
+    assert joins.salted_join(facts, frame([(0,), (1,)], "key INT"), ["key"], "id").count() == 1000

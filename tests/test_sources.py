@@ -3,6 +3,9 @@
 import csv
 import math
 import shutil
+import subprocess
+import sys
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -14,12 +17,14 @@ from pyspark.errors import PySparkException
 from pyspark.sql.types import StructType
 
 from holdfast import cli, session
-from holdfast.plans import preparation
+from holdfast.operators import uploads
+from holdfast.plans import preparation, serving
 from holdfast.plans.datasets import subscribers
 from holdfast.sources.csv_files import read_csv, write_csv
 from holdfast.sources.model_store import stored_bundles
 from holdfast.sources.tables import read_column_roles, table_path
 from holdfast.sources.workspace import Workspace
+from tests.comparison import assert_same_rows
 
 SPARK_FAILURES = (Py4JJavaError, PySparkException)
 
@@ -141,6 +146,25 @@ def test_a_cluster_must_name_its_shared_folder():
         session.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_a_cluster_gets_the_package_as_an_archive_in_the_shared_folder(spark, monkeypatch, tmp_path):
+    sent = []
+    monkeypatch.setattr(session, "_is_local", lambda _: False)
+    monkeypatch.setattr(session, "_supplied_contexts", set())
+    monkeypatch.setattr(session, "shared_folder", lambda _: str(tmp_path))
+    monkeypatch.setattr(spark.sparkContext, "addPyFile", sent.append)
+    session.ship_package(spark)
+    session.ship_package(spark)
+    (archive,) = sent
+    code = f"import sys; sys.path.insert(0, {archive!r}); import holdfast.models.trees as m; print(m.__file__)"
+    assert subprocess.check_output([sys.executable, "-c", code], cwd=tmp_path, text=True).startswith(archive)
+
+
+def test_uploads_read_the_same_when_their_headers_are_too_many_to_broadcast(spark, run, awkward_dir, monkeypatch):
+    expected = run("conform_uploads").table
+    monkeypatch.setattr(uploads, "lookup_join", partial(uploads.lookup_join, broadcast_bytes=0))
+    assert_same_rows(serving.conform_uploads(spark, awkward_dir).toArrow(), expected)
+
+
 def test_a_table_that_should_be_small_is_not_collected_if_it_is_large(spark):
     with pytest.raises(ValueError, match="at most 10 numbers"):
         session.collect_bounded(spark.range(10**12), 10, "numbers")
