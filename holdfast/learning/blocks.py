@@ -3,6 +3,9 @@
 Rows that a learner cannot tell apart are first merged into one counted cell, so a pass costs as much as there
 are distinct cells, however often they repeat. Each pass is one Spark query: tasks sum statistics over their
 blocks for many models at once, and only those sums, or the decisions made from them, leave the executors.
+
+A search can have far more models than a small table has tasks. The models are then dealt out instead, each task
+taking its share through all passes over a broadcast copy of the blocks. Either way the models come out the same.
 """
 
 from __future__ import annotations
@@ -11,9 +14,11 @@ import gc
 import math
 import pickle
 from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
+from copy import deepcopy
 from dataclasses import dataclass, replace
-from functools import cache
-from typing import Any, NamedTuple, Protocol
+from functools import cache, reduce
+from itertools import accumulate
+from typing import Any, NamedTuple, Protocol, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -25,13 +30,17 @@ from holdfast.session import materialize, ship_package
 
 # Blocks are as large as fits the processor's cache, but a small table is still cut into a few.
 _BLOCK_CELLS = 16_384
-_SMALL_BLOCK_CELLS = 2_048
+_SMALL_BLOCK_CELLS = 8_192
 _FEW_BLOCKS = 8
 _MAX_BLOCKS_PER_TASK = 32
 # Partial sums are collected as they are up to this many bytes, and reduced by a shuffle beyond it.
 COLLECT_BYTES = 64 << 20
 # No reducer adds up more partial sums of one model than about this.
 FAN_IN = 128
+# Models share a pass until their sums reach this many bytes; the others wait for a later one.
+PASS_BYTES = 256 << 20
+# Models differ in cost, so each core gets several tasks when they are dealt out.
+_DEALS_PER_CORE = 4
 
 # Blocks, sums and decisions are arrays, which travel whole under the number of their block or model.
 _PARCEL = StructType().add("number", LongType()).add("content", BinaryType())
@@ -52,10 +61,7 @@ class Block(NamedTuple):
 
     def in_training(self, held_out: Collection[int]) -> np.ndarray:
         """Which cells lie outside the held-out folds."""
-        kept = np.ones(len(self.fold), bool)
-        for fold in held_out:
-            kept &= self.fold != fold
-        return kept
+        return ~np.isin(self.fold, list(held_out))
 
     def without(self, held_out: Collection[int]) -> Block:
         """The cells outside the held-out folds."""
@@ -66,13 +72,14 @@ class Block(NamedTuple):
 
 
 class Step(Protocol):
-    """A model in training, ready for its next pass."""
+    """A model in training, ready for its next pass, in which ``merge`` combines the measurements of two blocks."""
 
     done: bool
     measurement_bytes: int
+    merge: np.ufunc
 
-    def measure(self, block: Block) -> np.ndarray:
-        """Statistics of one block that add up over blocks."""
+    def measure(self, block: Block, memo: dict[str, Any]) -> np.ndarray:
+        """Statistics of one block. ``memo`` is empty, or holds what the last pass over that block left in it."""
 
     def decide(self, total: np.ndarray) -> Any:
         """Reduce the summed statistics to a small decision, without changing the model."""
@@ -81,11 +88,15 @@ class Step(Protocol):
         """Update the model."""
 
 
+AnyStep = TypeVar("AnyStep", bound=Step)
+
+
 @dataclass(frozen=True)
 class Blocks:
     """Blocks in memory and in the shared folder, with the row count of each ``(fold, label)``."""
 
     table: DataFrame
+    count: int
     tasks: int
     row_counts: dict[tuple[int, int], int]
 
@@ -93,7 +104,7 @@ class Blocks:
     def pack(cls, df: DataFrame, values: Sequence[str], label: str, fold: str) -> Blocks:
         """Merge equal rows and pack them. ``values``, ``label`` and ``fold`` are expressions over ``df``."""
         columns = {f"value_{place}": value for place, value in enumerate(values)}
-        cells = materialize(df.groupBy(*named(columns, label=f"tinyint({label})", fold=f"tinyint({fold})")).count())
+        cells = materialize(df.groupBy(*named(columns, label=f"tinyint({label})", fold=f"smallint({fold})")).count())
         tallies = cells.groupBy("fold", "label").agg(*named(rows="sum(count)", cells="count(*)")).collect()
         if {tally.label for tally in tallies} != {0, 1}:
             raise ValueError("training needs rows of both classes, labelled 0 and 1")
@@ -117,7 +128,8 @@ class Blocks:
             .groupBy("task", "block")
             .applyInArrow(as_block, _PARCEL)
         )
-        return cls(materialize(packed).persist(), tasks, {(tally.fold, tally.label): tally.rows for tally in tallies})
+        row_counts = {(tally.fold, tally.label): tally.rows for tally in tallies}
+        return cls(materialize(packed).persist(), blocks, tasks, row_counts)
 
     def class_sizes(self, held_out: Collection[int] = ()) -> np.ndarray:
         """The rows of class 0 and of class 1 outside the held-out folds."""
@@ -129,12 +141,12 @@ class Blocks:
         return sizes
 
     def with_state(self, compute: Callable[[Block], Any]) -> Blocks:
-        """A stored copy of the blocks with a new ``state``."""
+        """The blocks with a ``state``, cached. Nothing more is stored: a lost part is computed again."""
 
         def restate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return (_parcel(block.number, block._replace(state=compute(block))) for block in _contents(batches))
 
-        return replace(self, table=materialize(self.table.mapInArrow(restate, _PARCEL)).persist())
+        return replace(self, table=self.table.mapInArrow(restate, _PARCEL).persist())
 
     def advance(self, steps: Sequence[Step]) -> None:
         """Take all the given models through one pass."""
@@ -142,40 +154,70 @@ class Blocks:
         def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             _settle_worker()
             if blocks := list(_contents(batches)):
-                yield from (_parcel(number, sum(map(step.measure, blocks))) for number, step in enumerate(steps))
+                for number, step in enumerate(steps):
+                    yield _parcel(number, reduce(step.merge, (step.measure(block, {}) for block in blocks)))
 
         sums = self.table.mapInArrow(measure, _PARCEL)
         if self.tasks * sum(step.measurement_bytes for step in steps) <= COLLECT_BYTES:
-            totals = [0] * len(steps)
+            parts = [[] for _ in steps]
             for number, content in sums.collect():
-                totals[number] = totals[number] + pickle.loads(content)
-            decisions = [(number, steps[number].decide(total)) for number, total in enumerate(totals)]
+                parts[number].append(pickle.loads(content))
+            decisions = enumerate(step.decide(reduce(step.merge, own)) for step, own in zip(steps, parts))
         else:
             if self.tasks > FAN_IN:
-                sums = self._add_up(sums, lane=f"spark_partition_id() DIV {FAN_IN}", then=lambda _, total: total)
-            decided = self._add_up(sums, lane="0", then=lambda number, total: steps[number].decide(total))
+                sums = self._merge(sums, steps, f"spark_partition_id() DIV {FAN_IN}", then=lambda _, total: total)
+            decided = self._merge(sums, steps, "0", then=lambda step, total: step.decide(total))
             decisions = [(number, pickle.loads(content)) for number, content in decided.collect()]
         for number, decision in decisions:
             steps[number].apply(decision)
 
-    def finish(self, steps: Sequence[Step]) -> None:
-        """Advance the models together until all are done."""
+    def deals_out(self, steps: Sequence[Step]) -> bool:
+        """Whether the models would keep more tasks busy than the blocks do, and all blocks fit one task's share."""
+        return len(steps) > self.tasks and self.count <= _MAX_BLOCKS_PER_TASK
+
+    def finish(self, steps: Sequence[AnyStep]) -> Sequence[AnyStep]:
+        """The models, in the same order, after all their passes."""
+        if self.deals_out(steps):
+            return self._finish_apart(steps)
         while unfinished := [step for step in steps if not step.done]:
-            self.advance(unfinished)
+            sizes = accumulate(step.measurement_bytes for step in unfinished)
+            self.advance(unfinished[: max(1, sum(size <= PASS_BYTES for size in sizes))])
+        return steps
 
     def release(self) -> None:
         """Free the executors' memory."""
         self.table.unpersist()
 
-    def _add_up(self, sums: DataFrame, lane: str, then: Callable[[int, np.ndarray], Any]) -> DataFrame:
-        """Add the partial sums of each model and lane, and pass on what ``then`` makes of the total."""
+    def _finish_apart(self, steps: Sequence[AnyStep]) -> list[AnyStep]:
+        spark = self.table.sparkSession
+        blocks = spark.sparkContext.broadcast([pickle.loads(row.content) for row in sorted(self.table.collect())])
+        tasks = min(len(steps), _DEALS_PER_CORE * spark.sparkContext.defaultParallelism)
 
-        def add(parts: pa.Table) -> pa.Table:
+        def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            _settle_worker()
+            firsts = (first for batch in batches for first in batch["id"].to_pylist())
+            for number in (number for first in firsts for number in range(first, len(steps), tasks)):
+                step, memos = deepcopy(steps[number]), [{} for _ in blocks.value]
+                while not step.done:
+                    step.apply(step.decide(reduce(step.merge, map(step.measure, blocks.value, memos))))
+                yield _parcel(number, step)
+
+        try:
+            finished = spark.range(tasks, numPartitions=tasks).mapInArrow(train, _PARCEL).toArrow()
+        finally:
+            blocks.destroy()
+        return list(_contents(finished.sort_by("number").to_batches()))
+
+    def _merge(self, sums: DataFrame, steps: Sequence[Step], lane: str, then: Callable[[Step, Any], Any]) -> DataFrame:
+        """Merge the measurements of each model and lane, and pass on what ``then`` makes of the total."""
+
+        def merge(parts: pa.Table) -> pa.Table:
             number = parts["number"][0].as_py()
-            return pa.table(_parcel(number, then(number, sum(_contents(parts.to_batches())))))
+            total = reduce(steps[number].merge, _contents(parts.to_batches()))
+            return pa.table(_parcel(number, then(steps[number], total)))
 
         lanes = sums.selectExpr("*", f"{lane} AS lane").repartition(self.tasks, "number", "lane")
-        return lanes.groupBy("number", "lane").applyInArrow(add, _PARCEL)
+        return lanes.groupBy("number", "lane").applyInArrow(merge, _PARCEL)
 
 
 def _parcel(number: int, content: Any) -> pa.RecordBatch:

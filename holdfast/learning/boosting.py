@@ -2,7 +2,7 @@
 
 A pass sums each model's derivatives left of every candidate cut in every open leaf. The sums are taken in fixed
 point, so they are exact, and the trees do not depend on how the data is partitioned. Each cell's running
-log-odds are stored with the blocks every few trees, so a pass replays only the trees since then.
+log-odds are cached with the blocks every few trees, so a pass replays only the trees since then.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from holdfast.learning.training_set import TrainingSet
 from holdfast.models.base import sigmoid
 from holdfast.models.trees import TreeModel, Trees
 
-PASSES_PER_CHECKPOINT = 16
+PASSES_PER_REFRESH = 32
 # Features with few bins are counted together, in joint bins of at most this many combinations.
 _JOINT_BINS = 128
 
@@ -33,10 +33,6 @@ class Boosting:
 
     Leaves take a Newton step, shrunk by ``l1``, ``l2`` and ``rate``. Splits fit the residuals by least squares,
     or use the second derivatives too if ``second_order``. ``weigh_positives`` gives both classes equal weight.
-
-    With ``overlap``, a new tree starts in every pass while its predecessors are still growing, so a fit takes
-    one pass per tree instead of one per level. A tree's last split and its leaf values still see all earlier
-    trees; its upper splits see derivatives that are up to ``depth - 1`` trees old.
     """
 
     trees: int = 200
@@ -52,7 +48,6 @@ class Boosting:
     min_leaf: int = 1
     row_share: float = 1.0
     feature_share: float = 1.0
-    overlap: bool = True
     seed: int = DEFAULT_SEED
 
 
@@ -80,35 +75,26 @@ def fit_boosters(data: TrainingSet, fits: Sequence[tuple[Boosting | AdaBoost, Co
         kinds[type(settings)](settings, held_out, number, cuts, data.binned.class_sizes(held_out))
         for number, (settings, held_out) in enumerate(fits)
     ]
-    finished: list[list[Trees]] = [[] for _ in boosters]
-    stored: list[Blocks] = []
-    passes = 0
-    try:
-        while unfinished := [booster for booster in boosters if not booster.done]:
-            if passes % PASSES_PER_CHECKPOINT == 0:
-                recent = {booster.number: booster.hand_over() for booster in unfinished}
-                for number, trees in recent.items():
-                    finished[number].append(trees)
-                stored.append(_add_to_margins(stored[-1] if stored else data.binned, recent, cuts))
-            stored[-1].advance(unfinished)
-            passes += 1
-            if len(stored) > 1:
-                stored.pop(0).release()
-    finally:
-        for blocks in stored:
+    if data.binned.deals_out(boosters):
+        boosters = data.binned.finish(boosters)
+    finished = [booster.hand_over() for booster in boosters]
+    while unfinished := [booster for booster in boosters if not booster.done]:
+        blocks = _with_margins(data.binned, {booster.number: finished[booster.number] for booster in unfinished}, cuts)
+        try:
+            for _ in range(PASSES_PER_REFRESH):
+                if growing := [booster for booster in unfinished if not booster.done]:
+                    blocks.advance(growing)
+        finally:
             blocks.release()
-    return [
-        TreeModel("boosting", data.unbin(Trees.concatenate([*trees, booster.hand_over()])), booster.intercept)
-        for booster, trees in zip(boosters, finished)
-    ]
+        finished = [Trees.concatenate([trees, booster.hand_over()]) for trees, booster in zip(finished, boosters)]
+    return [TreeModel("boosting", data.unbin(trees), booster.intercept) for booster, trees in zip(boosters, finished)]
 
 
-def _add_to_margins(blocks: Blocks, recent: dict[int, Trees], cuts: _CutSums) -> Blocks:
+def _with_margins(blocks: Blocks, finished: dict[int, Trees], cuts: _CutSums) -> Blocks:
     """Blocks whose state is their joint bins and, per model, the sum of its finished trees."""
 
     def compute(block: Block) -> tuple[np.ndarray, dict[int, np.ndarray]]:
-        joint_bins, margins = block.state or (cuts.joint_bins(block.values), {})
-        return joint_bins, {model: margins.get(model, 0) + trees.total(block.values) for model, trees in recent.items()}
+        return cuts.joint_bins(block.values), {model: trees.total(block.values) for model, trees in finished.items()}
 
     return blocks.with_state(compute)
 
@@ -133,7 +119,7 @@ class _CutSums:
         for group in self.groups:
             bins = np.indices(bin_counts[group]).reshape(len(group), -1)
             own = np.isin(self.feature, group)
-            self.is_left.append((bins[self.feature[own] - group[0]] <= self.bin[own, None]).T)
+            self.is_left.append((bins[self.feature[own] - group[0]] <= self.bin[own, None]).T.astype(float))
 
     def joint_bins(self, values: np.ndarray) -> np.ndarray:
         """Groups by cells: each cell's joint bin in each group of features."""
@@ -145,7 +131,7 @@ class _CutSums:
         for joint, is_left in zip(joint_bins, self.is_left):
             places = slots * len(is_left) + joint
             sums = np.array([np.bincount(places, statistic, slot_count * len(is_left)) for statistic in statistics])
-            columns.append(sums.reshape(-1, len(is_left)) @ is_left.astype(float))
+            columns.append(sums.reshape(-1, len(is_left)) @ is_left)
         whole = sums.reshape(-1, len(is_left)).sum(axis=1)
         return np.column_stack([*columns, whole]).reshape(len(statistics), slot_count, -1)
 
@@ -159,42 +145,43 @@ class _Choice(NamedTuple):
 
 
 class _Booster(ABC):
-    """One model in training: its growing trees, oldest first, and those finished since the last checkpoint."""
+    """One model in training: the ``tree`` that is growing, and the ``recent`` ones that the cached margins lack."""
 
     intercept = 0.0
+    merge = np.add
 
     def __init__(self, settings, held_out: Collection[int], number: int, cuts: _CutSums, sizes: np.ndarray) -> None:
         self.settings, self.held_out, self.number, self.cuts, self.sizes = settings, held_out, number, cuts, sizes
         # No sum of weights exceeds twice the row count, so whole multiples of this unit add up exactly.
         self.unit = 2.0 ** (math.ceil(math.log2(sizes.sum())) - 50)
-        self.recent = Trees.seedlings(0)
-        self.growing: dict[int, Trees] = {0: Trees.seedlings(1)} if settings.trees and len(cuts.bin) else {}
-
-    @property
-    def done(self) -> bool:
-        return not self.growing
+        self.recent: list[Trees] = []
+        self.tree, self.tree_no = Trees.seedlings(1), 0
+        self.done = not (settings.trees and len(cuts.bin))
 
     @property
     def measurement_bytes(self) -> int:
-        return 12 * len(self.cuts.bin) * sum(len(tree.left) + 1 for tree in self.growing.values())
+        return 12 * len(self.cuts.bin) * (len(self.tree.left) + 1)
 
     def hand_over(self) -> Trees:
-        """Give up the recent trees, which from now on count as part of the stored margins."""
-        trees, self.recent = self.recent, Trees.seedlings(0)
+        """Give up the recent trees, which from now on count as part of the cached margins."""
+        trees, self.recent = Trees.concatenate(self.recent), []
         return trees
 
-    def measure(self, block: Block) -> np.ndarray:
-        joint_bins, margins = block.state
-        kept = block.in_training(self.held_out)
-        block, joint_bins = block.without(self.held_out), joint_bins.compress(kept, axis=1)
-        log_odds = self.intercept + margins[self.number][kept] + self.recent.total(block.values)
-        per_row = self._statistics(log_odds, block.label) / self.unit
-        sums = []
-        for tree_no, tree in self.growing.items():
-            per_cell = np.rint(per_row * self._sample(block.count, tree_no, block.number))
-            slot_of = tree.is_leaf.cumsum() - 1
-            sums.append(self.cuts.sum(joint_bins, slot_of[tree.leaves(block.values)[0]], slot_of[-1] + 1, per_cell))
-        return np.concatenate(sums, axis=1)
+    def measure(self, block: Block, memo: dict) -> np.ndarray:
+        if not memo:
+            kept = block.in_training(self.held_out)
+            joint, margins = block.state or (self.cuts.joint_bins(block.values), {self.number: np.zeros(len(kept))})
+            memo.update(block=block.without(self.held_out), joint_bins=joint.compress(kept, axis=1))
+            memo.update(margins=margins[self.number][kept], replayed=0, tree_no=None)
+        block = memo["block"]
+        if memo["tree_no"] != self.tree_no:
+            margins = sum((tree.total(block.values) for tree in self.recent[memo["replayed"] :]), memo["margins"])
+            per_row = self._statistics(self.intercept + margins, block.label) / self.unit
+            per_cell = np.rint(per_row * self._sample(block))
+            memo.update(margins=margins, replayed=len(self.recent), tree_no=self.tree_no, per_cell=per_cell)
+        slot_of = self.tree.is_leaf.cumsum() - 1
+        slots = slot_of[self.tree.leaves(block.values)[0]]
+        return self.cuts.sum(memo["joint_bins"], slots, slot_of[-1] + 1, memo["per_cell"])
 
     def decide(self, total: np.ndarray) -> _Choice:
         left, whole = total[:, :, :-1] * self.unit, total[:, :, -1:] * self.unit
@@ -202,22 +189,24 @@ class _Booster(ABC):
         leaves, best = np.arange(len(gain)), gain.argmax(axis=1)
         return _Choice(np.where(np.isfinite(gain[leaves, best]), best, -1), left[:, leaves, best], whole[:, :, 0])
 
-    def _grow(self, tree: Trees, choice: _Choice) -> np.ndarray:
-        """Split a tree's leaves as chosen, and return the statistics of its new leaves in node order."""
+    def _grow(self, choice: _Choice) -> np.ndarray:
+        """Split the tree's leaves as chosen, and return the statistics of its new leaves in node order."""
         splits = choice.cut >= 0
         cut, left, total = choice.cut[splits], choice.left[:, splits], choice.total[:, splits]
-        tree.split(np.flatnonzero(tree.is_leaf)[splits], self.cuts.feature[cut], self.cuts.bin[cut])
+        self.tree.split(np.flatnonzero(self.tree.is_leaf)[splits], self.cuts.feature[cut], self.cuts.bin[cut])
         return np.hstack([choice.total[:, ~splits], np.dstack([left, total - left]).reshape(len(total), -1)])
 
-    def _finish(self, tree_no: int, values: np.ndarray, covers: np.ndarray) -> None:
-        tree = self.growing.pop(tree_no)
+    def _finish_tree(self, values: np.ndarray, covers: np.ndarray) -> None:
+        tree = self.tree
         tree.value[tree.is_leaf], tree.cover[tree.is_leaf] = values, covers
         tree.fold_up(tree.cover, np.add)
-        self.recent = Trees.concatenate([self.recent, tree])
+        self.recent.append(tree)
+        self.tree, self.tree_no = Trees.seedlings(1), self.tree_no + 1
+        self.done = self.tree_no == self.settings.trees
 
-    def _sample(self, rows: np.ndarray, tree_no: int, block_no: int) -> np.ndarray:
-        """How many rows of each cell a tree learns from."""
-        return rows
+    def _sample(self, block: Block) -> np.ndarray:
+        """How many rows of each cell the tree learns from."""
+        return block.count
 
     @abstractmethod
     def _statistics(self, log_odds: np.ndarray, label: np.ndarray) -> np.ndarray:
@@ -229,21 +218,19 @@ class _Booster(ABC):
 
     @abstractmethod
     def apply(self, choice: _Choice) -> None:
-        """Grow the trees by one level, finish the oldest if it is complete, and start the next."""
+        """Grow the tree by one level, and start the next if it is complete."""
 
 
 class _GradientBooster(_Booster):
-    passes = 0
-
     @property
     def intercept(self) -> float:
         return 0.0 if self.settings.weigh_positives else math.log(self.sizes[1] / self.sizes[0])
 
-    def _sample(self, rows: np.ndarray, tree_no: int, block_no: int) -> np.ndarray:
+    def _sample(self, block: Block) -> np.ndarray:
         if self.settings.row_share >= 1:
-            return rows
-        random = np.random.default_rng([self.settings.seed, 1, tree_no, block_no])
-        return subsample(random, rows, self.settings.row_share)
+            return block.count
+        random = np.random.default_rng([self.settings.seed, 1, self.tree_no, block.number])
+        return subsample(random, block.count, self.settings.row_share)
 
     def _statistics(self, log_odds: np.ndarray, label: np.ndarray) -> np.ndarray:
         weight = np.where(label == 1, self.sizes[0] / self.sizes[1], 1.0) if self.settings.weigh_positives else 1.0
@@ -266,28 +253,15 @@ class _GradientBooster(_Booster):
         allowed = (rows >= settings.min_leaf) & (curvature >= settings.min_child_weight)
         allowed &= (whole[2] >= settings.min_split) & (gain > settings.split_penalty + 1e-12)
         if settings.feature_share < 1:
-            by_tree = [self._features_of(tree_no)[self.cuts.feature] for tree_no in self.growing]
-            allowed &= np.repeat(by_tree, [tree.is_leaf.sum() for tree in self.growing.values()], axis=0)
+            lottery = np.random.default_rng([settings.seed, 2, self.tree_no]).permutation(len(self.cuts.bin_counts))
+            allowed &= lottery[self.cuts.feature] < max(1, round(settings.feature_share * len(lottery)))
         return np.where(allowed, gain, -np.inf)
 
-    def _features_of(self, tree_no: int) -> np.ndarray:
-        features = len(self.cuts.bin_counts)
-        lottery = np.random.default_rng([self.settings.seed, 2, tree_no]).permutation(features)
-        return lottery < max(1, round(self.settings.feature_share * features))
-
     def apply(self, choice: _Choice) -> None:
-        settings = self.settings
-        spacing = 1 if settings.overlap else settings.depth
-        self.passes += 1
-        own = slice(0)
-        for tree_no, tree in list(self.growing.items()):
-            own = slice(own.stop, own.stop + tree.is_leaf.sum())
-            residual, curvature, rows = self._grow(tree, _Choice(*(field[..., own] for field in choice)))
-            if self.passes == tree_no * spacing + settings.depth:
-                step = self._shrunk(residual) / np.maximum(curvature + settings.l2, 1e-12)
-                self._finish(tree_no, settings.rate * step, rows)
-        if self.passes % spacing == 0 and self.passes // spacing < settings.trees:
-            self.growing[self.passes // spacing] = Trees.seedlings(1)
+        residual, curvature, rows = self._grow(choice)
+        if self.tree.depth >= self.settings.depth or (choice.cut < 0).all():
+            step = self._shrunk(residual) / np.maximum(curvature + self.settings.l2, 1e-12)
+            self._finish_tree(self.settings.rate * step, rows)
 
 
 class _AdaBooster(_Booster):
@@ -305,14 +279,11 @@ class _AdaBooster(_Booster):
         return np.where(np.minimum(left[2], right[2]) > 0, -impurity(left) - impurity(right), -np.inf)
 
     def apply(self, choice: _Choice) -> None:
-        ((tree_no, tree),) = self.growing.items()
-        negative, positive, rows = self._grow(tree, choice)
+        negative, positive, rows = self._grow(choice)
         error = np.minimum(negative, positive).sum() / (negative + positive).sum()
         if choice.cut[0] < 0 or not 0 < error < 0.5:
-            self.growing.clear()
+            self.done = True
             return
         alpha = self.settings.rate * math.log((1 - error) / error)
-        self._finish(tree_no, np.where(positive > negative, alpha, -alpha), rows)
+        self._finish_tree(np.where(positive > negative, alpha, -alpha), rows)
         self.log_scale -= math.log(error * math.exp(alpha / 2) + (1 - error) * math.exp(-alpha / 2))
-        if tree_no + 1 < self.settings.trees:
-            self.growing[tree_no + 1] = Trees.seedlings(1)

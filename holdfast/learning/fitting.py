@@ -15,7 +15,7 @@ from holdfast.learning.boosting import AdaBoost, Boosting, fit_boosters
 from holdfast.learning.forests import Forest, fit_forests
 from holdfast.learning.logistic import Logistic, fit_logistic_models
 from holdfast.learning.mllib import MLlib, fit_mllib_models
-from holdfast.learning.training_set import FOLD, TrainingSet
+from holdfast.learning.training_set import FOLD, PART, TrainingSet
 from holdfast.models.base import Model, vector_of
 from holdfast.models.batches import matrix_udf
 from holdfast.models.ensemble import Ensemble
@@ -43,7 +43,7 @@ class SoftVote:
 class Stacking:
     """A logistic model on the out-of-fold probabilities of several learners. It needs a training set with folds.
 
-    When it is itself cross-validated, the folds that remain serve as its inner folds.
+    To be cross-validated itself it needs a nested set, whose remaining rows it divides into as many folds again.
     """
 
     bases: tuple[BaseLearner, ...]
@@ -54,7 +54,7 @@ Learner = BaseLearner | SoftVote | Stacking
 
 
 class Fit(NamedTuple):
-    """A learner and the folds it must not see."""
+    """A learner and the parts of the training set that it must not see."""
 
     learner: Learner
     held_out: frozenset[int] = frozenset()
@@ -89,7 +89,7 @@ def cross_validate(data: TrainingSet, learners: Mapping[str, Learner]) -> DataFr
     """
     if len(data.folds) < 2:
         raise ValueError("cross-validation needs a training set with at least two folds")
-    models = fit_many(data, (Fit(learner, frozenset([fold])) for learner in learners.values() for fold in data.folds))
+    models = fit_many(data, (Fit(learner, fold) for learner in learners.values() for fold in data.folds_within()))
     scores = [_out_of_fold(data, Fit(learner), models).alias(name) for name, learner in learners.items()]
     wide = materialize(data.rows.select(ident(data.key), FOLD, *named(label=ident(data.label)), *scores))
     return stack(wide, {name: ident(name) for name in learners}, "model_name", "score", keep=[data.key, FOLD, "label"])
@@ -100,26 +100,24 @@ def _parts(data: TrainingSet, whole: Fit) -> list[Fit]:
     learner, held_out = whole
     if isinstance(learner, BaseLearner):
         return [whole]
-    if isinstance(learner, Stacking) and len(data.folds) - len(held_out) < 2:
+    if isinstance(learner, Stacking) and len(data.folds) < 2:
         raise ValueError("stacking needs at least two folds to learn from")
-    inner = [held_out | {fold} for fold in data.folds] if isinstance(learner, Stacking) else []
+    inner = [held_out | fold for fold in data.folds_within(held_out)] if isinstance(learner, Stacking) else []
     return [Fit(base, unseen) for base in learner.bases for unseen in (held_out, *inner)]
 
 
 def _out_of_fold(data: TrainingSet, outer: Fit, models: Mapping[Fit, Model]) -> Column:
     """Each row's probability from the model that, beyond ``outer``'s folds, has not seen the row's own."""
-    by_fold = {
-        fold: models[Fit(outer.learner, outer.held_out | {fold})] for fold in data.folds if fold not in outer.held_out
-    }
+    by_fold = {fold: models[Fit(outer.learner, outer.held_out | fold)] for fold in data.folds_within(outer.held_out)}
 
     def predict(values: np.ndarray) -> np.ndarray:
         probabilities = np.full(values.shape[1], np.nan)
         for fold, model in by_fold.items():
-            rows = np.flatnonzero(values[0] == fold)
+            rows = np.flatnonzero(np.isin(values[0], list(fold)))
             probabilities[rows] = model.predict(values[1:].take(rows, axis=1))
         return probabilities
 
-    return matrix_udf(predict, "double")(vector_of([FOLD, *idents(data.features)]))
+    return matrix_udf(predict, "double")(vector_of([PART, *idents(data.features)]))
 
 
 def _combine(data: TrainingSet, whole: Fit, models: Mapping[Fit, Model]) -> Ensemble:
@@ -128,6 +126,6 @@ def _combine(data: TrainingSet, whole: Fit, models: Mapping[Fit, Model]) -> Ense
     if isinstance(learner, SoftVote):
         return Ensemble(bases)
     votes = {f"vote_{i}": _out_of_fold(data, Fit(base, held_out), models) for i, base in enumerate(learner.bases)}
-    rows = data.rows.where(f"NOT {is_in(FOLD, sorted(held_out))}").withColumns(votes)
+    rows = data.rows.where(f"NOT {is_in(PART, sorted(held_out))}").withColumns(votes)
     with TrainingSet(rows, data.key, data.label, list(votes)) as voted:
         return Ensemble(bases, fit(voted, learner.combiner))

@@ -2,13 +2,17 @@
 
 All trees of all requested forests grow together, one level per pass. A pass counts the classes per open node,
 candidate feature and bin. Counts are whole numbers, so the trees do not depend on how the data is partitioned.
+
+Random cuts are drawn on the values themselves, so each of their levels takes a pass more, for the nodes' ranges.
 """
 
 from __future__ import annotations
 
 import math
+from abc import ABC, abstractmethod
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from itertools import islice
 from typing import Literal, NamedTuple
 
 import numpy as np
@@ -27,7 +31,6 @@ _GROVE_SIZE = 25
 class Forest:
     """Trees that split by weighted Gini impurity. The defaults make a class-balanced random forest.
 
-    ``max_leaves`` bounds the size of a deep model; when it binds, the splits with the highest gain go first.
     ``excluded`` names features that the trees may not use.
     """
 
@@ -39,7 +42,6 @@ class Forest:
     balanced: bool = True
     min_split: int = 2
     min_leaf: int = 1
-    max_leaves: int = 1024
     excluded: tuple[str, ...] = ()
     seed: int = DEFAULT_SEED
 
@@ -56,61 +58,69 @@ def extra_trees(trees: int = 200) -> Forest:
 
 def fit_forests(data: TrainingSet, fits: Sequence[tuple[Forest, Collection[int]]]) -> list[TreeModel]:
     """Fit each ``(settings, held-out folds)``; all of them share every pass."""
-    forests = [
-        [_Grove(settings, held_out, first, data) for first in range(0, settings.trees, _GROVE_SIZE)]
-        for settings, held_out in fits
-    ]
-    data.binned.finish([grove for groves in forests for grove in groves])
-    return [TreeModel("forest", data.unbin(Trees.concatenate([grove.trees for grove in groves]))) for groves in forests]
+    models = {}
+    for kind in (_BestCutGrove, _RandomCutGrove):
+        forests = {
+            number: [kind(settings, held_out, first, data) for first in range(0, settings.trees, _GROVE_SIZE)]
+            for number, (settings, held_out) in enumerate(fits)
+            if settings.random_cuts == (kind is _RandomCutGrove)
+        }
+        if not forests:
+            continue
+        blocks = data.exact if kind is _RandomCutGrove else data.binned
+        grown = iter(blocks.finish([grove for groves in forests.values() for grove in groves]))
+        for number, groves in forests.items():
+            trees = Trees.concatenate([grove.trees for grove in islice(grown, len(groves))])
+            models[number] = TreeModel("forest", trees if kind is _RandomCutGrove else data.unbin(trees))
+    return [models[number] for number in range(len(fits))]
 
 
 class _Splits(NamedTuple):
-    """Per open node: its best split, the class counts left of it and in all, and which candidates can split."""
+    """Per open node: its best split, the class counts left of it and in all, and which candidates may split below."""
 
     feature: np.ndarray
-    bin: np.ndarray
+    cut: np.ndarray
     gain: np.ndarray
     left: np.ndarray
     total: np.ndarray
     can_split: np.ndarray
 
 
-class _Grove:
+class _Grove(ABC):
     """Some trees of one forest, and their nodes that may still split."""
 
-    def __init__(self, settings: Forest, held_out: Collection[int], first_tree: int, data: TrainingSet) -> None:
+    def __init__(
+        self, settings: Forest, held_out: Collection[int], first_tree: int, sizes: np.ndarray, varies: dict[str, bool]
+    ) -> None:
         self.settings, self.held_out, self.first_tree = settings, held_out, first_tree
-        self.bin_counts = data.bin_counts
-        sizes = data.binned.class_sizes(held_out)
         self.class_weights = sizes.sum() / (2 * sizes) if settings.balanced else np.ones(2)
         self.count_type = np.int32 if sizes.sum() < 2**30 else np.int64
-        allowed = np.array([name not in settings.excluded for name in data.features])
+        allowed = np.array([name not in settings.excluded for name in varies])
         rule = {"sqrt": math.sqrt, "log2": math.log2, "all": int}[settings.features_per_split]
         self.candidate_count = max(1, int(rule(allowed.sum())))
 
         size = min(_GROVE_SIZE, settings.trees - first_tree)
         self.trees = Trees.seedlings(size)
         self._describe(self.trees.roots, np.tile(sizes, (size, 1)))
-        self.leaf_counts = np.ones(size, np.int64)
         self.level = 0
-        self._open(np.arange(size), np.arange(size), np.tile(allowed & (self.bin_counts > 1), (size, 1)))
+        self._open(np.arange(size), np.tile(allowed & list(varies.values()), (size, 1)))
 
     @property
     def done(self) -> bool:
         return self.level >= self.settings.depth or not len(self.nodes)
 
-    @property
-    def measurement_bytes(self) -> int:
-        return 2 * int(self.bin_counts[self.candidates].sum()) * np.dtype(self.count_type).itemsize
+    @abstractmethod
+    def measure(self, block: Block, memo: dict) -> np.ndarray:
+        """What one block tells about the open nodes."""
 
     def _random(self, *purpose: int) -> np.random.Generator:
         return np.random.default_rng([self.settings.seed, self.first_tree, *purpose])
 
-    def _open(self, nodes: np.ndarray, tree_of: np.ndarray, usable: np.ndarray) -> None:
+    def _open(self, nodes: np.ndarray, usable: np.ndarray) -> None:
         """Draw each node's candidates among the features not yet known to be constant there."""
-        self.nodes, self.tree_of, self.usable = nodes, tree_of, usable
-        lottery = self._random(1, self.level).random(usable.shape, np.float32) + ~usable
-        self.candidates = lottery.argsort(axis=1, kind="stable")[:, : self.candidate_count].astype(np.int16)
+        self.nodes, self.usable = nodes, usable
+        lottery = self._random(1, self.level).random(usable.shape) + ~usable
+        self.candidates = lottery.argsort(axis=1)[:, : self.candidate_count].astype(np.int16)
 
     def _describe(self, nodes: np.ndarray, class_counts: np.ndarray) -> None:
         """Set nodes' cover and positive share. A root whose resample is empty keeps those of all rows."""
@@ -119,27 +129,77 @@ class _Grove:
         self.trees.cover[nodes[reached]] = weights[reached].sum(axis=1)
         self.trees.value[nodes[reached]] = weights[reached, 1] / weights[reached].sum(axis=1)
 
-    def measure(self, block: Block) -> np.ndarray:
+    def _visits(self, block: Block, memo: dict) -> tuple[Block, np.ndarray, np.ndarray, np.ndarray]:
+        """The block's training cells; and per tree and cell in an open node: that node's slot, the cell, its rows."""
+        trees = self.trees
+        if not memo:
+            block = block.without(self.held_out)
+            draws = np.tile(block.count, (len(trees.roots), 1))
+            if self.settings.bootstrap:
+                draws = resample(self._random(2, block.number), block.count, len(trees.roots))
+            roots, cells = np.nonzero(draws)
+            memo.update(block=block, depth=0, visits=(roots, cells, draws[roots, cells].astype(self.count_type)))
+        block, (nodes, cells, rows) = memo["block"], memo["visits"]
+        value_starts = trees.feature * len(block.label)
+        for _ in range(trees.depth - memo["depth"]):
+            nodes = trees.left[nodes] + (block.values.take(value_starts[nodes] + cells) > trees.cut[nodes])
+        slot_of = np.full(len(trees.left), -1)
+        slot_of[self.nodes] = np.arange(len(self.nodes))
+        live = np.flatnonzero(slot_of[nodes] >= 0)
+        nodes, cells, rows = nodes[live], cells[live], rows[live]
+        memo.update(depth=trees.depth, visits=(nodes, cells, rows))
+        return block, slot_of[nodes], cells, rows
+
+    def _gini_gain(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The fall in weighted Gini impurity, in a form that is exactly 0 when both sides have equal shares."""
+        negative, positive = self.class_weights
+        left_weight, right_weight = negative * left[0] + positive * left[1], negative * right[0] + positive * right[1]
+        imbalance = (left[1] * right[0] - left[0] * right[1]) * (negative * positive)
+        return 2 * imbalance**2 / np.maximum(left_weight * right_weight * (left_weight + right_weight), 1e-300)
+
+    def apply(self, splits: _Splits) -> None:
+        settings = self.settings
+        self._describe(self.nodes, splits.total)
+        np.put_along_axis(self.usable, self.candidates, splits.can_split, axis=1)
+        chosen = np.flatnonzero(splits.gain > 0)
+        left = self.trees.split(self.nodes[chosen], splits.feature[chosen], splits.cut[chosen])
+
+        # A node that found no split stays open and draws other candidates in the next pass.
+        retried = np.flatnonzero(splits.gain == 0)
+        nodes = np.concatenate([left, left + 1, self.nodes[retried]])
+        counts = np.vstack([splits.left[chosen], splits.total[chosen] - splits.left[chosen], splits.total[retried]])
+        self._describe(nodes, counts)
+        self.level += 1
+        usable = self.usable[np.concatenate([chosen, chosen, retried])]
+        is_large = counts.sum(axis=1) >= max(settings.min_split, 2 * settings.min_leaf)
+        stays = counts.all(axis=1) & is_large & usable.any(axis=1) & (self.level < settings.depth)
+        self._open(nodes[stays], usable[stays])
+
+
+class _BestCutGrove(_Grove):
+    """Tries every cut between the bins of each candidate feature."""
+
+    merge = np.add
+
+    def __init__(self, settings: Forest, held_out: Collection[int], first_tree: int, data: TrainingSet) -> None:
+        self.bin_counts = data.bin_counts
+        varies = dict(zip(data.features, self.bin_counts > 1))
+        super().__init__(settings, held_out, first_tree, data.binned.class_sizes(held_out), varies)
+
+    @property
+    def measurement_bytes(self) -> int:
+        return 2 * int(self.bin_counts[self.candidates].sum()) * np.dtype(self.count_type).itemsize
+
+    def measure(self, block: Block, memo: dict) -> np.ndarray:
         """Class counts laid out by node, then candidate, then bin."""
-        block = block.without(self.held_out)
-        cells = len(block.label)
+        block, slots, cells, rows = self._visits(block, memo)
         widths = self.bin_counts[self.candidates]
         counts = np.zeros(2 * widths.sum(), self.count_type)
         count_starts = 2 * (widths.cumsum().reshape(widths.shape) - widths).T.copy()
-        value_starts = cells * self.candidates.T.astype(np.intp, order="C")
+        value_starts = len(block.label) * self.candidates.T.astype(np.intp, order="C")
         entries = 2 * block.values.astype(np.uint8) + block.label.astype(np.uint8)
-        slot_of = np.full(len(self.trees.left), -1)
-        slot_of[self.nodes] = np.arange(len(self.nodes))
-
-        random = self._random(2, block.number)
-        for reached in self.trees.walk(block.values):
-            slots = slot_of[reached]
-            draws = resample(random, block.count, len(slots)) if self.settings.bootstrap else block.count
-            weights = ((slots >= 0) * draws).astype(self.count_type).ravel()
-            live = np.flatnonzero(weights > 0)
-            slots, weights, cell = slots.ravel()[live], weights[live], live - live // max(cells, 1) * cells
-            for count_start, value_start in zip(count_starts, value_starts):
-                np.add.at(counts, count_start[slots] + entries.take(value_start[slots] + cell, mode="clip"), weights)
+        for count_start, value_start in zip(count_starts, value_starts):
+            np.add.at(counts, count_start[slots] + entries.take(value_start[slots] + cells, mode="clip"), rows)
         return counts
 
     def decide(self, total: np.ndarray) -> _Splits:
@@ -151,51 +211,68 @@ class _Grove:
         bins = np.arange(widths.sum()) - starts.repeat(widths)
 
         usable = np.take_along_axis(self.usable, self.candidates, axis=1).ravel().repeat(widths)
-        allowed = usable & (np.minimum(left.sum(axis=0), right.sum(axis=0)) >= self.settings.min_leaf)
-        choices = np.add.reduceat(allowed, starts, dtype=np.int64)
-        if self.settings.random_cuts:
-            lowest = np.minimum.reduceat(np.where(allowed, bins, bins.max()), starts)
-            drawn = lowest + (self._random(3, self.level).random(len(widths)) * choices).astype(np.int64)
-            allowed &= bins == drawn.repeat(widths)
-
+        allowed = usable & (np.minimum(left[0] + left[1], right[0] + right[1]) >= self.settings.min_leaf)
         gain = np.where(allowed, self._gini_gain(left, right), 0.0)
         node_starts = starts[:: self.candidate_count]
         node_widths = np.diff(node_starts, append=len(gain))
         tops = np.flatnonzero(gain == np.maximum.reduceat(gain, node_starts).repeat(node_widths))
         best = tops[np.searchsorted(tops, node_starts)]
         feature = self.candidates.ravel()[np.searchsorted(starts, best, side="right") - 1]
-        can_split = choices.reshape(self.candidates.shape) > 0
+        used = (self.candidates == feature[:, None]) & (gain[best, None] > 0)
+        can_split = np.add.reduceat(allowed, starts, dtype=np.int64).reshape(used.shape) > used
         return _Splits(feature, bins[best], gain[best], left[:, best].T, (left[:, best] + right[:, best]).T, can_split)
 
-    def _gini_gain(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """The fall in weighted Gini impurity, in a form that is exactly 0 when both sides have equal shares."""
-        negative, positive = self.class_weights
-        left_weight, right_weight = negative * left[0] + positive * left[1], negative * right[0] + positive * right[1]
-        imbalance = (left[1] * right[0] - left[0] * right[1]) * (negative * positive)
-        return 2 * imbalance**2 / np.maximum(left_weight * right_weight * (left_weight + right_weight), 1e-300)
 
-    def apply(self, splits: _Splits) -> None:
-        settings = self.settings
-        self._describe(self.nodes, splits.total)
-        np.put_along_axis(self.usable, self.candidates, splits.can_split, axis=1)
+class _RandomCutGrove(_Grove):
+    """Tries one cut per candidate feature, drawn uniformly between its least and greatest value in the node."""
 
-        order = np.lexsort((-splits.gain, self.tree_of))
-        place_in_tree = np.arange(len(order)) - np.searchsorted(self.tree_of[order], self.tree_of[order])
-        has_room = place_in_tree < settings.max_leaves - self.leaf_counts[self.tree_of[order]]
-        chosen = order[has_room & (splits.gain[order] > 0)]
-        left = self.trees.split(self.nodes[chosen], splits.feature[chosen], splits.bin[chosen])
-        np.add.at(self.leaf_counts, self.tree_of[chosen], 1)
+    def __init__(self, settings: Forest, held_out: Collection[int], first_tree: int, data: TrainingSet) -> None:
+        varies = dict.fromkeys(data.features, True)
+        super().__init__(settings, held_out, first_tree, data.exact.class_sizes(held_out), varies)
+        # Candidates by nodes, once this level's ranges are known.
+        self.cuts: np.ndarray | None = None
 
-        # A node that found no split stays open and draws other candidates in the next pass.
-        retried = np.flatnonzero(splits.gain == 0)
-        parents = np.concatenate([chosen, chosen, retried])
-        nodes = np.concatenate([left, left + 1, self.nodes[retried]])
-        counts = np.vstack([splits.left[chosen], splits.total[chosen] - splits.left[chosen], splits.total[retried]])
-        self._describe(nodes, counts)
-        self.usable[chosen, splits.feature[chosen]] = self.bin_counts[splits.feature[chosen]] > 2
-        tree_of, usable = self.tree_of[parents], self.usable[parents]
-        is_large = counts.sum(axis=1) >= max(settings.min_split, 2 * settings.min_leaf)
-        stays = counts.all(axis=1) & is_large & usable.any(axis=1) & (self.leaf_counts[tree_of] < settings.max_leaves)
-        self.level += 1
-        if not self.done:
-            self._open(nodes[stays], tree_of[stays], usable[stays])
+    @property
+    def merge(self) -> np.ufunc:
+        return np.maximum if self.cuts is None else np.add
+
+    @property
+    def measurement_bytes(self) -> int:
+        return 4 * self.candidates.size * np.dtype(self.count_type).itemsize
+
+    def measure(self, block: Block, memo: dict) -> np.ndarray:
+        """Per candidate and node: first the negated minimum and the maximum, then the class counts on either side."""
+        block, slots, cells, rows = self._visits(block, memo)
+        value_starts = len(block.label) * self.candidates.T.astype(np.intp, order="C")
+        by_candidate = (block.values.take(value_start[slots] + cells, mode="clip") for value_start in value_starts)
+        if self.cuts is None:
+            extremes = np.full((self.candidate_count, 2, len(self.nodes)), -np.inf)
+            for (below, above), values in zip(extremes, by_candidate):
+                np.maximum.at(below, slots, -values)
+                np.maximum.at(above, slots, values)
+            return extremes
+        counts = np.zeros((self.candidate_count, 4 * len(self.nodes)), self.count_type)
+        places = 4 * slots + 2 * block.label[cells]
+        for own, cuts, values in zip(counts, self.cuts, by_candidate):
+            np.add.at(own, places + (values > cuts[slots]), rows)
+        return counts
+
+    def decide(self, total: np.ndarray) -> np.ndarray | _Splits:
+        if self.cuts is None:
+            lows, highs = np.nan_to_num([-total[:, 0], total[:, 1]], posinf=0, neginf=0)
+            cuts = lows + self._random(3, self.level).random(lows.shape) * (highs - lows)
+            return np.where(cuts < highs, cuts, lows)
+        left, right = total.reshape(self.candidate_count, -1, 2, 2).T.astype(float)
+        smaller_side = np.minimum(left[0] + left[1], right[0] + right[1])
+        can_split = np.take_along_axis(self.usable, self.candidates, axis=1) & (smaller_side > 0)
+        gain = np.where(can_split & (smaller_side >= self.settings.min_leaf), self._gini_gain(left, right), 0.0)
+        best = np.arange(len(gain)), gain.argmax(axis=1)
+        counts = left[:, *best].T, (left + right)[:, *best].T
+        return _Splits(self.candidates[best], self.cuts.T[best], gain[best], *counts, can_split)
+
+    def apply(self, decision: np.ndarray | _Splits) -> None:
+        if self.cuts is None:
+            self.cuts = decision
+        else:
+            self.cuts = None
+            super().apply(decision)

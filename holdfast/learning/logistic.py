@@ -50,13 +50,14 @@ def fit_logistic_models(data: TrainingSet, fits: Sequence[tuple[Logistic, Collec
     solvers = [
         _Newton(settings, held_out, data.exact.class_sizes(held_out), len(data.features)) for settings, held_out in fits
     ]
-    data.exact.finish(solvers)
-    return [solver.model() for solver in solvers]
+    return [solver.model() for solver in data.exact.finish(solvers)]
 
 
 class _Newton:
     """Damped Newton steps. Position 0 of a coefficient vector is the intercept."""
 
+    merge = np.add
+
     def __init__(self, settings: Logistic, held_out: Collection[int], sizes: np.ndarray, features: int) -> None:
         self.settings, self.held_out = settings, held_out
         self.class_weights = settings.c * (sizes.sum() / (2 * sizes) if settings.balanced else np.ones(2))
@@ -69,7 +70,7 @@ class _Newton:
     def done(self) -> bool:
         return self.converged or self.passes >= self.settings.max_passes
 
-    def measure(self, block: Block) -> np.ndarray:
+    def measure(self, block: Block, memo: dict) -> np.ndarray:
         """The loss, its gradient and its Hessian at the trial coefficients."""
         block = block.without(self.held_out)
         design = np.vstack([np.ones(len(block.label)), block.values])

@@ -18,7 +18,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import SparkSession
 
 from holdfast.functions.sql import ident, idents, is_in, lookup, named, pick
-from holdfast.learning.training_set import FOLD, TrainingSet
+from holdfast.learning.training_set import PART, TrainingSet
 from holdfast.models.base import Model, vector_of
 from holdfast.models.linear import LinearModel
 from holdfast.models.node_table import collect_nodes, regrow
@@ -42,7 +42,7 @@ def fit_mllib_models(data: TrainingSet, fits: Sequence[tuple[MLlib, Collection[i
     """Fit each ``(settings, held-out folds)`` in turn. Unlike the other learners, these share no passes."""
     models = []
     for settings, held_out in fits:
-        rows = data.rows.where(f"NOT {is_in(FOLD, sorted(held_out))}")
+        rows = data.rows.where(f"NOT {is_in(PART, sorted(held_out))}")
         weight = lookup(ident(data.label), class_weights(class_sizes(rows, data.label))) if settings.balanced else "1D"
         features = array_to_vector(vector_of(idents(data.features))).alias("features")
         estimator = settings.estimator.copy().setFeaturesCol("features").setLabelCol("label").setWeightCol("weight")

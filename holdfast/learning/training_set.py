@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from holdfast.functions.features import bin_number
 from holdfast.functions.sql import ident, idents, named
@@ -17,21 +18,34 @@ from holdfast.operators.splitting import shuffled_folds
 from holdfast.session import Once
 
 FOLD = "fold_no"
+# What a fit holds out are parts. A part is a whole fold, or in a nested set the rows of a fold in one inner fold.
+PART = "_part_no"
 
 
 class TrainingSet:
     """Rows with a unique key, a 0/1 label and numeric features without missing values.
 
-    With ``folds``, the rows get shuffled stratified folds for cross-validation. Trees see each feature in at most
-    ``max_bins`` ranges of about equal size. Use it as a context manager to free the cached blocks.
+    With ``folds``, the rows get shuffled stratified folds for cross-validation. A ``nested`` set has as many inner
+    folds, for cross-validating a learner that itself cross-validates. Trees see each feature in at most ``max_bins``
+    ranges of about equal size. Use it as a context manager to free the cached blocks.
     """
 
     def __init__(
-        self, rows: DataFrame, key: str, label: str, features: Sequence[str], folds: int = 0, max_bins: int = 32
+        self,
+        rows: DataFrame,
+        key: str,
+        label: str,
+        features: Sequence[str],
+        folds: int = 0,
+        max_bins: int = 32,
+        nested: bool = False,
     ) -> None:
         if not 2 <= max_bins <= 128 or not 0 <= folds <= 128:
             raise ValueError("max_bins must be from 2 to 128, and folds at most 128")
-        self.rows = shuffled_folds(rows, key, label, folds, name=FOLD) if folds else rows
+        self.rows, self._inner = rows, folds if nested else 1
+        if folds:
+            in_parts = shuffled_folds(rows, key, label, folds * self._inner, name=PART)
+            self.rows = in_parts.withColumn(FOLD, F.expr(f"int({PART} DIV {self._inner})"))
         self.key, self.label, self.features = key, label, list(features)
         self.folds = range(folds)
         self._max_bins = max_bins
@@ -64,6 +78,15 @@ class TrainingSet:
         """How many bins each feature has."""
         return np.array([len(cuts) + 1 for cuts in self.cuts])
 
+    def folds_within(self, held_out: frozenset[int] = frozenset()) -> list[frozenset[int]]:
+        """The parts of each fold: of all rows, or, as inner folds, of the rows that remain when one is held out."""
+        parts = [part for part in range(len(self.folds) * self._inner) if part not in held_out]
+        if not held_out:
+            return [frozenset(part for part in parts if part // self._inner == fold) for fold in self.folds]
+        if self._inner == 1:
+            raise ValueError("folds within folds need a nested training set")
+        return [frozenset(part for part in parts if part % self._inner == fold) for fold in self.folds]
+
     def unbin(self, trees: Trees) -> Trees:
         """Turn trees that compare bin numbers into trees that compare feature values."""
         inner = ~trees.is_leaf
@@ -94,4 +117,4 @@ class TrainingSet:
         return self._pack([f"tinyint({bin_number(*feature)})" for feature in zip(idents(self.features), self.cuts)])
 
     def _pack(self, values: Sequence[str]) -> Blocks:
-        return Blocks.pack(self.rows, values, ident(self.label), FOLD if self.folds else "0")
+        return Blocks.pack(self.rows, values, ident(self.label), PART if self.folds else "0")

@@ -97,9 +97,9 @@ class ModelInput:
         """Key, label and scaled features of the train rows."""
         return self.features.transform(spread(self.split.train, KEY), [KEY, LABEL])
 
-    def training_set(self, folds: int = 0) -> TrainingSet:
+    def training_set(self, folds: int = 0, nested: bool = False) -> TrainingSet:
         """The train rows, ready for fitting."""
-        return TrainingSet(self.train, KEY, LABEL, self.features.names, folds)
+        return TrainingSet(self.train, KEY, LABEL, self.features.names, folds, nested=nested)
 
 
 def model_input(spark: SparkSession, data_dir: str) -> ModelInput:
@@ -114,7 +114,15 @@ def serving_model(spark: SparkSession, data_dir: str, model_dir: str | None = No
     return stored_bundles(spark, data_dir, [SERVING_MODEL])[SERVING_MODEL]
 
 
-def stored_model_and_split(spark: SparkSession, data_dir: str, name: str = SERVING_MODEL) -> tuple[Bundle, Split]:
+def serving_model_and_split(spark: SparkSession, data_dir: str, model_dir: str | None) -> tuple[Bundle, Split]:
+    """The ``serving_model``, and the split whose test rows it is judged on."""
+    bundle, split = concurrently(
+        spark, lambda: serving_model(spark, data_dir, model_dir), lambda: split_subscribers(spark, data_dir)
+    )
+    return bundle, split
+
+
+def stored_model_and_split(spark: SparkSession, data_dir: str, name: str) -> tuple[Bundle, Split]:
     """One stored model, and the split whose test rows it is judged on."""
     bundles, split = concurrently(
         spark, lambda: stored_bundles(spark, data_dir, [name]), lambda: split_subscribers(spark, data_dir)

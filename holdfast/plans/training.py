@@ -28,23 +28,24 @@ from holdfast.telecom import KEY, LABEL
 TREES = 200
 PENALTY_PATH = (0.001, 0.01, 0.1, 1.0, 10.0)
 
-# The searches of a routine run. ``search.Budget()`` is the thorough one, with 50 trials of up to 500 trees each.
-# Tuning shortlists from the same baselines as ``out_of_fold_baselines``. Publishing also cross-validates both
-# ensembles, which doubles the number of fits, so it uses smaller ones throughout.
-TUNING_BUDGET = search.Budget(trees=TREES, trials=4, tree_range=(30, 60), stump_range=(30, 60))
-PUBLISHING_BUDGET = replace(TUNING_BUDGET, trees=60)
 
-
-def _fit_and_save(
-    spark: SparkSession, data_dir: str, output_dir: str | None, name: str, learner: Learner, folds: int = 0
+def fit_and_save(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None,
+    name: str,
+    learner: Learner,
+    folds: int = 0,
+    threshold: float = metrics.DEFAULT_THRESHOLD,
 ) -> tuple[Bundle, ModelInput]:
+    """Fit a learner on the train rows and publish it as a bundle, which is returned with its input."""
     prepared = model_input(spark, data_dir)
     with prepared.training_set(folds) as data:
         model = fit(data, learner)
     notes = {"settings": asdict(learner)}
     if isinstance(model, FittedLogistic):
         notes |= {"converged": model.converged, "passes": model.passes, "objective": model.objective}
-    bundle = Bundle(name, model, prepared.features, metrics=notes).with_background(prepared.split.train)
+    bundle = Bundle(name, model, prepared.features, threshold, notes).with_background(prepared.split.train)
     save_bundle(Workspace(spark, output_dir), bundle)
     return bundle, prepared
 
@@ -63,7 +64,7 @@ def fit_logistic(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
     The saved bundle records whether the fit converged, and a warning is logged if it did not.
     """
-    bundle, _ = _fit_and_save(spark, data_dir, output_dir, "logistic_regression", Logistic())
+    bundle, _ = fit_and_save(spark, data_dir, output_dir, "logistic_regression", Logistic())
     terms = _terms(bundle.features.names, bundle.model)
     return small_frame(spark, terms, "term_name STRING, coefficient DOUBLE, objective DOUBLE")
 
@@ -79,7 +80,7 @@ def fit_sparse_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_decision_tree(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit and save a class-balanced tree of depth six, and place every cleaned subscriber in its leaf."""
-    bundle, prepared = _fit_and_save(spark, data_dir, output_dir, "decision_tree", decision_tree())
+    bundle, prepared = fit_and_save(spark, data_dir, output_dir, "decision_tree", decision_tree())
     leaf = leaf_expression(bundle.model.trees, bundle.features.names)
     return prepared.rows.withColumn("leaf", F.expr(leaf)).selectExpr(
         KEY, "split_name", LABEL, "leaf.path AS leaf_path", "leaf.value AS churn_probability"
@@ -90,19 +91,19 @@ def fit_random_forest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, trees: int = TREES
 ) -> DataFrame:
     """Fit and save the class-balanced random forest, and score the test rows."""
-    return _test_scores(*_fit_and_save(spark, data_dir, output_dir, "random_forest", Forest(trees)))
+    return _test_scores(*fit_and_save(spark, data_dir, output_dir, "random_forest", Forest(trees)))
 
 
 def fit_extra_trees(spark: SparkSession, data_dir: str, output_dir: str | None = None, trees: int = TREES) -> DataFrame:
     """Fit and save class-balanced trees with random cut points, and score the test rows."""
-    return _test_scores(*_fit_and_save(spark, data_dir, output_dir, "extra_trees", extra_trees(trees)))
+    return _test_scores(*fit_and_save(spark, data_dir, output_dir, "extra_trees", extra_trees(trees)))
 
 
 def fit_gradient_boosting(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, trees: int = TREES
 ) -> DataFrame:
     """Fit and save unweighted gradient-boosted trees, the kind of model in service, and score the test rows."""
-    return _test_scores(*_fit_and_save(spark, data_dir, output_dir, "gradient_boosting", Boosting(trees)))
+    return _test_scores(*fit_and_save(spark, data_dir, output_dir, "gradient_boosting", Boosting(trees)))
 
 
 def fit_regularized_boosting(
@@ -110,12 +111,12 @@ def fit_regularized_boosting(
 ) -> DataFrame:
     """Fit and save penalised second-order boosted trees with extra weight on churners, and score the test rows."""
     learner = regularized_boosting(trees)
-    return _test_scores(*_fit_and_save(spark, data_dir, output_dir, "regularized_boosting", learner))
+    return _test_scores(*fit_and_save(spark, data_dir, output_dir, "regularized_boosting", learner))
 
 
 def fit_adaboost(spark: SparkSession, data_dir: str, output_dir: str | None = None, trees: int = TREES) -> DataFrame:
     """Boost one-split trees by reweighting misclassified subscribers, save the model and list its splits."""
-    bundle, _ = _fit_and_save(spark, data_dir, output_dir, "adaboost", AdaBoost(trees))
+    bundle, _ = fit_and_save(spark, data_dir, output_dir, "adaboost", AdaBoost(trees))
     stumps, rows = bundle.model.trees, []
     for number, root in enumerate(stumps.roots, start=1):
         left, right = stumps.value[stumps.left[root]], stumps.value[stumps.left[root] + 1]
@@ -132,7 +133,7 @@ def fit_stacked_ensemble(
 ) -> DataFrame:
     """Stack a forest and two boosting models under a logistic model, save them together and score the test rows."""
     learner = Stacking(search.ensemble_bases(trees))
-    bundle, prepared = _fit_and_save(spark, data_dir, output_dir, "stacking", learner, search.FOLDS)
+    bundle, prepared = fit_and_save(spark, data_dir, output_dir, "stacking", learner, search.FOLDS)
     names = ["forest_probability", "regularized_probability", "boosting_probability"]
     votes = [replace(bundle, model=base).probability().alias(name) for name, base in zip(names, bundle.model.bases)]
     return (
@@ -164,7 +165,7 @@ def out_of_fold_baselines(
 
 
 def tune_hyperparameters(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, budget: search.Budget = TUNING_BUDGET
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, budget: search.Budget = search.Budget()
 ) -> DataFrame:
     """Search the settings of the three best model families for the highest out-of-fold average precision."""
     with model_input(spark, data_dir).training_set(search.FOLDS) as data:
@@ -195,7 +196,7 @@ def prediction_table(test: DataFrame, bundle: Bundle) -> DataFrame:
 
 
 def train_and_publish_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, budget: search.Budget = PUBLISHING_BUDGET
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, budget: search.Budget = search.Budget()
 ) -> DataFrame:
     """Compare baseline, tuned and ensemble models, then refit, test, explain and publish the winner.
 
@@ -204,7 +205,7 @@ def train_and_publish_model(
     workspace = Workspace(spark, output_dir)
     prepared = model_input(spark, data_dir)
     families, combinations = search.baselines(budget.trees), search.ensembles(budget.trees)
-    with prepared.training_set(search.FOLDS) as data:
+    with prepared.training_set(search.FOLDS, nested=True) as data:
         untuned = search.evaluate(data, families | combinations)
         trials = search.tune(data, [candidate for candidate in untuned if candidate.name in families], budget)
         tuned = [replace(trial, name=f"{trial.name}_tuned") for trial in search.best_trials(trials).values()]

@@ -8,7 +8,7 @@ import pytest
 from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 
-from holdfast.learning import blocks, boosting, search
+from holdfast.learning import blocks, boosting, fitting, search
 from holdfast.learning.boosting import AdaBoost, Boosting, regularized_boosting
 from holdfast.learning.fitting import Fit, SoftVote, Stacking, cross_validate, fit, fit_many
 from holdfast.learning.forests import Forest, decision_tree, extra_trees
@@ -112,13 +112,15 @@ def test_a_decision_tree_takes_the_best_gini_splits(data, points, labels):
 @pytest.mark.parametrize(
     "settings",
     [
-        Boosting(trees=5, depth=3, min_leaf=10, overlap=False),
-        replace(regularized_boosting(5, 3), l1=0.5, split_penalty=1.0, min_child_weight=3.0, overlap=False),
+        search.baselines(trees=4)["gradient_boosting"],
+        search.baselines(trees=4)["regularized_boosting"],
+        Boosting(trees=5, depth=3, min_leaf=10),
+        replace(regularized_boosting(5, 3), l1=0.5, split_penalty=1.0, min_child_weight=3.0),
     ],
-    ids=["plain", "regularized"],
+    ids=["default", "default regularized", "limited", "penalised"],
 )
 def test_boosting_equals_the_textbook_loop(data, points, labels, settings, monkeypatch):
-    monkeypatch.setattr(boosting, "PASSES_PER_CHECKPOINT", 4)
+    monkeypatch.setattr(boosting, "PASSES_PER_REFRESH", 4)
     odds = labels.sum() / (1 - labels).sum()
     weight = np.where(labels * settings.weigh_positives, 1 / odds, 1)
     log_odds = np.full(len(labels), 0.0 if settings.weigh_positives else np.log(odds))
@@ -140,16 +142,6 @@ def test_boosting_equals_the_textbook_loop(data, points, labels, settings, monke
     np.testing.assert_allclose(fit(data, settings).raw_output(points.T), log_odds, atol=1e-8)
 
 
-def test_overlapping_trees_fit_about_as_well_as_sequential_ones(data, points, labels):
-    fits = [Fit(Boosting(trees=20, depth=2, overlap=overlap)) for overlap in (True, False)]
-    models = fit_many(data, fits)
-    chances = [models[one].predict(points.T) for one in fits]
-    overlapping, sequential = (-np.log(np.where(labels, chance, 1 - chance)).mean() for chance in chances)
-    assert overlapping == pytest.approx(sequential, rel=0.02)
-    trees = models[fits[0]].trees
-    assert (len(trees.roots), trees.depth) == (20, 2) and set(trees.cover[trees.roots]) == {len(labels)}
-
-
 def test_adaboost_can_be_replayed(data, points, labels):
     stumps = fit(data, AdaBoost(trees=20)).trees
     weights = np.ones(len(labels))
@@ -173,11 +165,11 @@ def test_adaboost_stops_at_a_perfect_split(frame):
 
 
 def test_forests_respect_their_limits(data, points, labels):
-    limited = Forest(trees=30, depth=12, max_leaves=9, excluded=("price",))
+    limited = Forest(trees=30, depth=3, excluded=("price",))
     plain = replace(extra_trees(30), balanced=False, min_leaf=7)
     models = fit_many(data, [Fit(limited), Fit(plain)])
     trees = models[Fit(limited)].trees
-    assert trees.is_leaf.sum() == 30 * 9 and FEATURES.index("price") not in trees.feature[~trees.is_leaf]
+    assert trees.depth == 3 and FEATURES.index("price") not in trees.feature[~trees.is_leaf]
     assert len(set(trees.cover[trees.roots])) > 20
 
     trees = models[Fit(plain)].trees
@@ -187,6 +179,34 @@ def test_forests_respect_their_limits(data, points, labels):
     assert len(set(zip(trees.feature[trees.roots], trees.cut[trees.roots]))) > 8
 
 
+def test_nothing_but_the_depth_limits_a_deep_forest(frame):
+    random = np.random.default_rng(0)
+    table = pd.DataFrame(random.integers(0, 32, (8000, 4)), columns=list("abcd"))
+    rows = frame(table.assign(id=np.arange(8000), label=random.integers(0, 2, 8000)))
+    with TrainingSet(rows, "id", "label", list("abcd")) as data:
+        models = fit_many(data, [Fit(replace(extra_trees(1), depth=depth)) for depth in (16, 20)])
+        deep = fit(data, decision_tree(30)).trees
+    shallower, deeper = (model.trees for model in models.values())
+    assert (shallower.depth, deeper.depth, deep.depth) == (16, 20, 30)
+    assert 1024 < shallower.is_leaf.sum() < deeper.is_leaf.sum() and deep.is_leaf.sum() > 1024
+
+
+def test_random_cuts_are_uniform_over_each_nodes_own_range(frame):
+    random = np.random.default_rng(0)
+    values = random.random(2000) ** 4
+    rows = frame(pd.DataFrame({"id": np.arange(2000), "x": values, "label": random.integers(0, 2, 2000)}))
+    with TrainingSet(rows, "id", "label", ["x"], max_bins=2) as data:
+        trees = fit(data, replace(extra_trees(100), depth=3)).trees
+    places, pending = [], [(root, values) for root in trees.roots]
+    for node, reaching in pending:
+        if not trees.is_leaf[node]:
+            cut, left = trees.cut[node], trees.left[node]
+            places.append((cut - reaching.min()) / np.ptp(reaching))
+            pending += [(left, reaching[reaching <= cut]), (left + 1, reaching[reaching > cut])]
+    assert 0 <= min(places) and max(places) < 1 and len(set(places)) == len(places) > 600
+    assert np.quantile(places, [0.25, 0.5, 0.75]) == pytest.approx([0.25, 0.5, 0.75], abs=0.06)
+
+
 def test_row_draws_have_the_right_laws():
     random, rows = np.random.default_rng(0), np.tile([1, 50, 0], 1000)
     drawn = resample(random, rows, trees=40).reshape(-1, 3)
@@ -214,6 +234,29 @@ def test_trees_depend_neither_on_partitioning_nor_on_how_sums_travel(data, frame
         assert documents(fit_many(shuffled, RANDOMISED)) == expected
 
 
+def test_models_are_the_same_whether_they_or_the_blocks_are_dealt_out(data, monkeypatch):
+    fits = [*RANDOMISED, Fit(regularized_boosting(9, 2), frozenset([1]))]
+    monkeypatch.setattr(blocks.Blocks, "deals_out", lambda *_: True)
+    expected = documents(fit_many(data, fits))
+    monkeypatch.setattr(blocks.Blocks, "deals_out", lambda *_: False)
+    monkeypatch.setattr(blocks, "PASS_BYTES", 0)
+    monkeypatch.setattr(boosting, "PASSES_PER_REFRESH", 5)
+    assert documents(fit_many(data, fits)) == expected
+
+
+def test_cross_validated_stacking_has_five_inner_folds(frame, cases, data):
+    nested = TrainingSet(frame(cases), "id", "label", FEATURES, folds=5, nested=True)
+    rows, outer = nested.rows.toPandas(), nested.folds_within()[2]
+    assert rows.fold_no.equals(TrainingSet(frame(cases), "id", "label", FEATURES, folds=5).rows.toPandas().fold_no)
+    refit, *inner = fitting._parts(nested, Fit(Stacking((Logistic(),)), outer))
+    assert rows[rows._part_no.isin(refit.held_out)].equals(rows[rows.fold_no == 2])
+    unseen = [rows[rows._part_no.isin(one.held_out) & (rows.fold_no != 2)] for one in inner]
+    assert sorted(pd.concat(unseen).id) == sorted(rows.id[rows.fold_no != 2])
+    assert list(map(len, unseen)) == pytest.approx([144] * 5, abs=5)
+    with pytest.raises(ValueError, match="nested"):
+        cross_validate(data, {"stack": Stacking((Logistic(),))})
+
+
 def test_training_survives_the_loss_of_all_cached_blocks(data, spark, monkeypatch):
     learner = Boosting(trees=6, depth=2)
     expected = fit(data, learner).to_document()
@@ -224,7 +267,7 @@ def test_training_survives_the_loss_of_all_cached_blocks(data, spark, monkeypatc
         for rdd in spark.sparkContext._jsc.getPersistentRDDs().values():
             rdd.unpersist(True)
 
-    monkeypatch.setattr(boosting, "PASSES_PER_CHECKPOINT", 3)
+    monkeypatch.setattr(boosting, "PASSES_PER_REFRESH", 3)
     monkeypatch.setattr(blocks.Blocks, "advance", advance_then_lose_the_cache)
     assert fit(data, learner).to_document() == expected
 
@@ -244,7 +287,7 @@ def test_out_of_fold_scores_find_no_signal_in_shuffled_labels(frame, cases):
     memoriser = Forest(trees=10, depth=12, features_per_split="all")
     bases = (memoriser, Logistic())
     learners = {"forest": memoriser, "vote": SoftVote(bases), "stack": Stacking(bases)}
-    with TrainingSet(frame(shuffled), "id", "label", FEATURES, folds=3) as data:
+    with TrainingSet(frame(shuffled), "id", "label", FEATURES, folds=3, nested=True) as data:
         scores = cross_validate(data, learners).toPandas()
         seen = fit(data, memoriser).predict(shuffled[FEATURES].to_numpy(float).T)
     assert brute_force.roc_auc(shuffled.label, seen) > 0.9
