@@ -73,7 +73,7 @@ def ordinal_encode(value: str, levels: Sequence[str]) -> str:
 
 
 def label_encode(value: str, levels: Sequence[str]) -> str:
-    """The position of the value among the levels sorted by code point."""
+    """The position of the value among the levels sorted by code point; null for any other value."""
     return ordinal_encode(value, sorted(levels))
 
 

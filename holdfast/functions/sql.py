@@ -26,6 +26,18 @@ def idents(names: Iterable[str]) -> list[str]:
     return [ident(name) for name in names]
 
 
+def distinct_names(names: Iterable[str]) -> list[str]:
+    """The names, changed just enough that Spark can tell them apart ignoring case and expands no ``${variable}``."""
+    chosen: dict[str, str] = {}
+    for name in (name.replace("${", "$_{") or "unnamed" for name in names):
+        candidate, attempt = name, 1
+        while candidate.lower() in chosen:
+            attempt += 1
+            candidate = f"{name}_{attempt}"
+        chosen[candidate.lower()] = candidate
+    return list(chosen.values())
+
+
 def literal(value: Scalar) -> str:
     """Write a Python value as a SQL constant. Floats become doubles and lose no digits."""
     if value is None:

@@ -7,17 +7,18 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from holdfast.functions.features import one_hot, ordinal_encode
+from holdfast.functions.features import ordinal_encode
 from holdfast.functions.sql import ident, is_in, literal, lookup, named
-from holdfast.operators.joins import lookup_join
-from holdfast.operators.ordering import rank_within
+from holdfast.operators.joins import lookup_join, shuffle_join
+from holdfast.operators.ordering import rank_report, rank_within
 from holdfast.operators.reshape import stack
-from holdfast.session import small_frame
+from holdfast.session import collect_bounded, materialize, small_frame
 
-# A one-hot feature with more levels than this is stored as the position of its 1, not as a column per level.
-MAX_DENSE_LEVELS = 128
+# Up to this many levels are looked up in an expression, and more by a join. The result is the same.
+MAX_INLINE_LEVELS = 128
 
 _CODEBOOK = "feature_name STRING, level_text STRING, code INT, encoding STRING"
+_ENCODED_NAME = "IF(encoding = 'one_hot', concat(feature_name, '_', level_text), feature_name) AS encoded_name"
 
 
 def learn_codebook(df: DataFrame, columns: Sequence[str], ordinals: Mapping[str, Sequence[str]]) -> DataFrame:
@@ -77,47 +78,56 @@ class Encoder:
                 ident(key),
                 "feature_name",
                 "encoding",
-                "IF(encoding = 'one_hot', concat(feature_name, '_', level_text), feature_name) AS encoded_name",
+                _ENCODED_NAME,
                 "IF(encoding = 'one_hot', 1, code) AS encoded_value",
             )
         )
 
-    def dense(self, df: DataFrame, key: str) -> DataFrame:
-        """``df`` with each encoded column replaced, in place, by its numbers.
+    def transform(self, df: DataFrame, key: str) -> DataFrame:
+        """``df`` with each encoded column replaced, in place, by its code or by its 0/1 indicators.
 
-        One-hot columns are called ``<column>_<level>``. Spark ignores case in names, so a name that differs
-        from an earlier one only in case gets a number appended.
+        Indicators are a sparse vector, ``struct(size, indices, values)``, so a row costs the same however many
+        levels there are. Indicator ``i`` belongs to the level with code ``i + 1``.
         """
-        narrow = [name for name, count in self.level_counts.items() if count <= MAX_DENSE_LEVELS]
-        levels: dict[str, list[str]] = {name: [] for name in narrow}
-        for row in sorted(self.codebook.where(is_in("feature_name", narrow)).collect(), key=lambda row: row.code):
-            levels[row.feature_name].append(row.level_text)
-
-        outputs: list[tuple[str, str]] = []
-        for place, name in enumerate(df.columns):
-            if name not in self.encodings:
-                outputs.append((name, ident(name)))
-            elif name not in levels:
-                codes = self.codebook.where(f"feature_name = {literal(name)}")
-                codes = codes.select(*named({name: "level_text", f"_code_{place}": "code"}))
-                df = lookup_join(df, codes, [name], spread_by=key, how="left")
-                unseen = "0" if self.encodings[name] == "one_hot" else "NULL"
-                outputs.append((name, f"coalesce(_code_{place}, {unseen})"))
-            elif self.encodings[name] == "one_hot":
-                outputs += [(f"{name}_{level}", sql) for level, sql in one_hot(ident(name), levels[name]).items()]
+        outputs = {name: ident(name) for name in df.columns}
+        inline = [name for name, count in self.level_counts.items() if count <= MAX_INLINE_LEVELS]
+        levels = self.levels(inline, MAX_INLINE_LEVELS * len(inline))
+        for place, (name, encoding) in enumerate(self.encodings.items()):
+            code = f"_code_{place}"
+            if name in levels:
+                code = ordinal_encode(ident(name), levels[name])
             else:
-                outputs.append((name, ordinal_encode(ident(name), levels[name])))
-        names, values = zip(*outputs)
-        return df.selectExpr(*values).toDF(*_usable_names(names))
-
-
-def _usable_names(names: Sequence[str]) -> list[str]:
-    """Names that Spark can tell apart ignoring case, and that it will not expand as ``${variables}``."""
-    chosen: dict[str, str] = {}
-    for name in (name.replace("${", "$_{") for name in names):
-        candidate, attempt = name, 1
-        while candidate.lower() in chosen:
-            attempt += 1
-            candidate = f"{name}_{attempt}"
-        chosen[candidate.lower()] = candidate
-    return list(chosen.values())
+                codes = self.codebook.where(f"feature_name = {literal(name)}")
+                df = lookup_join(df, codes.select(*named({name: "level_text", code: "code"})), [name], key, "left")
+            outputs[name] = _indicators(code, self.width(name)) if encoding == "one_hot" else code
+        return df.select(*named(outputs))
+
+    def levels(self, columns: Sequence[str], limit: int) -> dict[str, list[str]]:
+        """The levels of some columns in code order. More than ``limit`` in all are refused."""
+        rows = collect_bounded(self.codebook.where(is_in("feature_name", columns)), limit, "levels")
+        rows.sort(key=lambda row: row.code)
+        return {name: [row.level_text for row in rows if row.feature_name == name] for name in columns}
+
+    def transposed(self, df: DataFrame, key: str, rows: int) -> DataFrame:
+        """The first ``rows`` rows by key, encoded, with one line per encoded column and ``value_1`` onwards."""
+        first = materialize(rank_report(df.orderBy(ident(key)).limit(rows), [ident(key)], "_place"))
+        present = first.count()
+        numbers = {name: f"double({ident(name)})" for name in df.columns if name not in (key, *self.encodings)}
+        names = ["feature_name", "encoded_name"]
+        plain = stack(first, numbers, "feature_name", "encoded_value", keep=["_place"])
+        cells = self.sparse(first, "_place").drop("encoding") if self.encodings else plain.limit(0)
+        cells = cells.unionByName(plain.selectExpr("*", "feature_name AS encoded_name"), allowMissingColumns=True)
+        filled = cells.groupBy(*names).agg(*named(cells="map_from_entries(collect_list((_place, encoded_value)))"))
+
+        lines = self.codebook.where("code > 0").selectExpr("feature_name", _ENCODED_NAME).distinct()
+        lines = lines.union(small_frame(df.sparkSession, zip(numbers, numbers), "feature STRING, encoded STRING"))
+        values = {
+            f"value_{place}": f"IF(map_contains_key(cells, {place}), cells[{place}], IF({place} > {present}, NULL, 0))"
+            for place in range(1, rows + 1)
+        }
+        return shuffle_join(lines, filled, names, "left").select(*names, *named(values))
+
+
+def _indicators(code: str, width: int) -> str:
+    ones = f"IF({code} > 0, 1, 0)"
+    return f"struct({width} AS size, array_repeat({code} - 1, {ones}) AS indices, array_repeat(1D, {ones}) AS values)"

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
 from holdfast import telecom
@@ -58,25 +58,35 @@ def write_cleaned(data_dir: str, workspace: Workspace) -> DataFrame:
     """Publish ``cleaned``, the rejected rows, and reports on what cleaning found."""
     require_declared_fields(workspace.spark, data_dir, "subscribers")
     raw = subscribers(workspace.spark, data_dir)
-    reasons = {"blank": cleaning.is_blank(raw, telecom.IGNORED_IN_BLANK_ROWS), **REJECT_REASONS}
-    unusable = raw.where(f"NOT {telecom.IS_CLEAN}").withColumns(exprs(reject_reason=first_match(reasons)))
+    counted = Observation()
+    watched = raw.observe(
+        counted,
+        *named(
+            input_rows="count(*)",
+            kept_rows=f"count_if({telecom.IS_CLEAN})",
+            totals_set_to_zero=f"count_if({telecom.IS_CLEAN} AND {to_number('total_charges')} IS NULL)",
+        ),
+    )
     cleaned, dropped = concurrently(
-        workspace.spark, lambda: workspace.publish("cleaned", clean(raw)), lambda: materialize(unusable)
+        workspace.spark,
+        lambda: workspace.publish("cleaned", clean(raw)),
+        lambda: materialize(watched.where(f"NOT {telecom.IS_CLEAN}")),
     )
+    rejected = cleaning.drop_blank_rows(dropped, telecom.IGNORED_IN_BLANK_ROWS)
 
     def tally() -> DataFrame:
-        blank_rows = dropped.where("reject_reason = 'blank'").count()
-        return raw.selectExpr(
-            "count(*) AS input_rows",
-            f"count_if({telecom.IS_CLEAN}) AS kept_rows",
-            f"count_if(NOT {telecom.IS_CLEAN}) - {blank_rows} AS rejected_rows",
-            f"bigint({blank_rows}) AS blank_rows",
-            f"count_if({telecom.IS_CLEAN} AND {to_number('total_charges')} IS NULL) AS totals_set_to_zero",
+        counts = counted.get
+        return rejected.selectExpr(
+            f"{counts['input_rows']}L AS input_rows",
+            f"{counts['kept_rows']}L AS kept_rows",
+            "count(*) AS rejected_rows",
+            f"{counts['input_rows'] - counts['kept_rows']}L - count(*) AS blank_rows",
+            f"{counts['totals_set_to_zero']}L AS totals_set_to_zero",
         )
 
     workspace.publish_all(
         {
-            "rejected_rows": lambda: dropped.where("reject_reason != 'blank'"),
+            "rejected_rows": lambda: rejected.withColumns(exprs(reject_reason=first_match(REJECT_REASONS))),
             "cleaning_tally": tally,
             "repeated_rows": lambda: cleaning.count_duplicates(cleaned, cleaned.drop(KEY).columns),
             "outliers": lambda: box_stats(cleaned, telecom.NUMERIC_FIELDS).drop("group_name"),
@@ -108,8 +118,8 @@ def engineer_features(spark: SparkSession, data_dir: str, output_dir: str | None
     return engineered.select(KEY, *engineered.columns[len(cleaned.columns) :], LABEL)
 
 
-def write_selected(engineered: DataFrame, workspace: Workspace) -> DataFrame:
-    """Publish ``selected`` with its codebook, feature order and reports, and return the decisions."""
+def _select(engineered: DataFrame, workspace: Workspace) -> tuple[DataFrame, DataFrame, Encoder]:
+    """Publish the selection's scores and codebook, and return the scores, the kept columns and their encoder."""
 
     def scores() -> DataFrame:
         levels = materialize(level_class_counts(engineered, TEXT_CANDIDATES, LABEL))
@@ -129,15 +139,21 @@ def write_selected(engineered: DataFrame, workspace: Workspace) -> DataFrame:
         }
     )
     kept = selection.apply_selection(engineered, written["selection_scores"], KEY, LABEL)
-    features = kept.columns[1:-1]
-    encoder = Encoder.of(written["codebook"], [name for name in features if name in TEXT_CANDIDATES])
-    selected = workspace.publish("selected", encoder.dense(kept, KEY))
+    encoder = Encoder.of(written["codebook"], [name for name in kept.columns if name in TEXT_CANDIDATES])
+    return written["selection_scores"], kept, encoder
+
+
+def write_selected(engineered: DataFrame, workspace: Workspace) -> DataFrame:
+    """Publish ``selected`` with its codebook, feature order and reports, and return the decisions."""
+    scores, kept, encoder = _select(engineered, workspace)
+    selected = workspace.publish("selected", encoder.transform(kept, KEY))
     workspace.publish("selected_validation", _validation(selected))
-    workspace.publish_document("feature_order", {"features": features, "columns": selected.columns[1:-1]})
 
+    features = kept.columns[1:-1]
     encodings = {name: encoder.encodings.get(name, "numeric") for name in features}
     widths = {name: encoder.width(name) if name in encoder.encodings else 1 for name in features}
-    return written["selection_scores"].select(
+    workspace.publish_document("feature_order", {"features": features, "widths": widths})
+    return scores.select(
         "feature_name",
         "decision",
         *named(encoding=lookup("feature_name", encodings), encoded_width=lookup("feature_name", widths)),
@@ -149,6 +165,14 @@ def select_and_encode_features(spark: SparkSession, data_dir: str, output_dir: s
     return write_selected(engineer(clean_rows(spark, data_dir)), Workspace(spark, output_dir))
 
 
+def preview_selected_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rows: int = 5
+) -> DataFrame:
+    """A last look before training: the first rows of the selected table, turned to give each encoded column a line."""
+    _, kept, encoder = _select(engineer(clean_rows(spark, data_dir)), Workspace(spark, output_dir))
+    return encoder.transposed(kept, KEY, rows)
+
+
 def write_splits(prepared: ModelInput, workspace: Workspace) -> DataFrame:
     """Publish ``splits``, with a folder each for train and test, and the ``scaler``."""
     workspace.publish_document("scaler", prepared.features.to_document())

@@ -5,7 +5,7 @@ codes AS (
              WHEN count(level_text) OVER (PARTITION BY feature_name) = 2 THEN 'binary' ELSE 'one_hot' END AS encoding,
         CASE WHEN level_text IS NULL THEN NULL
              WHEN feature_name = 'tenure_group' THEN list_position(['0-12 mo', '13-24 mo', '25-48 mo', '49-72 mo'], level_text)
-             WHEN feature_name = 'charges_tier' THEN list_position(['Low', 'Mid', 'Hig'], level_text[:3])
+             WHEN feature_name = 'charges_tier' THEN list_position(['Low ($18-35)', 'Mid ($35-70)', 'High ($70-120)'], level_text)
              ELSE row_number() OVER (PARTITION BY feature_name ORDER BY level_text NULLS LAST) END - 1 AS code
     FROM candidate_levels
 )

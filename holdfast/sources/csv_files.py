@@ -1,14 +1,39 @@
-"""Header CSV files that keep every character of every value."""
+"""Header CSV files that keep every character of every value.
+
+Spark's own reader gives a whole file to one task once quoted values may span lines. Here files are read as splittable
+text instead. A line lies inside a quoted value exactly if an odd number of quotes precede it in its file, so a count
+of quotes per split is all that a task needs to know of the others.
+"""
 
 from __future__ import annotations
 
+import csv
+import io
+import uuid
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from holdfast.functions.sql import ident, literal, named
+from holdfast.functions.csv_text import is_well_quoted, split_record, unquote
+from holdfast.functions.sql import (
+    array_of,
+    computed_once,
+    distinct_names,
+    first_match,
+    ident,
+    idents,
+    literal,
+    lookup,
+    named,
+)
 from holdfast.functions.values import present_values, unless_missing_word
+from holdfast.operators.joins import lookup_join
+from holdfast.session import collect_bounded, materialize, shared_folder
+
+# A folder may mix this many different headers; each becomes a table of its own.
+MAX_HEADERS = 1000
 
 # Quotes are doubled rather than escaped with a backslash, and white space belongs to the value.
 _DIALECT = {
@@ -20,33 +45,110 @@ _DIALECT = {
 }
 WRITE_OPTIONS = {**_DIALECT, "lineSep": "\n"}
 
-# Quoted values may span lines. A file with another header, or a record of another width, stops the job.
+# For reading back what ``write_csv`` wrote, where each file is one task's share anyway.
 READ_OPTIONS = {**_DIALECT, "multiLine": "true", "enforceSchema": "false", "mode": "FAILFAST"}
 
+# The types that a column is tried as, narrowest first.
+_INFERRED_TYPES = ("int", "bigint", "double")
+
+
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write a new folder of header CSV files, one per task."""
+    df.write.options(**WRITE_OPTIONS).csv(path)
 
-def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write a new folder of header CSV files, one or more per task."""
-    df.write.options(**WRITE_OPTIONS).partitionBy(*partition_by).csv(path)
+
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """Every ``record`` of the files at ``path`` that is not blank, with its ``file`` and whether it ``is_header``."""
+    lines = spark.read.text(path, lineSep="\n").selectExpr(
+        "_metadata.file_path AS file",
+        "_metadata.file_block_start AS split_start",
+        "monotonically_increasing_id() AS place",
+        "value AS line",
+        """(octet_length(value) - octet_length(replace(value, '"'))) % 2 AS toggles""",
+    )
+    split = ["file", "split_start"]
+    before = Window.partitionBy("file").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
+    per_split = lines.groupBy(*split).agg(*named(toggles="sum(toggles)"))
+    carries = materialize(per_split.select(*split, F.sum("toggles").over(before).alias("carry")))
+    in_split = Window.partitionBy(*split).orderBy("place")
+    placed = lookup_join(lines, carries, split, spread_by="place").withColumns(
+        {
+            "seen": F.expr("coalesce(carry, 0)") + F.sum("toggles").over(in_split),
+            "is_header": F.expr("split_start = 0") & (F.row_number().over(in_split) == 1),
+        }
+    )
+    stands_alone = "toggles = 0 AND seen % 2 = 0"
+    in_order = "sort_array(collect_list((split_start, place, line))).line"
+    pieces = placed.where(f"NOT ({stands_alone})").groupBy("file", *named(record_no="(seen - toggles) DIV 2"))
+    joined = pieces.agg(*named(is_header="bool_or(is_header)", line=f"array_join({in_order}, '\\n')")).drop("record_no")
+    records = placed.where(stands_alone).select(joined.columns).unionByName(joined)
+    record = computed_once("IF(endswith(line, '\\r'), left(line, length(line) - 1), line)")
+    return records.selectExpr("file", "is_header", f"{record} AS record").where("is_header OR record != ''")
 
 
 def read_csv(
     spark: SparkSession, path: str, schema: StructType | None = None, headers: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """Read header CSV files into a typed table.
+    """Read header CSV files into a typed table, in no particular order.
 
-    ``headers`` gives the header of each field that is called otherwise in the files. Missing-value words,
-    NaN and infinities become null; a value that does not fit its type stops the job. Without a schema, types
-    are inferred at the price of a second pass.
+    ``headers`` gives the header of each field that is called otherwise in the files. Missing-value words, NaN and
+    infinities become null. Another header, a record of another width, bad quoting or a value that does not fit its
+    type stops the job. Without a schema, types are inferred at the price of storing the records first.
     """
-    reader = spark.read.options(**READ_OPTIONS)
-    schema = schema or reader.csv(path, inferSchema=True).schema
-    as_text = StructType([StructField((headers or {}).get(name, name), StringType()) for name in schema.names])
-    cells = reader.schema(as_text).csv(path).toDF(*schema.names)
-    cells = cells.select(*named({name: unless_missing_word(ident(name)) for name in schema.names}))
+    if schema is None:
+        cells, *others = read_by_header(spark, path)
+        if others:
+            raise ValueError(f"the files in {path} have different headers")
+    else:
+        header = array_of(literal((headers or {}).get(name, name).replace('"', '""')) for name in schema.names)
+        fits = f"IF(is_header, fields = {header}, size(fields) = {len(schema)})"
+        cells = _cells(read_records(spark, path), schema.names, fits)
+    cells = cells.select(*named({name: unless_missing_word(ident(name)) for name in cells.columns}))
+    schema = schema or _inferred_schema(cells)
     typed = cells.select(*named({field.name: _typed_cell(field) for field in schema}))
     return typed.select(*named(present_values(schema, schema.names)))
 
 
+def read_by_header(spark: SparkSession, path: str) -> list[DataFrame]:
+    """One table of text cells for each distinct header among the files at ``path``.
+
+    Short records end in nulls; longer or badly quoted ones stop the job. A repeated column name gets a number.
+    """
+    records = materialize(read_records(spark, path))
+    first_lines = materialize(records.where("is_header").select("file", "record"))
+    headers = sorted(row.record for row in collect_bounded(first_lines.drop("file").distinct(), MAX_HEADERS, "headers"))
+    if not headers:
+        raise ValueError(f"{path} holds no file with a header")
+    header_no = lookup("record", {header: number for number, header in enumerate(headers)})
+    numbers = first_lines.selectExpr("file", f"{header_no} AS header_no")
+    # With a folder per header, each table reads only its own records.
+    folder = f"{shared_folder(spark)}/records-{uuid.uuid4().hex}"
+    lookup_join(records, numbers, ["file"], spread_by="record").write.partitionBy("header_no").parquet(folder)
+    tables = []
+    for number, header in enumerate(headers):
+        names = distinct_names(next(csv.reader(io.StringIO(header, newline="")), [""]))
+        own = spark.read.schema(records.schema).parquet(f"{folder}/header_no={number}")
+        tables.append(_cells(own, names, f"size(fields) <= {len(names)}"))
+    return tables
+
+
+def _cells(records: DataFrame, names: Sequence[str], fits: str) -> DataFrame:
+    """The records but the headers, cut into columns. All must meet ``fits``, a condition on their ``fields``."""
+    fields = computed_once(f"IF({is_well_quoted('record')}, {split_record('record')}, NULL)")
+    complaint = "raise_error(concat(file, ' has a record that does not fit its columns: ', left(record, 200)))"
+    checked = records.selectExpr("*", f"{fields} AS fields").where(f"IF({fits}, NOT is_header, {complaint})")
+    return checked.selectExpr(*(unquote(f"get(fields, {place})") for place in range(len(names)))).toDF(*names)
+
+
+def _inferred_schema(cells: DataFrame) -> StructType:
+    def narrowest(text: str) -> str:
+        fitting = {kind: f"count(try_cast({text} AS {kind})) = count({text})" for kind in _INFERRED_TYPES}
+        return first_match({"string": f"count({text}) = 0", **fitting}, "string")
+
+    kinds = cells.selectExpr(*map(narrowest, idents(cells.columns))).first()
+    return StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in zip(idents(cells.columns), kinds)))
+
+
 def _typed_cell(field: StructField) -> str:
     text = ident(field.name)
     if isinstance(field.dataType, StringType):

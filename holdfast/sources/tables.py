@@ -29,6 +29,9 @@ SCHEMAS = {
         tech_support STRING, streaming_tv STRING, streaming_movies STRING""",
     "score_log": """
         case_id BIGINT, model_name STRING, split_name STRING, fold_no INT, actual_churn INT, logged_score DOUBLE""",
+    "stage_rows": """
+        entry_id BIGINT, run_id BIGINT, stage_name STRING, row_id BIGINT, copy_no INT, neighbour_id BIGINT,
+        tenure_months BIGINT, monthly_charges DOUBLE, churn_value BIGINT""",
     "column_roles": "field_name STRING, field_no INT, csv_header STRING, field_role STRING",
     "model_features": """
         feature_name STRING, feature_no INT, source_field STRING, level_text STRING, is_scaled BOOLEAN,
@@ -63,6 +66,13 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
 
 
+def fingerprint(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A text that changes when a file of the table is added, removed or rewritten. No file is opened for it."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(table_path(data_dir, name))
+    digest = "hex(bit_xor(xxhash64(path, length, modificationTime)))"
+    return files.selectExpr(f"concat_ws('-', count(*), sum(length), {digest})").first()[0]
+
+
 def require_declared_fields(spark: SparkSession, data_dir: str, name: str) -> None:
     """Refuse a table whose files lack a declared field, which would otherwise be read as all null."""
     stored = set(spark.read.parquet(table_path(data_dir, name)).columns)

@@ -66,15 +66,23 @@ class Workspace:
         self._finish(path)
         return self.spark.read.schema(df.schema).parquet(path).selectExpr(*idents(df.columns))
 
-    def publish_csv(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def publish_csv(self, name: str, df: DataFrame) -> DataFrame:
         """Write a table as header CSV and return it as read back."""
-        path = self.export_csv(name, df, partition_by)
-        return self.spark.read.options(**READ_OPTIONS).schema(df.schema).csv(path).selectExpr(*idents(df.columns))
+        return self._read_csv(self.export_csv(name, df), df)
 
-    def export_csv(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> str:
+    def publish_csv_tables(self, name: str, tables: Sequence[DataFrame]) -> list[DataFrame]:
+        """Write tables with different columns as one output, in a folder each, and return them as read back."""
+        path = self._new_snapshot(name)
+        folders = [f"{path}/table-{number:04d}" for number in range(len(tables))]
+        for df, folder in zip(tables, folders):
+            write_csv(df, folder)
+        self._finish(path)
+        return list(map(self._read_csv, folders, tables))
+
+    def export_csv(self, name: str, df: DataFrame) -> str:
         """Write a table as header CSV and return its path."""
         path = self._new_snapshot(name)
-        write_csv(df, path, partition_by)
+        write_csv(df, path)
         self._finish(path)
         return path
 
@@ -93,6 +101,9 @@ class Workspace:
 
         return dict(zip(tables, concurrently(self.spark, *(partial(build_and_publish, name) for name in tables))))
 
+    def _read_csv(self, path: str, written: DataFrame) -> DataFrame:
+        return self.spark.read.options(**READ_OPTIONS).schema(written.schema).csv(path)
+
     def _snapshots(self, name: str) -> list[int]:
         return sorted(int(child) for child in self._files.children(f"{self.root}/{name}") if child.isdecimal())
 

@@ -122,15 +122,52 @@ def test_selection_writes_the_kept_features_as_numbers(run, engineered):
     kept = decisions[decisions.decision == "keep"]
     assert len(decisions) == 25 and decisions.encoding.notna().sum() == len(kept)
     assert set(decisions.decision[list(telecom.REDUNDANT_NUMBERS)]) == {"drop_redundant"}
-    assert selected.shape == (len(engineered), kept.encoded_width.sum() + 1)
+    assert selected.shape == (len(engineered), len(kept) + 1)
     assert job.output("selected_validation").text_columns.item() == 0
     by_information = job.output("selection_scores").query("decision == 'keep'").sort_values("rank_no").feature_name
     assert job.workspace.read_document("feature_order")["features"] == by_information.tolist()
 
+    wide = written_out(selected, job.output("codebook"))
+    assert wide.shape[1] == kept.encoded_width.sum() + 1
     cells = run("encode_categoricals").rows.query("feature_name in @kept.index")
-    encoded = selected.drop(columns=[*telecom.KEPT_NUMBERS, "churn_value"])
-    assert encoded.sum(axis=1).sub(cells.groupby("row_id").encoded_value.sum(), fill_value=0).eq(0).all()
-    assert encoded.isna().sum().sum() == cells.encoded_value.isna().sum()
+    assert_same_cells(wide.drop(columns=[*telecom.KEPT_NUMBERS, "churn_value"]), cells)
+
+
+def written_out(encoded, codebook):
+    """An encoded table with a column of its own for every indicator."""
+    columns = {}
+    for name, values in encoded.items():
+        levels = codebook.query("feature_name == @name and encoding == 'one_hot' and code > 0")
+        if levels.empty:
+            columns[name] = values
+        else:
+            assert {vector["size"] for vector in values} == {len(levels)}
+        for level, code in zip(levels.level_text, levels.code):
+            columns[f"{name}_{level}"] = values.map(lambda vector: vector["values"] @ (vector["indices"] == code - 1))
+    return pd.DataFrame(columns).sort_index()
+
+
+def assert_same_cells(wide, cells):
+    listed = wide.fillna(-1).stack()
+    expected = cells.set_index([wide.index.name, "encoded_name"]).encoded_value.fillna(-1)
+    assert listed[listed != 0].to_dict() == expected.to_dict()
+
+
+def test_two_hundred_levels_become_199_indicators(frame):
+    rows = frame(((number, f"level {number % 200}") for number in range(300)), "id INT, plan STRING")
+    encoder = encoding.Encoder.of(encoding.learn_codebook(rows, ["plan"], {}), ["plan"])
+    wide = written_out(encoder.transform(rows, "id").toArrow().to_pandas().set_index("id"), encoder.codebook.toPandas())
+    dummies = pd.get_dummies(rows.toPandas().set_index("id"), drop_first=True, dtype=float)
+    assert wide.shape == (300, 199) and wide[dummies.columns].equals(dummies)
+    assert_same_cells(wide, encoder.sparse(rows, "id").toPandas())
+
+
+def test_the_preview_is_the_head_of_the_selected_table_transposed(run):
+    job = run("select_and_encode_features")
+    head = written_out(job.output("selected").set_index("row_id").sort_index().head(), job.output("codebook"))
+    preview = run("preview_selected_features").rows.set_index("encoded_name").drop(columns="feature_name")
+    assert sorted(preview.index) == sorted(head.columns)
+    np.testing.assert_array_equal(preview.loc[head.columns], head.T)
 
 
 def test_a_saved_codebook_encodes_new_rows_the_same_way(frame, monkeypatch):
@@ -141,9 +178,15 @@ def test_a_saved_codebook_encodes_new_rows_the_same_way(frame, monkeypatch):
     encoder = encoding.Encoder.of(encoding.learn_codebook(known, columns, {"size": ["S", "L"]}), columns)
     assert encoder.encodings == {"plan": "one_hot", "yes": "binary", "size": "ordinal"}
 
-    dense = encoder.dense(new, "id").orderBy("id")
-    assert dense.columns == ["id", "plan_B", "plan_b_2", "yes", "size"]
-    assert list(map(tuple, dense.collect())) == [(1, 0, 1, 1, 0), (2, 0, 0, None, None)]
-
-    monkeypatch.setattr(encoding, "MAX_DENSE_LEVELS", 2)
-    assert list(map(tuple, encoder.dense(new, "id").orderBy("id").collect())) == [(1, 2, 1, 0), (2, 0, None, None)]
+    expected = [(1, (2, [1], [1.0]), 1, 0), (2, (2, [], []), None, None)]
+    assert encoder.transform(new, "id").orderBy("id").collect() == expected
+    monkeypatch.setattr(encoding, "MAX_INLINE_LEVELS", 0)
+    assert encoder.transform(new, "id").orderBy("id").collect() == expected
+
+    assert sorted(encoder.transposed(new.selectExpr("*", "id / 2 AS x"), "id", rows=3).collect()) == [
+        ("plan", "plan_B", 0, 0, None),
+        ("plan", "plan_b", 1, 0, None),
+        ("size", "size", 0, None, None),
+        ("x", "x", 0.5, 1, None),
+        ("yes", "yes", 1, None, None),
+    ]

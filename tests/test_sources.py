@@ -39,6 +39,22 @@ def test_csv_keeps_every_character_and_digit(spark, frame, tmp_path):
     assert list(map(tuple, read_csv(spark, str(tmp_path / "csv"), df.schema).orderBy("id").collect())) == rows
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_one_file_with_quoted_line_breaks_is_read_by_many_tasks(spark, tmp_path, line_end):
+    # Notes made up to look like records of their own, some of them longer than a split.
+    notes = ["plain", '"\n1,x\n\n"",2\r\n', "é\n" * 900, "id,note\nid,note", "\n"]
+    rows = [(number, notes[number % 5], notes[number // 5 % 5]) for number in range(100)]
+    with open(tmp_path / "export.csv", "w", newline="", encoding="utf-8-sig") as file:
+        csv.writer(file, lineterminator=line_end).writerows([("id", "note", "two\nlines"), *rows])
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 1000)
+    assert session.read.text(str(tmp_path)).rdd.getNumPartitions() > 100
+    schema = StructType.fromDDL("id INT, note STRING, other STRING")
+    found = read_csv(session, str(tmp_path), schema, {"other": "two\nlines"}).selectExpr("*", "spark_partition_id()")
+    found = sorted(found.collect())
+    assert [row[:3] for row in found] == rows and len({row[3] for row in found}) > 4
+
+
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_missing_words_become_null_in_any_column(spark, tmp_path, line_end):
     lines = ["Id,The Text,x", "1,NA,N/A", '2,"",NaN', "3,None,Infinity", "null, ,1.5"]
@@ -53,7 +69,7 @@ def test_types_are_inferred_without_a_schema(spark, tmp_path):
     assert read_csv(spark, str(tmp_path)).dtypes == [("months", "int"), ("Total Charges", "string")]
 
 
-@pytest.mark.parametrize("content", ["b,a\n1,2\n", "a\n1\n", "a,b\n1,2,3\n", "a,b\n1,two\n"])
+@pytest.mark.parametrize("content", ["b,a\n1,2\n", "a\n1\n", "a,b\n1,2,3\n", "a,b\n1,two\n", 'a,b\n1,"2\n3,4\n'])
 def test_files_that_do_not_fit_the_schema_are_refused(spark, tmp_path, content):
     (tmp_path / "good.csv").write_text("a,b\n1,2\n")
     (tmp_path / "bad.csv").write_text(content)
@@ -92,20 +108,59 @@ def test_a_rerun_replaces_an_output_and_a_failed_one_does_not(spark, tmp_path):
     assert workspace.read("numbers").count() == 3
 
 
+def exported_uploads(job):
+    return [pd.read_csv(file) for file in sorted(Path(job.workspace.path("scored_uploads")).glob("*.csv"))]
+
+
 def test_scored_uploads_are_exported_by_upload(run):
     job = run("score_uploads")
-    files = list(Path(job.workspace.path("scored_uploads")).glob("upload_id=*/*.csv"))
-    exported = pd.concat(pd.read_csv(file).assign(folder=file.parent.name) for file in files)
-    exported = exported.merge(job.rows, on="line_id")
-    assert len(exported) == len(job.table) and exported.folder.eq("upload_id=" + exported.upload_id.astype(str)).all()
-    assert {"contract", "tenure_months", "risk_level_x"} <= set(exported.columns)
+    exported = pd.concat(exported_uploads(job))
+    assert list(zip(exported.upload_id, exported.line_id)) == sorted(zip(job.rows.upload_id, job.rows.line_id))
+    assert {"contract", "tenure_months", "risk_level"} <= set(exported.columns)
     assert set(job.output("rejected_lines").reject_reason) == {"no_header", "blank", "bad_quotes", "too_many_fields"}
 
 
-def test_very_many_uploads_share_sorted_files(run):
-    job = run("score_uploads", max_folders=3)
-    exported = pd.concat(map(pd.read_csv, sorted(Path(job.workspace.path("scored_uploads")).glob("*.csv"))))
-    assert list(zip(exported.upload_id, exported.line_id)) == sorted(zip(job.rows.upload_id, job.rows.line_id))
+@pytest.mark.parametrize("count", [10, 2000])
+def test_the_export_has_one_layout_for_any_number_of_uploads(run, tiny_dir, tmp_path, count):
+    for name in ("column_roles", "model_features", "model_bundles", "model_nodes"):
+        shutil.copyfile(table_path(tiny_dir, name), table_path(tmp_path, name))
+    ids = pd.DataFrame({"upload_id": range(count)})
+    ids.assign(header_text="tenure").to_parquet(table_path(tmp_path, "upload_files"))
+    ids.assign(line_id=ids.upload_id, line_text="5").to_parquet(table_path(tmp_path, "upload_lines"))
+    files = exported_uploads(run("score_uploads", str(tmp_path)))
+    assert pd.concat(files).upload_id.tolist() == list(range(count))
+    assert len({tuple(file.columns) for file in files + exported_uploads(run("score_uploads"))}) == 1
+
+
+def test_csv_files_are_scored_by_their_own_headers_and_keep_their_columns(spark, run, awkward_dir, tmp_path):
+    contents = {
+        "a.csv": 'CustomerID,Tenure Months,Monthly Charges,Contract,My.Note\nHOT,3,80.5,Month-to-month,"a,\n""b"""\n',
+        "b.csv": "monthly_charges,tenure,row_id,Prediction\r\n80.5, 3.0,1,NA\r\n80.5,three,2,mine\r\n80.5\r\n",
+    }
+    (tmp_path / "csv").mkdir()
+    for name, content in contents.items():
+        (tmp_path / "csv" / name).write_bytes(content.encode())
+    rows = serving.score_csv_files(spark, awkward_dir, str(tmp_path / "csv"), str(tmp_path / "out")).collect()
+    (expected,) = set(run("score_uploads").rows.query("customer_id == 'HOT'").churn_probability)
+    assert {(row.row_id, row.contract, row["My.Note"], row.churn_probability) for row in rows} == {
+        (None, "Month-to-month", 'a,\n"b"', expected),
+        (1, None, None, expected),
+        (2, None, None, None),
+        (None, None, None, None),
+    }
+    files = Path(Workspace(spark, str(tmp_path / "out")).path("scored_csv")).glob("*/*.csv")
+    lines = {tuple(line) for file in files for line in csv.reader(file.read_text().splitlines(keepends=True))}
+    own_columns = ("CustomerID", "Tenure Months", "Monthly Charges", "Contract", "My.Note")
+    assert len(lines) == 6 and (*own_columns, "Churn Probability", "Prediction", "Risk Level") in lines
+    assert ("80.5", " 3.0", "1", "NA") in {line[:4] for line in lines}
+
+
+def test_cleaning_accounts_for_every_row(run, awkward_dir):
+    job, raw = run("clean_subscribers"), pd.read_parquet(table_path(awkward_dir, "subscribers"))
+    tally = job.output("cleaning_tally").iloc[0]
+    assert (tally.input_rows, tally.kept_rows) == (len(raw), len(job.rows))
+    assert tally.blank_rows == raw.drop(columns=["row_id", "churn_reason"]).isna().all(axis=1).sum() > 0
+    assert tally.rejected_rows == len(job.output("rejected_rows")) == len(raw) - len(job.rows) - tally.blank_rows
 
 
 def test_conforming_accounts_for_every_line(run, awkward_dir):
