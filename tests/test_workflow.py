@@ -3,11 +3,14 @@
 import shutil
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
+from holdfast.operators.reconciliation import reconcile_stages
 from holdfast.plans import preparation
 from holdfast.plans.auditing import leakage_audit_report
-from holdfast.plans.workflow import STAGES, Workflow, run_churn_workflow
+from holdfast.plans.workflow import STAGES, Workflow, run_churn_workflow, stage_reconciliation
+from holdfast.sources.tables import table_path
 from holdfast.sources.workspace import Workspace
 from holdfast.statements import sql_statements
 from tests.comparison import assert_same_rows, run_sql
@@ -60,10 +63,60 @@ def test_running_a_stage_alone_outdates_those_that_read_it(spark, awkward_dir, t
 def test_a_lost_row_stops_the_run(spark, awkward_dir, copy):
     workspace = Workspace(spark, copy)
     workspace.publish("predictions", workspace.read("predictions").offset(1))
-    with pytest.raises(ValueError, match="'predictions_are_test': 1"):
+    with pytest.raises(ValueError, match="predictions has 1 lost_ids"):
         run_churn_workflow(spark, awkward_dir, copy, TREES)
 
 
+def test_a_row_missing_from_every_written_stage_stops_the_run(spark, awkward_dir, copy):
+    workspace = Workspace(spark, copy)
+    others = f"row_id != {workspace.read('predictions').first().row_id}"
+    for name in ("cleaned", "engineered", "selected", "splits", "predictions"):
+        workspace.publish(name, workspace.read(name).where(others))
+    with pytest.raises(ValueError, match="stages: cleaned has 1 lost_ids$"):
+        run_churn_workflow(spark, awkward_dir, copy, TREES)
+    failed = stage_reconciliation(spark, awkward_dir, workflow_dir=copy).where("NOT passed")
+    assert failed.select("stage_name", "lost_ids").collect() == [("cleaned", 1)]
+
+
+def test_a_rerun_takes_in_a_new_input_file(spark, tiny_dir, small_dir, tmp_path):
+    data_dir, rows = tmp_path / "data", pq.read_table(table_path(small_dir, "subscribers"))
+    (data_dir / "subscribers.parquet").mkdir(parents=True)
+    shutil.copyfile(table_path(tiny_dir, "model_features"), table_path(data_dir, "model_features"))
+    for files in (1, 2):
+        pq.write_table(rows[1500 * (files - 1) : 1500 * files], data_dir / "subscribers.parquet" / f"{files}.parquet")
+        result = run_churn_workflow(spark, str(data_dir), str(tmp_path / "out"), trees=1)
+        counts, raw = dict(result["stage_name", "row_count"].collect()), rows[: 1500 * files].to_pandas()
+        usable = raw[raw.churn_value.isin([0, 1])].dropna(subset=["tenure_months", "monthly_charges"])
+        assert counts["raw"] == len(raw) and counts["cleaned"] == counts["train"] + counts["predictions"] == len(usable)
+
+
+def test_each_fault_is_counted_at_its_stage(frame):
+    ids = {
+        "raw": [1, 2, 3, 4, 9, None],
+        "cleaned": [1, 2, 3, 9],
+        "engineered": [1, 1, 1, 2, 3, 9, None],
+        "selected": [1, 2, 3, 9],
+        "train": [1, 2, 9],
+        "test": [2, 3],
+        "rebalanced": [1, 2, 9],
+        "predictions": [1, 3],
+        "Cleaned": [4],
+    }
+    entries = [(7, stage, row_id, row_id != 9, None, None) for stage, listed in ids.items() for row_id in listed]
+    entries += [(7, "rebalanced", 5, None, 1, 3), (8, None, 1, None, 0, None)]
+    schema = "run_id BIGINT, stage_name STRING, row_id BIGINT, is_usable BOOLEAN, copy_no INT, neighbour_id BIGINT"
+    found = reconcile_stages(frame(entries, schema)).collect()
+    assert [row[2:] for row in found if row.run_id == 8] == [(0, 0, 0, 0, 0, 0, True)] * 6
+    assert {row.stage_name: row[2:] for row in found if row.run_id == 7} == {
+        "cleaned": (4, 4, 1, 1, 0, 0, False),
+        "engineered": (7, 4, 0, 0, 1, 0, False),
+        "selected": (4, 4, 0, 0, 0, 0, True),
+        "split": (5, 4, 0, 0, 1, 1, False),
+        "rebalanced": (4, 3, 0, 0, 0, 2, False),
+        "predictions": (2, 2, 1, 1, 0, 1, False),
+    }
+
+
 def test_the_audit_reads_the_written_stages(spark, run, awkward_dir, copy):
     verdicts = leakage_audit_report(spark, awkward_dir, copy).toPandas().set_index("check_name")
     assert len(verdicts) == 11 and verdicts.observed.notna().all()
