@@ -13,7 +13,7 @@ from holdfast.operators.neighbours import nearest_neighbours
 from holdfast.operators.ordering import rank_within
 from holdfast.operators.profiling import class_balance
 from holdfast.operators.splitting import CLASSES, ClassSizes, cut_classes
-from holdfast.session import concurrently, materialize
+from holdfast.session import concurrently, materialize, shuffle_partitions
 
 NEIGHBOURS = 5
 
@@ -66,7 +66,7 @@ def random_oversample(
     if min(sizes.values()) in (0, max(sizes.values())):
         return originals
     minority = df.where(f"{ident(label)} = {minority_class(sizes)}")
-    return originals.unionByName(_draw_copies(minority, key, sizes, f"oversample-{seed}"))
+    return originals.unionByName(_copies(_draw_rows(minority, key, sizes, f"oversample-{seed}"), key))
 
 
 def smote(
@@ -96,32 +96,30 @@ def smote(
 
     minority = originals.where(f"{ident(label)} = {minority_class(sizes)}")
     minority = materialize(minority.select(ident(key), ident(label), *named(_start=array_of(idents(features)))))
-    copies, neighbours = concurrently(
+    drawn, neighbours = concurrently(
         df.sparkSession,
-        lambda: _draw_copies(minority, key, sizes, f"smote-{seed}"),
+        lambda: _draw_rows(minority, key, sizes, f"smote-{seed}"),
         lambda: nearest_neighbours(minority, key, "_start", k),
     )
-    draws = copies.select(
-        "*",
-        *named(
-            rank_no=f"int({random_below(k, f'smote-neighbour-{seed}', ident(key), 'copy_no')}) + 1",
-            gap=random_fraction(f"smote-gap-{seed}", ident(key), "copy_no"),
-        ),
-    )
     # All rows of a large group of look-alikes name the same few neighbours. Looking up the row's own, equal
     # features instead keeps those few keys from getting hot.
-    paired = shuffle_join(draws, neighbours, [key, "rank_no"]).selectExpr(
-        "*", f"IF(distance = 0, {ident(key)}, neighbour_id) AS _target"
+    targets = neighbours.selectExpr("*", f"IF(distance = 0, {ident(key)}, neighbour_id) AS _target")
+    located = shuffle_join(targets, minority.selectExpr(f"{ident(key)} AS _target", "_start AS _end"), ["_target"])
+    nearest_first = named(_choices="sort_array(collect_list((rank_no, neighbour_id, _end)))")
+    choices = located.groupBy(ident(key)).agg(*nearest_first)
+    synthetic = _copies(shuffle_join(drawn, choices, [key]), key).selectExpr(
+        "*",
+        f"inline(array(_choices[int({random_below(k, f'smote-neighbour-{seed}', ident(key), 'copy_no')})]))",
+        f"{random_fraction(f'smote-gap-{seed}', ident(key), 'copy_no')} AS gap",
     )
-    synthetic = shuffle_join(paired, minority.selectExpr(f"{ident(key)} AS _target", "_start AS _end"), ["_target"])
     between = {name: f"_start[{i}] + gap * (_end[{i}] - _start[{i}])" for i, name in enumerate(features)}
     return originals.unionByName(
         synthetic.select(ident(key), "copy_no", "neighbour_id", "gap", ident(label), *named(between))
     )
 
 
-def _draw_copies(minority: DataFrame, key: str, sizes: ClassSizes, salt: str) -> DataFrame:
-    """Draw the missing rows uniformly with replacement; a row drawn n times comes back with ``copy_no`` 1 to n."""
+def _draw_rows(minority: DataFrame, key: str, sizes: ClassSizes, salt: str) -> DataFrame:
+    """Draw the missing rows uniformly with replacement: each drawn row once, with its number of ``_copies``."""
     fewer, more = sorted(sizes.values())
     draws = (
         minority.sparkSession.range(more - fewer)
@@ -129,11 +127,16 @@ def _draw_copies(minority: DataFrame, key: str, sizes: ClassSizes, salt: str) ->
         .agg(*named(_copies="count(*)"))
     )
     places = rank_within(minority.select(ident(key)), [], [ident(key)], "_place")
+    return shuffle_join(shuffle_join(places, draws, ["_place"]).select(ident(key), "_copies"), minority, [key])
+
+
+def _copies(drawn: DataFrame, key: str) -> DataFrame:
+    """Each drawn row with ``copy_no`` 1 to ``_copies``. The runs of a much-drawn row go to different tasks."""
     return (
-        shuffle_join(shuffle_join(places, draws, ["_place"]), minority, [key])
-        .selectExpr("*", f"explode(sequence(1L, _copies, {_COPIES_PER_RUN}L)) AS _run")
+        drawn.selectExpr("*", f"explode(sequence(1L, _copies, {_COPIES_PER_RUN}L)) AS _run")
+        .repartition(shuffle_partitions(drawn.sparkSession), ident(key), "_run")
         .selectExpr("*", f"explode(sequence(_run, least(_run + {_COPIES_PER_RUN - 1}, _copies))) AS _copy")
-        .selectExpr(*idents(minority.columns), "int(_copy) AS copy_no")
+        .selectExpr(*idents(drawn.drop("_copies").columns), "int(_copy) AS copy_no")
     )
 
 

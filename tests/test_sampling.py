@@ -137,7 +137,7 @@ def test_minority_neighbours_are_exact(run, train):
 @pytest.mark.parametrize(
     ("rows", "cell_rows", "sample_limit"), [(900, 32, 10_000), (900, 32, 40), (4, 2, 100), (1, 2, 100)]
 )
-def test_search_is_exact_across_cells_and_shards(frame, monkeypatch, rows, cell_rows, sample_limit):
+def test_search_is_exact_across_cells_and_levels(frame, monkeypatch, rows, cell_rows, sample_limit):
     monkeypatch.setattr(neighbours, "_MAX_SAMPLE_ROWS", sample_limit)
     random = np.random.default_rng(rows)
     # A coarse grid makes many distances tie. A third of the rows are one point, and a few lie far away.
@@ -150,6 +150,21 @@ def test_search_is_exact_across_cells_and_shards(frame, monkeypatch, rows, cell_
     assert_exact_neighbours(found, ids, points, 5)
 
 
+def test_comparisons_per_row_stay_flat_when_one_sample_is_far_too_small(frame, monkeypatch):
+    random, rows, cell_rows = np.random.default_rng(0), 20_000, 64
+    points = np.column_stack([random.normal(size=(rows, 2)), random.integers(0, 2, (rows, 4))])
+    members = frame(enumerate(points.tolist()), "id BIGINT, vector ARRAY<DOUBLE>")
+
+    def comparisons(sample_limit, **limits):
+        monkeypatch.setattr(neighbours, "_MAX_SAMPLE_ROWS", sample_limit)
+        visits = neighbours._Search(members, 5, cell_rows).visits(**limits)
+        return visits.selectExpr(f"sum(size * length(ids) / 8) / {rows}", f"sum(length(ids) / 8) / {rows}").first()
+
+    enough = rows * neighbours._SAMPLE_ROWS_PER_CELL // cell_rows
+    assert comparisons(enough // 20)[0] < 1.3 * comparisons(enough)[0] < rows / 50
+    assert comparisons(enough // 20, max_cells=1)[1] == 1
+
+
 def test_approximate_neighbours_are_nearly_all_right(run, small_dir):
     exact, approximate = run("minority_neighbours", small_dir).rows, run("approx_minority_neighbours", small_dir).rows
     assert approximate.groupby("row_id").neighbour_id.nunique().eq(5).all() and len(approximate) == len(exact)
