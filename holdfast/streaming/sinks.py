@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from itertools import count, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from holdfast.functions.sql import idents
+from holdfast.functions.sql import idents, named
 from holdfast.operators.ordering import top_per_group
 from holdfast.sources.workspace import Workspace
 
@@ -65,9 +66,9 @@ class AppendTable:
         return next((int(name.rpartition("-")[2]) for name in finished), -1)
 
     def read(self, first_batch: int = 0) -> DataFrame:
-        """The rows of all completely stored micro-batches from ``first_batch`` on."""
-        wanted = (name for name in self._workspace.names(self._name) if name >= self._output(max(first_batch, 0)))
-        paths = filter(None, map(self._workspace.latest, wanted))
+        """The rows of the completely stored micro-batches that follow one another from ``first_batch`` on."""
+        outputs = map(self._output, count(max(first_batch, 0)))
+        paths = takewhile(bool, map(self._workspace.latest, outputs))
         return self._workspace.spark.read.schema(self._schema).parquet(*paths)
 
     def _output(self, batch_id: int) -> str:
@@ -79,15 +80,23 @@ class KeyedTable:
 
     A batch writes only the rows it changes. Every ``compact_every`` batches the changes are folded into a full
     copy, so that reading stays cheap without the whole table being rewritten for each batch.
+
+    With ``totals``, an aggregate for each column outside the key, a batch's rows add to the known ones instead.
     """
 
     def __init__(
-        self, workspace: Workspace, name: str, schema: StructType, key: Sequence[str], compact_every: int = 32
+        self,
+        workspace: Workspace,
+        name: str,
+        schema: StructType,
+        key: Sequence[str],
+        compact_every: int = 32,
+        totals: Mapping[str, str] | None = None,
     ) -> None:
         versioned = StructType(list(schema)).add("_batch", "long")
         self._changes = AppendTable(workspace, f"{name}/changes", versioned)
         self._copies = AppendTable(workspace, f"{name}/copies", versioned)
-        self._columns, self._key, self._compact_every = schema.names, key, compact_every
+        self._columns, self._key, self._compact_every, self._totals = schema.names, key, compact_every, totals
 
     def merge(self, rows: DataFrame, batch_id: int) -> None:
         """Store the current rows of the keys that one micro-batch touched."""
@@ -102,4 +111,6 @@ class KeyedTable:
     def _current(self) -> DataFrame:
         copied = self._copies.last_batch()
         versions = self._copies.read(copied).unionByName(self._changes.read(copied + 1))
+        if self._totals:
+            return versions.groupBy(*idents(self._key)).agg(*named(self._totals, _batch="max(_batch)"))
         return top_per_group(versions, self._key, [F.desc("_batch")], 1, "_age").drop("_age")

@@ -9,9 +9,11 @@ from holdfast.functions.sql import exprs, named
 from holdfast.plans.serving import reader_and_model
 from holdfast.sources.tables import read_stream
 from holdfast.sources.workspace import Workspace
-from holdfast.streaming.sinks import FILES_PER_BATCH, AppendTable, catch_up
+from holdfast.streaming.sinks import FILES_PER_BATCH, AppendTable, KeyedTable, catch_up
 
 _ACCOUNTED_COLUMNS = "line_id BIGINT, upload_id BIGINT, outcome STRING"
+_TOTAL_COLUMNS = "upload_id BIGINT, outcome STRING, line_count BIGINT, first_line_id BIGINT"
+_BY_OUTCOME = ("upload_id", "outcome")
 
 
 def stream_upload_intake(
@@ -23,14 +25,16 @@ def stream_upload_intake(
 ) -> DataFrame:
     """Append the lines that can be scored to one table and the others to a second, and account for them all.
 
-    The result counts each upload's lines by outcome, from what was written. Started again with the same
-    ``output_dir``, the job goes on where it stopped.
+    The result counts each upload's lines by outcome. Started again with the same ``output_dir``, the job goes on
+    where it stopped, and reads only the new lines and the stored totals.
     """
     workspace = Workspace(spark, output_dir)
     reader, bundle = reader_and_model(spark, data_dir, model_dir)
     accounted = StructType.fromDDL(_ACCOUNTED_COLUMNS)
     scored = AppendTable(workspace, "scored_lines", accounted)
     set_aside = AppendTable(workspace, "set_aside_lines", accounted)
+    sums = {"line_count": "sum(line_count)", "first_line_id": "min(first_line_id)"}
+    totals = KeyedTable(workspace, "line_totals", StructType.fromDDL(_TOTAL_COLUMNS), _BY_OUTCOME, totals=sums)
 
     def take_in(lines: DataFrame, batch_id: int) -> None:
         cores = spark.sparkContext.defaultParallelism
@@ -41,14 +45,11 @@ def stream_upload_intake(
         try:
             scored.append(judged.where("prediction IS NOT NULL").drop("line_text"), batch_id)
             set_aside.append(judged.where("prediction IS NULL").select(*accounted.names, "line_text"), batch_id)
+            counts = named(line_count="count(*)", first_line_id="min(line_id)")
+            totals.merge(judged.groupBy(*_BY_OUTCOME).agg(*counts), batch_id)
         finally:
             judged.unpersist()
 
     arrivals = read_stream(spark, data_dir, "upload_lines", files_per_batch)
     catch_up(arrivals.writeStream.foreachBatch(take_in), workspace, "upload_intake")
-    return (
-        scored.read()
-        .unionByName(set_aside.read())
-        .groupBy("upload_id", "outcome")
-        .agg(*named(line_count="count(*)", first_line_id="min(line_id)"))
-    )
+    return totals.read()

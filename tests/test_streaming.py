@@ -60,6 +60,21 @@ def test_a_keyed_table_keeps_the_latest_row_across_compactions(spark, frame, tmp
     assert sorted(map(tuple, table.read().collect())) == [("a", 2), ("b", 3), ("c", 3)]
 
 
+def test_totals_add_each_batch_once_across_compactions(spark, frame, tmp_path):
+    batches = [frame(rows.items(), "key STRING, n BIGINT") for rows in ({"a": 1, "b": 1}, {"a": 2}, {"b": 3, "c": 3})]
+    table = KeyedTable(Workspace(spark, str(tmp_path)), "table", batches[0].schema, ["key"], 2, {"n": "sum(n)"})
+    for batch_id in (0, 1, 1, 2, 2):
+        table.merge(batches[batch_id], batch_id)
+    assert sorted(map(tuple, table.read().collect())) == [("a", 3), ("b", 4), ("c", 3)]
+
+
+def test_a_second_intake_run_reads_only_the_stored_totals(spark, run, awkward_dir):
+    first = run("stream_upload_intake")
+    again = jobs()["stream_upload_intake"](spark, awkward_dir, first.workspace.root)
+    assert again.inputFiles() and all("/line_totals/" in path for path in again.inputFiles())
+    assert_same_rows(again.toArrow(), first.table)
+
+
 def test_streaming_leaves_the_session_settings_alone(spark, run):
     run("stream_daily_risk")
     assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
