@@ -12,7 +12,8 @@ from pyspark.sql.types import ArrayType, StringType, StructField
 from holdfast.functions.sql import ident, lookup
 from holdfast.session import shuffle_partitions
 
-BROADCAST_BYTES = 32 << 20
+# What a row costs in a broadcast hash table besides its values.
+_ROW_BYTES = 64
 
 # Keys are counted in this many hash buckets per shuffle partition, so that few cold keys share a hot bucket.
 _BUCKETS_PER_PARTITION = 16
@@ -24,13 +25,16 @@ def lookup_join(
     on: Sequence[str],
     spread_by: str,
     how: str = "inner",
-    broadcast_bytes: int = BROADCAST_BYTES,
+    broadcast_bytes: int | None = None,
 ) -> DataFrame:
     """Inner or left join: broadcast ``table`` if its measured size allows, else salt the hot keys.
 
-    ``spread_by`` is a column of ``facts`` that varies within a key, such as the row's own id.
+    ``spread_by`` is a column of ``facts`` that varies within a key, such as the row's own id. The size limit is the
+    session's ``spark.sql.autoBroadcastJoinThreshold`` unless ``broadcast_bytes`` gives another.
     """
-    row_bytes = " + ".join(_field_bytes(field) for field in table.schema)
+    if broadcast_bytes is None:
+        broadcast_bytes = facts.sparkSession._jconf.autoBroadcastJoinThreshold()
+    row_bytes = " + ".join([f"{_ROW_BYTES}L", *map(_field_bytes, table.schema)])
     table_bytes = table.selectExpr(f"sum({row_bytes})").first()[0] or 0
     if table_bytes <= broadcast_bytes:
         return facts.join(F.broadcast(table), list(on), how)
