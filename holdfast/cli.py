@@ -14,9 +14,11 @@ from holdfast.learning.search import Budget
 from holdfast.plans import (
     auditing,
     evaluation,
+    experiments,
     exploration,
     insights,
     preparation,
+    review,
     sampling,
     screening,
     serving,
@@ -34,8 +36,10 @@ JOB_MODULES = (
     sampling,
     auditing,
     training,
+    experiments,
     evaluation,
     insights,
+    review,
     serving,
     workflow,
     requests,

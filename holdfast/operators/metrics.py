@@ -35,6 +35,10 @@ COARSE_GRID = Grid(20, 80, 100)
 DEFAULT_THRESHOLD = 0.5
 
 _CLASS_COUNTS = {"positives": "count_if(label = 1)", "negatives": "count_if(label = 0)"}
+_RANKING_METRICS = {
+    "roc_auc": "try_divide(sum(negatives * (hits - positives / 2)), double(sum(positives)) * sum(negatives))",
+    "average_precision": "try_divide(sum(positives * (hits / (hits + alarms))), sum(positives))",
+}
 # The estimate cuts each group's positives into two to the power of this many parts, less one.
 _SKETCH_DEPTH = 12
 
@@ -68,10 +72,13 @@ def confusion_sums(predicted: str) -> dict[str, str]:
     }
 
 
+def _as_counts(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+    return scored.selectExpr(*idents(by), "score", "int(label = 1) AS positives", "int(label = 0) AS negatives")
+
+
 def confusion_matrix(scored: DataFrame, by: Sequence[str], threshold: float) -> DataFrame:
     """The four confusion counts of each group."""
-    cases = scored.selectExpr(*idents(by), "score", "int(label = 1) AS positives", "int(label = 0) AS negatives")
-    return cases.groupBy(*idents(by)).agg(*named(confusion_sums(f"score >= {literal(threshold)}")))
+    return _as_counts(scored, by).groupBy(*idents(by)).agg(*named(confusion_sums(f"score >= {literal(threshold)}")))
 
 
 def binary_metrics(scored: DataFrame, by: Sequence[str], threshold: float) -> DataFrame:
@@ -170,18 +177,7 @@ def ranking_metrics(scored: DataFrame, by: Sequence[str], also: Mapping[str, str
     ``also`` adds aggregates over the ``score``, ``positives`` and ``negatives`` of the distinct scores, which
     saves scoring the rows a second time.
     """
-    pairs = "double(sum(positives)) * sum(negatives)"
-    return (
-        _curve(scored, by)
-        .rows.groupBy(*idents(by))
-        .agg(
-            *named(
-                also,
-                roc_auc=f"try_divide(sum(negatives * (hits - positives / 2)), {pairs})",
-                average_precision="try_divide(sum(positives * (hits / (hits + alarms))), sum(positives))",
-            )
-        )
-    )
+    return _curve(scored, by).rows.groupBy(*idents(by)).agg(*named(also, **_RANKING_METRICS))
 
 
 def performance(scored: DataFrame, by: Sequence[str], threshold: str) -> DataFrame:
@@ -244,12 +240,17 @@ def threshold_sweep(scored: DataFrame, by: Sequence[str], grid: Grid = FINE_GRID
 
     ``is_best`` marks each group's highest F2; the lowest threshold wins a tie.
     """
+    return _sweep(_as_counts(scored, by), by, grid)
+
+
+def _sweep(counted: DataFrame, by: Sequence[str], grid: Grid) -> DataFrame:
     divisor = literal(float(grid.divisor))
     # Rounding can put the product on the wrong side of a whole number, so the thresholds themselves decide.
     near = f"floor(score * {divisor})"
     reached = f"{near} + int(score >= ({near} + 1) / {divisor}) - int(score < {near} / {divisor})"
     step = f"int(least(greatest({reached}, {grid.first - 1}), {grid.last}))"
-    steps = scored.groupBy(*idents(by), *named(k=step)).agg(*named(_CLASS_COUNTS))
+    sums = named(positives="sum(positives)", negatives="sum(negatives)")
+    steps = counted.groupBy(*idents(by), *named(k=step)).agg(*sums)
     counts = "map_from_entries(collect_list(struct(k, struct(positives, negatives))))"
     filled = (
         steps.groupBy(*idents(by))
@@ -287,11 +288,12 @@ def best_threshold(scored: DataFrame, by: Sequence[str], grid: Grid = FINE_GRID)
 
 def evaluate_scores(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """What candidates are compared on: average precision, ROC-AUC, and the best F2 on the coarse grid."""
-    best = best_threshold(scored, by, COARSE_GRID).withColumn(
-        "best_threshold", F.expr(f"IF(best_f2 > 0, best_threshold, {literal(DEFAULT_THRESHOLD)})")
-    )
+    curve = _curve(scored, by).rows
+    best = _sweep(curve, by, COARSE_GRID).where("is_best")
+    threshold = f"IF(f2_score > 0, threshold, {literal(DEFAULT_THRESHOLD)})"
+    best = best.select(*idents(by), *named(best_f2="f2_score", best_threshold=threshold))
     measures = ("average_precision", "roc_auc", "best_f2", "best_threshold")
-    both = ranking_metrics(scored, by).unionByName(best, allowMissingColumns=True)
+    both = curve.groupBy(*idents(by)).agg(*named(_RANKING_METRICS)).unionByName(best, allowMissingColumns=True)
     return both.groupBy(*idents(by)).agg(*named({name: f"max({name})" for name in measures}))
 
 

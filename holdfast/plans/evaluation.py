@@ -1,4 +1,7 @@
-"""Judging models: the stored ones on the test rows, and earlier candidates from their logged scores."""
+"""Judging models: the stored ones on the test rows, and earlier candidates from their logged scores.
+
+Given a ``model_dir``, a job instead judges the bundle that was published there, on the test rows at its own threshold.
+"""
 
 from __future__ import annotations
 
@@ -8,10 +11,11 @@ from pyspark.sql import functions as F
 from holdfast import telecom
 from holdfast.functions.sql import first_match, ident, literal, lookup, named
 from holdfast.learning.search import SHORTLIST
+from holdfast.models.bundle import Bundle
 from holdfast.operators import audits, metrics
 from holdfast.operators.ordering import rank_report
 from holdfast.operators.reshape import stack
-from holdfast.plans.datasets import split_subscribers, stored_model_and_split
+from holdfast.plans.datasets import serving_model, serving_model_and_split, split_subscribers
 from holdfast.plans.training import prediction_table
 from holdfast.session import concurrently, materialize
 from holdfast.sources.model_store import load_bundle, save_bundle, stored_bundles
@@ -31,11 +35,27 @@ def _logged_scores(spark: SparkSession, data_dir: str, split_name: str | None =
     return log.withColumnsRenamed({"actual_churn": "label", "logged_score": "score"}).distinct()
 
 
-def model_performance_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def _judged_scores(
+    spark: SparkSession, data_dir: str, model_dir: str | None, split_name: str | None = None
+) -> tuple[DataFrame, float]:
+    """The logged scores and the serving threshold, or a published bundle's test scores and its own threshold."""
+    if not model_dir:
+        return _logged_scores(spark, data_dir, split_name), telecom.SERVING_THRESHOLD
+    bundle, split = serving_model_and_split(spark, data_dir, model_dir)
+    names = named(model_name=literal(bundle.name), split_name="'test'", label=LABEL)
+    return spread(split.test, KEY).select(*names, bundle.probability().alias("score")), bundle.threshold
+
+
+def model_performance_report(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Rescore the test rows with every stored model, and report its confusion counts and seven metrics."""
-    bundles, split = concurrently(
-        spark, lambda: stored_bundles(spark, data_dir), lambda: split_subscribers(spark, data_dir)
-    )
+
+    def load() -> dict[str, Bundle]:
+        if not model_dir:
+            return stored_bundles(spark, data_dir)
+        bundle = serving_model(spark, data_dir, model_dir)
+        return {bundle.name: bundle}
+
+    bundles, split = concurrently(spark, load, lambda: split_subscribers(spark, data_dir))
     scores = [bundle.probability().alias(name) for name, bundle in bundles.items()]
     wide = spread(split.test, KEY).select(*named(label=LABEL), *scores)
     scored = stack(wide, {name: ident(name) for name in bundles}, "model_name", "score", keep=["label"])
@@ -43,10 +63,12 @@ def model_performance_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.performance(scored, BY_MODEL, lookup("model_name", thresholds))
 
 
-def export_test_predictions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def export_test_predictions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
     """Save the serving model as a bundle, score the test rows with the reloaded copy, and export them as CSV."""
     workspace = Workspace(spark, output_dir)
-    bundle, split = stored_model_and_split(spark, data_dir)
+    bundle, split = serving_model_and_split(spark, data_dir, model_dir)
     save_bundle(workspace, bundle)
     return workspace.publish_csv("test_predictions", prediction_table(spread(split.test, KEY), load_bundle(workspace)))
 
@@ -62,25 +84,28 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def classification_report(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Per-class precision, recall and F1 of each logged candidate on its test rows, at the serving threshold."""
-    scored = _logged_scores(spark, data_dir, "test")
-    return metrics.classification_report(scored, BY_MODEL, telecom.SERVING_THRESHOLD, ("no_churn", "churn"))
+    scored, threshold = _judged_scores(spark, data_dir, model_dir, "test")
+    return metrics.classification_report(scored, BY_MODEL, threshold, telecom.CLASS_NAMES)
 
 
-def confusion_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
+def confusion_matrices(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Hits, misses and false alarms of each logged candidate on its test rows, at the serving threshold."""
-    return metrics.binary_metrics(_logged_scores(spark, data_dir, "test"), BY_MODEL, telecom.SERVING_THRESHOLD)
+    scored, threshold = _judged_scores(spark, data_dir, model_dir, "test")
+    return metrics.binary_metrics(scored, BY_MODEL, threshold)
 
 
-def roc_curve_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def roc_curve_points(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """The full ROC curve of every logged candidate, out of fold and on its test rows."""
-    return metrics.roc_curve(_logged_scores(spark, data_dir), BY_CURVE)
+    scored, _ = _judged_scores(spark, data_dir, model_dir)
+    return metrics.roc_curve(scored, BY_CURVE)
 
 
-def precision_recall_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def precision_recall_points(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """The full precision-recall curve of every logged candidate, with its running average precision."""
-    return metrics.precision_recall_curve(_logged_scores(spark, data_dir), BY_CURVE)
+    scored, _ = _judged_scores(spark, data_dir, model_dir)
+    return metrics.precision_recall_curve(scored, BY_CURVE)
 
 
 def approx_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Explaining the stored models' test predictions with Shapley values."""
+"""Explaining test predictions with Shapley values.
+
+The jobs explain the stored models or, where they take a ``model_dir``, the bundle that a training job published there.
+"""
 
 from __future__ import annotations
 
@@ -6,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast import telecom
 from holdfast.functions.sql import idents, literal, named
+from holdfast.models.bundle import Bundle
 from holdfast.operators import explanation
 from holdfast.operators.scoring import score
-from holdfast.plans.datasets import stored_model_and_split
+from holdfast.plans.datasets import serving_model_and_split, stored_model_and_split
 from holdfast.session import materialize
 from holdfast.sources.tables import spread
 from holdfast.sources.workspace import Workspace
@@ -29,8 +33,8 @@ def _attribution_table(spark: SparkSession, data_dir: str, model_name: str, outp
     )
 
 
-def _explained_test_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
-    bundle, split = stored_model_and_split(spark, data_dir)
+def _explained_test_rows(spark: SparkSession, data_dir: str, model_dir: str | None) -> tuple[DataFrame, list[str]]:
+    bundle, split = serving_model_and_split(spark, data_dir, model_dir)
     explained = explanation.explain(spread(split.test, KEY), bundle.features, bundle.explainer())
     return explained.select("feature_values", "attributions"), bundle.features.names
 
@@ -52,9 +56,11 @@ def linear_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _attribution_table(spark, data_dir, "logistic_regression", "log_odds")
 
 
-def feature_insights(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def feature_insights(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
     """Rank the serving model's features by their mean absolute influence, and export the ranking as CSV."""
-    ranking = explanation.importance(*_explained_test_rows(spark, data_dir)).selectExpr(
+    ranking = explanation.importance(*_explained_test_rows(spark, data_dir, model_dir)).selectExpr(
         "feature_name",
         "replace(feature_name, '_', ' ') AS display_name",
         "mean_abs_attribution",
@@ -65,29 +71,34 @@ def feature_insights(spark: SparkSession, data_dir: str, output_dir: str | None
     return Workspace(spark, output_dir).publish_csv("feature_insights", ranking.orderBy("rank_no"))
 
 
-def attribution_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def attribution_summary(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """The spread of the 20 strongest features' attributions, and whether high values raise or lower the risk."""
-    explained, names = _explained_test_rows(spark, data_dir)
+    explained, names = _explained_test_rows(spark, data_dir, model_dir)
     return explanation.attribution_summary(materialize(explained), names)
 
 
-def attribution_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
+def attribution_dependence(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """How the influence of the four strongest features changes with their value."""
-    explained, names = _explained_test_rows(spark, data_dir)
+    explained, names = _explained_test_rows(spark, data_dir, model_dir)
     return explanation.attribution_dependence(materialize(explained), names)
 
 
-def attribution_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def attribution_interactions(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """For each of the four strongest features, how much every other feature changes its influence."""
-    explained, names = _explained_test_rows(spark, data_dir)
+    explained, names = _explained_test_rows(spark, data_dir, model_dir)
     return explanation.attribution_interactions(materialize(explained), names)
 
 
-def confident_example_waterfalls(spark: SparkSession, data_dir: str) -> DataFrame:
+def confident_example_waterfalls(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Walk from the base value to the prediction for one confident churner and one confident stayer."""
-    bundle, split = stored_model_and_split(spark, data_dir)
+    bundle, split = serving_model_and_split(spark, data_dir, model_dir)
+    return example_waterfalls(spread(split.test, KEY), bundle)
+
+
+def example_waterfalls(test: DataFrame, bundle: Bundle) -> DataFrame:
+    """The waterfalls of the first confident churner and the first confident stayer among ``test``."""
     explainer = bundle.explainer()
-    examples = explanation.confident_examples(score(spread(split.test, KEY), bundle), KEY)
+    examples = explanation.confident_examples(score(test, bundle), KEY)
     explained = explanation.explain(examples, bundle.features, explainer)
     keep = ["example_name", KEY, "churn_probability"]
     steps = explanation.waterfall(explained, bundle.features.names, explainer.base_value, keep)

@@ -5,6 +5,7 @@ from holdfast.functions.values import finite, is_finite
 
 KEY = "row_id"
 LABEL = "churn_value"
+CLASS_NAMES = ("no_churn", "churn")
 
 ADD_ONS = (
     "online_security",

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import inspect
 import os
+from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 from typing import NamedTuple
@@ -11,19 +12,23 @@ from typing import NamedTuple
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from holdfast.cli import jobs
 from holdfast.session import build_session, small_frame
 from holdfast.sources.workspace import Workspace
 from tests.awkward_tables import write_awkward_tables
 
+JOB_PROPERTY = "holdfast.test.job"
+
 
 class JobRun(NamedTuple):
-    """What a job returned, where it wrote, and the physical plan of its result."""
+    """What a job returned, where it wrote, the physical plan of its result, and those of its earlier steps."""
 
     table: pa.Table
     workspace: Workspace
     plan: str
+    earlier_plans: list[str]
 
     @property
     def rows(self) -> pd.DataFrame:
@@ -59,14 +64,25 @@ def frame(spark):
     return build
 
 
+def _given_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytest.ExitCode.USAGE_ERROR)
+    return f"{os.environ['TEST_DATA_DIR']}/{scale}"
+
+
 @pytest.fixture(scope="session")
 def tiny_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return _given_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def small_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _given_tables("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir():
+    return _given_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -77,14 +93,38 @@ def awkward_dir(tiny_dir, tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def start(spark, awkward_dir, tmp_path_factory):
+def plans_by_job(spark):
+    """The physical plan of everything that is stored, written or collected, under the job that asked for it."""
+    plans, frames = defaultdict(list), type(spark.range(0))
+
+    def recording(action):
+        def record_then_act(self, *arguments, **options):
+            if job := spark.sparkContext.getLocalProperty(JOB_PROPERTY):
+                df = self if isinstance(self, frames) else self._df
+                plans[job].append(df._jdf.queryExecution().sparkPlan().toString())
+            return action(self, *arguments, **options)
+
+        return record_then_act
+
+    with pytest.MonkeyPatch.context() as patch:
+        for owner, names in {frames: ("checkpoint", "collect", "toArrow"), DataFrameWriter: ("parquet", "csv")}.items():
+            for name in names:
+                patch.setattr(owner, name, recording(getattr(owner, name)))
+        yield plans
+
+
+@pytest.fixture(scope="session")
+def start(spark, awkward_dir, tmp_path_factory, plans_by_job):
     """Starts a job by name, on the awkward tables unless told otherwise. A few jobs can run side by side."""
 
     def run_job(job, data_dir, workspace, options):
         if "output_dir" in inspect.signature(job).parameters:
             options["output_dir"] = workspace.root
+        spark.sparkContext.setLocalProperty(JOB_PROPERTY, workspace.root)
         result = job(spark, data_dir, **options)
-        return JobRun(result.toArrow(), workspace, result._jdf.queryExecution().executedPlan().toString())
+        earlier_plans = list(plans_by_job[workspace.root])
+        table = result.toArrow()
+        return JobRun(table, workspace, result._jdf.queryExecution().executedPlan().toString(), earlier_plans)
 
     @cache
     def start_job(name, data_dir=awkward_dir, **options):

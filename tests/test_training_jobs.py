@@ -1,14 +1,20 @@
 """The training jobs end to end: held-out accuracy, and what they save."""
 
+import inspect
 import json
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
 import pytest
 
+from holdfast import cli
+from holdfast.learning import search
 from holdfast.learning.search import Budget
 from holdfast.models.base import sigmoid
+from holdfast.plans import review, training
 from holdfast.sources.model_store import load_bundle
+from holdfast.sources.workspace import Workspace
 from tests import brute_force
 
 SMALL_BUDGET = Budget(trees=5, trials=2, tree_range=(3, 6), stump_range=(3, 6))
@@ -130,6 +136,35 @@ def test_the_winner_is_tested_explained_and_published(published):
     assert published.output("feature_importance").share.sum() == pytest.approx(1)
 
 
+@pytest.mark.parametrize("name", ["tune_hyperparameters", "train_and_publish_model"])
+def test_searches_default_to_the_full_budget(name):
+    full = Budget(trees=200, trials=50, tree_range=(100, 500), stump_range=(50, 500))
+    assert inspect.signature(cli.jobs()[name]).parameters["budget"].default == full
+    assert cli._parser().parse_args([name, "anywhere"]).budget == full
+
+
+def test_an_ensemble_winner_is_explained_by_the_best_tuned_model(spark, tiny_dir, tmp_path, monkeypatch):
+    evaluate = search.evaluate
+
+    def favour_stacking(*arguments):
+        return [replace(one, average_precision=1.0) if one.name == "stacking" else one for one in evaluate(*arguments)]
+
+    monkeypatch.setattr(search, "evaluate", favour_stacking)
+    board = training.train_and_publish_model(spark, tiny_dir, str(tmp_path), SMALL_BUDGET).toPandas()
+    workspace = Workspace(spark, str(tmp_path))
+    bundle, best_tuned = load_bundle(workspace), board.query("stage_name == 'tuned'").nsmallest(1, "rank_no")
+    predictions, attributions = (
+        pd.read_parquet(workspace.path(name)).sort_values("row_id") for name in ("predictions", "attributions")
+    )
+    assert bundle.name == "stacking" and set(attributions.model_name) == set(best_tuned.model_name)
+    output = (attributions.base_value + attributions[bundle.features.names].sum(axis=1)).to_numpy()
+    is_forest = getattr(bundle.explained_by, "kind", None) == "forest"
+    spoken = bundle.explained_by.predict(predictions[bundle.features.names].to_numpy(float).T)
+    np.testing.assert_allclose(output if is_forest else sigmoid(output), spoken)
+    again = review.explain_published_model(spark, tiny_dir, model_dir=workspace.root).toPandas()
+    np.testing.assert_allclose(again.groupby("row_id").attribution.sum() + again.base_value[0], output, atol=1e-12)
+
+
 @pytest.mark.parametrize("name", ["top_at_risk", "predict_with_drivers", "retention_call_list"])
 def test_a_published_model_can_go_into_service(run, tiny_dir, published, name):
     scored = run(name, tiny_dir, model_dir=published.workspace.root).rows
