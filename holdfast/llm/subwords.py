@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.draws import DEFAULT_SEED, random_fraction
-from holdfast.functions.sql import add_up, lookup, named, pick
+from holdfast.functions.sql import Scalar, add_up, lookup, named, pick
 from holdfast.llm.arrays import bounds_of, count_pairs, ragged, run_sums, unroll
 from holdfast.llm.corpus import texts_of
 from holdfast.llm.tasks import byte_slices, over_texts, prepare_tasks
@@ -39,6 +39,10 @@ _NO_SUBWORD = 1 << BUCKET_BITS
 # The G statistic that chance exceeds once in a thousand times, with two classes.
 _SIGNIFICANT = 10.83
 
+# When subwords are chosen, a text counts for this many uses of one at most, so no single text can get it chosen.
+_USES_PER_TEXT = 4
+_MIN_USES = _USES_PER_TEXT + 1
+
 # Listing every subword of every text takes about 200 bytes of memory per byte of text.
 _LISTING_BYTES = 256 << 10
 
@@ -53,7 +57,7 @@ class Training:
     dimensions: int = 16
     epochs: int = 150
     learning_rate: float = 0.1
-    weight_decay: float = 1e-4
+    weight_decay: float = 1e-3
     seed: int = DEFAULT_SEED
 
 
@@ -148,17 +152,23 @@ class SubwordClassifier:
         return _row_numbers(self.buckets)
 
 
-def fit_classifier(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> SubwordClassifier:
+def fit_classifier(
+    docs: DataFrame, labels: DataFrame, training: Training = Training(), background: Scalar = None
+) -> SubwordClassifier:
     """Learn the ``label`` that ``labels`` gives some ``doc_id`` values of ``docs``, from their whole texts alone.
 
     All classes weigh the same. Copies of a text with the same label count once, and rows without an id or a label
     not at all. With fewer than two classes nothing is learned: the model gives the only class, if any, probability 1.
+
+    A ``background`` label is that of whatever shows no sign of another class. No subword is chosen to speak for it,
+    so it is also what a text in an unseen language gets.
     """
     prepare_tasks(docs.sparkSession)
     classes, sample = _draw_sample(texts_of(docs), labels, training)
     sizes = dict(sample.groupBy("class_no").count().collect())
     class_sizes = np.array([sizes.get(number, 1) for number in range(len(classes))])
-    buckets, scales = _choose_subwords(sample, class_sizes, training)
+    background_no = classes.index(background) if background in classes else None
+    buckets, scales = _choose_subwords(sample, class_sizes, background_no, training)
     shares, targets = _subword_shares(sample, buckets, training)
     embeddings, output, bias = _train(shares, scales, targets, class_sizes, training)
     return SubwordClassifier(classes, training.gram_sizes, buckets, embeddings, output, bias)
@@ -175,7 +185,8 @@ def _draw_sample(texts: DataFrame, labels: DataFrame, training: Training) -> tup
     numbered = labelled.selectExpr("doc_id", "draw", f"int({class_no}) AS class_no")
     turn = F.expr(f"draw * {pick(counts.values(), 'class_no')}")
     chosen = numbered.orderBy(turn, "doc_id", "class_no").limit(training.max_documents)
-    found = texts.join(F.broadcast(chosen), "doc_id").repartition(texts.sparkSession.sparkContext.defaultParallelism, "doc_id")
+    tasks = min(texts.sparkSession.sparkContext.defaultParallelism, 1 + training.max_documents // 100)
+    found = texts.join(F.broadcast(chosen), "doc_id").repartition(tasks, "doc_id")
     return tuple(counts), materialize(found.groupBy("doc_id", "class_no").agg(*named(text="min(text)")))
 
 
@@ -185,36 +196,42 @@ def _listings(batches: Iterator[pa.RecordBatch], gram_sizes: Sequence[int]) -> I
             yield batch[part], _Bags(batch["text"][part], gram_sizes)
 
 
-def _count_presence(gram_sizes: Sequence[int], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_uses(gram_sizes: Sequence[int], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows, bags in _listings(batches, gram_sizes):
-        texts, buckets, _ = bags.listing()
-        yield pa.record_batch(list(count_pairs(buckets, rows["class_no"].to_numpy()[texts])), ["bucket", "class_no", "n"])
+        texts, buckets, counts = bags.listing()
+        counts = np.minimum(counts, _USES_PER_TEXT)
+        uses = count_pairs(buckets.repeat(counts), rows["class_no"].to_numpy()[texts].repeat(counts))
+        yield pa.record_batch(list(uses), ["bucket", "class_no", "n"])
 
 
-def _choose_subwords(sample: DataFrame, class_sizes: np.ndarray, training: Training) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets whose presence depends most on the class, by the G test, and how freely each one's vector may move.
+def _choose_subwords(
+    sample: DataFrame, class_sizes: np.ndarray, background: int | None, training: Training
+) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets whose use depends most on the class, by the G test, and how freely each one's vector may move.
 
     A text's average is mostly ordinary words, so even slight noise in their vectors would drown a few telling ones.
     Subwords that are nearly absent from some class therefore learn fastest.
     """
     if len(class_sizes) < 2:
         return np.zeros(0, np.int64), np.zeros(0)
-    presence = sample.mapInArrow(partial(_count_presence, training.gram_sizes), "bucket LONG, class_no LONG, n LONG")
+    chances = _USES_PER_TEXT * class_sizes
+    uses = sample.mapInArrow(partial(_count_uses, training.gram_sizes), "bucket LONG, class_no LONG, n LONG")
     per_class = {f"n{number}": f"sum(IF(class_no = {number}, n, 0))" for number in range(len(class_sizes))}
-    counts = presence.groupBy("bucket").agg(*named(per_class, share=f"sum(n) / {class_sizes.sum()}"))
+    counts = uses.groupBy("bucket").agg(*named(per_class, n="sum(n)", share=f"sum(n) / {chances.sum()}"))
     terms = [
         f"IF({seen} > 0, 2 * {seen} * ln({seen} / ({size} * {share})), 0)"
-        for name, size in zip(per_class, class_sizes)
+        for name, size in zip(per_class, chances)
         for seen, share in ((name, "share"), (f"({size} - {name})", "(1 - share)"))
     ]
-    ranked = counts.withColumn("g", F.expr(add_up(terms))).where("g > 1e-9").orderBy(F.desc("g"), "bucket")
-    best = np.array(ranked.select("bucket", "g", *per_class).take(training.max_subwords), float)
-    if not len(best):
-        return np.zeros(0, np.int64), np.zeros(0)
-    best = best[best[:, 1] >= min(_SIGNIFICANT, best[0, 1] / 2)]
+    frequent = counts.where(f"n >= {min(class_sizes.min(), _MIN_USES)}")
+    telling = frequent.withColumn("g", F.expr(add_up(terms))).where("g > 1e-9")
+    if background is not None:
+        telling = telling.where(f"n{background} < {chances[background]} * share")
+    ranked = telling.orderBy(F.desc("g"), "bucket").select("bucket", "g", *per_class)
+    best = np.array(ranked.take(training.max_subwords), float).reshape(-1, len(ranked.columns))
+    best = best[best[:, 1] >= min(_SIGNIFICANT, best[:, 1].max(initial=0) / 2)]
     rates = best[:, 2:] / class_sizes + 1 / class_sizes.sum()
-    scales = np.log(rates.max(axis=1) / rates.min(axis=1)) ** 3 * np.sqrt(best[:, 1])
-    return best[:, 0].astype(np.int64), scales
+    return best[:, 0].astype(np.int64), np.log(rates.max(axis=1) / rates.min(axis=1)) ** 3 * np.sqrt(best[:, 1])
 
 
 def _subword_shares(sample: DataFrame, buckets: np.ndarray, training: Training) -> tuple[np.ndarray, np.ndarray]:

@@ -16,7 +16,7 @@ HELD_OUT = "crc32(string(doc_id)) % 5 = 0"
 def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> SubwordClassifier:
     """Learn the mark ``toxic`` of ``labels`` from documents that are not held out; values but 0 and 1 are ignored."""
     known = labels.where(f"toxic IN (0, 1) AND NOT {HELD_OUT}").selectExpr("doc_id", "int(toxic) AS label")
-    return fit_classifier(docs, known, training)
+    return fit_classifier(docs, known, training, background=0)
 
 
 def toxicity_score(spark: SparkSession, model: SubwordClassifier) -> Column:
