@@ -33,9 +33,8 @@ _CACHE_ENTRIES = 1 << 18
 # Stands for the token before the first.
 _START = -1
 
-_EDITED = pa.struct(
-    {"text": pa.string(), "last_tokens": pa.list_(pa.int32()), "token_ids": pa.list_(pa.int32()), "recomputed": pa.int32()}
-)
+_IDS = pa.list_(pa.int32())
+_EDITED = pa.struct({"text": pa.string(), "last_tokens": _IDS, "token_ids": _IDS, "recomputed": pa.int32()})
 
 
 class BytePairEncoder:
@@ -117,7 +116,7 @@ class BytePairEncoder:
         return pack_numbers(f"<{len(ids)}i", *ids)
 
     def _tokens_ending_with(self, tail: bytes, byte: int) -> tuple[bytes, tuple[tuple[int, int], ...]]:
-        """After one more byte: the longest ending that can begin a token, and the tokens that end here, longest first."""
+        """After one more byte: the longest ending that can begin a token, and the tokens ending here, longest first."""
         tail += bytes([byte])
         while tail not in self._beginnings:
             tail = tail[1:]

@@ -54,7 +54,8 @@ def exact_duplicates(
     prints = settle(hashed(rows).drop("text"))
     repeated = settle(prints.groupBy("content_hash").count().where("count > 1").drop("count"))
     suspects = settle(lookup_join(prints, repeated, ["content_hash"], "row_key").select("row_key").distinct())
-    singles = shuffle_join(prints, suspects, ["row_key"], "anti").selectExpr("*", "doc_id AS keep_id", "1L AS group_size")
+    unique = shuffle_join(prints, suspects, ["row_key"], "anti")
+    singles = unique.selectExpr("*", "doc_id AS keep_id", "1L AS group_size")
 
     copies = settle(hashed(lookup_join(rows, suspects, ["row_key"], "row_key")))
     groups = copies.groupBy("content_hash", "text").agg(*named(keep_id=_KEEPERS[keep], group_size="count(*)"))

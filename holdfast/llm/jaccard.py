@@ -134,7 +134,7 @@ class _ShingledBlock:
             shortest = lengths[doc] - overlaps[doc] + 1
             matches[doc] = choose_matches(frequencies[own], shortest, sizes[doc], self.join.max_matches)
             prefixes[doc] = shortest + matches[doc] - 1
-            # Similar documents end their prefixes at different places, but mostly agree on where the common part begins.
+            # Similar documents end their prefixes at different places, but mostly agree where the common part begins.
             anchors[doc] = hashes[own][np.searchsorted(frequencies[own], frequencies[own][prefixes[doc] - 1] / 2)]
             keys[doc] = xxhash.xxh3_128_digest(hashes[own], seed=int(sizes[doc]))
         columns = [self.ids, sizes, ragged(hashes, lengths), pa.array(keys, pa.binary()), prefixes, matches, anchors]
@@ -153,9 +153,9 @@ def _classes_in_cells(profiles: DataFrame, join: JaccardJoin) -> DataFrame:
 
 
 def _tiles(classes: DataFrame, join: JaccardJoin) -> DataFrame:
-    """The pairs of cells that may hold a link, as ``one`` and ``other``; a cell with several classes pairs with itself."""
+    """The pairs of cells, ``one`` and ``other``, that may hold a link. A cell of several classes pairs with itself."""
     above, below = join.ratio
-    prefixes = classes.selectExpr("cell", "matches", "n_shingles", "explode(slice(shared, 1, prefix_length)) AS shingle")
+    prefixes = classes.selectExpr("*", "explode(slice(shared, 1, prefix_length)) AS shingle")
     limits = named(matches="min(matches)", smallest="min(n_shingles)", largest="max(n_shingles)")
     index = prefixes.groupBy("shingle", "cell").agg(*limits)
     met = shuffle_join(index.alias("a"), index.alias("b"), ["shingle"]).where(
@@ -168,7 +168,7 @@ def _tiles(classes: DataFrame, join: JaccardJoin) -> DataFrame:
 
 
 def _verify(tiles: DataFrame, classes: DataFrame, join: JaccardJoin) -> DataFrame:
-    """Per tile and linked class: the documents it ``links`` with there, and the smallest class it reaches as ``root``."""
+    """Per tile and linked class: its number of ``links`` there, and the smallest class that it reaches as ``root``."""
     wanted = tiles.selectExpr("one", "other", "explode(array_distinct(array(one, other))) AS cell")
     member = "struct(node, cell, weight, n_shingles, prefix_length, matches, shared)"
     members = shuffle_join(wanted, classes, ["cell"]).repartition("one", "other")

@@ -52,8 +52,8 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> SubwordClassifier:
 
 def domain_model(spark: SparkSession, data_dir: str) -> SubwordClassifier:
     """The domain classifier of the labelled documents: good text by its language, and all poor text as one domain."""
-    docs = read_documents(spark, data_dir)
-    labelled = shuffle_join(docs.select("doc_id", "lang"), read_labels(spark, data_dir).select("doc_id", "quality"), ["doc_id"])
+    docs, labels = read_documents(spark, data_dir), read_labels(spark, data_dir)
+    labelled = shuffle_join(docs.select("doc_id", "lang"), labels.select("doc_id", "quality"), ["doc_id"])
     domain = f"CASE quality WHEN 1 THEN lang WHEN 0 THEN {literal(LOW_QUALITY)} END"
     return fit_classifier(docs, labelled.selectExpr("doc_id", f"{domain} AS label"), DOMAIN_TRAINING)
 
@@ -68,7 +68,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut from every document the long passages that occur earlier, and list them by their original offsets."""
     removed_chars = "aggregate(removed, 0L, (total, span) -> total + span.end - span.start)"
     cleaned = remove_repeats(read_documents(spark, data_dir).select("doc_id", "text"))
-    return cleaned.selectExpr("doc_id", "size(removed) AS n_removed", f"{removed_chars} AS removed_chars", "removed", "text")
+    return cleaned.select("doc_id", *named(n_removed="size(removed)", removed_chars=removed_chars), "removed", "text")
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +95,9 @@ def encoding_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     return encode_and_verify(read_documents(spark, data_dir), tokenizer_dir).drop("token_ids")
 
 
-def document_lengths(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None, limit: int = 512) -> DataFrame:
+def document_lengths(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None, limit: int = 512
+) -> DataFrame:
     """Count the bytes and tokens of every document, and flag those with more than ``limit`` tokens."""
     counter = PieceCounter.load(spark, vocabulary_path(TOKENIZER_FILE, tokenizer_dir))
     return count_tokens(read_documents(spark, data_dir), counter).withColumn("over_limit", F.col("n_tokens") > limit)
@@ -124,7 +126,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(spans: str) -> str:
         return f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
 
-    found = find_personal_data(read_documents(spark, data_dir).select("doc_id", "text"), fit_detector(made_up_examples(spark)))
+    detector = fit_detector(made_up_examples(spark))
+    found = find_personal_data(read_documents(spark, data_dir).select("doc_id", "text"), detector)
     counts = {f"n_{kind}": f"bigint(size(filter(certain, span -> span.kind = '{kind}')))" for kind in KINDS}
     return found.selectExpr("doc_id", "spans", "filter(spans, span -> span.certain) AS certain").select(
         "doc_id", *named(counts, base_sha256=f"sha2({listed('certain')}, 256)", spans=listed("spans"))

@@ -145,7 +145,9 @@ def fit_mixture(members: DataFrame, domains: Sequence[str], targets: Targets = T
     return mixture
 
 
-def mix(docs: DataFrame, classifier: SubwordClassifier, targets: Targets = Targets(), seed: int = DEFAULT_SEED) -> DataFrame:
+def mix(
+    docs: DataFrame, classifier: SubwordClassifier, targets: Targets = Targets(), seed: int = DEFAULT_SEED
+) -> DataFrame:
     """The rows of ``docs``, unchanged, each as many times as the fitted mixture draws it.
 
     Rows that share an id are drawn together. Rows without an id cannot be drawn and are kept once.

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from holdfast.llm.corpus import readable, unpacked
 from holdfast.llm.pii_candidates import KINDS, TRIGGER, Span, candidate_spans, certain_spans, features
-from holdfast.llm.span_trees import BoostedTrees, platt_scaling, sigmoid, threshold_for
+from holdfast.llm.span_trees import BoostedTrees, platt_scaling, threshold_for
 from holdfast.llm.tasks import over_texts, prepare_tasks
+from holdfast.models.base import sigmoid
 
 SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()}))
 SPANS_DDL = "ARRAY<STRUCT<kind: STRING, start: INT, end: INT>>"
@@ -26,7 +27,8 @@ SPANS_DDL = "ARRAY<STRUCT<kind: STRING, start: INT, end: INT>>"
 _FOUND = pa.list_(pa.struct([*SPANS.value_type, ("probability", pa.float64()), ("certain", pa.bool_())]))
 _FINDINGS = pa.struct({"spans": _FOUND, "redacted": pa.string()})
 _FINDINGS_DDL = """STRUCT<
-    spans: ARRAY<STRUCT<kind: STRING, start: INT, end: INT, probability: DOUBLE, certain: BOOLEAN>>, redacted: STRING>"""
+    spans: ARRAY<STRUCT<kind: STRING, start: INT, end: INT, probability: DOUBLE, certain: BOOLEAN>>,
+    redacted: STRING>"""
 
 
 @dataclass(frozen=True)
@@ -64,7 +66,7 @@ class Detector:
         return pa.array(findings, _FINDINGS)
 
     def _select(self, text: str, judged: Iterable[tuple[Span, float]]) -> list[tuple[Span, float, bool]]:
-        """The certain spans, then accepted candidates that overlap nothing chosen, those expected to hide most first."""
+        """The certain spans, then accepted candidates that overlap nothing chosen, by falling expected length."""
         chosen, taken = [(span, 1.0, True) for span in certain_spans(text)], np.zeros(len(text), bool)
         for span, _, _ in chosen:
             taken[span.start : span.end] = True
@@ -86,7 +88,8 @@ def fit_detector(examples: DataFrame, training: DetectorTraining = DetectorTrain
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema({"draw": pa.int64(), "kind": pa.int32(), "features": pa.binary(), "right": pa.bool_()})
         for batch in batches:
-            yield pa.RecordBatch.from_pylist([row for example in batch.to_pylist() for row in _labelled(**example)], schema)
+            described = [row for example in batch.to_pylist() for row in _labelled(**example)]
+            yield pa.RecordBatch.from_pylist(described, schema)
 
     drawn = examples.select(readable().alias("text"), "spans", F.xxhash64("text").alias("draw"))
     candidates = drawn.mapInArrow(describe, "draw LONG, kind INT, features BINARY, right BOOLEAN")

@@ -97,7 +97,8 @@ def features(text: str, span: Span) -> bytes:
     groups, digits = [len(group) for group in _DIGITS.findall(value)] or [0], _digits_of(value)
     plain, cues = _ANY_DOT.sub(".", value), set(_LETTERS.findall(before.lower()))
     ending = plain.rpartition(".")[2]
-    shape = (len(value), len(digits), len(groups), groups[0], groups[-1], min(groups), max(groups), int(digits[:1] or 0))
+    first_digit = int(digits[:1] or 0)
+    shape = (len(value), len(digits), len(groups), groups[0], groups[-1], min(groups), max(groups), first_digit)
     marks = (*map(value.count, " .-:@+"), value.count("(") != value.count(")"), plain != value)
     checks = (passes_luhn(digits), span.kind == IP and _is_address(plain), len(ending) * ending.isalpha())
     context = (

@@ -18,7 +18,7 @@ from holdfast.llm.pii import SPANS, SPANS_DDL
 from holdfast.llm.pii_candidates import CARD, CUE_WORDS, KINDS, OTHER_CUE_WORDS, passes_luhn
 from holdfast.llm.tasks import prepare_tasks
 
-# In these forms # is a digit, N one from 2 to 9, O a number up to 255, H some hex digits, W a word and T a domain ending.
+# In these forms # is a digit, N one from 2 to 9, O a number up to 255, H hex digits, W a word and T a domain ending.
 _PERSONAL_FORMS = (
     ("W@W.T", "W.W##@W.W.T", "W @ W.T", "W [at] W [dot] T", "W.W(at)W(dot)T", "W at W dot T", "W[at]W.T", "Wé@Wü.T"),
     ("O.O.O.O", "O.O.O.O", "O[.]O[.]O[.]O", "O.O.O[.]O", "H:H:H:H:H:H:H:H", "2001:H::H", "fe80::H:H:H:H"),
@@ -30,8 +30,9 @@ _PERSONAL_FORMS = (
 )
 _LOOK_ALIKES = (
     *("20##-0#-1#", "1#.0#.20##", "20##-0#-2# 1#:3#:0#", "19##-20##", "1#:4#:2#", "N ### ###", "$N## ### ###.##"),
-    *("N.#######", "N#.###### N#.######", "978-#-###-#####-#", "978##########", "N######", "N#########", "1############"),
-    *("N###############", "#### #### #### ####", "#.#.#.#.#", "N##.N##.N##.N##", "v#.#.#.##", "O O O O O O", "#####-####"),
+    *("N.#######", "N#.###### N#.######", "978-#-###-#####-#", "978##########", "#####-####"),
+    *("N######", "N#########", "1############", "N###############", "#### #### #### ####"),
+    *("#.#.#.#.#", "N##.N##.N##.N##", "v#.#.#.##", "O O O O O O"),
     *("19## 19## 20## 20##", "H#######H########H", "W-########", "W at W.T", "W@#.#.#", "W @ N#.##", "(20##) N##-N##"),
 )
 # Forms that are personal after a cue word of their kind and ordinary after any other.

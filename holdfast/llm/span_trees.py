@@ -6,12 +6,9 @@ from dataclasses import dataclass
 
 import numpy as np
 
-_L2 = 1.0
-
+from holdfast.models.base import sigmoid
 
-def sigmoid(margins: np.ndarray) -> np.ndarray:
-    """Log-odds as probabilities."""
-    return 0.5 + 0.5 * np.tanh(margins / 2)
+_L2 = 1.0
 
 
 @dataclass(frozen=True)
@@ -34,12 +31,13 @@ class BoostedTrees:
             slopes, curvatures, nodes = labels - chances, chances * (1 - chances), np.ones(len(rows), np.int64)
             for width in (1 << level for level in range(depth)):
                 first_cells = (nodes - width) * levels
-                gains = np.stack([_gains(first_cells + column, slopes, curvatures, width, levels) for column in columns], 1)
-                best = gains.reshape(width, -1).argmax(axis=1)
+                gains = np.hstack([_gains(first_cells + own, slopes, curvatures, width, levels) for own in columns])
+                best = gains.argmax(axis=1)
                 features[tree, width : 2 * width], cuts[tree, width : 2 * width] = np.divmod(best, levels)
                 nodes = 2 * nodes + (rows[everyone, features[tree, nodes]] > cuts[tree, nodes])
             nodes -= 1 << depth
-            leaves[tree] = rate * np.bincount(nodes, slopes, 1 << depth) / (np.bincount(nodes, curvatures, 1 << depth) + _L2)
+            slope, curvature = (np.bincount(nodes, summed, 1 << depth) for summed in (slopes, curvatures))
+            leaves[tree] = rate * slope / (curvature + _L2)
             margins += leaves[tree, nodes]
         return cls(features, cuts, leaves)
 
@@ -56,7 +54,8 @@ class BoostedTrees:
 
 def _gains(cells: np.ndarray, slopes: np.ndarray, curvatures: np.ndarray, nodes: int, levels: int) -> np.ndarray:
     """What cutting each node after each level of one feature gains."""
-    slope, curvature = (np.bincount(cells, of, nodes * levels).reshape(nodes, levels).cumsum(1) for of in (slopes, curvatures))
+    histograms = (np.bincount(cells, summed, nodes * levels) for summed in (slopes, curvatures))
+    slope, curvature = (histogram.reshape(nodes, levels).cumsum(axis=1) for histogram in histograms)
     return slope**2 / (curvature + _L2) + (slope[:, -1:] - slope) ** 2 / (curvature[:, -1:] - curvature + _L2)
 
 

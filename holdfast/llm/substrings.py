@@ -62,7 +62,8 @@ def repeated_spans(docs: DataFrame, units: Units = Units(), rank: Column | None
     earliest = named(first="min(struct(rank, doc_id, start, end))", n="count(*)")
     repeated = occurrences.groupBy("high", "low").agg(*earliest).where("n > 1")
     firsts = settle(repeated.selectExpr("high", "low", "first.doc_id AS source_id", "first.end AS source_end"))
-    later = lookup_join(occurrences, firsts, ["high", "low"], "doc_id").where("doc_id <> source_id OR start >= source_end")
+    traced = lookup_join(occurrences, firsts, ["high", "low"], "doc_id")
+    later = traced.where("doc_id <> source_id OR start >= source_end")
     return _merged(later)
 
 

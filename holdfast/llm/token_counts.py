@@ -100,7 +100,8 @@ def count_tokens(docs: DataFrame, counter: PieceCounter, hot_documents: int = 4)
             yield from _frequencies(rows, shared.value, hot_documents)
 
     # Sorting makes a task that is run again number its rows, and tell hot pre-tokens, just as it did before.
-    numbered = texts_of(docs).sortWithinPartitions("doc_id", "text").withColumn("row_no", F.monotonically_increasing_id())
+    in_order = texts_of(docs).sortWithinPartitions("doc_id", "text")
+    numbered = in_order.withColumn("row_no", F.monotonically_increasing_id())
     uses = numbered.mapInArrow(frequencies, "row_no LONG, pre_token STRING, n LONG, doc_id LONG, n_bytes LONG")
     together = uses.repartition("pre_token", F.expr("IF(pre_token IS NULL, row_no, 0)"))
     joined = together.withColumn("pieces", over_texts(spark, counter.pieces_of, "long", "pre_token"))
@@ -111,7 +112,8 @@ def count_tokens(docs: DataFrame, counter: PieceCounter, hot_documents: int = 4)
 def _frequencies(rows: pa.RecordBatch, counter: PieceCounter, hot_documents: int) -> Iterator[pa.RecordBatch]:
     """A row per document, with the tokens of its hot pre-tokens as ``n``; then a row per other pre-token in it."""
     numbers = defaultdict(count().__next__)
-    found = [np.fromiter(map(numbers.__getitem__, counter.pre_tokens(text)), np.int32) for text in rows["text"].to_pylist()]
+    split = map(counter.pre_tokens, rows["text"].to_pylist())
+    found = [np.fromiter(map(numbers.__getitem__, own), np.int32) for own in split]
     docs, terms, times = count_pairs(np.repeat(np.arange(len(rows)), list(map(len, found))), np.concatenate(found))
     pre_tokens = pa.array(list(numbers), pa.string())
     hot = np.bincount(terms) >= hot_documents

@@ -1,7 +1,7 @@
 """Nearest neighbours by Euclidean distance, in vantage-point trees (Yianilos 1993).
 
 Vectors are dealt by id into shards of bounded size, so that even many equal vectors spread evenly, and each shard
-becomes one tree. Queries travel in blocks; a task searches one tree for one block, and the best of all trees are merged.
+becomes one tree. Queries travel in blocks: a task searches one tree for one block, and all trees' best are merged.
 """
 
 from __future__ import annotations
