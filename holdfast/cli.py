@@ -7,6 +7,7 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -46,10 +47,10 @@ JOB_MODULES = (
     uploads,
 )
 
-_OPTION_TYPES = {"int": int, "search.Budget": lambda text: Budget(**json.loads(text))}
+_OPTION_TYPES = {"int": int, "float": float, "search.Budget": lambda text: Budget(**json.loads(text))}
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """Every job by name: the public functions that take ``(spark, data_dir)`` and return a DataFrame."""
 
     def is_job(function: Callable) -> bool:
@@ -58,17 +59,17 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
     return {
         name: function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__
         if not name.startswith("_") and is_job(function)
     }
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="holdfast", description="Run a churn analytics job.")
+def _parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="holdfast", description="Run one job on the tables in a folder.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         command = commands.add_parser(name, help=job.__doc__.splitlines()[0], description=job.__doc__)
         command.add_argument("--output-dir", help="where to write; by default a new folder in spark.checkpoint.dir")
         for option, parameter in inspect.signature(job).parameters.items():
@@ -83,14 +84,14 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> None:
     """Run one job, write its result as ``results/<job>`` beside its other outputs, and show the first rows."""
-    options = vars(_parser().parse_args(arguments))
+    options = vars(_parser(modules).parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
 
     name = options.pop("job")
-    job, spark = jobs()[name], build_session()
+    job, spark = jobs(modules)[name], build_session()
     workspace = Workspace(spark, options.pop("output_dir"))
     if "output_dir" in inspect.signature(job).parameters:
         options["output_dir"] = workspace.root
