@@ -7,9 +7,11 @@ fewer of them match often enough to need verifying (Wang, Li and Feng 2012, "Can
 Large groups of similar documents never become a table of pairs:
 
 * Documents that differ only in shingles that nobody else has relate alike to all others, and form one *class*.
-* Classes that are likely to be similar share a *cell* of bounded size, and prefixes are joined cell to cell.
-* Each pair of cells that matches often enough is a *tile*. A task filters and verifies its pairs, and reports only
-  each class's number of links and one class that it is connected with.
+* Classes that are likely to be similar form a *family*, and prefixes are joined family to family.
+* In a crowded family, the classes close to its most typical one provably all link. They become a *clique*, whose
+  links are counted without comparing its members.
+* Families are cut into *cells* of bounded size, and each pair of cells that may hold a link is a *tile*. A task filters
+  and verifies its pairs, and reports only each class's number of links and one class that it is connected with.
 """
 
 from __future__ import annotations
@@ -32,7 +34,7 @@ from holdfast.llm.components import connected_components
 from holdfast.llm.corpus import settle, unpacked, with_findings
 from holdfast.llm.frequencies import Postings, map_with_frequencies
 from holdfast.llm.words import Words, span_hashes
-from holdfast.operators.joins import lookup_join, shuffle_join
+from holdfast.operators.joins import lookup_join, salted_join, shuffle_join
 
 # Verifying costs this much per shingle, where meeting one document in a prefix costs 1.
 _VERIFY_COST = 0.02
@@ -40,8 +42,16 @@ _VERIFY_COST = 0.02
 # A tile's sets are compared this many distinct shingles at a time.
 _TILE_COLUMNS = 8192
 
-_PROFILE = """
-    doc_id LONG, n_shingles LONG, shared ARRAY<LONG>, class_key BINARY, prefix_length LONG, matches LONG, anchor LONG"""
+_PROFILE = {
+    "doc_id": "LONG",
+    "n_shingles": "LONG",
+    "shared": "ARRAY<LONG>",
+    "class_key": "BINARY",
+    "prefix_length": "LONG",
+    "matches": "LONG",
+    "anchor": "LONG",
+    "commonness": "DOUBLE",
+}
 
 
 @dataclass(frozen=True)
@@ -71,15 +81,18 @@ def similar_documents(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> Dat
     shingle; a null or blank text has none and links with nothing. Shingles are compared by 64-bit hashes.
     Rows that share an id are one document, and rows without an id are left out. An empty table gives an empty one.
     """
-    profiles = map_with_frequencies(docs, partial(_ShingledBlock, join), _PROFILE)
-    classes = _classes_in_cells(profiles, join)
-    found = settle(_verify(_tiles(classes, join), classes, join))
-    outside = found.groupBy("node").agg(*named(outside_links="sum(links)"))
+    schema = ", ".join(f"{name} {kind}" for name, kind in _PROFILE.items())
+    profiles = map_with_frequencies(docs, partial(_ShingledBlock, join), schema)
+    classes = _in_cells(_in_families(_classes(profiles), join), join)
+    verified = _verify(_tiles(classes, join), classes, join)
+    proven = classes.where("is_clique").selectExpr("node", "family_weight - weight AS links", "family_root AS root")
+    found = settle(verified.unionByName(proven))
+
     above, below = join.ratio
     inside = f"IF({below} * n_shared >= {above} * (2 * n_shingles - n_shared), weight - 1, 0)"
-    verdicts = shuffle_join(classes, outside, ["node"], "left")
-    verdicts = shuffle_join(verdicts, connected_components(found.select("node", "root")), ["node"], "left").selectExpr(
-        "class_key", "coalesce(component_id, node) AS component_id", f"coalesce(outside_links, 0) + {inside} AS n_links"
+    counted = shuffle_join(classes, found.groupBy("node").agg(*named(outside="sum(links)")), ["node"], "left")
+    verdicts = shuffle_join(counted, connected_components(found.select("node", "root")), ["node"], "left").selectExpr(
+        "class_key", "coalesce(component_id, node) AS component_id", f"coalesce(outside, 0) + {inside} AS n_links"
     )
     members = profiles.select("doc_id", "n_shingles", "class_key")
     return lookup_join(members, settle(verdicts.where("n_links > 0")), ["class_key"], "doc_id", "left").selectExpr(
@@ -137,60 +150,90 @@ class _ShingledBlock:
             # Similar documents end their prefixes at different places, but mostly agree where the common part begins.
             anchors[doc] = hashes[own][np.searchsorted(frequencies[own], frequencies[own][prefixes[doc] - 1] / 2)]
             keys[doc] = xxhash.xxh3_128_digest(hashes[own], seed=int(sizes[doc]))
-        columns = [self.ids, sizes, ragged(hashes, lengths), pa.array(keys, pa.binary()), prefixes, matches, anchors]
-        return pa.table(columns, ["doc_id", "n_shingles", "shared", "class_key", "prefix_length", "matches", "anchor"])
+        commonness = np.bincount(docs, frequencies, count) / np.maximum(sizes, 1)
+        columns = [ragged(hashes, lengths), pa.array(keys, pa.binary()), prefixes, matches, anchors, commonness]
+        return pa.table([self.ids, sizes, *columns], list(_PROFILE))
 
 
-def _classes_in_cells(profiles: DataFrame, join: JaccardJoin) -> DataFrame:
-    """One row per class, named by its smallest id as ``node``. Crowded anchors are split into several cells."""
+def _classes(profiles: DataFrame) -> DataFrame:
+    """One row per class, with its smallest id as ``node`` and its number of documents as ``weight``."""
     traits = [name for name in profiles.columns if name != "doc_id"]
     classes = profiles.dropna(subset="class_key").groupBy(*traits).agg(*named(node="min(doc_id)", weight="count(*)"))
-    classes = settle(classes.selectExpr("*", "bigint(size(shared)) AS n_shared"))
+    return settle(classes.selectExpr("*", "bigint(size(shared)) AS n_shared"))
+
+
+def _prefixes(classes: DataFrame) -> DataFrame:
+    return classes.selectExpr("*", "explode(slice(shared, 1, prefix_length)) AS shingle")
+
+
+def _in_families(classes: DataFrame, join: JaccardJoin) -> DataFrame:
+    """Add each class's ``family``: that of its anchor or, if it ``is_clique``, that of the centre it is close to.
+
+    Two sets overlap at least by the sum of their overlaps with a centre, less the centre's size. A class is close if
+    it does its half of making that enough for a link.
+    """
+    crowded = settle(classes.groupBy(F.col("anchor").alias("shingle")).count().where(f"count > {join.cell_classes}"))
+    holders = lookup_join(_prefixes(classes), crowded, ["shingle"], "node")
+    typical = holders.groupBy("shingle").agg(*named(node="max_by(node, (commonness, node))"))
+    centres = shuffle_join(typical, classes, ["node"]).select(*named(anchor="shingle", centre="node", core="shared"))
+    above, below = join.ratio
+    assured = "2L * size(array_intersect(shared, core)) - size(core)"
+    is_close = f"core IS NOT NULL AND {above + below} * ({assured}) >= {2 * above} * n_shingles"
+    judged = lookup_join(classes, settle(centres), ["anchor"], "node", "left").withColumn("is_clique", F.expr(is_close))
+    return settle(judged.withColumn("family", F.expr("IF(is_clique, xxhash64(centre), anchor)")).drop("centre", "core"))
+
+
+def _in_cells(classes: DataFrame, join: JaccardJoin) -> DataFrame:
+    """Add the number of ``parts`` that each class's family is cut into, its own ``cell``, and the family's totals."""
     parts = f"ceil(greatest(count(*) / {join.cell_classes}, sum(n_shared) / {join.cell_shingles}))"
-    crowded = settle(classes.groupBy("anchor").agg(*named(parts=parts)).where("parts > 1"))
-    cell = "xxhash64(anchor, pmod(xxhash64(node), coalesce(parts, 1)))"
-    return lookup_join(classes, crowded, ["anchor"], "node", "left").withColumn("cell", F.expr(cell))
+    totals = named(parts=parts, family_size="count(*)", family_weight="sum(weight)", family_root="min(node)")
+    placed = lookup_join(classes, settle(classes.groupBy("family").agg(*totals)), ["family"], "node")
+    return settle(placed.withColumn("cell", F.expr("xxhash64(family, pmod(xxhash64(node), parts))")))
 
 
 def _tiles(classes: DataFrame, join: JaccardJoin) -> DataFrame:
-    """The pairs of cells, ``one`` and ``other``, that may hold a link. A cell of several classes pairs with itself."""
+    """The pairs of cells, ``one`` and ``other``, that may hold a link which is not yet proven."""
     above, below = join.ratio
-    prefixes = classes.selectExpr("*", "explode(slice(shared, 1, prefix_length)) AS shingle")
     limits = named(matches="min(matches)", smallest="min(n_shingles)", largest="max(n_shingles)")
-    index = prefixes.groupBy("shingle", "cell").agg(*limits)
+    index = _prefixes(classes).groupBy("shingle", "family", "parts").agg(*limits)
     met = shuffle_join(index.alias("a"), index.alias("b"), ["shingle"]).where(
-        f"a.cell < b.cell AND {below} * least(a.largest, b.largest) >= {above} * greatest(a.smallest, b.smallest)"
+        f"a.family < b.family AND {below} * least(a.largest, b.largest) >= {above} * greatest(a.smallest, b.smallest)"
+    )
+    pairs = met.groupBy(*named(one="a.family", one_parts="a.parts", other="b.family", other_parts="b.parts"))
+    across = pairs.agg(*named(enough="count(*) >= min(least(a.matches, b.matches))")).where("enough").drop("enough")
+    unproven = classes.where("node = family_root AND family_size > 1 AND NOT is_clique")
+    return settle(
+        across.union(unproven.select("family", "parts", "family", "parts"))
+        .selectExpr("*", "explode(sequence(0L, one_parts - 1)) AS part")
+        .repartition("one", "other", "part")
+        .selectExpr("*", "explode(sequence(IF(one = other, part, 0L), other_parts - 1)) AS other_part")
+        .selectExpr("xxhash64(one, part) AS one", "xxhash64(other, other_part) AS other")
     )
-    enough = named(enough="count(*) >= min(least(a.matches, b.matches))")
-    across = met.groupBy(*named(one="a.cell", other="b.cell")).agg(*enough).where("enough").drop("enough")
-    within = classes.groupBy("cell").count().where("count > 1").selectExpr("cell AS one", "cell AS other")
-    return across.unionByName(within)
 
 
 def _verify(tiles: DataFrame, classes: DataFrame, join: JaccardJoin) -> DataFrame:
     """Per tile and linked class: its number of ``links`` there, and the smallest class that it reaches as ``root``."""
-    wanted = tiles.selectExpr("one", "other", "explode(array_distinct(array(one, other))) AS cell")
-    member = "struct(node, cell, weight, n_shingles, prefix_length, matches, shared)"
-    members = shuffle_join(wanted, classes, ["cell"]).repartition("one", "other")
+    above, below = join.ratio
+    wanted = tiles.selectExpr("*", "one ^ other AS tile", "explode(array_distinct(array(one, other))) AS cell")
+    # Only classes on different sides are compared, so pairs within one cell are left to that cell's own tile.
+    member = "struct(node, IF(one = other, node, cell) AS side, weight, n_shingles, prefix_length, matches, shared)"
+    members = salted_join(wanted, classes, ["cell"], "tile").repartition("one", "other")
     gathered = members.groupBy("one", "other").agg(*named(members=f"collect_list({member})"))
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            found = [_link_tile(tile.values, *ratio) for tile in batch["members"]]
+            found = [_link_tile(tile.values, above, below) for tile in batch["members"]]
             yield pa.record_batch(list(np.concatenate(found, axis=1)), ["node", "links", "root"])
 
-    ratio = join.ratio
     return gathered.select("members").mapInArrow(verify, "node LONG, links LONG, root LONG")
 
 
 def _link_tile(members: pa.StructArray, above: int, below: int) -> np.ndarray:
     *numbers, shared = members.flatten()
-    nodes, cells, weights, sizes, prefixes, matches = (column.to_numpy() for column in numbers)
+    nodes, sides, weights, sizes, prefixes, matches = (column.to_numpy() for column in numbers)
     owners, places = unroll(shared.value_lengths().to_numpy())
     _, shingles = np.unique(shared.flatten().to_numpy(), return_inverse=True)
 
-    # Pairs within one cell belong to that cell's own tile.
-    sides = cells if (cells != cells[0]).any() else nodes
     in_prefix = places < prefixes[owners]
     matched = _overlaps(owners[in_prefix], shingles[in_prefix], len(nodes)) >= np.minimum.outer(matches, matches)
     candidates = matched & (sides[:, None] != sides)

@@ -8,7 +8,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from holdfast.llm import jobs
+from holdfast.llm import jaccard, jobs
 from holdfast.llm.jaccard import JaccardJoin, choose_matches, drop_near_duplicates, similar_documents
 from tests.llm.comparison import assert_extras_untouched, bag
 from tests.llm.made_up import edited, prose
@@ -48,6 +48,7 @@ def tangled_texts():
     "join",
     [
         JaccardJoin(),
+        JaccardJoin(cell_classes=1),
         JaccardJoin(cell_classes=3),
         JaccardJoin(max_matches=1, cell_shingles=500),
         JaccardJoin(shingle_words=2, threshold=0.9, max_matches=200),
@@ -58,6 +59,20 @@ def test_links_and_components_equal_those_of_all_pairs(corpus, join):
     assert sorted(bag(similar_documents(corpus(texts), join))) == all_pairs(texts, join)
 
 
+def test_a_crowd_of_close_copies_is_linked_without_comparing_its_pairs(corpus, monkeypatch):
+    tile_counts, verify = [], jaccard._verify
+
+    def count_then_verify(tiles, *others):
+        tile_counts.append(tiles.count())
+        return verify(tiles, *others)
+
+    monkeypatch.setattr(jaccard, "_verify", count_then_verify)
+    texts = [edited(prose("crowd", 300), copy, copy % 3) for copy in range(600)]
+    found = similar_documents(corpus(texts), JaccardJoin(cell_classes=10))
+    # Some 35 cells would make over 600 tiles.
+    assert bag(found, "component_id", "n_links") == {(0, 599): 600} and tile_counts[0] < 150
+
+
 def test_the_job_equals_all_pairs(spark, small_dir, documents):
     assert sorted(bag(jobs.near_duplicate_components(spark, small_dir))) == all_pairs(documents.text)
 
