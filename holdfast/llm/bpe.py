@@ -10,8 +10,8 @@ from __future__ import annotations
 
 import base64
 import operator
-from collections.abc import Iterator, Mapping, Sequence
-from functools import lru_cache
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import partial
 from itertools import takewhile
 from struct import pack as pack_numbers
 
@@ -27,8 +27,9 @@ from holdfast.llm.corpus import readable, unpacked
 from holdfast.llm.tasks import over_texts, prepare_tasks
 from holdfast.llm.vocabularies import SPLIT_PATTERN, read_vocabulary
 
-# Entries in each of a worker's three caches: about 150 MB together when all are full.
-_CACHE_ENTRIES = 1 << 18
+# A worker remembers this many pieces, and this many steps and pairs, before it starts afresh: about 100 MB of each.
+_MAX_PIECES = 500_000
+_MAX_STEPS = 1_500_000
 
 # Stands for the token before the first.
 _START = -1
@@ -37,6 +38,19 @@ _IDS = pa.list_(pa.int32())
 _EDITED = pa.struct({"text": pa.string(), "last_tokens": _IDS, "token_ids": _IDS, "recomputed": pa.int32()})
 
 
+class _Memo(dict):
+    """A function's results by argument. Unlike with ``functools.cache``, a hit costs no call."""
+
+    __slots__ = ("_compute",)
+
+    def __init__(self, compute: Callable) -> None:
+        self._compute = compute
+
+    def __missing__(self, key):
+        result = self[key] = self._compute(key)
+        return result
+
+
 class BytePairEncoder:
     """A vocabulary whose ranks are its token ids, and the pattern that splits texts into separately encoded pieces."""
 
@@ -46,9 +60,8 @@ class BytePairEncoder:
         self.ranks, self.pattern = dict(ranks), regex.compile(pattern)
         self.tokens = {_START: b""} | {rank: token for token, rank in ranks.items()}
         self._beginnings = {token[:length] for token in ranks for length in range(1, len(token) + 1)}
-        self._advance = lru_cache(_CACHE_ENTRIES)(self._tokens_ending_with)
-        self._may_follow = lru_cache(_CACHE_ENTRIES)(self._stay_apart)
-        self._packed_ids = lru_cache(_CACHE_ENTRIES)(self._pack_piece)
+        self._packed_ids = _Memo(self._pack_piece)
+        self._forget_steps()
 
     def __reduce__(self) -> tuple:
         return type(self), (self.ranks, self.pattern.pattern)
@@ -61,22 +74,23 @@ class BytePairEncoder:
 
     def last_tokens(self, piece: bytes, known: Sequence[int] = ()) -> list[int]:
         """The last token of the encoding of each prefix of ``piece``, continuing from those already ``known``."""
-        advance, may_follow = self._advance, self._may_follow
-        table, tail = [_START, *known], b""
+        if self._step_count > _MAX_STEPS:
+            self._forget_steps()
+        table, (after, _) = [_START, *known], self._states[b""]
         for byte in piece[: len(known)]:
-            tail, _ = advance(tail, byte)
+            after, _ = after[byte]
         for byte in piece[len(known) :]:
-            tail, candidates = advance(tail, byte)
-            for token, length in candidates:
-                if may_follow(table[-length], token):
+            after, candidates = after[byte]
+            for token, length, may_follow in candidates:
+                if may_follow[table[-length]]:
                     table.append(token)
                     break
         return table[1:]
 
     def encode_texts(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text."""
-        split = self.pattern.findall
-        packed = [b"".join(map(self._packed_ids, split(text, concurrent=False))) for text in texts.to_pylist()]
+        split, ids_of = self.pattern.findall, self._packed_ids.__getitem__
+        packed = [b"".join(map(ids_of, split(text, concurrent=False))) for text in texts.to_pylist()]
         return ragged(np.frombuffer(b"".join(packed), "<i4"), [len(ids) // 4 for ids in packed])
 
     def re_encode(self, old: str, table: Sequence[int], new: str) -> tuple[list[int], list[int], int]:
@@ -111,20 +125,36 @@ class BytePairEncoder:
         return ids[::-1]
 
     def _pack_piece(self, text: str) -> bytes:
+        if len(self._packed_ids) >= _MAX_PIECES:
+            self._packed_ids.clear()
         piece = text.encode()
         ids = self._read_back(piece, self.last_tokens(piece))
         return pack_numbers(f"<{len(ids)}i", *ids)
 
-    def _tokens_ending_with(self, tail: bytes, byte: int) -> tuple[bytes, tuple[tuple[int, int], ...]]:
-        """After one more byte: the longest ending that can begin a token, and the tokens ending here, longest first."""
+    def _forget_steps(self) -> None:
+        self._states = _Memo(self._state_at)
+        self._candidates = _Memo(lambda token: (token, len(self.tokens[token]), _Memo(partial(self._follows, token))))
+        self._step_count = 0
+
+    def _state_at(self, tail: bytes) -> tuple[_Memo, list[tuple[int, int, _Memo]]]:
+        """The states after one more byte, and the tokens that end here, longest first, with what each may follow.
+
+        ``tail`` is the longest ending of the bytes so far that can begin a token.
+        """
+        endings = (tail[start:] for start in range(len(tail)))
+        tokens = (self.ranks[ending] for ending in endings if ending in self.ranks)
+        return _Memo(partial(self._state_after, tail)), [self._candidates[token] for token in tokens]
+
+    def _state_after(self, tail: bytes, byte: int) -> tuple[_Memo, list[tuple[int, int, _Memo]]]:
+        self._step_count += 1
         tail += bytes([byte])
         while tail not in self._beginnings:
             tail = tail[1:]
-        endings = (tail[start:] for start in range(len(tail)))
-        return tail, tuple((self.ranks[ending], len(ending)) for ending in endings if ending in self.ranks)
+        return self._states[tail]
 
-    def _stay_apart(self, left: int, right: int) -> bool:
+    def _follows(self, right: int, left: int) -> bool:
         """Whether merging the bytes of two tokens, lowest rank first, ends in exactly those two."""
+        self._step_count += 1
         wanted = [self.tokens[token] for token in (left, right) if token != _START]
         parts = [bytes([byte]) for token in wanted for byte in token]
         while merges := [(self.ranks[pair], at) for at, pair in enumerate(_joined_pairs(parts)) if pair in self.ranks]:
