@@ -103,7 +103,7 @@ def document_lengths(
     return count_tokens(read_documents(spark, data_dir), counter).withColumn("over_limit", F.col("n_tokens") > limit)
 
 
-def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 10, relaxation: float = 4.0) -> DataFrame:
+def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 10, relaxation: float = 5.0) -> DataFrame:
     """Find the nearest of all embeddings for each one whose id is divisible by 100."""
     vectors = read_embeddings(spark, data_dir)
     return VantageIndex.build(vectors).search(vectors.where("vec_id % 100 = 0"), k, relaxation)
