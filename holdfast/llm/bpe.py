@@ -27,13 +27,14 @@ from holdfast.llm.corpus import readable, unpacked
 from holdfast.llm.tasks import over_texts, prepare_tasks
 from holdfast.llm.vocabularies import SPLIT_PATTERN, read_vocabulary
 
-# A worker remembers this many pieces, and this many steps and pairs, before it starts afresh: about 100 MB of each.
-_MAX_PIECES = 500_000
-_MAX_STEPS = 1_500_000
+# A worker remembers this many pieces, and this many steps and pairs, before it starts afresh: about 50 MB of each.
+_MAX_PIECES = 300_000
+_MAX_STEPS = 1_000_000
 
 # Stands for the token before the first.
 _START = -1
 
+_ROUND_TRIP = ("token_ids", "packed_ids", "decoded")
 _IDS = pa.list_(pa.int32())
 _EDITED = pa.struct({"text": pa.string(), "last_tokens": _IDS, "token_ids": _IDS, "recomputed": pa.int32()})
 
@@ -59,6 +60,7 @@ class BytePairEncoder:
             raise ValueError("a byte-level vocabulary needs a token for every byte")
         self.ranks, self.pattern = dict(ranks), regex.compile(pattern)
         self.tokens = {_START: b""} | {rank: token for token, rank in ranks.items()}
+        self._by_id = pa.array(map(self.tokens.get, range(max(self.tokens) + 1)), pa.binary())
         self._beginnings = {token[:length] for token in ranks for length in range(1, len(token) + 1)}
         self._packed_ids = _Memo(self._pack_piece)
         self._forget_steps()
@@ -93,6 +95,12 @@ class BytePairEncoder:
         packed = [b"".join(map(ids_of, split(text, concurrent=False))) for text in texts.to_pylist()]
         return ragged(np.frombuffer(b"".join(packed), "<i4"), [len(ids) // 4 for ids in packed])
 
+    def decode_lists(self, lists: pa.ListArray) -> pa.BinaryArray:
+        """The bytes of each list of ids; null if the list or one of its ids is null or unknown."""
+        ids, lengths = lists.flatten(), lists.value_lengths().fill_null(0).to_numpy()
+        known = pc.if_else(pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(self._by_id))), ids, None)
+        return pc.if_else(lists.is_valid(), pc.binary_join(ragged(self._by_id.take(known), lengths), b""), None)
+
     def re_encode(self, old: str, table: Sequence[int], new: str) -> tuple[list[int], list[int], int]:
         """The table and the ids of ``new``, given the table of ``old``, and how many entries had to be computed."""
         before, after = ([piece.encode() for piece in self.pattern.findall(text)] for text in (old, new))
@@ -183,26 +191,29 @@ def encode(docs: DataFrame, encoder: BytePairEncoder) -> DataFrame:
 def decode(encoded: DataFrame, encoder: BytePairEncoder) -> DataFrame:
     """``encoded`` with the bytes of its ``token_ids`` as ``decoded``; null if the list or an id is null or unknown."""
     prepare_tasks(encoded.sparkSession)
-    size = max(encoder.tokens) + 1
-    tokens = encoded.sparkSession.sparkContext.broadcast(pa.array(map(encoder.tokens.get, range(size)), pa.binary()))
+    shared = encoded.sparkSession.sparkContext.broadcast(encoder)
+
+    def decode_lists(lists: pa.Array) -> pa.Array:
+        return shared.value.decode_lists(lists)
 
-    def join_tokens(lists: pa.Array) -> pa.Array:
-        ids = lists.flatten()
-        known = pc.if_else(pc.and_(pc.greater_equal(ids, 0), pc.less(ids, size)), ids, None)
-        joined = pc.binary_join(ragged(tokens.value.take(known), lists.value_lengths().fill_null(0).to_numpy()), b"")
-        return pc.if_else(lists.is_valid(), joined, None)
+    return encoded.withColumn("decoded", F.arrow_udf(decode_lists, "binary")("token_ids"))
 
-    return encoded.withColumn("decoded", F.arrow_udf(join_tokens, "binary")("token_ids"))
 
+def round_trip(docs: DataFrame, encoder: BytePairEncoder) -> DataFrame:
+    """``encode`` and ``decode`` in one Python worker per task instead of two.
 
-def packed_ids(spark: SparkSession, column: str = "token_ids") -> Column:
-    """Token ids as little-endian unsigned 32-bit integers, the layout of training shards."""
-    prepare_tasks(spark)
+    ``packed_ids`` adds the ids as little-endian unsigned 32-bit integers, the layout of training shards.
+    """
+    result_type = "struct<token_ids: array<int>, packed_ids: binary, decoded: binary>"
+    trip = over_texts(docs.sparkSession, partial(_there_and_back, encoder), result_type)
+    packed = docs.select(F.struct("*").alias("doc"), trip.alias("trip"))
+    return unpacked(packed, **{name: F.col("trip")[name] for name in _ROUND_TRIP})
 
-    def to_bytes(lists: pa.Array) -> pa.Array:
-        return pack(lists.flatten().to_numpy().astype("<u4"), lists.value_lengths().fill_null(0).to_numpy())
 
-    return F.arrow_udf(to_bytes, "binary")(column)
+def _there_and_back(encoder: BytePairEncoder, texts: pa.Array) -> pa.StructArray:
+    ids = encoder.encode_texts(texts)
+    packed = pack(ids.values.to_numpy().astype("<u4"), ids.value_lengths().to_numpy())
+    return pa.StructArray.from_arrays([ids, packed, encoder.decode_lists(ids)], _ROUND_TRIP)
 
 
 def encode_edited(docs: DataFrame, new_text: Column, encoder: BytePairEncoder) -> DataFrame:

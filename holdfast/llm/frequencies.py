@@ -17,11 +17,13 @@ from pyspark.sql import DataFrame
 
 from holdfast.llm.arrays import changes, count_pairs, pack, unpack
 from holdfast.llm.corpus import settle, texts_of
-from holdfast.llm.tasks import BATCH_BYTES, prepare_tasks
+from holdfast.llm.tasks import SLICE_BYTES, prepare_tasks
 from holdfast.session import shuffle_partitions
 
-# A bucket owns the terms of this much text: a few million, so that 32 bits tell nearly all of them apart.
-_BUCKET_BYTES = 16 << 20
+_BLOCK_BYTES = 2 * SLICE_BYTES
+
+# A bucket owns the terms of this much text: a million or so, which 32 bits nearly all tell apart.
+_BUCKET_BYTES = 8 * SLICE_BYTES
 
 # What a document costs in a block besides its text.
 _ROW_BYTES = 32
@@ -51,13 +53,13 @@ class Block(Protocol):
 def map_with_frequencies(docs: DataFrame, parse: Callable[[np.ndarray, pa.Array], Block], schema: str) -> DataFrame:
     """Parse the ids and texts of every block, finish it with its terms' document frequencies, and store the rows.
 
-    A frequency is never too low and is the same in every block. About one term in a thousand shares its count with
+    A frequency is never too low and is the same in every block. Under one term in a thousand shares its count with
     another. Rows without an id take no part, and of rows that share an id only the one with the smallest text does.
     """
     spark = docs.sparkSession
     prepare_tasks(spark)
     size = docs.selectExpr(f"sum(coalesce(octet_length(text), 0) + {_ROW_BYTES}L)").first()[0] or 0
-    block_count = max(math.ceil(size / BATCH_BYTES), shuffle_partitions(spark))
+    block_count = max(math.ceil(size / _BLOCK_BYTES), shuffle_partitions(spark))
     bucket_count = max(math.ceil(size / _BUCKET_BYTES), shuffle_partitions(spark))
 
     def parsed(rows: pa.Table) -> Block:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.sql import array_of, literal, named
-from holdfast.llm import bpe
+from holdfast.llm.bpe import BytePairEncoder, round_trip
 from holdfast.llm.corpus import read_documents, read_embeddings, read_labels
 from holdfast.llm.exact import ascii_lower, exact_duplicates
 from holdfast.llm.jaccard import similar_documents
@@ -78,14 +78,12 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_and_verify(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Per row: ``doc_id``, ``n_tokens``, SHA-256 digests of the ids and of their decoded bytes, and ``token_ids``."""
-    spark = docs.sparkSession
-    encoder = bpe.BytePairEncoder.load(spark, vocabulary_path(RANK_FILE, tokenizer_dir))
-    decoded = bpe.decode(bpe.encode(docs.select("doc_id", "text"), encoder), encoder)
-    return decoded.select(
+    encoder = BytePairEncoder.load(docs.sparkSession, vocabulary_path(RANK_FILE, tokenizer_dir))
+    return round_trip(docs.select("doc_id", "text"), encoder).selectExpr(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(bpe.packed_ids(spark), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "bigint(size(token_ids)) AS n_tokens",
+        "sha2(packed_ids, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
         "token_ids",
     )
 

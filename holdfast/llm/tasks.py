@@ -16,10 +16,11 @@ from holdfast.llm.corpus import readable
 from holdfast.session import ship_package
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-
-# Tasks need some tens of bytes of working memory per byte of text that they hold at once.
 BATCH_BYTES = 4 << 20
 
+# Working on a text takes some tens of bytes of memory per byte, and a worker keeps its peak between tasks.
+SLICE_BYTES = 1 << 20
+
 
 def prepare_tasks(spark: SparkSession) -> None:
     """Make the package importable in tasks, and keep their batches small unless the session sets its own size."""
@@ -28,7 +29,7 @@ def prepare_tasks(spark: SparkSession) -> None:
         spark.conf.set(BATCH_SETTING, BATCH_BYTES)
 
 
-def byte_slices(texts: pa.Array, size: int = 2 * BATCH_BYTES) -> Iterator[slice]:
+def byte_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive ranges of whole texts, each no larger than ``size`` bytes plus its last text."""
     begins = bounds_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
     cuts = np.flatnonzero(changes(begins // size))[1:].tolist()

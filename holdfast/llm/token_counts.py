@@ -23,12 +23,15 @@ from tokenizers import Tokenizer
 from holdfast.functions.sql import named
 from holdfast.llm.arrays import count_pairs
 from holdfast.llm.corpus import texts_of
-from holdfast.llm.tasks import byte_slices, over_texts, prepare_tasks
+from holdfast.llm.tasks import BATCH_BYTES, byte_slices, over_texts, prepare_tasks
 from holdfast.llm.vocabularies import SPLIT_PATTERN, read_vocabulary
 
 # How many piece counts a worker remembers: more than the distinct pre-tokens of a shuffle partition of usual size.
 _CACHE_ENTRIES = 1 << 19
 
+# The more texts are counted together, the more of their pre-tokens are settled without a shuffle.
+_SLICE_BYTES = 2 * BATCH_BYTES
+
 # Byte-level vocabularies write the visible Latin-1 bytes as themselves and the others as U+0100 onwards.
 _INVISIBLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
 _BYTE_LETTERS = {byte: 0x100 + number for number, byte in enumerate(_INVISIBLE_BYTES)}
@@ -96,8 +99,9 @@ def count_tokens(docs: DataFrame, counter: PieceCounter, hot_documents: int = 4)
     shared = spark.sparkContext.broadcast(counter)
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in (batch[part] for batch in filter(len, batches) for part in byte_slices(batch["text"])):
-            yield from _frequencies(rows, shared.value, hot_documents)
+        for batch in filter(len, batches):
+            for part in byte_slices(batch["text"], _SLICE_BYTES):
+                yield from _frequencies(batch[part], shared.value, hot_documents)
 
     # Sorting makes a task that is run again number its rows, and tell hot pre-tokens, just as it did before.
     in_order = texts_of(docs).sortWithinPartitions("doc_id", "text")
