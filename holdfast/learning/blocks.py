@@ -13,6 +13,7 @@ from __future__ import annotations
 import gc
 import math
 import pickle
+import zlib
 from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from copy import deepcopy
 from dataclasses import dataclass, replace
@@ -200,13 +201,14 @@ class Blocks:
                 step, memos = deepcopy(steps[number]), [{} for _ in blocks.value]
                 while not step.done:
                     step.apply(step.decide(reduce(step.merge, map(step.measure, blocks.value, memos))))
-                yield _parcel(number, step)
+                # Deep trees are large but repetitive.
+                yield _parcel(number, zlib.compress(pickle.dumps(step), level=1))
 
         try:
             finished = spark.range(tasks, numPartitions=tasks).mapInArrow(train, _PARCEL).toArrow()
         finally:
             blocks.destroy()
-        return list(_contents(finished.sort_by("number").to_batches()))
+        return [pickle.loads(zlib.decompress(step)) for step in _contents(finished.sort_by("number").to_batches())]
 
     def _merge(self, sums: DataFrame, steps: Sequence[Step], lane: str, then: Callable[[Step, Any], Any]) -> DataFrame:
         """Merge the measurements of each model and lane, and pass on what ``then`` makes of the total."""

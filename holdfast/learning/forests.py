@@ -244,7 +244,9 @@ class _RandomCutGrove(_Grove):
         """Per candidate and node: first the negated minimum and the maximum, then the class counts on either side."""
         block, slots, cells, rows = self._visits(block, memo)
         value_starts = len(block.label) * self.candidates.T.astype(np.intp, order="C")
-        by_candidate = (block.values.take(value_start[slots] + cells, mode="clip") for value_start in value_starts)
+        # An unpickled array has its own copy of the float type, for which ``ufunc.at`` is many times slower.
+        flat = block.values.view(np.float64)
+        by_candidate = (flat.take(value_start[slots] + cells, mode="clip") for value_start in value_starts)
         if self.cuts is None:
             extremes = np.full((self.candidate_count, 2, len(self.nodes)), -np.inf)
             for (below, above), values in zip(extremes, by_candidate):

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +15,7 @@ from holdfast.models.bundle import Bundle
 from holdfast.models.features import FeatureSet
 from holdfast.operators.cleaning import cast_integers, coerce_numeric, fill_constant
 from holdfast.operators.splitting import Split, stratified_split
-from holdfast.session import concurrently
+from holdfast.session import concurrently, materialize
 from holdfast.sources.model_store import load_bundle, stored_bundles, stored_features
 from holdfast.sources.tables import read_table, spread
 from holdfast.sources.workspace import Workspace
@@ -87,6 +87,10 @@ class ModelInput:
         )
         return cls(split, features.fit_scaler(split.train))
 
+    def stored(self) -> ModelInput:
+        """The same input with its split written once, for jobs that would else scan and hash the rows many times."""
+        return replace(self, split=replace(self.split, rows=materialize(spread(self.split.rows, KEY))))
+
     @property
     def rows(self) -> DataFrame:
         """Key, ``split_name``, label and scaled features of all rows."""

@@ -39,7 +39,7 @@ def fit_and_save(
     threshold: float = metrics.DEFAULT_THRESHOLD,
 ) -> tuple[Bundle, ModelInput]:
     """Fit a learner on the train rows and publish it as a bundle, which is returned with its input."""
-    prepared = model_input(spark, data_dir)
+    prepared = model_input(spark, data_dir).stored()
     with prepared.training_set(folds) as data:
         model = fit(data, learner)
     notes = {"settings": asdict(learner)}
@@ -147,7 +147,7 @@ def out_of_fold_baselines(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, trees: int = TREES
 ) -> DataFrame:
     """Give every train row a probability from each of seven model families, fitted without that row's fold."""
-    with model_input(spark, data_dir).training_set(search.FOLDS) as data:
+    with model_input(spark, data_dir).stored().training_set(search.FOLDS) as data:
         scores = cross_validate(data, search.baselines(trees))
     probabilities = scores.selectExpr(
         "model_name",
@@ -168,7 +168,7 @@ def tune_hyperparameters(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, budget: search.Budget = search.Budget()
 ) -> DataFrame:
     """Search the settings of the three best model families for the highest out-of-fold average precision."""
-    with model_input(spark, data_dir).training_set(search.FOLDS) as data:
+    with model_input(spark, data_dir).stored().training_set(search.FOLDS) as data:
         trials = search.tune(data, search.evaluate(data, search.baselines(budget.trees)), budget)
     best = search.best_trials(trials)
     workspace = Workspace(spark, output_dir)
@@ -203,7 +203,7 @@ def train_and_publish_model(
     The winner and its threshold are chosen out of fold, so the test rows are looked at exactly once.
     """
     workspace = Workspace(spark, output_dir)
-    prepared = model_input(spark, data_dir)
+    prepared = model_input(spark, data_dir).stored()
     families, combinations = search.baselines(budget.trees), search.ensembles(budget.trees)
     with prepared.training_set(search.FOLDS, nested=True) as data:
         untuned = search.evaluate(data, families | combinations)

@@ -46,12 +46,12 @@ def test_one_file_with_quoted_line_breaks_is_read_by_many_tasks(spark, tmp_path,
     rows = [(number, notes[number % 5], notes[number // 5 % 5]) for number in range(100)]
     with open(tmp_path / "export.csv", "w", newline="", encoding="utf-8-sig") as file:
         csv.writer(file, lineterminator=line_end).writerows([("id", "note", "two\nlines"), *rows])
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", 1000)
-    assert session.read.text(str(tmp_path)).rdd.getNumPartitions() > 100
+    small_splits = spark.newSession()
+    small_splits.conf.set("spark.sql.files.maxPartitionBytes", 1000)
+    assert small_splits.read.text(str(tmp_path)).rdd.getNumPartitions() > 100
     schema = StructType.fromDDL("id INT, note STRING, other STRING")
-    found = read_csv(session, str(tmp_path), schema, {"other": "two\nlines"}).selectExpr("*", "spark_partition_id()")
-    found = sorted(found.collect())
+    loaded = read_csv(small_splits, str(tmp_path), schema, {"other": "two\nlines"})
+    found = sorted(loaded.selectExpr("*", "spark_partition_id()").collect())
     assert [row[:3] for row in found] == rows and len({row[3] for row in found}) > 4
 
 
