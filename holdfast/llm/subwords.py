@@ -242,13 +242,17 @@ def _subword_shares(sample: DataFrame, buckets: np.ndarray, training: Training)
         for rows, bags in _listings(batches, training.gram_sizes):
             texts, found, counts = bags.listing()
             known = columns[found] >= 0
-            shares = np.zeros((len(rows), len(buckets)), np.float32)
-            shares[texts[known], columns[found[known]]] = counts[known] / bags.sizes()[texts[known]]
-            yield rows.drop_columns("text").append_column("shares", ragged(shares.ravel(), [len(buckets)] * len(rows)))
+            texts, lengths = texts[known], np.bincount(texts[known], minlength=len(rows))
+            places = ragged(columns[found[known]].astype(np.int32), lengths)
+            values = ragged((counts[known] / bags.sizes()[texts]).astype(np.float32), lengths)
+            yield rows.drop_columns("text").append_column("places", places).append_column("values", values)
 
-    table = sample.mapInArrow(count, "doc_id LONG, class_no INT, shares ARRAY<FLOAT>").toArrow()
+    table = sample.mapInArrow(count, "doc_id LONG, class_no INT, places ARRAY<INT>, values ARRAY<FLOAT>").toArrow()
     table = table.sort_by([("doc_id", "ascending"), ("class_no", "ascending")])
-    return pc.list_flatten(table["shares"]).to_numpy().reshape(len(table), len(buckets)), table["class_no"].to_numpy()
+    shares = np.zeros((len(table), len(buckets)), np.float32)
+    for row, places, values in zip(shares, table["places"], table["values"]):
+        row[places.values.to_numpy()] = values.values.to_numpy()
+    return shares, table["class_no"].to_numpy()
 
 
 def _train(
