@@ -57,7 +57,7 @@ class Training:
     dimensions: int = 16
     epochs: int = 150
     learning_rate: float = 0.1
-    weight_decay: float = 1e-3
+    l2_penalty: float = 0.3
     seed: int = DEFAULT_SEED
 
 
@@ -273,14 +273,14 @@ def _train(
     inputs /= typical_length
     wanted = np.eye(classes, dtype=np.float32)[targets]
     weights = (1 / (classes * class_sizes)).astype(np.float32)[targets, None]
-    layers = (embeddings, output, bias)
+    layers, decay = (embeddings, output, bias), training.l2_penalty / len(targets)
     velocities, peaks = [np.zeros_like(layer) for layer in layers], np.zeros(len(layers))
     for epoch in range(1, training.epochs + 1):
         averages = inputs @ embeddings
         errors = (_softmax(averages @ output + bias) - wanted) * weights
         gradients = (
-            inputs.T @ errors @ output.T + training.weight_decay * embeddings,
-            averages.T @ errors + training.weight_decay * output,
+            inputs.T @ errors @ output.T + decay * embeddings,
+            averages.T @ errors + decay * output,
             errors.sum(axis=0),
         )
         peaks = 0.99 * peaks + 0.01 * np.array([np.abs(gradient).max() for gradient in gradients]) ** 2
