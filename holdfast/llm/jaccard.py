@@ -56,10 +56,15 @@ _PROFILE = {
 
 @dataclass(frozen=True)
 class JaccardJoin:
-    """What links two documents: ``shingle_words`` and ``threshold``. The other settings change only the cost."""
+    """What links two documents: ``shingle_words`` and ``threshold``. The other settings change no component.
+
+    Without ``count_links``, documents that link with one centre are not also compared with each other. A crowd of
+    loose copies then costs as much as it has members, rather than pairs.
+    """
 
     shingle_words: int = 5
     threshold: float = 0.75
+    count_links: bool = True
     max_matches: int = 16
     cell_classes: int = 256
     cell_shingles: int = 250_000
@@ -95,14 +100,15 @@ def similar_documents(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> Dat
         "class_key", "coalesce(component_id, node) AS component_id", f"coalesce(outside, 0) + {inside} AS n_links"
     )
     members = profiles.select("doc_id", "n_shingles", "class_key")
-    return lookup_join(members, settle(verdicts.where("n_links > 0")), ["class_key"], "doc_id", "left").selectExpr(
-        "doc_id", "n_shingles", "coalesce(component_id, doc_id) AS component_id", "coalesce(n_links, 0) AS n_links"
-    )
+    linked = lookup_join(members, settle(verdicts.where("n_links > 0")), ["class_key"], "doc_id", "left")
+    counts = ["coalesce(n_links, 0) AS n_links"] if join.count_links else []
+    return linked.selectExpr("doc_id", "n_shingles", "coalesce(component_id, doc_id) AS component_id", *counts)
 
 
 def drop_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
     """The rows of ``docs`` whose id is the smallest of its component, and those without an id, unchanged."""
-    surplus = similar_documents(docs, join).where("component_id <> doc_id").select("doc_id", "component_id")
+    components = similar_documents(docs, replace(join, count_links=False))
+    surplus = components.where("component_id <> doc_id").select("doc_id", "component_id")
     return unpacked(with_findings(docs, surplus).where("component_id IS NULL"))
 
 
@@ -170,17 +176,21 @@ def _in_families(classes: DataFrame, join: JaccardJoin) -> DataFrame:
     """Add each class's ``family``: that of its anchor or, if it ``is_clique``, that of the centre it is close to.
 
     Two sets overlap at least by the sum of their overlaps with a centre, less the centre's size. A class is close if
-    it does its half of making that enough for a link.
+    it does its half of making that enough for a link or, if links are not counted, if it links with the centre.
     """
     crowded = settle(classes.groupBy(F.col("anchor").alias("shingle")).count().where(f"count > {join.cell_classes}"))
     holders = lookup_join(_prefixes(classes), crowded, ["shingle"], "node")
     typical = holders.groupBy("shingle").agg(*named(node="max_by(node, (commonness, node))"))
-    centres = shuffle_join(typical, classes, ["node"]).select(*named(anchor="shingle", centre="node", core="shared"))
+    centres = shuffle_join(typical, classes, ["node"]).select(
+        *named(anchor="shingle", centre="node", centre_size="n_shingles", core="shared")
+    )
     above, below = join.ratio
-    assured = "2L * size(array_intersect(shared, core)) - size(core)"
-    is_close = f"core IS NOT NULL AND {above + below} * ({assured}) >= {2 * above} * n_shingles"
+    overlap = "bigint(size(array_intersect(shared, core)))"
+    links_with_all = f"{above + below} * (2 * {overlap} - size(core)) >= {2 * above} * n_shingles"
+    links_with_centre = f"{above + below} * {overlap} >= {above} * (n_shingles + centre_size)"
+    is_close = f"core IS NOT NULL AND {links_with_all if join.count_links else links_with_centre}"
     judged = lookup_join(classes, settle(centres), ["anchor"], "node", "left").withColumn("is_clique", F.expr(is_close))
-    return settle(judged.withColumn("family", F.expr("IF(is_clique, xxhash64(centre), anchor)")).drop("centre", "core"))
+    return settle(judged.selectExpr(*classes.columns, "is_clique", "IF(is_clique, xxhash64(centre), anchor) AS family"))
 
 
 def _in_cells(classes: DataFrame, join: JaccardJoin) -> DataFrame:

@@ -59,7 +59,15 @@ def test_links_and_components_equal_those_of_all_pairs(corpus, join):
     assert sorted(bag(similar_documents(corpus(texts), join))) == all_pairs(texts, join)
 
 
-def test_a_crowd_of_close_copies_is_linked_without_comparing_its_pairs(corpus, monkeypatch):
+@pytest.mark.parametrize("cell_classes", [1, 8])
+def test_components_are_the_same_without_counting_links(corpus, cell_classes):
+    texts = tangled_texts()
+    found = similar_documents(corpus(texts), JaccardJoin(count_links=False, cell_classes=cell_classes))
+    assert sorted(bag(found)) == [row[:3] for row in all_pairs(texts)]
+
+
+@pytest.mark.parametrize(("count_links", "edits", "expected"), [(True, 3, (0, 599)), (False, 9, (0,))])
+def test_a_crowd_of_copies_is_linked_without_comparing_its_pairs(corpus, monkeypatch, count_links, edits, expected):
     tile_counts, verify = [], jaccard._verify
 
     def count_then_verify(tiles, *others):
@@ -67,10 +75,10 @@ def test_a_crowd_of_close_copies_is_linked_without_comparing_its_pairs(corpus, m
         return verify(tiles, *others)
 
     monkeypatch.setattr(jaccard, "_verify", count_then_verify)
-    texts = [edited(prose("crowd", 300), copy, copy % 3) for copy in range(600)]
-    found = similar_documents(corpus(texts), JaccardJoin(cell_classes=10))
-    # Some 35 cells would make over 600 tiles.
-    assert bag(found, "component_id", "n_links") == {(0, 599): 600} and tile_counts[0] < 150
+    texts = [edited(prose("crowd", 300), copy, copy % edits) for copy in range(600)]
+    found = similar_documents(corpus(texts), JaccardJoin(count_links=count_links, cell_classes=10))
+    # The 35 or more cells would make over 600 tiles.
+    assert bag(found.drop("doc_id", "n_shingles")) == {expected: 600} and tile_counts[0] < 150
 
 
 def test_the_job_equals_all_pairs(spark, small_dir, documents):
