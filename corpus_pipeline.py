@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``docs`` is what the stage before it kept and ``sf_dir`` is the folder
 of the ``documents`` and ``labels`` tables that the classifiers learn from. All stages but the last return the columns
-of ``documents`` and drop any others. An empty table passes through every stage as an empty one.
+of ``documents`` and drop any others. An empty table passes through every stage as an empty one, and texts of
+any length are processed whole.
 
 Run it with ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR``.
 """

@@ -183,7 +183,8 @@ def encode(docs: DataFrame, encoder: BytePairEncoder) -> DataFrame:
     """``docs`` with the ``token_ids`` of each whole text, row by row and without a shuffle.
 
     A null or empty text has no tokens, and the strings of special tokens are ordinary text. Ids play no part, so
-    repeated rows and rows without an id are encoded like any other.
+    repeated rows and rows without an id are encoded like any other. Time grows in proportion to a text's length, even
+    within one huge word. Other columns pass through, but for one called ``token_ids``. An empty table stays empty.
     """
     return docs.withColumn("token_ids", over_texts(docs.sparkSession, encoder.encode_texts, "array<int>"))
 

@@ -38,7 +38,7 @@ def exact_duplicates(
     and compared, so a hash collision, even a deliberate one, never merges two texts.
 
     Repeated rows each count and get the same result. A row without an id counts too, but is kept only if no equal
-    text has an id. An empty table gives an empty one.
+    text has an id. Texts of any length are compared whole, other columns are ignored, and an empty table stays empty.
     """
     if keep not in _KEEPERS:
         raise ValueError(f"keep must be one of {', '.join(_KEEPERS)}")

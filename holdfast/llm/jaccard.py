@@ -85,6 +85,7 @@ def similar_documents(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> Dat
     Words are separated by ASCII white space, with A to Z in lower case. A text with fewer words than a shingle is one
     shingle; a null or blank text has none and links with nothing. Shingles are compared by 64-bit hashes.
     Rows that share an id are one document, and rows without an id are left out. An empty table gives an empty one.
+    Texts of any length count whole, a pair exactly on the threshold links, and other columns are ignored.
     """
     schema = ", ".join(f"{name} {kind}" for name, kind in _PROFILE.items())
     profiles = map_with_frequencies(docs, partial(_ShingledBlock, join), schema)

@@ -150,7 +150,9 @@ def mix(
 ) -> DataFrame:
     """The rows of ``docs``, unchanged, each as many times as the fitted mixture draws it.
 
-    Rows that share an id are drawn together. Rows without an id cannot be drawn and are kept once.
+    Rows that share an id are drawn together. Rows without an id cannot be drawn and are kept once. A null or
+    empty text adds no tokens, a long one counts whole, and null sources form one source. All columns pass through,
+    and an empty table stays empty.
     """
     members = memberships(docs, classifier)
     drawn = fit_mixture(members, classifier.classes, targets).draw(members, seed)

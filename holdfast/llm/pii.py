@@ -111,7 +111,8 @@ def find_personal_data(docs: DataFrame, detector: Detector) -> DataFrame:
 
     A span has its ``kind``, its ``start`` and exclusive ``end`` in code points, a ``probability``, and whether it is
     ``certain``. Spans are sorted by start and then by kind. A null text is empty. Rows are handled one by one and
-    without a shuffle, so repeated rows and rows without an id are searched like any other.
+    without a shuffle, so repeated rows and rows without an id are searched like any other, and a text of any length
+    whole. Other columns pass through, but for those named like the two results. An empty table stays empty.
     """
     found = over_texts(docs.sparkSession, detector.find, _FINDINGS_DDL)
     return unpacked(

@@ -70,7 +70,8 @@ def repeated_spans(docs: DataFrame, units: Units = Units(), rank: Column | None
 def remove_repeats(docs: DataFrame, units: Units = Units(), rank: Column | None = None) -> DataFrame:
     """Every row of ``docs``, with its ``repeated_spans`` cut out of ``text`` and listed in ``removed``.
 
-    A null text stays null, and a full copy becomes empty. Rows without an id are returned unchanged.
+    A null text stays null, and a full copy becomes empty. Rows without an id are returned unchanged. Texts of any
+    length are searched whole. Other columns pass through, but for one called ``removed``. An empty table stays empty.
     """
     listed = named(spans="sort_array(collect_list(struct(start, end, source_id)))")
     spans = repeated_spans(docs, units, rank).groupBy("doc_id").agg(*listed)

@@ -67,7 +67,8 @@ def drop_template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) ->
     """Every row of ``docs``, with its ``template_lines`` taken out of ``text`` and numbered in ``dropped_lines``.
 
     A null text stays null, and one that is all boilerplate becomes empty. Rows that share an id lose the same lines;
-    rows without an id lose none.
+    rows without an id lose none. Lines and texts of any length are parsed whole. Other columns pass through, but for
+    one called ``dropped_lines``. An empty table stays empty.
     """
     numbers = template_lines(docs, tree).groupBy("doc_id").agg(*named(dropped="sort_array(collect_list(line_no))"))
     # The outer lambda only names the split text, so that it is not split again for every line.

@@ -92,7 +92,8 @@ def count_tokens(docs: DataFrame, counter: PieceCounter, hot_documents: int = 4)
     place and joined there to all its uses. A pre-token found in ``hot_documents`` documents of one batch would be a
     hot key; the task that finds it joins and sums it on the spot instead. That setting changes no count.
 
-    A null text is empty. Repeated rows and rows without an id each get their own count.
+    A null text is empty. Repeated rows and rows without an id each get their own count. Texts of any length count
+    whole, other columns are ignored, and an empty table gives an empty one.
     """
     spark = docs.sparkSession
     prepare_tasks(spark)

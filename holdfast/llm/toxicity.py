@@ -28,11 +28,12 @@ def score_toxicity(docs: DataFrame, model: SubwordClassifier) -> DataFrame:
     """``docs`` with a ``score``.
 
     Every row is scored by its text alone, so repeated rows and rows without an id are scored like any other.
-    A null text scores as the empty one: as a text without any telling subword.
+    A null text scores as the empty one: as a text without any telling subword. A text of any length is averaged whole.
+    Other columns pass through, but for one called ``score``. An empty table gives an empty one.
     """
     return docs.withColumn("score", toxicity_score(docs.sparkSession, model))
 
 
 def drop_toxic(docs: DataFrame, model: SubwordClassifier, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows of ``docs`` that score below ``threshold``, unchanged."""
+    """The rows of ``docs`` that score below ``threshold``, unchanged. A score equal to it goes."""
     return docs.where(toxicity_score(docs.sparkSession, model) < threshold)

@@ -48,7 +48,7 @@ class VantageIndex:
         """Index every usable row of ``vectors``, which has a ``vec_id`` and an ``embedding``.
 
         Rows without an id take no part, nor do vectors that are null, empty or zero or hold a null or non-finite
-        component. Repeated rows count once.
+        component. Repeated rows count once, and other columns are ignored. An empty index finds nothing.
         """
         dealt, shards = _deal(vectors, "shard", shard_values)
         schema = "width INT, shard LONG, ids BINARY, vectors BINARY, shells BINARY"
