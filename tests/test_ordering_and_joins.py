@@ -49,7 +49,7 @@ def test_exact_quantiles_interpolate(frame, skewed):
     np.testing.assert_allclose(found.set_index("the group").sort_index(), expected, atol=1e-12)
 
 
-@pytest.mark.parametrize("limit", [joins.BROADCAST_BYTES, 0], ids=["broadcast", "salted"])
+@pytest.mark.parametrize("limit", [None, 0], ids=["broadcast", "salted"])
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_lookup_join_keeps_every_match(frame, skewed, how, limit):
     table = pd.DataFrame({"the group": ["hot", "hot", "small-1", "unused"], "tag": [1, 2, 3, 4]})
