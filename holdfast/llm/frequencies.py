@@ -1,15 +1,19 @@
 """Telling each document how many documents of the whole corpus share each of its terms.
 
 A row per term would shuffle several times the corpus and send every use of a common term to one task. Instead,
-documents are dealt into blocks of a few megabytes. Each block sends its distinct terms, four bytes each and already
-counted, to the buckets that own them, and gets the corpus totals back in the same order.
+documents are dealt into blocks of a few megabytes. Each block sends its distinct terms, packed and already counted,
+to the buckets that own them, and gets the corpus totals back in the same order.
+
+In a large corpus a block would have only a term or two for each bucket, and the bucket of a common term would hear
+from every block. The terms then go by way of relays, which add up the counts of some blocks before they ask in turn.
+So no group grows with the corpus, and the totals are the same by either route.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
-from typing import Protocol
+from collections.abc import Callable, Sequence
+from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +24,9 @@ from holdfast.llm.corpus import settle, texts_of
 from holdfast.llm.tasks import SLICE_BYTES, prepare_tasks
 from holdfast.session import shuffle_partitions
 
+# How many groups one group may ask. This many buckets serve 128 GB of text directly, and 2 PB by way of one relay.
+FAN_OUT = 1 << 14
+
 _BLOCK_BYTES = 2 * SLICE_BYTES
 
 # A bucket owns the terms of this much text: a million or so, which 32 bits nearly all tell apart.
@@ -28,6 +35,9 @@ _BUCKET_BYTES = 8 * SLICE_BYTES
 # What a document costs in a block besides its text.
 _ROW_BYTES = 32
 
+_QUESTIONS = "sender LONG, receiver LONG, terms BINARY, counts BINARY"
+_ANSWERS = "sender LONG, receiver LONG, counts BINARY"
+
 
 class Postings:
     """The terms of a block, from the document number and the 64-bit hash of each occurrence.
@@ -50,7 +60,9 @@ class Block(Protocol):
         """The block's result, given the number of documents in the corpus that hold each of ``postings.hashes``."""
 
 
-def map_with_frequencies(docs: DataFrame, parse: Callable[[np.ndarray, pa.Array], Block], schema: str) -> DataFrame:
+def map_with_frequencies(
+    docs: DataFrame, parse: Callable[[np.ndarray, pa.Array], Block], schema: str, fan_out: int = FAN_OUT
+) -> DataFrame:
     """Parse the ids and texts of every block, finish it with its terms' document frequencies, and store the rows.
 
     A frequency is never too low and is the same in every block. Under one term in a thousand shares its count with
@@ -60,7 +72,7 @@ def map_with_frequencies(docs: DataFrame, parse: Callable[[np.ndarray, pa.Array]
     prepare_tasks(spark)
     size = docs.selectExpr(f"sum(coalesce(octet_length(text), 0) + {_ROW_BYTES}L)").first()[0] or 0
     block_count = max(math.ceil(size / _BLOCK_BYTES), shuffle_partitions(spark))
-    bucket_count = max(math.ceil(size / _BUCKET_BYTES), shuffle_partitions(spark))
+    hops = _route(max(math.ceil(size / _BUCKET_BYTES), shuffle_partitions(spark)), fan_out)
 
     def parsed(rows: pa.Table) -> Block:
         rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
@@ -69,30 +81,88 @@ def map_with_frequencies(docs: DataFrame, parse: Callable[[np.ndarray, pa.Array]
 
     def ask(rows: pa.Table) -> pa.Table:
         postings = parsed(rows).postings
-        buckets, lengths = np.unique((postings.hashes >> 32) * bucket_count >> 32, return_counts=True)
+        return hops[0].questions(rows["block"][0].as_py(), postings.hashes, np.bincount(postings.terms))
+
+    def finish(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        return parsed(rows).finish(_totals(answers))
+
+    dealt = texts_of(docs).dropna(subset="doc_id").selectExpr(f"pmod(xxhash64(doc_id), {block_count}) AS block", "*")
+    blocks = dealt.repartition("block").groupBy("block")
+    answers = _answer(blocks.applyInArrow(ask, _QUESTIONS), hops)
+    return settle(blocks.cogroup(answers.groupBy("sender")).applyInArrow(finish, schema))
+
+
+class _Hop(NamedTuple):
+    """One step towards the buckets: the hashes are cut into ``ranges``, and each range has ``lanes`` receivers."""
+
+    ranges: int
+    lanes: int
+
+    @property
+    def term_type(self) -> type:
+        """Relays need whole hashes to pass them on; a bucket needs only the half that did not choose it."""
+        return np.uint64 if self.lanes > 1 else np.uint32
+
+    def questions(self, sender: int, hashes: np.ndarray, counts: np.ndarray) -> pa.Table:
+        """A row for each receiver of some of the sorted ``hashes``."""
+        ranges, lengths = np.unique((hashes >> 32) * self.ranges >> 32, return_counts=True)
         return pa.table(
             {
-                "bucket": buckets.astype(np.int64),
-                "block": pa.repeat(rows["block"][0], len(buckets)),
-                "terms": pack(postings.hashes.astype(np.uint32), lengths),
-                "counts": pack(np.bincount(postings.terms).astype(np.uint32), lengths),
+                "sender": np.full(len(ranges), sender),
+                "receiver": ranges.astype(np.int64) * self.lanes + sender % self.lanes,
+                "terms": pack(hashes.astype(self.term_type), lengths),
+                "counts": _pack_counts(counts, lengths),
             }
         )
 
-    def finish(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        frequencies, _ = unpack(answers.sort_by("bucket")["counts"], np.uint32)
-        return parsed(rows).finish(frequencies.astype(np.int64))
 
-    dealt = texts_of(docs).dropna(subset="doc_id").selectExpr(f"pmod(xxhash64(doc_id), {block_count}) AS block", "*")
-    blocks = dealt.repartition("block").groupBy("block")
-    questions = blocks.applyInArrow(ask, "bucket LONG, block LONG, terms BINARY, counts BINARY")
-    answers = questions.groupBy("bucket").applyInArrow(_answer, "bucket LONG, block LONG, counts BINARY")
-    return settle(blocks.cogroup(answers.groupBy("block")).applyInArrow(finish, schema))
+class _Received:
+    """The questions to one receiver, with their distinct ``terms`` and the summed ``counts`` of each."""
+
+    def __init__(self, questions: pa.Table, hop: _Hop) -> None:
+        asked, self._lengths = unpack(questions["terms"], hop.term_type)
+        self.terms, self._places = np.unique(asked, return_inverse=True)
+        self.counts = np.bincount(self._places, unpack(questions["counts"], np.uint32)[0])
+        self._parties = questions.select(["sender", "receiver"])
+
+    def reply(self, totals: np.ndarray) -> pa.Table:
+        """The answer to each question, given a total for each of the ``terms``."""
+        return self._parties.append_column("counts", _pack_counts(totals[self._places], self._lengths))
+
+
+def _route(buckets: int, fan_out: int) -> list[_Hop]:
+    """The fewest hops that reach this many buckets."""
+    hops = max(math.ceil(math.log(buckets, fan_out)), 1)
+    width = math.ceil(buckets ** (1 / hops))
+    return [_Hop(width**number, width ** (hops - number)) for number in range(1, hops + 1)]
+
+
+def _answer(questions: DataFrame, hops: Sequence[_Hop]) -> DataFrame:
+    """The corpus totals for the questions of the first of the ``hops``."""
+    hop, *later = hops
+
+    def add_up(rows: pa.Table) -> pa.Table:
+        received = _Received(rows, hop)
+        return received.reply(received.counts)
+
+    def pass_on(rows: pa.Table) -> pa.Table:
+        received = _Received(rows, hop)
+        return later[0].questions(rows["receiver"][0].as_py(), received.terms, received.counts)
+
+    def pass_back(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        return _Received(rows, hop).reply(_totals(answers))
+
+    receivers = questions.repartition("receiver").groupBy("receiver")
+    if not later:
+        return receivers.applyInArrow(add_up, _ANSWERS)
+    answers = _answer(receivers.applyInArrow(pass_on, _QUESTIONS), later)
+    return receivers.cogroup(answers.groupBy("sender")).applyInArrow(pass_back, _ANSWERS)
+
+
+def _pack_counts(counts: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    return pack(np.minimum(counts, np.iinfo(np.uint32).max).astype(np.uint32), lengths)
 
 
-def _answer(questions: pa.Table) -> pa.Table:
-    terms, lengths = unpack(questions["terms"], np.uint32)
-    counts, _ = unpack(questions["counts"], np.uint32)
-    _, places = np.unique(terms, return_inverse=True)
-    totals = np.minimum(np.bincount(places, counts), np.iinfo(np.uint32).max).astype(np.uint32)
-    return questions.select(["bucket", "block"]).append_column("counts", pack(totals[places], lengths))
+def _totals(answers: pa.Table) -> np.ndarray:
+    """The answers to one sender, in the order of its terms."""
+    return unpack(answers.sort_by("receiver")["counts"], np.uint32)[0].astype(np.int64)

@@ -6,12 +6,13 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from holdfast.llm.arrays import unroll
 from holdfast.llm.components import connected_components
-from holdfast.llm.frequencies import Postings, map_with_frequencies
+from holdfast.llm.frequencies import FAN_OUT, Postings, map_with_frequencies
 from holdfast.llm.tasks import byte_slices
 from holdfast.llm.words import Words, span_hashes
 
@@ -41,7 +42,8 @@ def test_slices_cover_all_texts_whole():
     assert [texts[part].to_pylist() for part in byte_slices(texts, 5)] == [["aaaa", None, "bb"], ["c" * 30], ["d"]]
 
 
-def test_every_block_learns_the_frequencies_of_the_whole_corpus(corpus):
+@pytest.mark.parametrize("fan_out", [FAN_OUT, 3, 2], ids=["direct", "one relay", "two relays"])
+def test_every_block_learns_the_frequencies_of_the_whole_corpus(corpus, fan_out):
     class WordBlock:
         def __init__(self, ids, texts):
             self.words = Words(texts)
@@ -53,7 +55,7 @@ def test_every_block_learns_the_frequencies_of_the_whole_corpus(corpus):
 
     draw = random.Random(0)
     texts = [" ".join(f"w{int(draw.paretovariate(0.4))}" for _ in range(30)) for _ in range(300)]
-    found = map_with_frequencies(corpus(texts), WordBlock, "word STRING, n LONG").distinct().collect()
+    found = map_with_frequencies(corpus(texts), WordBlock, "word STRING, n LONG", fan_out).distinct().collect()
     assert sorted(map(tuple, found)) == sorted(Counter(word for text in texts for word in set(text.split())).items())
 
 
