@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.sql import named
-from holdfast.llm.corpus import settle
 from holdfast.operators.joins import lookup_join, salted_join, shuffle_join
+from holdfast.session import materialize
 
 _KEEPERS = {"smallest": "min(doc_id)", "largest": "max(doc_id)"}
 
@@ -51,13 +51,13 @@ def exact_duplicates(
         digests = {"content_hash": content_hash(F.col("text")), "text_sha256": F.sha2("text", 256)}
         return some.withColumn("text", normal).withColumns(digests)
 
-    prints = settle(hashed(rows).drop("text"))
-    repeated = settle(prints.groupBy("content_hash").count().where("count > 1").drop("count"))
-    suspects = settle(lookup_join(prints, repeated, ["content_hash"], "row_key").select("row_key").distinct())
+    prints = materialize(hashed(rows).drop("text"))
+    repeated = materialize(prints.groupBy("content_hash").count().where("count > 1").drop("count"))
+    suspects = materialize(lookup_join(prints, repeated, ["content_hash"], "row_key").select("row_key").distinct())
     unique = shuffle_join(prints, suspects, ["row_key"], "anti")
     singles = unique.selectExpr("*", "doc_id AS keep_id", "1L AS group_size")
 
-    copies = settle(hashed(lookup_join(rows, suspects, ["row_key"], "row_key")))
+    copies = materialize(hashed(lookup_join(rows, suspects, ["row_key"], "row_key")))
     groups = copies.groupBy("content_hash", "text").agg(*named(keep_id=_KEEPERS[keep], group_size="count(*)"))
     confirmed = salted_join(copies, groups, ["content_hash", "text"], "row_key").drop("text")
     return singles.unionByName(confirmed).selectExpr(
