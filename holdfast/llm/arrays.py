@@ -39,6 +39,11 @@ def count_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.n
     return distinct >> 32, distinct & 0xFFFFFFFF, np.diff(starts, append=len(keys))
 
 
+def code_points(text: str) -> np.ndarray:
+    """The number of each character."""
+    return np.frombuffer(text.encode("utf-32-le"), "<u4")
+
+
 def ragged(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:
     """The runs as an Arrow list column."""
     return pa.ListArray.from_arrays(pa.array(bounds_of(lengths), pa.int32()), values)

@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 
 from holdfast.llm.arrays import pack, ragged
 from holdfast.llm.corpus import readable, unpacked
+from holdfast.llm.pre_tokens import SPLIT_PATTERN
 from holdfast.llm.tasks import over_texts, prepare_tasks
-from holdfast.llm.vocabularies import SPLIT_PATTERN, read_vocabulary
+from holdfast.llm.vocabularies import read_vocabulary
 
 # A worker remembers this many pieces, and this many steps and pairs, before it starts afresh: about 50 MB of each.
 _MAX_PIECES = 300_000

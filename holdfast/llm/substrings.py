@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.sql import named
 from holdfast.llm.arrays import changes, count_pairs, ragged, unroll
 from holdfast.llm.corpus import settle, texts_of, unpacked, with_findings
-from holdfast.llm.tasks import byte_slices, prepare_tasks
+from holdfast.llm.tasks import prepare_tasks, sliced_rows
 from holdfast.llm.words import Words, span_hashes
 from holdfast.operators.joins import lookup_join
 
@@ -97,7 +97,7 @@ def _merged(spans: DataFrame) -> DataFrame:
 
 def _hash_units(units: Units, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per document, the two halves of each unit's 128-bit digest, and its offsets with the white space after it."""
-    for rows in (batch[part] for batch in batches for part in byte_slices(batch["text"])):
+    for rows in sliced_rows(batches):
         words, hashes = Words(rows["text"]), Words(pc.utf8_lower(rows["text"])).hashes
         ranges = np.concatenate([_whole_units(words, units), _winnowed_runs(words, hashes, units)], axis=1)
         firsts, lasts, _ = count_pairs(*ranges)

@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.draws import DEFAULT_SEED, random_fraction
 from holdfast.functions.sql import Scalar, add_up, lookup, named, pick
-from holdfast.llm.arrays import bounds_of, count_pairs, ragged, run_sums, unroll
+from holdfast.llm.arrays import bounds_of, code_points, count_pairs, ragged, run_sums, unroll
 from holdfast.llm.corpus import texts_of
-from holdfast.llm.tasks import byte_slices, over_texts, prepare_tasks
+from holdfast.llm.tasks import over_texts, prepare_tasks, sliced_rows
 from holdfast.operators.joins import shuffle_join
 from holdfast.session import collect_bounded, materialize
 
@@ -71,8 +71,7 @@ class _Bags:
         marked = pc.binary_join_element_wise("<", pc.utf8_trim(pc.utf8_lower(encoded.dictionary), _TRIMMED), ">", "")
         self.lengths = pc.utf8_length(marked).to_numpy().astype(np.int64)
         self.gram_sizes = gram_sizes
-        joined = pc.binary_join(ragged(marked, [len(marked)]), "")[0].as_py()
-        self._characters = np.frombuffer(joined.encode("utf-32-le"), "<u4")
+        self._characters = code_points(pc.binary_join(ragged(marked, [len(marked)]), "")[0].as_py())
 
     def grams(self) -> Iterator[np.ndarray]:
         """Per n-gram size, the bucket of the n-gram that begins at each character of the distinct words."""
@@ -191,9 +190,7 @@ def _draw_sample(texts: DataFrame, labels: DataFrame, training: Training) -> tup
 
 
 def _listings(batches: Iterator[pa.RecordBatch], gram_sizes: Sequence[int]) -> Iterator[tuple[pa.RecordBatch, _Bags]]:
-    for batch in batches:
-        for part in byte_slices(batch["text"], _LISTING_BYTES):
-            yield batch[part], _Bags(batch["text"][part], gram_sizes)
+    return ((rows, _Bags(rows["text"], gram_sizes)) for rows in sliced_rows(batches, _LISTING_BYTES))
 
 
 def _count_uses(gram_sizes: Sequence[int], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

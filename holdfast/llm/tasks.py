@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -36,6 +36,11 @@ def byte_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise([0, *cuts, len(texts)]))
 
 
+def sliced_rows(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The rows of all batches, in the ``byte_slices`` of their ``text``."""
+    return (batch[part] for batch in filter(len, batches) for part in byte_slices(batch["text"], size))
+
+
 def over_texts(
     spark: SparkSession, compute: Callable[[pa.Array], pa.Array], result_type: str, column: str = "text"
 ) -> Column:

@@ -1,48 +1,59 @@
 """Counting the tokens of documents without encoding them.
 
 A byte-level BPE tokenizer encodes each pre-token on its own, so a document's length is the sum, over its distinct
-pre-tokens, of their frequency times their number of pieces. A corpus has far fewer distinct pre-tokens than tokens.
+pre-tokens, of their frequency times their number of pieces. A corpus has far fewer distinct pre-tokens than tokens,
+and the pieces of each are counted just once.
 """
 
 from __future__ import annotations
 
 import json
-from collections import defaultdict
+import re
 from collections.abc import Iterator
-from functools import lru_cache
-from itertools import count
+from functools import cached_property
+from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import Model
 
-from holdfast.functions.sql import named
+from holdfast.functions.sql import is_in, named
 from holdfast.llm.arrays import count_pairs
-from holdfast.llm.corpus import texts_of
-from holdfast.llm.tasks import BATCH_BYTES, byte_slices, over_texts, prepare_tasks
-from holdfast.llm.vocabularies import SPLIT_PATTERN, read_vocabulary
+from holdfast.llm.corpus import settle, texts_of
+from holdfast.llm.pre_tokens import split_texts
+from holdfast.llm.tasks import BATCH_BYTES, over_texts, prepare_tasks, sliced_rows
+from holdfast.llm.vocabularies import read_vocabulary
+from holdfast.operators.joins import shuffle_join
 
-# How many piece counts a worker remembers: more than the distinct pre-tokens of a shuffle partition of usual size.
-_CACHE_ENTRIES = 1 << 19
-
-# The more texts are counted together, the more of their pre-tokens are settled without a shuffle.
-_SLICE_BYTES = 2 * BATCH_BYTES
+# How much of the table of piece counts is broadcast at most: about half a million pre-tokens.
+COMMON_BYTES = 8 << 20
 
 # Byte-level vocabularies write the visible Latin-1 bytes as themselves and the others as U+0100 onwards.
 _INVISIBLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
 _BYTE_LETTERS = {byte: 0x100 + number for number, byte in enumerate(_INVISIBLE_BYTES)}
 
-_FREQUENCIES = pa.schema(
-    {"row_no": pa.int64(), "pre_token": pa.string(), "n": pa.int64(), "doc_id": pa.int64(), "n_bytes": pa.int64()}
+_USES = pa.schema(
+    {"doc_id": pa.int64(), "text_hash": pa.int64(), "pre_token": pa.string(), "n": pa.int64(), "n_bytes": pa.int64()}
 )
 
 
+class _Frequencies(NamedTuple):
+    """Text ``docs[i]`` has ``pre_tokens[terms[i]]`` so many ``times[i]``; ``specials`` counts its special tokens."""
+
+    pre_tokens: pa.Array
+    docs: np.ndarray
+    terms: np.ndarray
+    times: np.ndarray
+    specials: np.ndarray
+
+
 class PieceCounter:
-    """The pre-tokens of a text and the number of pieces in each, for a byte-level BPE ``tokenizer.json``."""
+    """The pre-tokens of texts and the number of pieces in each, for a byte-level BPE ``tokenizer.json``."""
 
     def __init__(self, definition: str) -> None:
         self._definition, settings = definition, json.loads(definition)
@@ -51,84 +62,94 @@ class PieceCounter:
         fussy = any(token["single_word"] or token["lstrip"] or token["rstrip"] for token in added)
         if not plain or splitter["add_prefix_space"] or fussy:
             raise ValueError("only byte-level tokenizers that neither normalise nor strip or add spaces are supported")
-        self._model = Tokenizer.from_str(definition).model
-        self._specials = {token["content"] for token in added}
-        longest_first = map(regex.escape, sorted(self._specials, key=len, reverse=True))
-        self._at_specials = regex.compile(f"({'|'.join(longest_first) or '(?!)'})")
-        self._pattern = regex.compile(SPLIT_PATTERN)
-        self.pieces = lru_cache(_CACHE_ENTRIES)(self._count_pieces)
-
-    def __reduce__(self) -> tuple:
-        return type(self), (self._definition,)
+        longest_first = sorted((token["content"] for token in added), key=len, reverse=True)
+        self._any_special = "|".join(map(re.escape, longest_first)) or r"[^\s\S]"
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> PieceCounter:
         """Read a tokenizer's JSON file."""
         return cls(read_vocabulary(spark, path).decode())
 
-    def pre_tokens(self, text: str) -> list[str]:
-        """The pre-tokens of ``text`` in no particular order. The string of a special token is one of its own."""
-        parts = self._at_specials.split(text)
-        found = parts[1::2]
-        for part in parts[::2]:
-            found += self._pattern.findall(part, concurrent=False)
-        return found
+    def frequencies(self, texts: pa.Array) -> _Frequencies:
+        """How often each text has each pre-token. The strings of special tokens are taken out first."""
+        parts = pc.split_pattern_regex(texts, self._any_special)
+        split = split_texts(parts.flatten())
+        encoded = split.flatten().dictionary_encode()
+        owners = parts.value_parent_indices().to_numpy().repeat(split.value_lengths().to_numpy())
+        pairs = count_pairs(owners, encoded.indices.to_numpy())
+        return _Frequencies(encoded.dictionary, *pairs, parts.value_lengths().to_numpy() - 1)
 
     def pieces_of(self, pre_tokens: pa.Array) -> pa.Array:
         """The number of pieces in each pre-token."""
-        distinct = pre_tokens.dictionary_encode()
-        return pa.array(map(self.pieces, distinct.dictionary.to_pylist()), pa.int64()).take(distinct.indices)
-
-    def _count_pieces(self, pre_token: str) -> int:
-        if pre_token in self._specials:
-            return 1
-        return len(self._model.tokenize(pre_token.encode().decode("latin-1").translate(_BYTE_LETTERS)))
+        spelled = (raw.decode("latin-1").translate(_BYTE_LETTERS) for raw in pre_tokens.cast(pa.binary()).to_pylist())
+        return pa.array(map(len, map(self._model.tokenize, spelled)), pa.int32())
 
+    @cached_property
+    def _model(self) -> Model:
+        return Tokenizer.from_str(self._definition).model
 
-def count_tokens(docs: DataFrame, counter: PieceCounter, hot_documents: int = 4) -> DataFrame:
-    """Per row of ``docs``: its ``doc_id``, and the ``n_bytes`` and ``n_tokens`` of its whole text.
-
-    The documents' pre-token frequencies are partitioned by pre-token, so that each distinct one is counted in one
-    place and joined there to all its uses. A pre-token found in ``hot_documents`` documents of one batch would be a
-    hot key; the task that finds it joins and sums it on the spot instead. That setting changes no count.
 
-    A null text is empty. Repeated rows and rows without an id each get their own count. Texts of any length count
-    whole, other columns are ignored, and an empty table gives an empty one.
-    """
+def piece_counts(docs: DataFrame, counter: PieceCounter) -> DataFrame:
+    """Each distinct ``pre_token`` of the texts, the number of rows that have it as ``n_rows``, and its ``pieces``."""
     spark = docs.sparkSession
     prepare_tasks(spark)
     shared = spark.sparkContext.broadcast(counter)
 
-    def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            for part in byte_slices(batch["text"], _SLICE_BYTES):
-                yield from _frequencies(batch[part], shared.value, hot_documents)
-
-    # Sorting makes a task that is run again number its rows, and tell hot pre-tokens, just as it did before.
-    in_order = texts_of(docs).sortWithinPartitions("doc_id", "text")
-    numbered = in_order.withColumn("row_no", F.monotonically_increasing_id())
-    uses = numbered.mapInArrow(frequencies, "row_no LONG, pre_token STRING, n LONG, doc_id LONG, n_bytes LONG")
-    together = uses.repartition("pre_token", F.expr("IF(pre_token IS NULL, row_no, 0)"))
-    joined = together.withColumn("pieces", over_texts(spark, counter.pieces_of, "long", "pre_token"))
-    totals = named(doc_id="max(doc_id)", n_bytes="max(n_bytes)", n_tokens="sum(IF(pre_token IS NULL, n, n * pieces))")
-    return joined.groupBy("row_no").agg(*totals).drop("row_no")
-
-
-def _frequencies(rows: pa.RecordBatch, counter: PieceCounter, hot_documents: int) -> Iterator[pa.RecordBatch]:
-    """A row per document, with the tokens of its hot pre-tokens as ``n``; then a row per other pre-token in it."""
-    numbers = defaultdict(count().__next__)
-    split = map(counter.pre_tokens, rows["text"].to_pylist())
-    found = [np.fromiter(map(numbers.__getitem__, own), np.int32) for own in split]
-    docs, terms, times = count_pairs(np.repeat(np.arange(len(rows)), list(map(len, found))), np.concatenate(found))
-    pre_tokens = pa.array(list(numbers), pa.string())
-    hot = np.bincount(terms) >= hot_documents
-    pieces = np.zeros(len(hot), np.int64)
-    pieces[hot] = counter.pieces_of(pre_tokens.filter(hot)).to_numpy()
-    settled = np.bincount(docs, times * pieces[terms], len(rows)).astype(np.int64)
-    sizes = pc.binary_length(rows["text"])
-    yield pa.record_batch([rows["row_no"], pa.nulls(len(rows)), settled, rows["doc_id"], sizes], schema=_FREQUENCIES)
-
-    cold = ~hot[terms]
-    blank = pa.nulls(np.count_nonzero(cold))
-    uses = [rows["row_no"].take(docs[cold]), pre_tokens.take(terms[cold]), times[cold], blank, blank]
-    yield pa.record_batch(uses, schema=_FREQUENCIES)
+    def list_pre_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in sliced_rows(batches, BATCH_BYTES):
+            found = shared.value.frequencies(rows["text"])
+            yield pa.record_batch({"pre_token": found.pre_tokens, "n_rows": np.bincount(found.terms)})
+
+    listed = texts_of(docs).select("text").mapInArrow(list_pre_tokens, "pre_token STRING, n_rows LONG")
+    distinct = listed.groupBy("pre_token").agg(*named(n_rows="sum(n_rows)"))
+    return settle(distinct.withColumn("pieces", over_texts(spark, counter.pieces_of, "int", "pre_token")))
+
+
+def count_tokens(docs: DataFrame, counter: PieceCounter, common_bytes: int = COMMON_BYTES) -> DataFrame:
+    """Per row of ``docs``: its ``doc_id``, and the ``n_bytes`` and ``n_tokens`` of its whole text.
+
+    The documents' pre-token frequencies are joined to ``piece_counts``. Common pre-tokens would be the hot keys and
+    most of the rows of that join, so up to ``common_bytes`` of them are broadcast, and joined and summed where the
+    texts are read. Only the other pre-tokens are shuffled. That setting changes no count.
+
+    A null text is empty, and the string of a special token is one token. Repeated rows and rows without an id each get
+    their own count. Texts of any length count whole, other columns are ignored, and an empty table gives an empty one.
+    """
+    table = piece_counts(docs, counter)
+    shared = docs.sparkSession.sparkContext.broadcast((counter, _commonest(table, common_bytes)))
+
+    def list_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in sliced_rows(batches, BATCH_BYTES):
+            yield from _uses(rows, *shared.value)
+
+    texts = texts_of(docs).withColumn("text_hash", F.xxhash64("text"))
+    uses = texts.mapInArrow(list_uses, "doc_id LONG, text_hash LONG, pre_token STRING, n LONG, n_bytes LONG")
+    # A document's own row must match nothing, yet not meet all others in one task. No pre-token mixes marks and digits.
+    salted = uses.withColumn("pre_token", F.expr("coalesce(pre_token, '#' || hash(doc_id, text_hash))"))
+    joined = shuffle_join(salted, table, ["pre_token"], "left")
+    totals = named(copies="count(n_bytes)", n_bytes="max(n_bytes)", n="sum(n * coalesce(pieces, 1))")
+    counted = joined.groupBy("doc_id", "text_hash").agg(*totals)
+    repeated = counted.withColumn("copy", F.expr("explode(sequence(1, copies))"))
+    return repeated.selectExpr("doc_id", "n_bytes", "n DIV copies AS n_tokens")
+
+
+def _commonest(table: DataFrame, limit: int) -> pa.Table:
+    """The pre-tokens that save the most shuffled rows for their size, with their pieces: ``limit`` bytes at most."""
+    size = "(octet_length(pre_token) + 8L)"
+    graded = table.withColumn("grade", F.expr(f"floor(8 * log2(n_rows / {size}))"))
+    sizes = dict(sorted(graded.groupBy("grade").agg(F.expr(f"sum({size})")).collect(), reverse=True))
+    fitting = [grade for grade, so_far in zip(sizes, accumulate(sizes.values())) if so_far <= limit]
+    return graded.where(is_in("grade", fitting)).select("pre_token", "pieces").toArrow().combine_chunks()
+
+
+def _uses(rows: pa.RecordBatch, counter: PieceCounter, common: pa.Table) -> Iterator[pa.RecordBatch]:
+    """A row per document, with its special tokens and common pieces as ``n``; then a row per other pre-token in it."""
+    pre_tokens, docs, terms, times, specials = counter.frequencies(rows["text"])
+    pieces = common["pieces"].take(pc.index_in(pre_tokens, common["pre_token"])).fill_null(0).to_numpy()[terms]
+    summed = specials + np.bincount(docs, times * pieces, len(rows)).astype(np.int64)
+    keys = rows.select(["doc_id", "text_hash"])
+    yield pa.record_batch([*keys.columns, pa.nulls(len(rows)), summed, pc.binary_length(rows["text"])], schema=_USES)
+
+    rare = np.flatnonzero(pieces == 0)
+    others = [*keys.take(docs[rare]).columns, pre_tokens.take(terms[rare]), times[rare], pa.nulls(len(rare))]
+    yield pa.record_batch(others, schema=_USES)

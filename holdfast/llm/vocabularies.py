@@ -9,10 +9,6 @@ from pyspark.sql import SparkSession
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
-# How byte-level BPE vocabularies split a text into pre-tokens: contractions, letters, digits, other marks, spaces.
-# What is a letter or a digit follows the Unicode version of the installed ``regex`` package.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
     """The path of a file in ``folder``, or else in the one that ``TOKENIZER_DIR`` names."""

@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -14,8 +15,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from holdfast.llm import bpe, jobs
-from holdfast.llm.token_counts import PieceCounter, count_tokens
-from holdfast.llm.vocabularies import SPLIT_PATTERN, vocabulary_path
+from holdfast.llm.pre_tokens import SPLIT_PATTERN, split_texts
+from holdfast.llm.token_counts import PieceCounter, count_tokens, piece_counts
+from holdfast.llm.vocabularies import vocabulary_path
 from tests.llm.comparison import assert_extras_untouched, bag, by_id
 from tests.llm.made_up import ODD_TEXTS
 
@@ -109,9 +111,21 @@ def test_encoding_odd_rows(odd, empty, encoder):
     assert bpe.decode(bpe.encode(empty, encoder), encoder).collect() == []
 
 
-@pytest.mark.parametrize("hot_documents", [1, 2, 1000])
-def test_counts_equal_the_librarys_wherever_the_pieces_are_counted(corpus, counter, peer_count, hot_documents):
-    found = by_id(count_tokens(corpus(HARD_TEXTS * 3).coalesce(2), counter, hot_documents))
+@settings(database=None, deadline=None, max_examples=500)
+@given(st.lists(st.text("'strevmld 1.\n\xa0é٣\0") | st.text() | st.sampled_from(HARD_TEXTS), max_size=5))
+def test_texts_split_as_the_pattern_splits_each_of_them(texts):
+    found = split_texts(pa.array(["skipped", *texts])[1:])
+    assert found.to_pylist() == [regex.findall(SPLIT_PATTERN, text) for text in texts]
+
+
+def test_each_distinct_pre_token_is_counted_once(corpus, counter, peer_count):
+    table = piece_counts(corpus(["a zqxj zqxj<|endoftext|>a", None, "b zqxj"]).repartition(3), counter)
+    assert sorted(bag(table).elements()) == [(" zqxj", 2, peer_count(" zqxj")), ("a", 1, 1), ("b", 1, 1)]
+
+
+@pytest.mark.parametrize("common_bytes", [0, 200, 1 << 20])
+def test_counts_equal_the_librarys_however_much_is_broadcast(corpus, counter, peer_count, common_bytes):
+    found = by_id(count_tokens(corpus(HARD_TEXTS * 3).coalesce(2), counter, common_bytes))
     assert found.n_tokens.tolist() == list(map(peer_count, HARD_TEXTS * 3))
 
 
