@@ -1,7 +1,10 @@
-"""Nearest neighbours by Euclidean distance, in vantage-point trees (Yianilos 1993).
+"""Nearest neighbours by Euclidean distance, in a vantage-point tree per shard.
 
-Vectors are dealt by id into shards of bounded size, so that even many equal vectors spread evenly, and each shard
-becomes one tree. Queries travel in blocks: a task searches one tree for one block, and all trees' best are merged.
+A few levels of vantage points, fitted on a sample, divide space into regions. Each region's vectors are dealt by id
+into shards of bounded size, so that even many equal vectors spread evenly, and each shard becomes one tree.
+
+A query first searches one shard of its own region, which tells it how far it need look. It then visits only the
+regions within that radius. Queries travel in blocks: a task searches one tree for one block of them.
 """
 
 from __future__ import annotations
@@ -14,74 +17,100 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from holdfast.functions.sql import named
+from holdfast.functions.draws import random_fraction
+from holdfast.functions.sql import literal, named, pick
 from holdfast.llm.corpus import settle
 from holdfast.llm.tasks import prepare_tasks
+from holdfast.llm.vantage_tree import Regions, Search, Tree
 from holdfast.operators.joins import shuffle_join
 from holdfast.operators.ordering import top_per_group
 from holdfast.session import shuffle_partitions
 
 EXACT = 1.0
 
-# How many vector components a shard and a block of queries hold: 4 MB and 1 MB.
+# How many vector components a shard, a block of queries and the sample hold: 4 MB, 4 MB and at most 32 MB.
 SHARD_VALUES = 1 << 19
-BLOCK_VALUES = 1 << 17
-
-_LEAF_ROWS = 32
+BLOCK_VALUES = 1 << 19
+SAMPLE_VALUES = 1 << 22
 
-# Bounds are widened by this share, so that rounding never prunes a neighbour or a tie.
-_SLACK = 1e-9
-
-_NOBODY = np.iinfo(np.int64).max
+_SAMPLE_ROWS_PER_REGION = 16
+_MAX_REGIONS = 4096
 
 
 @dataclass(frozen=True)
 class VantageIndex:
-    """One row per tree in ``trees``, which can be stored like any table, and the number of ``shards``."""
+    """The ``regions``, the number of ``shards`` in each, and a table with a row for each shard's tree."""
 
+    regions: Regions
+    shards: list[int]
     trees: DataFrame
-    shards: int
 
     @classmethod
-    def build(cls, vectors: DataFrame, shard_values: int = SHARD_VALUES) -> VantageIndex:
+    def build(
+        cls, vectors: DataFrame, shard_values: int = SHARD_VALUES, sample_values: int = SAMPLE_VALUES
+    ) -> VantageIndex:
         """Index every usable row of ``vectors``, which has a ``vec_id`` and an ``embedding``.
 
+        Only the borders of the regions come from a sample, of at most ``sample_values`` components.
+
         Rows without an id take no part, nor do vectors that are null, empty or zero or hold a null or non-finite
-        component. Repeated rows count once, and other columns are ignored. An empty index finds nothing.
+        component. Repeated rows count once, but different vectors under one id each count. Other columns are ignored,
+        and an empty index finds nothing.
         """
-        dealt, shards = _deal(vectors, "shard", shard_values)
-        schema = "width INT, shard LONG, ids BINARY, vectors BINARY, shells BINARY"
-        return cls(settle(dealt.groupBy("width", "shard").applyInArrow(_grow, schema)), shards)
+        usable = _usable(vectors)
+        regions = _fit_regions(usable, shard_values, sample_values)
+        dealt, shards = _deal(_routed(usable, regions), regions, "shard", shard_values)
+        schema = "width INT, region LONG, shard INT, ids BINARY, vectors BINARY, shells BINARY"
+        return cls(regions, shards, settle(dealt.groupBy("width", "region", "shard").applyInArrow(_grow, schema)))
 
     def search(
         self, queries: DataFrame, k: int = 10, relaxation: float = EXACT, block_values: int = BLOCK_VALUES
     ) -> DataFrame:
         """Each usable query's ``k`` nearest: ``query_id``, ``rank`` from 1, ``vec_id`` and the distance as ``score``.
 
-        A branch is skipped when ``relaxation`` times the triangle inequality's bound on its distance exceeds the
-        k-th best so far. At 1 the search is exact; above, the k-th result is at most that factor too far away.
+        A region or branch is skipped when ``relaxation`` times the triangle inequality's bound on its distance exceeds
+        the k-th best so far. At 1 the search is exact; above, the k-th result is at most that factor too far away.
 
         Ties go to the smaller id. A query finds neither its own id nor vectors of another length, and gets fewer than
-        ``k`` rows only if there are no more.
+        ``k`` rows only if there are no more. Of several queries with one id, the smallest vector counts.
         """
         if k < 1 or relaxation < EXACT:
             raise ValueError("k and the relaxation must be at least 1")
-
-        def search_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for task in (task for batch in batches for task in batch.to_pylist()):
-                yield _Search(task, k, relaxation).run()
-
-        dealt, blocks = _deal(queries, "block", block_values)
-        schema = "width INT, block LONG, query_ids BINARY, queries BINARY"
-        packed = dealt.groupBy("width", "block").applyInArrow(_pack_queries, schema)
-        keys, tasks = ["width", "shard", "block"], shuffle_partitions(queries.sparkSession)
-        trees = self.trees.selectExpr("*", f"explode(sequence(0L, {blocks - 1})) AS block").repartition(tasks, *keys)
-        asked = packed.selectExpr("*", f"explode(sequence(0L, {self.shards - 1})) AS shard").repartition(tasks, *keys)
-        found = shuffle_join(trees, asked, keys).mapInArrow(search_trees, "query_id LONG, vec_id LONG, score DOUBLE")
-        best = top_per_group(found, ["query_id"], ["score", "vec_id"], k, "rank")
+        smallest = _usable(queries).groupBy("vec_id").agg(*named(embedding="min(embedding)"))
+        asking = settle(smallest.selectExpr("*", "size(embedding) AS width", "double('inf') AS radius"))
+        at_home = _routed(asking, self.regions)
+        near = settle(self._visit(at_home, "array(0)", k, relaxation, block_values))
+
+        radii = near.groupBy(*named(vec_id="query_id")).agg(*named(found=f"IF(count(*) = {k}, max(score), NULL)"))
+        informed = shuffle_join(at_home, radii, ["vec_id"], "left").selectExpr(
+            "vec_id", "embedding", "width", "region AS home", "coalesce(found, radius) AS radius"
+        )
+        abroad = _routed(settle(informed), self.regions, relaxation)
+        others = f"filter(sequence(0, {pick(self.shards, 'int(region)')} - 1), shard -> shard > 0 OR region <> home)"
+        far = self._visit(abroad, others, k, relaxation, block_values)
+        best = top_per_group(near.union(far), ["query_id"], ["score", "vec_id"], k, "rank")
         return best.select("query_id", "rank", "vec_id", "score")
 
+    def _visit(self, routed: DataFrame, shards: str, k: int, relaxation: float, block_values: int) -> DataFrame:
+        """Each routed query's nearest in each shard of its region that the expression ``shards`` lists."""
+
+        def search(asking: pa.Table, trees: pa.Table) -> pa.Table:
+            found = [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]
+            if len(asking) and len(trees):
+                tree = Tree.from_bytes(*(trees[name][0].as_py() for name in Tree._fields))
+                ids, radii = asking["vec_id"].to_numpy(), asking["radius"].to_numpy()
+                found = Search(tree, ids, _matrix(asking), radii, k, relaxation).run()
+            return pa.table(found, ["query_id", "vec_id", "score"])
+
+        dealt, blocks = _deal(routed, self.regions, "block", block_values)
+        visits = dealt.withColumn("shard", F.expr(f"explode({shards})"))
+        copies = self.trees.withColumn("block", F.expr(f"explode(sequence(0, {pick(blocks, 'int(region)')} - 1))"))
+        keys, tasks = ["width", "region", "shard", "block"], shuffle_partitions(routed.sparkSession)
+        by_queries, by_trees = (side.repartition(tasks, *keys).groupBy(*keys) for side in (visits, copies))
+        return by_queries.cogroup(by_trees).applyInArrow(search, "query_id LONG, vec_id LONG, score DOUBLE")
+
 
 def recall(found: DataFrame, exact: DataFrame) -> float:
     """The share of the ``exact`` neighbours that were ``found``, for choosing a relaxation; 1 if there are none."""
@@ -89,114 +118,63 @@ def recall(found: DataFrame, exact: DataFrame) -> float:
     return hits.agg(*named(recall="coalesce(avg(coalesce(hit, 0)), 1)")).first().recall
 
 
-def _deal(vectors: DataFrame, part: str, values: int) -> tuple[DataFrame, int]:
-    """The usable rows with their ``width`` and the number of their ``part``, and how many parts there are."""
+def _usable(vectors: DataFrame) -> DataFrame:
     prepare_tasks(vectors.sparkSession)
     typed = vectors.selectExpr("bigint(vec_id) AS vec_id", "CAST(embedding AS ARRAY<DOUBLE>) AS embedding")
     finite = "forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))"
     usable = typed.where(f"vec_id IS NOT NULL AND {finite} AND exists(embedding, x -> x <> 0)")
-    parts = math.ceil((usable.selectExpr("sum(size(embedding))").first()[0] or 1) / values)
-    return usable.selectExpr("size(embedding) AS width", f"pmod(xxhash64(vec_id), {parts}) AS {part}", "*"), parts
+    return usable.withColumn("width", F.size("embedding"))
+
+
+def _fit_regions(usable: DataFrame, shard_values: int, sample_values: int) -> Regions:
+    """About a region per shard as far as the sample allows, for the vectors of the commonest length."""
+    width, rows = usable.groupBy("width").count().orderBy(F.desc("count"), "width").first() or (0, 0)
+    wanted = min(rows * width // shard_values, sample_values // (_SAMPLE_ROWS_PER_REGION * width or 1), _MAX_REGIONS)
+    if wanted < 2:
+        return Regions.fit(np.zeros((0, width)), depth=0)
+    depth = wanted.bit_length() - 1
+    size = _SAMPLE_ROWS_PER_REGION << depth
+    drawn = usable.where(f"width = {width}").withColumn("draw", F.expr(random_fraction("regions", "vec_id")))
+    sample = drawn.where(f"draw < {literal(2 * size / rows)}").orderBy("draw", "embedding").limit(size).toArrow()
+    return Regions.fit(pc.list_flatten(sample["embedding"]).to_numpy().reshape(-1, width), depth)
+
+
+def _routed(vectors: DataFrame, regions: Regions, relaxation: float | None = None) -> DataFrame:
+    """Each row with its own ``region`` or, given a ``relaxation``, once for every region within its ``radius``."""
+    shared = vectors.sparkSession.sparkContext.broadcast(regions)
+    most_copies = len(regions) if relaxation else 1
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _of_one_width(batches, SHARD_VALUES // most_copies):
+            reaches = rows["radius"].to_numpy() / relaxation if relaxation else None
+            places, found = shared.value.within(_matrix(rows), reaches)
+            yield rows.take(places).append_column("region", pa.array(found))
+
+    return vectors.mapInArrow(route, vectors.selectExpr("*", "0L AS region").schema)
 
 
-def _matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ids of a part, sorted, and their vectors. Of several vectors with one id, the smallest counts."""
-    ids, vectors = rows["vec_id"].to_numpy(), pc.list_flatten(rows["embedding"]).to_numpy().reshape(len(rows), -1)
-    order = np.lexsort((*vectors.T[::-1], ids)) if len(set(ids)) < len(ids) else np.argsort(ids)
-    distinct, firsts = np.unique(ids[order], return_index=True)
-    return distinct, vectors[order[firsts]]
+def _of_one_width(batches: Iterator[pa.RecordBatch], values: int) -> Iterator[pa.RecordBatch]:
+    """The rows in parts that can each be a matrix of about this many values."""
+    for batch in batches:
+        for width in batch["width"].unique().to_pylist():
+            rows, step = batch.filter(pc.equal(batch["width"], width)), math.ceil(values / width)
+            yield from (rows[start : start + step] for start in range(0, len(rows), step))
 
 
-def _distances(one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    return np.sqrt(np.square(one - other).sum(axis=1))
+def _deal(routed: DataFrame, regions: Regions, part: str, values: int) -> tuple[DataFrame, list[int]]:
+    """The rows with the number of their ``part`` within their region, and how many parts each region has."""
+    sizes = dict(routed.groupBy("region").sum("width").collect())
+    parts = [math.ceil(sizes.get(region, 1) / values) for region in range(len(regions))]
+    return routed.withColumn(part, F.expr(f"int(pmod(xxhash64(vec_id), {pick(parts, 'int(region)')}))")), parts
 
 
-def _branches(start: int, end: int) -> tuple[tuple[int, int], tuple[int, int]]:
-    """A node's rows are its vantage point, then the nearer half of the others, then the farther half."""
-    middle = (start + 1 + end) // 2
-    return (start + 1, middle), (middle, end)
+def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return pc.list_flatten(rows["embedding"]).to_numpy().reshape(len(rows), -1)
 
 
 def _grow(rows: pa.Table) -> pa.Table:
-    """Order a shard's rows as a tree. ``shells`` gives each branch's least and greatest distance from its vantage."""
-    ids, vectors = _matrix(rows)
-    shells, open_nodes = np.zeros((len(ids), 2, 2)), [(0, len(ids))]
-    while open_nodes:
-        start, end = open_nodes.pop()
-        if end - start <= _LEAF_ROWS:
-            continue
-        # A point at the edge sees the others at the widest range of distances.
-        vantage = np.argmax(_distances(vectors[start:end], vectors[start:end].mean(axis=0)))
-        distances = _distances(vectors[start:end], vectors[start + vantage])
-        distances[vantage] = -1
-        order = np.argsort(distances, kind="stable")
-        ids[start:end], vectors[start:end] = ids[start:end][order], vectors[start:end][order]
-        shells[start] = [distances[order[[low - start, high - 1 - start]]] for low, high in _branches(start, end)]
-        open_nodes += _branches(start, end)
-    arrays = {"ids": [ids.tobytes()], "vectors": [vectors.tobytes()], "shells": [shells.tobytes()]}
-    return pa.table({"width": rows["width"][:1], "shard": rows["shard"][:1], **arrays})
-
-
-def _pack_queries(rows: pa.Table) -> pa.Table:
-    ids, vectors = _matrix(rows)
-    arrays = {"query_ids": [ids.tobytes()], "queries": [vectors.tobytes()]}
-    return pa.table({"width": rows["width"][:1], "block": rows["block"][:1], **arrays})
-
-
-class _Search:
-    """A block of queries walking one tree together: first each to its own leaf, then wherever its bound allows."""
-
-    def __init__(self, task: dict, k: int, relaxation: float) -> None:
-        self.ids, self.query_ids = (np.frombuffer(task[name], np.int64) for name in ("ids", "query_ids"))
-        self.vectors = np.frombuffer(task["vectors"]).reshape(len(self.ids), -1)
-        self.queries = np.frombuffer(task["queries"]).reshape(len(self.query_ids), -1)
-        self.shells, self.relaxation = np.frombuffer(task["shells"]).reshape(-1, 2, 2), relaxation
-        self.best = np.full((len(self.queries), k), np.inf)
-        self.best_ids = np.full(self.best.shape, _NOBODY)
-        self.home = np.zeros(len(self.queries), np.int64)
-
-    def run(self) -> pa.RecordBatch:
-        everyone = np.arange(len(self.queries))
-        self._descend(0, len(self.ids), everyone)
-        self._explore(0, len(self.ids), everyone, np.zeros(len(everyone)))
-        asking, place = np.nonzero((self.best_ids != _NOBODY) | np.isfinite(self.best))
-        columns = [self.query_ids[asking], self.best_ids[asking, place], self.best[asking, place]]
-        return pa.record_batch(columns, ["query_id", "vec_id", "score"])
-
-    def _descend(self, start: int, end: int, asking: np.ndarray) -> None:
-        if end - start <= _LEAF_ROWS:
-            self.home[asking] = start
-            self._offer(start, end, asking)
-        elif len(asking):
-            inside = _distances(self.queries[asking], self.vectors[start]) <= self.shells[start, 0, 1]
-            for branch, going in zip(_branches(start, end), (inside, ~inside)):
-                self._descend(*branch, asking[going])
-
-    def _explore(self, start: int, end: int, asking: np.ndarray, bounds: np.ndarray) -> None:
-        hopeful = ~(self.relaxation * bounds > self.best[asking, -1])
-        asking, bounds = asking[hopeful], bounds[hopeful]
-        if end - start <= _LEAF_ROWS:
-            self._offer(start, end, asking[self.home[asking] != start])
-        elif len(asking):
-            self._offer(start, start + 1, asking)
-            distances = _distances(self.queries[asking], self.vectors[start])
-            for branch, (least, greatest) in zip(_branches(start, end), self.shells[start]):
-                gap = np.maximum(least - distances, distances - greatest) - _SLACK * (distances + greatest)
-                self._explore(*branch, asking, np.maximum(bounds, gap))
-
-    def _offer(self, start: int, end: int, asking: np.ndarray) -> None:
-        """Merge some rows into the best so far. A matrix product picks the pairs worth measuring exactly."""
-        queries, vectors, ids = self.queries[asking], self.vectors[start:end], self.ids[start:end]
-        lengths = np.square(queries).sum(axis=1)[:, None] + np.square(vectors).sum(axis=1)
-        too_far = lengths * (1 - _SLACK) - 2 * queries @ vectors.T > np.square(self.best[asking, -1:])
-        near = ~too_far & (self.query_ids[asking, None] != ids)
-        improving = near.any(axis=1)
-        asking, near = asking[improving], near[improving]
-        rows, columns = np.nonzero(near)
-        distances = np.full(near.shape, np.inf)
-        distances[rows, columns] = _distances(self.queries[asking[rows]], vectors[columns])
-        merged = np.hstack([self.best[asking], distances])
-        merged_ids = np.hstack([self.best_ids[asking], np.where(near, ids, _NOBODY)])
-        order = np.lexsort((merged_ids, merged))[:, : self.best.shape[1]]
-        self.best[asking] = np.take_along_axis(merged, order, axis=1)
-        self.best_ids[asking] = np.take_along_axis(merged_ids, order, axis=1)
+    """The tree of a shard's distinct rows, which does not depend on their order."""
+    entries = np.unique(np.column_stack([rows["vec_id"].to_numpy(), _matrix(rows).view(np.int64)]), axis=0)
+    tree = Tree.grow(entries[:, 0].copy(), entries[:, 1:].copy().view(np.float64))
+    place = {name: rows[name][:1] for name in ("width", "region", "shard")}
+    return pa.table(place | {name: [array.tobytes()] for name, array in tree._asdict().items()})

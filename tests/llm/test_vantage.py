@@ -50,6 +50,30 @@ def test_relaxing_trades_recall_within_its_bound(vectors):
     assert all(score <= found[query] <= 1.5 * score for query, score in right.items())
 
 
+def test_queries_visit_only_nearby_regions_and_stay_exact(frame, monkeypatch):
+    random = np.random.default_rng(1)
+    clustered = random.normal(size=(64, 8)).repeat(50, axis=0) + random.normal(scale=0.01, size=(3200, 8))
+    table = frame(enumerate(clustered.tolist()), SCHEMA)
+    visits, visit = [], VantageIndex._visit
+
+    def count_then_visit(index, routed, *others):
+        visits.append(routed.count())
+        return visit(index, routed, *others)
+
+    monkeypatch.setattr(VantageIndex, "_visit", count_then_visit)
+    index = VantageIndex.build(table, shard_values=800)
+    found = index.search(table.where("vec_id % 10 = 0"))
+    assert sorted(bag(found).elements()) == every_distance(clustered, range(0, len(clustered), 10))
+    assert len(index.regions) == 32 and visits[0] == 320 and visits[1] < 2 * 320
+
+
+def test_the_sample_bounds_the_regions_but_every_row_is_indexed(vectors, points):
+    index = VantageIndex.build(vectors, shard_values=200, sample_values=256)
+    assert len(index.regions) == 4 and sum(index.shards) >= 30
+    sizes = [len(row.ids) // 8 for row in index.trees.collect()]
+    assert sum(sizes) == len(points) and max(sizes) < 100
+
+
 def test_the_job_reaches_its_recall(spark, small_dir):
     table = pd.read_parquet(table_path(small_dir, "embeddings")).sort_values("vec_id")
     expected = every_distance(np.stack(table.embedding).astype(float), range(0, len(table), 100))
