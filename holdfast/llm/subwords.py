@@ -183,7 +183,9 @@ def _draw_sample(texts: DataFrame, labels: DataFrame, training: Training) -> tup
     class_no = lookup("label", {label: number for number, label in enumerate(counts)})
     numbered = labelled.selectExpr("doc_id", "draw", f"int({class_no}) AS class_no")
     turn = F.expr(f"draw * {pick(counts.values(), 'class_no')}")
-    chosen = numbered.orderBy(turn, "doc_id", "class_no").limit(training.max_documents)
+    # A text's turn is about its rank in its class. Without this filter, every task would send a full sample.
+    early = numbered.where(turn < 2 * training.max_documents + 100)
+    chosen = early.orderBy(turn, "doc_id", "class_no").limit(training.max_documents)
     tasks = min(texts.sparkSession.sparkContext.defaultParallelism, 1 + training.max_documents // 100)
     found = texts.join(F.broadcast(chosen), "doc_id").repartition(tasks, "doc_id")
     return tuple(counts), materialize(found.groupBy("doc_id", "class_no").agg(*named(text="min(text)")))
