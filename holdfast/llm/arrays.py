@@ -44,6 +44,11 @@ def code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), "<u4")
 
 
+def byte_strings(column: pa.Array | pa.ChunkedArray) -> list[bytes]:
+    """The values of a text or binary column as bytes."""
+    return column.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist()
+
+
 def ragged(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:
     """The runs as an Arrow list column."""
     return pa.ListArray.from_arrays(pa.array(bounds_of(lengths), pa.int32()), values)
@@ -57,6 +62,6 @@ def pack(values: np.ndarray, lengths: np.ndarray) -> pa.BinaryArray:
 
 def unpack(column: pa.Array | pa.ChunkedArray, dtype: type) -> tuple[np.ndarray, np.ndarray]:
     """The values and the run lengths that ``pack`` was given."""
-    runs = column.to_pylist()
+    runs = byte_strings(column)
     values = np.frombuffer(b"".join(runs), dtype)
     return values, np.array([len(run) // values.itemsize for run in runs], np.int64)

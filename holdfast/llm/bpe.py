@@ -10,21 +10,20 @@ from __future__ import annotations
 
 import base64
 import operator
+from array import array
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial
 from itertools import takewhile
-from struct import pack as pack_numbers
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.llm.arrays import pack, ragged
+from holdfast.llm.arrays import byte_strings, pack, ragged, unpack
 from holdfast.llm.corpus import readable, unpacked
-from holdfast.llm.pre_tokens import SPLIT_PATTERN
+from holdfast.llm.pre_tokens import PreTokenizer
 from holdfast.llm.tasks import over_texts, prepare_tasks
 from holdfast.llm.vocabularies import read_vocabulary
 
@@ -39,6 +38,8 @@ _ROUND_TRIP = ("token_ids", "packed_ids", "decoded")
 _IDS = pa.list_(pa.int32())
 _EDITED = pa.struct({"text": pa.string(), "last_tokens": _IDS, "token_ids": _IDS, "recomputed": pa.int32()})
 
+Split = Callable[[pa.Array], pa.ListArray]
+
 
 class _Memo(dict):
     """A function's results by argument. Unlike with ``functools.cache``, a hit costs no call."""
@@ -54,12 +55,12 @@ class _Memo(dict):
 
 
 class BytePairEncoder:
-    """A vocabulary whose ranks are its token ids, and the pattern that splits texts into separately encoded pieces."""
+    """A vocabulary whose ranks are its token ids, and the way to ``split`` texts into separately encoded pieces."""
 
-    def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
+    def __init__(self, ranks: Mapping[bytes, int], split: Split | None = None) -> None:
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for every byte")
-        self.ranks, self.pattern = dict(ranks), regex.compile(pattern)
+        self.ranks, self.split = dict(ranks), split or PreTokenizer()
         self.tokens = {_START: b""} | {rank: token for token, rank in ranks.items()}
         self._by_id = pa.array(map(self.tokens.get, range(max(self.tokens) + 1)), pa.binary())
         self._beginnings = {token[:length] for token in ranks for length in range(1, len(token) + 1)}
@@ -67,13 +68,13 @@ class BytePairEncoder:
         self._forget_steps()
 
     def __reduce__(self) -> tuple:
-        return type(self), (self.ranks, self.pattern.pattern)
+        return type(self), (self.ranks, self.split)
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str, pattern: str = SPLIT_PATTERN) -> BytePairEncoder:
+    def load(cls, spark: SparkSession, path: str, split: Split | None = None) -> BytePairEncoder:
         """Read a rank file: a Base64 token and its rank on each line."""
         entries = (line.split() for line in read_vocabulary(spark, path).splitlines() if line)
-        return cls({base64.b64decode(token): int(rank) for token, rank in entries}, pattern)
+        return cls({base64.b64decode(token): int(rank) for token, rank in entries}, split)
 
     def last_tokens(self, piece: bytes, known: Sequence[int] = ()) -> list[int]:
         """The last token of the encoding of each prefix of ``piece``, continuing from those already ``known``."""
@@ -92,9 +93,11 @@ class BytePairEncoder:
 
     def encode_texts(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text."""
-        split, ids_of = self.pattern.findall, self._packed_ids.__getitem__
-        packed = [b"".join(map(ids_of, split(text, concurrent=False))) for text in texts.to_pylist()]
-        return ragged(np.frombuffer(b"".join(packed), "<i4"), [len(ids) // 4 for ids in packed])
+        split = self.split(texts)
+        pieces = split.flatten().dictionary_encode()
+        packed = pa.array(map(self._packed_ids.__getitem__, byte_strings(pieces.dictionary)), pa.binary())
+        per_text = pc.binary_join(pa.ListArray.from_arrays(split.offsets, packed.take(pieces.indices)), b"")
+        return ragged(*unpack(per_text, np.int32))
 
     def decode_lists(self, lists: pa.ListArray) -> pa.BinaryArray:
         """The bytes of each list of ids; null if the list or one of its ids is null or unknown."""
@@ -104,7 +107,7 @@ class BytePairEncoder:
 
     def re_encode(self, old: str, table: Sequence[int], new: str) -> tuple[list[int], list[int], int]:
         """The table and the ids of ``new``, given the table of ``old``, and how many entries had to be computed."""
-        before, after = ([piece.encode() for piece in self.pattern.findall(text)] for text in (old, new))
+        before, after = (byte_strings(pieces.values) for pieces in self.split(pa.array([old, new])))
         same_start = _common_length(before, after)
         same_end = _common_length(before[same_start:][::-1], after[same_start:][::-1])
         shift = len(table) - sum(map(len, after))
@@ -133,12 +136,10 @@ class BytePairEncoder:
             end -= len(self.tokens[token])
         return ids[::-1]
 
-    def _pack_piece(self, text: str) -> bytes:
+    def _pack_piece(self, piece: bytes) -> bytes:
         if len(self._packed_ids) >= _MAX_PIECES:
             self._packed_ids.clear()
-        piece = text.encode()
-        ids = self._read_back(piece, self.last_tokens(piece))
-        return pack_numbers(f"<{len(ids)}i", *ids)
+        return array("i", self._read_back(piece, self.last_tokens(piece))).tobytes()
 
     def _forget_steps(self) -> None:
         self._states = _Memo(self._state_at)

@@ -1,7 +1,7 @@
 """Splitting a batch of texts into the pre-tokens of byte-level BPE, without making a Python string of each.
 
 A pre-token is a run of letters, of digits or of other marks together with one space before it, a run of white space,
-or an English contraction. What is a letter or a digit follows the Unicode version of the installed ``regex`` package.
+or an English contraction.
 """
 
 from __future__ import annotations
@@ -12,7 +12,8 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
+from tokenizers import Regex
+from tokenizers.normalizers import Replace
 
 from holdfast.llm.arrays import bounds_of, changes, code_points, ragged
 
@@ -21,47 +22,53 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 _LETTER, _DIGIT, _BLANK, _MARK = range(4)
+_SURROGATES = slice(0xD800, 0xE000)
 
 
-def split_texts(texts: pa.Array) -> pa.ListArray:
-    """The matches of ``SPLIT_PATTERN`` in each text; none may be null."""
-    joined = pc.binary_join(ragged(texts.cast(pa.string()), [len(texts)]), "")[0]
-    points, text_starts = code_points(joined.as_py()), bounds_of(pc.utf8_length(texts).to_numpy())
-    starts = np.flatnonzero(_openings(points, text_starts))
-    data = joined.as_buffer()
-    byte_places = np.flatnonzero(np.append(np.frombuffer(data, np.uint8) & 0xC0 != 0x80, True))
-    offsets = pa.py_buffer(byte_places[starts].astype(np.int32))
-    pre_tokens = pa.StringArray.from_buffers(len(starts) - 1, offsets, data)
-    return ragged(pre_tokens, np.diff(np.searchsorted(starts, text_starts)))
+class PreTokenizer:
+    """Finds the matches of ``SPLIT_PATTERN``. It carries its table of characters, so that all tasks split alike."""
 
+    def __init__(self) -> None:
+        self._kinds = _character_kinds()
 
-def _openings(points: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
-    """Which characters begin a pre-token. One more entry marks the end of the last."""
-    points = np.append(points, points.dtype.type(0))
-    kinds, opens_text = _kinds()[points], np.zeros(len(points), bool)
-    opens_text[text_starts] = True
-    opens = changes(kinds) | opens_text
+    def __call__(self, texts: pa.Array) -> pa.ListArray:
+        """The pre-tokens of each text; none may be null."""
+        joined = pc.binary_join(ragged(texts.cast(pa.string()), [len(texts)]), "")[0]
+        text_starts = bounds_of(pc.utf8_length(texts).to_numpy())
+        starts = np.flatnonzero(self._openings(code_points(joined.as_py()), text_starts))
+        data = joined.as_buffer()
+        byte_places = np.flatnonzero(np.append(np.frombuffer(data, np.uint8) & 0xC0 != 0x80, True))
+        offsets = pa.py_buffer(byte_places[starts].astype(np.int32))
+        pre_tokens = pa.StringArray.from_buffers(len(starts) - 1, offsets, data)
+        return ragged(pre_tokens, np.diff(np.searchsorted(starts, text_starts)))
 
-    # White space leaves its last character to the run after it, which takes it along if it is a plain space.
-    left_over = (kinds[:-1] == _BLANK) & (kinds[1:] != _BLANK) & ~opens_text[1:]
-    opens[:-1] |= left_over
-    opens[1:] &= ~(left_over & (points[:-1] == ord(" ")))
+    def _openings(self, points: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
+        """Which characters begin a pre-token. One more entry marks the end of the last."""
+        points = np.append(points, points.dtype.type(0))
+        kinds, opens_text = self._kinds[points], np.zeros(len(points), bool)
+        opens_text[text_starts] = True
+        opens = changes(kinds) | opens_text
 
-    apostrophes = np.flatnonzero(opens & (points == ord("'")))
-    for ending in _CONTRACTIONS:
-        found = apostrophes
-        for step, letter in enumerate(ending, start=1):
-            found = found[(points[found + step] == ord(letter)) & ~opens_text[found + step]]
-        opens[found + 1], opens[found + 1 + len(ending)] = False, True
-    return opens
+        # White space leaves its last character to the run after it, which takes it along if it is a plain space.
+        left_over = (kinds[:-1] == _BLANK) & (kinds[1:] != _BLANK) & ~opens_text[1:]
+        opens[:-1] |= left_over
+        opens[1:] &= ~(left_over & (points[:-1] == ord(" ")))
+
+        apostrophes = np.flatnonzero(opens & (points == ord("'")))
+        for ending in _CONTRACTIONS:
+            found = apostrophes
+            for step, letter in enumerate(ending, start=1):
+                found = found[(points[found + step] == ord(letter)) & ~opens_text[found + step]]
+            opens[found + 1], opens[found + 1 + len(ending)] = False, True
+        return opens
 
 
 @cache
-def _kinds() -> np.ndarray:
-    """The kind of every code point."""
-    characters = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "surrogatepass")
-    kinds = np.full(len(characters), _MARK, np.uint8)
-    for kind, pattern in {_LETTER: r"\p{L}+", _DIGIT: r"\p{N}+", _BLANK: r"\s+"}.items():
-        for run in regex.finditer(pattern, characters):
-            kinds[run.start() : run.end()] = kind
+def _character_kinds() -> np.ndarray:
+    """The kind of every code point, as the tokenizer library sees it. Python may follow another version of Unicode."""
+    kinds = np.full(sys.maxunicode + 1, _MARK, np.uint8)
+    characters = np.delete(np.arange(len(kinds), dtype="<u4"), _SURROGATES).tobytes().decode("utf-32-le")
+    unmarked = Replace(Regex(r"[^\s\p{L}\p{N}]+"), "").normalize_str(characters)
+    for kind, others in {_LETTER: r"\P{L}+", _DIGIT: r"\P{N}+", _BLANK: r"\S+"}.items():
+        kinds[code_points(Replace(Regex(others), "").normalize_str(unmarked))] = kind
     return kinds

@@ -23,9 +23,9 @@ from tokenizers import Tokenizer
 from tokenizers.models import Model
 
 from holdfast.functions.sql import is_in, named
-from holdfast.llm.arrays import count_pairs
+from holdfast.llm.arrays import byte_strings, count_pairs
 from holdfast.llm.corpus import settle, texts_of
-from holdfast.llm.pre_tokens import split_texts
+from holdfast.llm.pre_tokens import PreTokenizer
 from holdfast.llm.tasks import BATCH_BYTES, over_texts, prepare_tasks, sliced_rows
 from holdfast.llm.vocabularies import read_vocabulary
 from holdfast.operators.joins import shuffle_join
@@ -64,6 +64,7 @@ class PieceCounter:
             raise ValueError("only byte-level tokenizers that neither normalise nor strip or add spaces are supported")
         longest_first = sorted((token["content"] for token in added), key=len, reverse=True)
         self._any_special = "|".join(map(re.escape, longest_first)) or r"[^\s\S]"
+        self._split = PreTokenizer()
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> PieceCounter:
@@ -73,7 +74,7 @@ class PieceCounter:
     def frequencies(self, texts: pa.Array) -> _Frequencies:
         """How often each text has each pre-token. The strings of special tokens are taken out first."""
         parts = pc.split_pattern_regex(texts, self._any_special)
-        split = split_texts(parts.flatten())
+        split = self._split(parts.flatten())
         encoded = split.flatten().dictionary_encode()
         owners = parts.value_parent_indices().to_numpy().repeat(split.value_lengths().to_numpy())
         pairs = count_pairs(owners, encoded.indices.to_numpy())
@@ -81,7 +82,7 @@ class PieceCounter:
 
     def pieces_of(self, pre_tokens: pa.Array) -> pa.Array:
         """The number of pieces in each pre-token."""
-        spelled = (raw.decode("latin-1").translate(_BYTE_LETTERS) for raw in pre_tokens.cast(pa.binary()).to_pylist())
+        spelled = (raw.decode("latin-1").translate(_BYTE_LETTERS) for raw in byte_strings(pre_tokens))
         return pa.array(map(len, map(self._model.tokenize, spelled)), pa.int32())
 
     @cached_property

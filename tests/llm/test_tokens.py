@@ -7,15 +7,15 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
-import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Regex, Tokenizer
+from tokenizers.pre_tokenizers import Split
 
 from holdfast.llm import bpe, jobs
-from holdfast.llm.pre_tokens import SPLIT_PATTERN, split_texts
+from holdfast.llm.pre_tokens import SPLIT_PATTERN, PreTokenizer
 from holdfast.llm.token_counts import PieceCounter, count_tokens, piece_counts
 from holdfast.llm.vocabularies import vocabulary_path
 from tests.llm.comparison import assert_extras_untouched, bag, by_id
@@ -114,8 +114,14 @@ def test_encoding_odd_rows(odd, empty, encoder):
 @settings(database=None, deadline=None, max_examples=500)
 @given(st.lists(st.text("'strevmld 1.\n\xa0é٣\0") | st.text() | st.sampled_from(HARD_TEXTS), max_size=5))
 def test_texts_split_as_the_pattern_splits_each_of_them(texts):
-    found = split_texts(pa.array(["skipped", *texts])[1:])
-    assert found.to_pylist() == [regex.findall(SPLIT_PATTERN, text) for text in texts]
+    found, by_pattern = PreTokenizer()(pa.array(["skipped", *texts])[1:]), Split(Regex(SPLIT_PATTERN), "isolated")
+    assert found.to_pylist() == [[piece for piece, _ in by_pattern.pre_tokenize_str(text)] for text in texts]
+
+
+def test_characters_from_all_over_unicode_split_as_in_both_libraries(corpus, encoder, counter, peer_ids, peer_count):
+    text = "".join(f"{chr(point)}'s" for point in range(0, 0x40000, 7) if not 0xD800 <= point < 0xE000)
+    assert encoder.encode_texts(pa.array([text])).to_pylist() == [peer_ids(text)]
+    assert count_tokens(corpus([text]), counter).first().n_tokens == peer_count(text)
 
 
 def test_each_distinct_pre_token_is_counted_once(corpus, counter, peer_count):
