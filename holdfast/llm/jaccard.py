@@ -180,9 +180,11 @@ def _in_families(classes: DataFrame, join: JaccardJoin) -> DataFrame:
     it does its half of making that enough for a link or, if links are not counted, if it links with the centre.
     """
     crowded = settle(classes.groupBy(F.col("anchor").alias("shingle")).count().where(f"count > {join.cell_classes}"))
+    if crowded.isEmpty():
+        return classes.selectExpr("*", "false AS is_clique", "anchor AS family")
     holders = lookup_join(_prefixes(classes), crowded, ["shingle"], "node")
     typical = holders.groupBy("shingle").agg(*named(node="max_by(node, (commonness, node))"))
-    centres = shuffle_join(typical, classes, ["node"]).select(
+    centres = lookup_join(classes, settle(typical), ["node"], "node").select(
         *named(anchor="shingle", centre="node", centre_size="n_shingles", core="shared")
     )
     above, below = join.ratio
@@ -203,7 +205,11 @@ def _in_cells(classes: DataFrame, join: JaccardJoin) -> DataFrame:
 
 
 def _tiles(classes: DataFrame, join: JaccardJoin) -> DataFrame:
-    """The pairs of cells, ``one`` and ``other``, that may hold a link which is not yet proven."""
+    """The pairs of cells, ``one`` and ``other``, that may hold a link which is not yet proven.
+
+    A very common shingle is no hot key here. A family's anchor is at least half as common as anything in its
+    prefixes, and only few shingles can be that common, so the commoner a shingle, the fewer families can list it.
+    """
     above, below = join.ratio
     limits = named(matches="min(matches)", smallest="min(n_shingles)", largest="max(n_shingles)")
     index = _prefixes(classes).groupBy("shingle", "family", "parts").agg(*limits)
