@@ -26,6 +26,8 @@ from holdfast.llm.tasks import prepare_tasks, sliced_rows
 from holdfast.llm.words import Words, span_hashes
 from holdfast.operators.joins import lookup_join
 
+_PIECE = 1024
+
 
 @dataclass(frozen=True)
 class Units:
@@ -75,16 +77,25 @@ def remove_repeats(docs: DataFrame, units: Units = Units(), rank: Column | None
     """
     listed = named(spans="sort_array(collect_list(struct(start, end, source_id)))")
     spans = repeated_spans(docs, units, rank).groupBy("doc_id").agg(*listed)
-    previous_end = "coalesce(get(spans, i - 1).end, 0)"
-    gaps = f"transform(spans, (span, i) -> substr(doc.text, {previous_end} + 1, span.start - {previous_end}))"
-    shortened = f"array_join({gaps}, '') || substr(doc.text, element_at(spans, -1).end + 1)"
     return unpacked(
         with_findings(docs, spans),
-        text=F.expr(f"IF(spans IS NULL, doc.text, {shortened})"),
+        text=F.expr(f"IF(spans IS NULL, doc.text, {_without('make_valid_utf8(doc.text)', 'spans')})"),
         removed=F.expr("coalesce(spans, array())"),
     )
 
 
+def _without(text: str, spans: str) -> str:
+    """The text between its sorted spans. It is cut in pieces first, because ``substr`` counts from the very start."""
+    gap = f"(coalesce(get({spans}, i - 1).end, 0) AS start, coalesce(get({spans}, i).start, length({text})) AS end)"
+    first, last = f"int(gap.start DIV {_PIECE})", f"int(gap.end DIV {_PIECE})"
+    around = f"array_join(slice(pieces, {first} + 1, {last} - {first} + 1), '')"
+    content = f"substr({around}, gap.start % {_PIECE} + 1, gap.end - gap.start)"
+    kept = f"transform(transform(sequence(0, size({spans})), i -> {gap}), gap -> {content})"
+    # The outer lambda only names the pieces, so that the text is not cut again for every gap.
+    pieces = f"regexp_extract_all({text}, '(?s).{{1,{_PIECE}}}+', 0)"
+    return f"array_join(transform(array({pieces}), pieces -> {kept})[0], '')"
+
+
 def _merged(spans: DataFrame) -> DataFrame:
     """Join the spans of a document that overlap or touch."""
     in_order = Window.partitionBy("doc_id").orderBy("start", "end")

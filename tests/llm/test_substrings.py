@@ -40,6 +40,12 @@ def test_every_passage_of_51_words_is_caught_inside_a_line_and_nothing_else_is_t
         assert rest.startswith(before) and rest.endswith(after) and len(rest.split()) <= len(text.split()) - 30
 
 
+def test_a_very_long_text_loses_thousands_of_separate_repeats(corpus):
+    own = [f"😀 {prose(number, 20)}\n" for number in range(20_000)]
+    found = remove_repeats(corpus(["said once before", "said once before\n".join(own)]), Units("line", 3, None))
+    assert by_id(found).text.tolist() == ["said once before", "".join(own)]
+
+
 def test_the_job_removes_only_and_all_long_repeats(spark, small_dir, documents):
     found, seen = by_id(jobs.repeated_passages(spark, small_dir)), {30: {}, 51: {}}
     for doc_id, text in documents.text.items():
