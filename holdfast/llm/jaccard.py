@@ -58,8 +58,8 @@ _PROFILE = {
 class JaccardJoin:
     """What links two documents: ``shingle_words`` and ``threshold``. The other settings change no component.
 
-    Without ``count_links``, documents that link with one centre are not also compared with each other. A crowd of
-    loose copies then costs as much as it has members, rather than pairs.
+    Without ``count_links``, documents that link with one centre are not also compared with each other. Only the
+    members of a crowd that do not link with its centre are then compared with all the rest.
     """
 
     shingle_words: int = 5
