@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField
+from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField
 
 from holdfast.functions.sql import ident, lookup
 from holdfast.session import shuffle_partitions
@@ -69,7 +69,7 @@ def salted_join(facts: DataFrame, table: DataFrame, on: Sequence[str], spread_by
 
 def _field_bytes(field: StructField) -> str:
     """A generous size of one value. Arrays are taken to hold numbers or small structs of them."""
-    if isinstance(field.dataType, StringType):
+    if isinstance(field.dataType, StringType | BinaryType):
         return f"16L + coalesce(octet_length({ident(field.name)}), 0)"
     if isinstance(field.dataType, ArrayType):
         return f"24L + 32L * coalesce(array_size({ident(field.name)}), 0)"
