@@ -17,7 +17,7 @@ from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from holdfast.llm.arrays import changes, count_pairs, pack, unpack
 from holdfast.llm.corpus import settle, texts_of
@@ -71,8 +71,9 @@ def map_with_frequencies(
     spark = docs.sparkSession
     prepare_tasks(spark)
     size = docs.selectExpr(f"sum(coalesce(octet_length(text), 0) + {_ROW_BYTES}L)").first()[0] or 0
-    block_count = max(math.ceil(size / _BLOCK_BYTES), shuffle_partitions(spark))
-    hops = _route(max(math.ceil(size / _BUCKET_BYTES), shuffle_partitions(spark)), fan_out)
+    tasks = min(shuffle_partitions(spark), max(math.ceil(size / _BLOCK_BYTES), spark.sparkContext.defaultParallelism))
+    block_count, bucket_count = (tasks * (1 + size // (tasks * each)) for each in (_BLOCK_BYTES, _BUCKET_BYTES))
+    hops = _route(bucket_count, fan_out)
 
     def parsed(rows: pa.Table) -> Block:
         rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
@@ -87,9 +88,9 @@ def map_with_frequencies(
         return parsed(rows).finish(_totals(answers))
 
     dealt = texts_of(docs).dropna(subset="doc_id").selectExpr(f"pmod(xxhash64(doc_id), {block_count}) AS block", "*")
-    blocks = dealt.repartition("block").groupBy("block")
-    answers = _answer(blocks.applyInArrow(ask, _QUESTIONS), hops)
-    return settle(blocks.cogroup(answers.groupBy("sender")).applyInArrow(finish, schema))
+    blocks = _grouped(dealt, "block", tasks)
+    answers = _answer(blocks.applyInArrow(ask, _QUESTIONS), hops, tasks)
+    return settle(blocks.cogroup(_grouped(answers, "sender", tasks)).applyInArrow(finish, schema))
 
 
 class _Hop(NamedTuple):
@@ -137,7 +138,13 @@ def _route(buckets: int, fan_out: int) -> list[_Hop]:
     return [_Hop(width**number, width ** (hops - number)) for number in range(1, hops + 1)]
 
 
-def _answer(questions: DataFrame, hops: Sequence[_Hop]) -> DataFrame:
+def _grouped(rows: DataFrame, number: str, tasks: int) -> GroupedData:
+    """Numbered groups dealt round the tasks. Hashing so few large groups would give some tasks twice their share."""
+    placed = rows.selectExpr("*", f"int({number} % {tasks}) AS task")
+    return placed.repartitionById(tasks, "task").groupBy("task", number)
+
+
+def _answer(questions: DataFrame, hops: Sequence[_Hop], tasks: int) -> DataFrame:
     """The corpus totals for the questions of the first of the ``hops``."""
     hop, *later = hops
 
@@ -152,11 +159,11 @@ def _answer(questions: DataFrame, hops: Sequence[_Hop]) -> DataFrame:
     def pass_back(rows: pa.Table, answers: pa.Table) -> pa.Table:
         return _Received(rows, hop).reply(_totals(answers))
 
-    receivers = questions.repartition("receiver").groupBy("receiver")
+    receivers = _grouped(questions, "receiver", tasks)
     if not later:
         return receivers.applyInArrow(add_up, _ANSWERS)
-    answers = _answer(receivers.applyInArrow(pass_on, _QUESTIONS), later)
-    return receivers.cogroup(answers.groupBy("sender")).applyInArrow(pass_back, _ANSWERS)
+    answers = _answer(receivers.applyInArrow(pass_on, _QUESTIONS), later, tasks)
+    return receivers.cogroup(_grouped(answers, "sender", tasks)).applyInArrow(pass_back, _ANSWERS)
 
 
 def _pack_counts(counts: np.ndarray, lengths: np.ndarray) -> pa.Array:
