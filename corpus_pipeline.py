@@ -49,7 +49,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample half of the tokens to the target weights. Rows that share an id stay or go together."""
+    """Sample half of the tokens to the target weights. Repeated rows stay or go together."""
     return mix(docs.select(*DOCUMENT_COLUMNS), jobs.domain_model(spark, sf_dir), MIXTURE)
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.draws import DEFAULT_SEED, random_fraction
 from holdfast.functions.sql import add_up, array_of, computed_once, literal, lookup
-from holdfast.llm.corpus import settle, unpacked, with_findings
+from holdfast.llm.corpus import settle, unpacked
 from holdfast.llm.subwords import SubwordClassifier
 from holdfast.llm.tasks import over_texts
 from holdfast.llm.words import Words
@@ -150,14 +150,16 @@ def mix(
 ) -> DataFrame:
     """The rows of ``docs``, unchanged, each as many times as the fitted mixture draws it.
 
-    Rows that share an id are drawn together. Rows without an id cannot be drawn and are kept once. A null or
-    empty text adds no tokens, a long one counts whole, and null sources form one source. All columns pass through,
-    and an empty table stays empty.
+    A rate follows from the row alone once the mixture is fitted, so texts are classified again rather than shuffled.
+
+    Repeated rows are drawn together. Rows without an id cannot be drawn and are kept once. A null or empty text adds
+    no tokens, a long one counts whole, and null sources form one source. All columns pass through, and an empty table
+    stays empty.
     """
-    members = memberships(docs, classifier)
-    drawn = fit_mixture(members, classifier.classes, targets).draw(members, seed)
-    changed = drawn.groupBy("doc_id").agg(F.max("copies").alias("copies")).where("copies <> 1")
-    return unpacked(with_findings(docs, changed).selectExpr("doc", "explode(array_repeat(0, coalesce(copies, 1)))"))
+    mixture = fit_mixture(memberships(docs, classifier), classifier.classes, targets)
+    rows = docs.selectExpr("struct(*) AS doc", "bigint(doc_id) AS doc_id", "string(source) AS source", "text")
+    drawn = mixture.draw(rows.withColumn("posteriors", classifier.posteriors(docs.sparkSession)), seed)
+    return unpacked(drawn.selectExpr("doc", "explode(array_repeat(0, IF(doc_id IS NULL, 1, copies)))"))
 
 
 def _count_words(texts: pa.Array) -> pa.Array:
