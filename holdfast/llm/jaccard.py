@@ -265,7 +265,9 @@ def _link_tile(members: pa.StructArray, above: int, below: int) -> np.ndarray:
 
 
 def _overlaps(owners: np.ndarray, shingles: np.ndarray, count: int) -> np.ndarray:
-    """How many of the listed shingles each two of ``count`` sets share."""
+    """How many of the listed shingles each two different ones of ``count`` sets share."""
+    repeated = np.bincount(shingles) > 1
+    owners, shingles = owners[repeated[shingles]], (repeated.cumsum() - 1)[shingles[repeated[shingles]]]
     overlaps, width = np.zeros((count, count), np.int64), shingles.max(initial=-1) + 1
     for start in range(0, width, _TILE_COLUMNS):
         here = (shingles >= start) & (shingles < start + _TILE_COLUMNS)
