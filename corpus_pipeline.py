@@ -24,7 +24,7 @@ from holdfast.llm.toxicity import drop_toxic
 from holdfast.session import build_session
 from holdfast.sources.workspace import Workspace
 
-# Lines that recur only within copies of one document are left to the next stage, which keeps one copy whole.
+# Copies keep their body for the next stage, which keeps one of them. All other recurring lines go from every document.
 BOILERPLATE = TemplateTree(min_original_share=0.25)
 
 # Repeating documents would undo the deduplication, so scarce languages gain weight by thinning the others.

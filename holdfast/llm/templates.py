@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.sql import named
 from holdfast.llm.arrays import bounds_of, ragged, run_sums, unroll
-from holdfast.llm.corpus import settle, unpacked, with_findings
+from holdfast.llm.corpus import settle, texts_of, unpacked, with_findings
 from holdfast.llm.frequencies import Postings, map_with_frequencies
+from holdfast.llm.jaccard import JaccardJoin, similar_documents
 from holdfast.llm.words import Words, combine
 from holdfast.operators.joins import lookup_join
 
@@ -34,8 +35,12 @@ class TemplateTree:
     """How lines are parsed, and which templates count as boilerplate.
 
     ``similarity`` is the least share of a line's tokens that must recur in their places. A template must occur in
-    ``min_documents`` documents, and a share of ``min_original_share`` of those must be mostly lines that do not recur.
-    Raising that share above 0 spares the body of a much-copied document, which would otherwise vanish altogether.
+    ``min_documents`` documents.
+
+    A ``min_original_share`` above 0 spares the body of a much-copied document, which would otherwise vanish altogether.
+    An original is mostly lines that do not recur. Copies and near copies are looked for among all other documents, and
+    among the holders of any template with a lower share of originals. A copy keeps the lines that no longer recur once
+    each group of copies counts as one document. No other document keeps a recurring line, whatever the share.
     """
 
     leading_tokens: int = 2
@@ -58,8 +63,10 @@ def template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> Data
     lines = map_with_frequencies(docs, partial(_ParsedBlock, tree), schema)
     uses = lines.drop("line_no").distinct()
     counts = uses.groupBy("template").agg(*named(n_documents="count(*)", original_share="avg(int(in_original))"))
-    recurring = counts.where(f"n_documents >= {tree.min_documents} AND original_share >= {tree.min_original_share}")
-    found = lookup_join(lines, settle(recurring.drop("original_share")), ["template"], "doc_id")
+    recurring = counts.where(f"n_documents >= {tree.min_documents}")
+    found = lookup_join(lines, settle(recurring), ["template"], "doc_id")
+    if tree.min_original_share > 0:
+        found = _outside_copied_bodies(docs, settle(found), tree)
     return found.select("doc_id", "line_no", "template", "n_documents")
 
 
@@ -81,6 +88,21 @@ def drop_template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) ->
     )
 
 
+def _outside_copied_bodies(docs: DataFrame, lines: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The recurring ``lines``, but for those in a copy whose template recurs only because documents were copied."""
+    suspects = lines.where(f"NOT in_original OR original_share < {tree.min_original_share}").select("doc_id")
+    if suspects.isEmpty():
+        return lines
+    texts = settle(lookup_join(texts_of(docs), settle(suspects.distinct()), ["doc_id"], "doc_id"))
+    later = similar_documents(texts, JaccardJoin(count_links=False)).where("doc_id <> component_id")
+    copies = later.selectExpr("explode(array(doc_id, component_id)) AS doc_id", "component_id").distinct()
+    grouped = settle(lookup_join(lines, settle(copies), ["doc_id"], "line_no", "left"))
+    holders = grouped.selectExpr("template", "coalesce(component_id, doc_id) AS holder").distinct()
+    bodies = holders.groupBy("template").agg(*named(n_holders="count(*)")).where(f"n_holders < {tree.min_documents}")
+    marked = lookup_join(grouped, settle(bodies), ["template"], "doc_id", "left")
+    return marked.where("component_id IS NULL OR n_holders IS NULL")
+
+
 class _ParsedBlock:
     """The terms are the tokens together with their leaf and their place in the line."""
 

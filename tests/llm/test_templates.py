@@ -6,10 +6,11 @@ from collections import Counter
 
 import pytest
 
+from corpus_pipeline import BOILERPLATE
 from holdfast.llm import jobs
 from holdfast.llm.templates import TemplateTree, drop_template_lines, template_lines
 from tests.llm.comparison import assert_extras_untouched, bag, by_id
-from tests.llm.made_up import ODD_TEXTS, prose, words
+from tests.llm.made_up import ODD_TEXTS, edited, prose, words
 
 
 def plain_parse(texts, tree=TemplateTree()):
@@ -59,6 +60,23 @@ def test_the_body_of_a_copied_document_can_be_spared(corpus, share):
     assert set(texts[:8]) == {body if share else ""} and not texts.str.contains("Acme").any()
 
 
+def test_a_footer_goes_everywhere_although_thousands_of_copies_have_it(corpus):
+    bodies = [prose("copied", 40)] * 3000 + [prose(number, 30) for number in range(36)]
+    docs = corpus([f"{body}\n{prose('footer', 6)}" for body in bodies])
+    assert by_id(drop_template_lines(docs, BOILERPLATE)).text.tolist() == bodies
+
+
+def test_only_copies_and_near_copies_keep_recurring_lines(corpus):
+    opening, rest, menu = prose("opening", 30), prose("rest", 170), prose("menu", 30)
+    # A new first word makes most of a near copy look like text of its own.
+    copies = [f"{opening}\n{prose(('first', number), 1)} {rest}" for number in range(6)]
+    copies += [f"{opening}\n{edited(rest, number, number % 2)}" for number in range(40)]
+    own = [prose(number, 20) for number in range(12)]
+    mostly_menu, quoting = [f"{menu}\n{text}" for text in own[:10]], [f"{text}\n{opening}" for text in own[10:]]
+    found = drop_template_lines(corpus(copies + mostly_menu + quoting), BOILERPLATE)
+    assert by_id(found).text.tolist() == copies + own
+
+
 def test_the_job_equals_the_plain_parse(spark, small_dir, documents):
     found, expected = by_id(jobs.boilerplate_lines(spark, small_dir)), plain_parse(documents.text)
     assert found.dropped_lines.map(list).tolist() == expected and found.n_dropped.sum() > 100
