@@ -31,7 +31,9 @@ _PIECE = 1024
 
 @dataclass(frozen=True)
 class Units:
-    """What is hashed: each ``line`` or ``paragraph`` of at least ``min_words`` words.
+    """What is hashed: each ``line`` or ``paragraph``. A repeat of at least ``min_words`` words always goes.
+
+    A shorter repeat goes if it is a whole text, or if it adjoins removed text, directly or by way of other repeats.
 
     Any repeated passage of ``passage_words`` words is found as well, wherever it begins, and removed but for at most
     ``passage_words - min_words`` words at either end. ``None`` leaves only whole lines or paragraphs.
@@ -58,9 +60,9 @@ def repeated_spans(docs: DataFrame, units: Units = Units(), rank: Column | None
     prepare_tasks(docs.sparkSession)
     order = F.lit(0.0) if rank is None else F.coalesce(rank.cast("double"), F.lit(float("inf")))
     texts = texts_of(docs, rank=order).dropna(subset="doc_id")
-    schema = "doc_id LONG, rank DOUBLE, high ARRAY<LONG>, low ARRAY<LONG>, start ARRAY<INT>, end ARRAY<INT>"
-    hashed = settle(texts.mapInArrow(partial(_hash_units, units), schema))
-    occurrences = hashed.selectExpr("doc_id", "rank", "inline(arrays_zip(high, low, start, end))")
+    lists = "high ARRAY<LONG>, low ARRAY<LONG>, start ARRAY<INT>, end ARRAY<INT>, suffices ARRAY<BOOLEAN>"
+    hashed = settle(texts.mapInArrow(partial(_hash_units, units), f"doc_id LONG, rank DOUBLE, {lists}"))
+    occurrences = hashed.selectExpr("doc_id", "rank", "inline(arrays_zip(high, low, start, end, suffices))")
     earliest = named(first="min(struct(rank, doc_id, start, end))", n="count(*)")
     repeated = occurrences.groupBy("high", "low").agg(*earliest).where("n > 1")
     firsts = settle(repeated.selectExpr("high", "low", "first.doc_id AS source_id", "first.end AS source_end"))
@@ -97,17 +99,20 @@ def _without(text: str, spans: str) -> str:
 
 
 def _merged(spans: DataFrame) -> DataFrame:
-    """Join the spans of a document that overlap or touch."""
+    """Join the spans of a document that overlap or touch, and keep those in which some unit ``suffices`` for a cut."""
     in_order = Window.partitionBy("doc_id").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opened = spans.withColumn("opens", F.coalesce(F.col("start") > reached, F.lit(True)))
     numbered = opened.withColumn("span_no", F.count_if("opens").over(in_order))
-    extent = named(start="min(start)", end="max(end)", source_id="min(source_id)")
-    return numbered.groupBy("doc_id", "span_no").agg(*extent).drop("span_no")
+    extent = named(start="min(start)", end="max(end)", source_id="min(IF(suffices, source_id, NULL))")
+    return numbered.groupBy("doc_id", "span_no").agg(*extent).where("source_id IS NOT NULL").drop("span_no")
 
 
 def _hash_units(units: Units, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per document, the two halves of each unit's 128-bit digest, and its offsets with the white space after it."""
+    """Per document, the two halves of each unit's 128-bit digest, and its offsets with the white space after it.
+
+    The first unit of a text also takes the white space before it. A unit ``suffices`` if it is long or the whole text.
+    """
     for rows in sliced_rows(batches):
         words, hashes = Words(rows["text"]), Words(pc.utf8_lower(rows["text"])).hashes
         ranges = np.concatenate([_whole_units(words, units), _winnowed_runs(words, hashes, units)], axis=1)
@@ -117,18 +122,26 @@ def _hash_units(units: Units, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
         high, low = np.frombuffer(joined, np.int64).reshape(-1, 2).T
         docs = words.text_at(words.starts[firsts])
         ends = np.minimum(np.append(words.starts, len(words.data))[lasts], words.offsets[docs + 1] - 1)
-        start, end = words.code_points(np.stack([words.starts[firsts], ends])).astype(np.int32)
+        starts = np.where(firsts == words.bounds[docs], words.offsets[docs], words.starts[firsts])
+        start, end = words.code_points(np.stack([starts, ends])).astype(np.int32)
+        suffices = lasts - firsts >= np.minimum(np.diff(words.bounds), units.min_words)[docs]
         lengths = np.bincount(docs, minlength=len(rows))
-        lists = [ragged(values, lengths) for values in (high, low, start, end)]
-        yield pa.record_batch([rows["doc_id"], rows["rank"], *lists], ["doc_id", "rank", "high", "low", "start", "end"])
+        columns = {"high": high, "low": low, "start": start, "end": end, "suffices": suffices}
+        lists = {name: ragged(values, lengths) for name, values in columns.items()}
+        yield pa.record_batch({"doc_id": rows["doc_id"], "rank": rows["rank"], **lists})
 
 
 def _whole_units(words: Words, units: Units) -> np.ndarray:
-    """The first word of each long enough line or paragraph, and the word after its last."""
+    """The first word of each line or paragraph, and the word after its last.
+
+    A text without a long one is a unit too. In a copy of any other text, the short ones go along with a long one.
+    """
     bounds = words.line_bounds
     if units.kind == "paragraph":
         bounds = np.union1d(bounds[:-1][np.diff(bounds) == 0], words.bounds)
-    return np.stack([bounds[:-1], bounds[1:]])[:, np.diff(bounds) >= units.min_words]
+    parts, texts = (np.stack([edges[:-1], edges[1:]])[:, np.diff(edges) > 0] for edges in (bounds, words.bounds))
+    long_before, long_through = np.searchsorted(bounds[:-1][np.diff(bounds) >= units.min_words], texts)
+    return np.concatenate([parts, texts[:, long_before == long_through]], axis=1)
 
 
 def _winnowed_runs(words: Words, hashes: np.ndarray, units: Units) -> np.ndarray:

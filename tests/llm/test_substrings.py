@@ -30,6 +30,19 @@ def test_the_best_ranked_occurrence_stays(corpus):
     assert found.text.tolist() == ["", "", text, ""]
 
 
+def test_a_full_copy_becomes_empty_however_short(corpus):
+    texts = ["one", " two words\n", "three\nshort\n\nlines", f"\n{prose(0, 40)}\nend"]
+    assert by_id(remove_repeats(corpus(texts * 2))).text.tolist() == texts + [""] * 4
+
+
+def test_short_repeated_lines_go_only_with_a_passage_that_they_adjoin(corpus):
+    passage = f"a title\nby someone\n{prose(0, 60)}\n\nthe end\nreally\n"
+    texts = ["really\nso", f"before\n{passage}after", f"mine\n{passage}also mine\na title\nstill mine"]
+    found = by_id(remove_repeats(corpus(texts)))
+    assert found.text.tolist() == [*texts[:2], "mine\nalso mine\na title\nstill mine"]
+    assert found.removed[2].tolist() == [{"start": 5, "end": 5 + len(passage), "source_id": 1}]
+
+
 def test_every_passage_of_51_words_is_caught_inside_a_line_and_nothing_else_is_touched(corpus):
     passages = [prose(("passage", number), 51) for number in range(150)]
     hosts = [(prose(("before", number), number % 70), prose(("after", number), 45)) for number in range(300)]
@@ -48,6 +61,7 @@ def test_a_very_long_text_loses_thousands_of_separate_repeats(corpus):
 
 def test_the_job_removes_only_and_all_long_repeats(spark, small_dir, documents):
     found, seen = by_id(jobs.repeated_passages(spark, small_dir)), {30: {}, 51: {}}
+    seen_whole = set()
     for doc_id, text in documents.text.items():
         spans, matches = found.removed[doc_id], list(re.finditer(r"[^ \t-\r]+", text))
         kept = zip([0, *(span["end"] for span in spans)], [*(span["start"] for span in spans), len(text)])
@@ -63,6 +77,20 @@ def test_the_job_removes_only_and_all_long_repeats(spark, small_dir, documents):
                 if first_doc < doc_id or first_at + width <= at:
                     repeated.update(range(at, at + width))
                     assert width == 30 or not removed.isdisjoint(range(at, at + width))
+
+        if tuple(words) in seen_whole:
+            repeated.update(range(len(words)))
+            assert removed == repeated
+        for span in spans:
+            assert any(span["start"] <= matches[at].start() < span["end"] for at in repeated)
+        end = 0
+        for line in text.split("\n"):
+            start, end = end, end + len(re.findall(r"[^ \t-\r]+", line))
+            if tuple(words[start:end]) in seen_whole and not removed.isdisjoint(range(start - 1, end + 1)):
+                repeated.update(range(start, end))
+                assert removed.issuperset(range(start, end))
+            seen_whole.add(tuple(words[start:end]))
+        seen_whole.add(tuple(words))
         assert removed <= repeated
     assert 50 < found.n_removed.gt(0).sum() < 400
 
