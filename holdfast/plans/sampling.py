@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.operators import resampling, splitting
-from holdfast.operators.neighbours import APPROXIMATE_CELLS, APPROXIMATE_REACH, nearest_neighbours
+from holdfast.operators.neighbours import APPROXIMATE_REACH, nearest_neighbours
 from holdfast.plans.datasets import model_input, split_subscribers
 from holdfast.telecom import KEY, LABEL
 
@@ -39,11 +39,11 @@ def resampling_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return resampling.resampling_summary(split_subscribers(spark, data_dir).train, LABEL)
 
 
-def _neighbours(spark: SparkSession, data_dir: str, reach: float, max_cells: int | None = None) -> DataFrame:
+def _neighbours(spark: SparkSession, data_dir: str, reach: float) -> DataFrame:
     prepared = model_input(spark, data_dir)
     minority = prepared.split.train.where(f"{LABEL} = {resampling.minority_class(prepared.split.train_sizes)}")
     points = minority.selectExpr(KEY, f"{prepared.features.vector()} AS features")
-    return nearest_neighbours(points, KEY, "features", resampling.NEIGHBOURS, reach, max_cells)
+    return nearest_neighbours(points, KEY, "features", resampling.NEIGHBOURS, reach)
 
 
 def minority_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,5 +52,5 @@ def minority_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_minority_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five near minority rows for each minority train row, from a bounded number of cells around it."""
-    return _neighbours(spark, data_dir, APPROXIMATE_REACH, APPROXIMATE_CELLS)
+    """Five near minority rows for each minority train row, from all cells within a shortened reach of it."""
+    return _neighbours(spark, data_dir, APPROXIMATE_REACH)

@@ -1,12 +1,14 @@
 """Splits, folds, resampling and the neighbour search."""
 
 import hashlib
+from functools import partial
 
 import numpy as np
 import pandas as pd
 import pytest
 
 from holdfast.operators import neighbours, resampling, splitting
+from holdfast.plans import sampling
 from tests import brute_force
 
 
@@ -171,3 +173,12 @@ def test_approximate_neighbours_are_nearly_all_right(run, small_dir):
     fifth = approximate.row_id.map(exact.groupby("row_id").distance.max())
     assert (approximate.distance <= fifth + 1e-9).mean() > 0.95
     assert (approximate.distance <= fifth / neighbours.APPROXIMATE_REACH + 1e-9).all()
+
+
+def test_approximate_neighbours_keep_their_guarantees_among_hundreds_of_cells(spark, run, small_dir, monkeypatch):
+    exact = run("minority_neighbours", small_dir).rows
+    monkeypatch.setattr(sampling, "nearest_neighbours", partial(neighbours.nearest_neighbours, cell_rows=16))
+    approximate = sampling.approx_minority_neighbours(spark, small_dir).toPandas()
+    fifth = approximate.row_id.map(exact.groupby("row_id").distance.max())
+    assert len(approximate) == len(exact) and (approximate.distance <= fifth + 1e-9).mean() > 0.95
+    assert (approximate.distance <= fifth / neighbours.APPROXIMATE_REACH + 1e-9).all()
