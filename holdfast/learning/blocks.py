@@ -4,8 +4,8 @@ Rows that a learner cannot tell apart are first merged into one counted cell, so
 are distinct cells, however often they repeat. Each pass is one Spark query: tasks sum statistics over their
 blocks for many models at once, and only those sums, or the decisions made from them, leave the executors.
 
-A search can have far more models than a small table has tasks. The models are then dealt out instead, each task
-taking its share through all passes over a broadcast copy of the blocks. Either way the models come out the same.
+Where the blocks alone would leave cores idle, the models of a pass form several groups, and a task measures one group
+on its own blocks. The blocks stay partitioned, and the models come out the same however they are grouped.
 """
 
 from __future__ import annotations
@@ -13,11 +13,9 @@ from __future__ import annotations
 import gc
 import math
 import pickle
-import zlib
 from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
-from copy import deepcopy
 from dataclasses import dataclass, replace
-from functools import cache, reduce
+from functools import cache, partial, reduce
 from itertools import accumulate
 from typing import Any, NamedTuple, Protocol, TypeVar
 
@@ -40,8 +38,6 @@ COLLECT_BYTES = 64 << 20
 FAN_IN = 128
 # Models share a pass until their sums reach this many bytes; the others wait for a later one.
 PASS_BYTES = 256 << 20
-# Models differ in cost, so each core gets several tasks when they are dealt out.
-_DEALS_PER_CORE = 4
 
 # Blocks, sums and decisions are arrays, which travel whole under the number of their block or model.
 _PARCEL = StructType().add("number", LongType()).add("content", BinaryType())
@@ -79,8 +75,8 @@ class Step(Protocol):
     measurement_bytes: int
     merge: np.ufunc
 
-    def measure(self, block: Block, memo: dict[str, Any]) -> np.ndarray:
-        """Statistics of one block. ``memo`` is empty, or holds what the last pass over that block left in it."""
+    def measure(self, block: Block) -> np.ndarray:
+        """Statistics of one block."""
 
     def decide(self, total: np.ndarray) -> Any:
         """Reduce the summed statistics to a small decision, without changing the model."""
@@ -149,37 +145,28 @@ class Blocks:
 
         return replace(self, table=self.table.mapInArrow(restate, _PARCEL).persist())
 
+    def group_count(self, steps: Sequence[Step]) -> int:
+        """How many groups the models of a pass form, each with its own tasks over all blocks."""
+        return max(1, min(len(steps), self.table.sparkSession.sparkContext.defaultParallelism // self.tasks))
+
     def advance(self, steps: Sequence[Step]) -> None:
         """Take all the given models through one pass."""
-
-        def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            _settle_worker()
-            if blocks := list(_contents(batches)):
-                for number, step in enumerate(steps):
-                    yield _parcel(number, reduce(step.merge, (step.measure(block, {}) for block in blocks)))
-
-        sums = self.table.mapInArrow(measure, _PARCEL)
+        numbered, count = list(enumerate(steps)), self.group_count(steps)
+        groups = [dict(numbered[first::count]) for first in range(count)]
+        sums = [self.table.mapInArrow(partial(_measure, group), _PARCEL) for group in groups]
         if self.tasks * sum(step.measurement_bytes for step in steps) <= COLLECT_BYTES:
             parts = [[] for _ in steps]
-            for number, content in sums.collect():
+            for number, content in reduce(DataFrame.union, sums).collect():
                 parts[number].append(pickle.loads(content))
             decisions = enumerate(step.decide(reduce(step.merge, own)) for step, own in zip(steps, parts))
         else:
-            if self.tasks > FAN_IN:
-                sums = self._merge(sums, steps, f"spark_partition_id() DIV {FAN_IN}", then=lambda _, total: total)
-            decided = self._merge(sums, steps, "0", then=lambda step, total: step.decide(total))
+            decided = reduce(DataFrame.union, map(self._decide, sums, groups))
             decisions = [(number, pickle.loads(content)) for number, content in decided.collect()]
         for number, decision in decisions:
             steps[number].apply(decision)
 
-    def deals_out(self, steps: Sequence[Step]) -> bool:
-        """Whether the models would keep more tasks busy than the blocks do, and all blocks fit one task's share."""
-        return len(steps) > self.tasks and self.count <= _MAX_BLOCKS_PER_TASK
-
     def finish(self, steps: Sequence[AnyStep]) -> Sequence[AnyStep]:
         """The models, in the same order, after all their passes."""
-        if self.deals_out(steps):
-            return self._finish_apart(steps)
         while unfinished := [step for step in steps if not step.done]:
             sizes = accumulate(step.measurement_bytes for step in unfinished)
             self.advance(unfinished[: max(1, sum(size <= PASS_BYTES for size in sizes))])
@@ -189,28 +176,13 @@ class Blocks:
         """Free the executors' memory."""
         self.table.unpersist()
 
-    def _finish_apart(self, steps: Sequence[AnyStep]) -> list[AnyStep]:
-        spark = self.table.sparkSession
-        blocks = spark.sparkContext.broadcast([pickle.loads(row.content) for row in sorted(self.table.collect())])
-        tasks = min(len(steps), _DEALS_PER_CORE * spark.sparkContext.defaultParallelism)
-
-        def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            _settle_worker()
-            firsts = (first for batch in batches for first in batch["id"].to_pylist())
-            for number in (number for first in firsts for number in range(first, len(steps), tasks)):
-                step, memos = deepcopy(steps[number]), [{} for _ in blocks.value]
-                while not step.done:
-                    step.apply(step.decide(reduce(step.merge, map(step.measure, blocks.value, memos))))
-                # Deep trees are large but repetitive.
-                yield _parcel(number, zlib.compress(pickle.dumps(step), level=1))
-
-        try:
-            finished = spark.range(tasks, numPartitions=tasks).mapInArrow(train, _PARCEL).toArrow()
-        finally:
-            blocks.destroy()
-        return [pickle.loads(zlib.decompress(step)) for step in _contents(finished.sort_by("number").to_batches())]
-
-    def _merge(self, sums: DataFrame, steps: Sequence[Step], lane: str, then: Callable[[Step, Any], Any]) -> DataFrame:
+    def _decide(self, sums: DataFrame, steps: dict[int, Step]) -> DataFrame:
+        """Each model's decision, made on the executors from its merged measurements."""
+        if self.tasks > FAN_IN:
+            sums = self._merge(sums, steps, f"spark_partition_id() DIV {FAN_IN}", then=lambda _, total: total)
+        return self._merge(sums, steps, "0", then=lambda step, total: step.decide(total))
+
+    def _merge(self, sums: DataFrame, steps: dict[int, Step], lane: str, then: Callable[[Step, Any], Any]) -> DataFrame:
         """Merge the measurements of each model and lane, and pass on what ``then`` makes of the total."""
 
         def merge(parts: pa.Table) -> pa.Table:
@@ -222,6 +194,13 @@ class Blocks:
         return lanes.groupBy("number", "lane").applyInArrow(merge, _PARCEL)
 
 
+def _measure(steps: dict[int, Step], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    _settle_worker()
+    if blocks := list(_contents(batches)):
+        for number, step in steps.items():
+            yield _parcel(number, reduce(step.merge, map(step.measure, blocks)))
+
+
 def _parcel(number: int, content: Any) -> pa.RecordBatch:
     return pa.record_batch({"number": [number], "content": [pickle.dumps(content, pickle.HIGHEST_PROTOCOL)]})
 

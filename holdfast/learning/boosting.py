@@ -75,8 +75,6 @@ def fit_boosters(data: TrainingSet, fits: Sequence[tuple[Boosting | AdaBoost, Co
         kinds[type(settings)](settings, held_out, number, cuts, data.binned.class_sizes(held_out))
         for number, (settings, held_out) in enumerate(fits)
     ]
-    if data.binned.deals_out(boosters):
-        boosters = data.binned.finish(boosters)
     finished = [booster.hand_over() for booster in boosters]
     while unfinished := [booster for booster in boosters if not booster.done]:
         blocks = _with_margins(data.binned, {booster.number: finished[booster.number] for booster in unfinished}, cuts)
@@ -167,21 +165,15 @@ class _Booster(ABC):
         trees, self.recent = Trees.concatenate(self.recent), []
         return trees
 
-    def measure(self, block: Block, memo: dict) -> np.ndarray:
-        if not memo:
-            kept = block.in_training(self.held_out)
-            joint, margins = block.state or (self.cuts.joint_bins(block.values), {self.number: np.zeros(len(kept))})
-            memo.update(block=block.without(self.held_out), joint_bins=joint.compress(kept, axis=1))
-            memo.update(margins=margins[self.number][kept], replayed=0, tree_no=None)
-        block = memo["block"]
-        if memo["tree_no"] != self.tree_no:
-            margins = sum((tree.total(block.values) for tree in self.recent[memo["replayed"] :]), memo["margins"])
-            per_row = self._statistics(self.intercept + margins, block.label) / self.unit
-            per_cell = np.rint(per_row * self._sample(block))
-            memo.update(margins=margins, replayed=len(self.recent), tree_no=self.tree_no, per_cell=per_cell)
+    def measure(self, block: Block) -> np.ndarray:
+        kept, (joint_bins, cached) = block.in_training(self.held_out), block.state
+        block = block.without(self.held_out)
+        margins = sum((tree.total(block.values) for tree in self.recent), cached[self.number][kept])
+        per_row = self._statistics(self.intercept + margins, block.label) / self.unit
+        per_cell = np.rint(per_row * self._sample(block))
         slot_of = self.tree.is_leaf.cumsum() - 1
         slots = slot_of[self.tree.leaves(block.values)[0]]
-        return self.cuts.sum(memo["joint_bins"], slots, slot_of[-1] + 1, memo["per_cell"])
+        return self.cuts.sum(joint_bins.compress(kept, axis=1), slots, slot_of[-1] + 1, per_cell)
 
     def decide(self, total: np.ndarray) -> _Choice:
         left, whole = total[:, :, :-1] * self.unit, total[:, :, -1:] * self.unit

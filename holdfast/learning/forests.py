@@ -110,7 +110,7 @@ class _Grove(ABC):
         return self.level >= self.settings.depth or not len(self.nodes)
 
     @abstractmethod
-    def measure(self, block: Block, memo: dict) -> np.ndarray:
+    def measure(self, block: Block) -> np.ndarray:
         """What one block tells about the open nodes."""
 
     def _random(self, *purpose: int) -> np.random.Generator:
@@ -129,25 +129,22 @@ class _Grove(ABC):
         self.trees.cover[nodes[reached]] = weights[reached].sum(axis=1)
         self.trees.value[nodes[reached]] = weights[reached, 1] / weights[reached].sum(axis=1)
 
-    def _visits(self, block: Block, memo: dict) -> tuple[Block, np.ndarray, np.ndarray, np.ndarray]:
+    def _visits(self, block: Block) -> tuple[Block, np.ndarray, np.ndarray, np.ndarray]:
         """The block's training cells; and per tree and cell in an open node: that node's slot, the cell, its rows."""
         trees = self.trees
-        if not memo:
-            block = block.without(self.held_out)
-            draws = np.tile(block.count, (len(trees.roots), 1))
-            if self.settings.bootstrap:
-                draws = resample(self._random(2, block.number), block.count, len(trees.roots))
-            roots, cells = np.nonzero(draws)
-            memo.update(block=block, depth=0, visits=(roots, cells, draws[roots, cells].astype(self.count_type)))
-        block, (nodes, cells, rows) = memo["block"], memo["visits"]
+        block = block.without(self.held_out)
+        draws = np.tile(block.count, (len(trees.roots), 1))
+        if self.settings.bootstrap:
+            draws = resample(self._random(2, block.number), block.count, len(trees.roots))
+        nodes, cells = np.nonzero(draws)
+        rows = draws[nodes, cells].astype(self.count_type)
         value_starts = trees.feature * len(block.label)
-        for _ in range(trees.depth - memo["depth"]):
+        for _ in range(trees.depth):
             nodes = trees.left[nodes] + (block.values.take(value_starts[nodes] + cells) > trees.cut[nodes])
         slot_of = np.full(len(trees.left), -1)
         slot_of[self.nodes] = np.arange(len(self.nodes))
         live = np.flatnonzero(slot_of[nodes] >= 0)
         nodes, cells, rows = nodes[live], cells[live], rows[live]
-        memo.update(depth=trees.depth, visits=(nodes, cells, rows))
         return block, slot_of[nodes], cells, rows
 
     def _gini_gain(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -190,9 +187,9 @@ class _BestCutGrove(_Grove):
     def measurement_bytes(self) -> int:
         return 2 * int(self.bin_counts[self.candidates].sum()) * np.dtype(self.count_type).itemsize
 
-    def measure(self, block: Block, memo: dict) -> np.ndarray:
+    def measure(self, block: Block) -> np.ndarray:
         """Class counts laid out by node, then candidate, then bin."""
-        block, slots, cells, rows = self._visits(block, memo)
+        block, slots, cells, rows = self._visits(block)
         widths = self.bin_counts[self.candidates]
         counts = np.zeros(2 * widths.sum(), self.count_type)
         count_starts = 2 * (widths.cumsum().reshape(widths.shape) - widths).T.copy()
@@ -240,9 +237,9 @@ class _RandomCutGrove(_Grove):
     def measurement_bytes(self) -> int:
         return 4 * self.candidates.size * np.dtype(self.count_type).itemsize
 
-    def measure(self, block: Block, memo: dict) -> np.ndarray:
+    def measure(self, block: Block) -> np.ndarray:
         """Per candidate and node: first the negated minimum and the maximum, then the class counts on either side."""
-        block, slots, cells, rows = self._visits(block, memo)
+        block, slots, cells, rows = self._visits(block)
         value_starts = len(block.label) * self.candidates.T.astype(np.intp, order="C")
         # An unpickled array has its own copy of the float type, for which ``ufunc.at`` is many times slower.
         flat = block.values.view(np.float64)

@@ -5,6 +5,7 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import TaskContext
 from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 
@@ -234,16 +235,38 @@ def test_trees_depend_neither_on_partitioning_nor_on_how_sums_travel(data, frame
         assert documents(fit_many(shuffled, RANDOMISED)) == expected
 
 
-def test_models_are_the_same_whether_they_or_the_blocks_are_dealt_out(data, monkeypatch):
+def test_models_are_the_same_however_they_share_tasks_and_passes(data, monkeypatch):
     fits = [*RANDOMISED, Fit(regularized_boosting(9, 2), frozenset([1]))]
-    monkeypatch.setattr(blocks.Blocks, "deals_out", lambda *_: True)
+    monkeypatch.setattr(blocks.Blocks, "group_count", lambda _, steps: len(steps))
     expected = documents(fit_many(data, fits))
-    monkeypatch.setattr(blocks.Blocks, "deals_out", lambda *_: False)
+    monkeypatch.setattr(blocks.Blocks, "group_count", lambda *_: 1)
     monkeypatch.setattr(blocks, "PASS_BYTES", 0)
     monkeypatch.setattr(boosting, "PASSES_PER_REFRESH", 5)
     assert documents(fit_many(data, fits)) == expected
 
 
+@pytest.mark.parametrize("collect_bytes", [blocks.COLLECT_BYTES, 0])
+def test_many_models_fill_the_cores_and_no_task_gets_all_blocks(data, spark, monkeypatch, collect_bytes):
+    class Witness:
+        """Notes the tasks that measure it."""
+
+        done, measurement_bytes, merge = False, 8, staticmethod(np.union1d)
+
+        def measure(self, *_):
+            return np.array([TaskContext.get().taskAttemptId()])
+
+        def decide(self, total):
+            return set(total)
+
+        def apply(self, tasks):
+            self.tasks, self.done = tasks, True
+
+    monkeypatch.setattr(blocks, "COLLECT_BYTES", collect_bytes)
+    cores = spark.sparkContext.defaultParallelism
+    seen = [step.tasks for step in data.binned.finish([Witness() for _ in range(2 * cores)])]
+    assert set(map(len, seen)) == {data.binned.tasks} and len(set().union(*seen)) > cores / 2
+
+
 def test_cross_validated_stacking_has_five_inner_folds(frame, cases, data):
     nested = TrainingSet(frame(cases), "id", "label", FEATURES, folds=5, nested=True)
     rows, outer = nested.rows.toPandas(), nested.folds_within()[2]
