@@ -13,22 +13,12 @@ from pyspark.sql import functions as F
 
 from holdfast.llm.arrays import bounds_of, changes
 from holdfast.llm.corpus import readable
-from holdfast.session import ship_package
-
-BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-BATCH_BYTES = 4 << 20
+from holdfast.session import prepare_tasks
 
 # Working on a text takes some tens of bytes of memory per byte, and a worker keeps its peak between tasks.
 SLICE_BYTES = 1 << 20
 
 
-def prepare_tasks(spark: SparkSession) -> None:
-    """Make the package importable in tasks, and keep their batches small unless the session sets its own size."""
-    ship_package(spark)
-    if spark.conf.get(BATCH_SETTING, None) is None:
-        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
-
-
 def byte_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive ranges of whole texts, each no larger than ``size`` bytes plus its last text."""
     begins = bounds_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]

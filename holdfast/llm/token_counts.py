@@ -26,9 +26,10 @@ from holdfast.functions.sql import is_in, named
 from holdfast.llm.arrays import byte_strings, count_pairs
 from holdfast.llm.corpus import settle, texts_of
 from holdfast.llm.pre_tokens import PreTokenizer
-from holdfast.llm.tasks import BATCH_BYTES, over_texts, prepare_tasks, sliced_rows
+from holdfast.llm.tasks import over_texts, prepare_tasks, sliced_rows
 from holdfast.llm.vocabularies import read_vocabulary
 from holdfast.operators.joins import shuffle_join
+from holdfast.session import BATCH_BYTES
 
 # How much of the table of piece counts is broadcast at most: about half a million pre-tokens.
 COMMON_BYTES = 8 << 20
